@@ -3,6 +3,9 @@
 ``from_json`` is too forgiving for a dirty feed. It ignores whatever follows the first value, turns
 numbers into text, and loses its place when one list element has the wrong type. Here a text is
 either exactly one JSON value or null, and a field of the wrong JSON type is null on its own.
+
+Taking a VARIANT apart costs several times as much as ``from_json``, though. :func:`plain_object`
+therefore recognises the ordinary records on which the two are certain to agree.
 """
 
 from collections.abc import Collection
@@ -13,6 +16,17 @@ from pyspark.sql import types as T
 
 OBJECT = "MAP<STRING, VARIANT>"
 
+# Numbers too short to overflow their type, and text without escapes or control characters.
+_PLAIN_SCALARS = {
+    T.IntegerType(): r"-?(?:0|[1-9][0-9]{0,8}+)",
+    T.LongType(): r"-?(?:0|[1-9][0-9]{0,17}+)",
+    T.DoubleType(): r"-?(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]{1,20}+)?+",
+    T.StringType(): r'"[^"\\\x00-\x1f]*+"',
+}
+
+# What may follow an element: a comma that is not the last thing in its container, or the container's end.
+_SEPARATOR = r"(?:, ?+(?![\]}])|(?=[\]}]))"
+
 
 def with_json(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
     """Add the JSON value in the column ``text`` as ``name``, cast to the SQL type ``shape``.
@@ -38,6 +52,33 @@ def decode(variant: str, data_type: T.DataType, numbers_as_text: Collection[str]
     return F.expr(_convert(shaped, data_type, numbers_as_text, depth=0))
 
 
+def plain_object(schema: T.StructType, required: Collection[str] = ()) -> str:
+    """A Java regular expression for the JSON objects that ``from_json`` is sure to decode strictly.
+
+    Such an object has each field of the schema once, in any order, and nothing else. Each value has
+    the right type or, unless ``required``, is null, and text holds no escapes.
+    """
+    members = "|".join(
+        f'"{field.name}"(?<{field.name}>): ?{_plain_value(field.dataType, field.name not in required)}'
+        for field in schema
+    )
+    # A reference to an empty group matches only if the group has, so these prove that no key is missing.
+    all_seen = "".join(rf"\k<{field.name}>" for field in schema)
+    return rf"\A\{{(?:(?:{members}){_SEPARATOR}){{{len(schema)}}}\}}{all_seen}\r?\z"
+
+
+def _plain_value(data_type: T.DataType, nullable: bool = True) -> str:
+    match data_type:
+        case T.ArrayType():
+            pattern = rf"\[(?:{_plain_value(data_type.elementType)}{_SEPARATOR})*+\]"
+        case T.StructType():
+            members = "|".join(f'"{field.name}": ?{_plain_value(field.dataType)}' for field in data_type)
+            pattern = rf"\{{(?:(?:{members}){_SEPARATOR})*+\}}"
+        case _:
+            pattern = _PLAIN_SCALARS[data_type]
+    return f"(?:{pattern}|null)" if nullable else pattern
+
+
 def _with_variant_leaves(data_type: T.DataType) -> T.DataType:
     match data_type:
         case T.ArrayType():

@@ -1,11 +1,10 @@
 """Jobs over the archives: loading files, compacting events and rebuilding the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlytics.operators import archives
 from matchlytics.operators.keyed import spread
-from matchlytics.operators.replay import interleave_feed, match_runs
+from matchlytics.operators.replay import interleave_feed
 from matchlytics.operators.versions import compact_events
 from matchlytics.sources import storage
 from matchlytics.sources.files import read_archive_files
@@ -13,8 +12,6 @@ from matchlytics.sources.outputs import SnapshotTable, no_rows
 from matchlytics.sources.schemas import EVENT_FIELDS, MATCH_FIELDS, columns_ddl
 from matchlytics.sources.tables import read_table
 
-LINES_PER_PART = 250_000
-
 _LOAD_SCHEMAS = {
     "events": f"file_name STRING, element_pos INT, {columns_ddl(EVENT_FIELDS)}",
     "matches": f"file_name STRING, element_pos INT, {columns_ddl(MATCH_FIELDS)}",
@@ -71,19 +68,15 @@ def compact_archive(spark: SparkSession, events: str, output: str) -> DataFrame:
     return SnapshotTable(spark, f"{output}/events").publish(compact_events(read_table(spark, "match_events", events)))
 
 
-def build_feed(
-    spark: SparkSession, events: str, records: str, output: str, lines_per_part: int = LINES_PER_PART
-) -> DataFrame:
-    """Write the archives as feed text, in numbered parts per archive file, and return the lines.
+def build_feed(spark: SparkSession, events: str, records: str, output: str) -> DataFrame:
+    """Write the archives as feed text, in parts per archive file, and return the lines.
 
-    Joined in the order of their names, an archive file's parts give its lines in order.
+    A part is named after its first line, so in the order of their names the parts give the whole file.
     """
-    archived = read_table(spark, "match_events", events)
-    runs = storage.materialize(match_runs(archived))
-    lines = interleave_feed(archived, runs, read_table(spark, "match_records", records))
-    layout = ["archive_file", "part"]
-    parts = lines.withColumn("part", F.expr(f"format_string('%010d', (line_pos - 1) DIV {lines_per_part})"))
-    in_order = parts.repartition(*layout).sortWithinPartitions(*layout, "line_pos")
+    lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
+    first_line = "lpad(min(line_pos) OVER (PARTITION BY archive_file, part), 15, '0') AS first_line"
+    layout = ["archive_file", "first_line"]
+    in_order = lines.selectExpr("*", first_line).sortWithinPartitions(*layout, "line_pos")
     with storage.staged(spark, SnapshotTable(spark, f"{output}/feed").next_folder()) as staging:
         in_order.select(*layout, "line_text").write.partitionBy(*layout).text(staging)
-    return lines
+    return lines.drop("part")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.events import of_known_players
-from matchlytics.operators.keyed import lookup_join
+from matchlytics.operators.keyed import lookup_join, task_count
 from matchlytics.operators.matches import with_match_details
 from matchlytics.operators.players import with_register
 from matchlytics.sources.storage import materialize
@@ -21,6 +21,7 @@ SKETCH_BITS = 14
 
 RESAMPLES = 2000
 INTERVAL = {"interval_low": 0.05, "interval_high": 0.95}
+_INTERVAL_RANKS = [round(level * (RESAMPLES - 1)) for level in INTERVAL.values()]
 
 # Longer histories are resampled in random strata of about this many matches. That narrows an
 # interval by less than a thousandth and bounds the memory needed for a player.
@@ -71,35 +72,41 @@ def performance_intervals(scores: DataFrame) -> DataFrame:
     stratum = F.expr(f"pmod(xxhash64(match_id), ceil(matches_played / {STRATUM_MATCHES})) AS stratum")
     strata = (
         lookup_join(played, summary, ["player_id"])
-        .groupBy(*summary.columns, stratum)
+        .select("*", stratum)
+        # These rows are few but costly. A fixed partition count keeps Spark from merging them into one task.
+        .repartition(task_count(scores.sparkSession), "player_id", "stratum")
+        .groupBy(*summary.columns, "stratum")
         .agg(F.expr("sort_array(collect_list(performance)) AS performances"))
-        .withColumn("totals", _resampled_totals("performances", F.xxhash64("player_id", "stratum")))
     )
-    whole = strata.where(f"matches_played <= {STRATUM_MATCHES}").select(*summary.columns, "totals")
+    whole = strata.where(f"matches_played <= {STRATUM_MATCHES}").select(
+        *summary.columns, _resampled_totals(_INTERVAL_RANKS).alias("bounds")
+    )
+    picks = ", ".join(f"sort_array(collect_list(total))[{rank}]" for rank in _INTERVAL_RANKS)
     recombined = (
         strata.where(f"matches_played > {STRATUM_MATCHES}")
-        .selectExpr(*summary.columns, "posexplode(totals) AS (resample, total)")
+        .select(*summary.columns, F.posexplode(_resampled_totals()).alias("resample", "total"))
         .groupBy(*summary.columns, "resample")
         .agg(F.expr("double(sum(CAST(total AS DECIMAL(28, 12)))) AS total"))
         .groupBy(*summary.columns)
-        .agg(F.expr("collect_list(total) AS totals"))
+        .agg(F.expr(f"array({picks}) AS bounds"))
     )
     means = {
         "mean_performance": "mean_performance",
-        **{name: f"totals[{round(level * (RESAMPLES - 1))}] / matches_played" for name, level in INTERVAL.items()},
+        **{name: f"bounds[{index}] / matches_played" for index, name in enumerate(INTERVAL)},
     }
     clamped = (f"least(greatest({mean}, worst), best) AS {name}" for name, mean in means.items())
-    resampled = whole.unionByName(recombined).withColumn("totals", F.sort_array("totals"))
-    return resampled.selectExpr("player_id", "matches_played", *clamped)
+    return whole.unionByName(recombined).selectExpr("player_id", "matches_played", *clamped)
 
 
-def _resampled_totals(values: str, seed: Column) -> Column:
-    """The sums of ``RESAMPLES`` draws with replacement from an array, each as long as the array."""
+def _resampled_totals(ranks: list[int] | None = None) -> Column:
+    """The totals of a stratum's resamples: all of them as drawn, or only those at the given sorted ``ranks``."""
 
     @F.pandas_udf("ARRAY<DOUBLE>")
     def resample(samples: pd.Series, seeds: pd.Series) -> pd.Series:
-        generators = (np.random.default_rng(int(number) % 2**64) for number in seeds)
-        draws = zip(generators, samples, strict=True)
-        return pd.Series([random.choice(sample, (len(sample), RESAMPLES)).sum(axis=0) for random, sample in draws])
+        results = []
+        for sample, seed in zip(samples, seeds, strict=True):
+            totals = np.random.default_rng(seed % 2**64).choice(sample, (len(sample), RESAMPLES)).sum(axis=0)
+            results.append(totals if ranks is None else np.partition(totals, ranks)[ranks])
+        return pd.Series(results)
 
-    return resample(values, seed)
+    return resample("performances", F.xxhash64("player_id", "stratum"))

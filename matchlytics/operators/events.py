@@ -7,6 +7,9 @@ from matchlytics.codes import UNKNOWN_PLAYER, EventCode, SubEventCode, Tag
 from matchlytics.functions.clock import is_finite
 from matchlytics.functions.tags import first_tag_is, has_tag
 
+# The event columns from which the flags are made.
+FLAG_SOURCES = ("event_code", "sub_event_code", "tags")
+
 
 def events_of_type(events: DataFrame, *codes: int) -> DataFrame:
     """The events with one of the given type codes."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlytics.sources.storage import materialize
@@ -55,6 +55,11 @@ def with_standing(rows: DataFrame, keys: Sequence[str], values: Sequence[str], d
     return lookup_join(rows, standings, [*keys, *values])
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def underuses_cores(rows: DataFrame) -> bool:
     """Whether a plain scan has fewer splits than the cluster has cores."""
     return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism

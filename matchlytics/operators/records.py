@@ -12,36 +12,60 @@ from pyspark.sql import functions as F
 from matchlytics.functions import strict_json
 from matchlytics.functions.pitch import END, START
 from matchlytics.functions.tags import tag_ids
-from matchlytics.sources.schemas import BIGINT, EVENT_COLUMNS, EVENT_FIELDS, KICKOFF_FORMAT, MATCH_FIELDS, WireField
+from matchlytics.sources.schemas import (
+    BIGINT,
+    EVENT_COLUMNS,
+    EVENT_FIELDS,
+    KICKOFF_FORMAT,
+    MATCH_FIELDS,
+    WireField,
+    wire_schema,
+)
 
 EVENT, MATCH, INVALID = "event", "match", "invalid"
 
+_PLAIN_EVENT = strict_json.plain_object(wire_schema(EVENT_FIELDS), required=["matchId", "playerId"])
+_PARSED = ("record_text", "is_plain", "record")
+
 
 def parse_feed(lines: DataFrame) -> DataFrame:
-    """Parse each ``line_text`` once, adding its ``kind``, its ``match_id`` and the raw ``record``.
+    """Add each line's ``kind`` and ``match_id``, and what the decoders below need to read the rest.
 
-    Only the text before the first line feed counts. This works on tables and streams alike.
+    Only the text before the first line feed counts. Nearly all lines are plain, well-typed events,
+    which a pattern recognises; only the others are parsed into a ``record`` here. This works on
+    tables and streams alike.
     """
+    text, is_plain = F.col("record_text"), F.col("is_plain")
     first_lines = lines.withColumn("record_text", F.substring_index("line_text", "\n", 1))
-    parsed = strict_json.with_json(first_lines, "record", "record_text", strict_json.OBJECT)
-    like_event = F.expr(f"size(record) = {len(EVENT_FIELDS)}")
-    event_match = F.when(_integer("playerId").isNotNull(), _integer("matchId"))
-    identified = parsed.withColumn("match_id", F.when(like_event, event_match).otherwise(_integer("wyId")))
+    sorted_out = first_lines.withColumn("is_plain", text.rlike(_PLAIN_EVENT)).withColumn("other", F.when(~is_plain, text))
+    parsed = strict_json.with_json(sorted_out, "record", "other", strict_json.OBJECT)
+    like_event = F.expr(f"is_plain OR size(record) = {len(EVENT_FIELDS)}")
+    match_id = (
+        F.when(is_plain, F.regexp_extract(text, '"matchId": ?(-?[0-9]+)', 1).cast(BIGINT))
+        .when(like_event, F.when(_integer("playerId").isNotNull(), _integer("matchId")))
+        .otherwise(_integer("wyId"))
+    )
     kind = F.when(F.isnull("match_id"), INVALID).when(like_event, EVENT).otherwise(MATCH)
-    # A filter on the kind would be pushed below a plain projection and parse the line again for
-    # each field it looks at. It cannot pass a generator.
-    outcome = F.inline(F.array(F.struct(kind.alias("kind"), "match_id", "record")))
-    return identified.select(*first_lines.columns, outcome)
+    outcome = _computed_once(F.struct(kind.alias("kind"), "match_id", "is_plain", "record"))
+    return parsed.withColumn("match_id", match_id).withColumn("found", outcome).select(*first_lines.columns, "found.*")
+
 
+def decode_events(feed: DataFrame, columns: Collection[str] = EVENT_COLUMNS) -> DataFrame:
+    """Add the given event columns to a parsed feed. They mean nothing for lines of another kind."""
+    fields = [field for field in EVENT_FIELDS if field.column in columns and field.column != "match_id"]
+    quick = F.from_json(F.expr("IF(is_plain, record_text, NULL)"), wire_schema(fields))
+    decoded = {f.column: F.when(F.col("is_plain"), F.col(f"plain.{f.key}")).otherwise(_field(f)) for f in fields}
+    return feed.withColumn("plain", _computed_once(quick)).withColumns(decoded).drop("plain", *_PARSED)
 
-def event_records(feed: DataFrame) -> DataFrame:
-    """The events of a parsed feed, with the typed columns of the event archive."""
-    return with_event_columns(feed.where(f"kind = '{EVENT}'")).drop("record", "record_text")
+
+def event_records(feed: DataFrame, columns: Collection[str] = EVENT_COLUMNS) -> DataFrame:
+    """The events of a parsed feed, with the given typed columns of the event archive."""
+    return decode_events(feed.where(f"kind = '{EVENT}'"), columns)
 
 
 def match_records(feed: DataFrame) -> DataFrame:
     """The match records of a parsed feed, with the typed columns of the match archive."""
-    return with_match_columns(feed.where(f"kind = '{MATCH}'")).drop("record", "record_text")
+    return with_match_columns(feed.where(f"kind = '{MATCH}'")).drop(*_PARSED)
 
 
 def kind_counts() -> list[Column]:
@@ -54,10 +78,9 @@ def match_count(matches: DataFrame) -> DataFrame:
     return matches.agg(F.expr("count(*) AS matches"))
 
 
-def with_event_columns(rows: DataFrame, columns: Collection[str] = EVENT_COLUMNS) -> DataFrame:
+def with_event_columns(rows: DataFrame) -> DataFrame:
     """Decode the raw ``record`` as an event. A field of the wrong JSON type is null."""
-    fields = (field for field in EVENT_FIELDS if field.column in columns)
-    return rows.withColumns({f.column: strict_json.decode(f"record['{f.key}']", f.wire_type) for f in fields})
+    return rows.withColumns({field.column: _field(field) for field in EVENT_FIELDS})
 
 
 def with_match_columns(rows: DataFrame) -> DataFrame:
@@ -66,10 +89,7 @@ def with_match_columns(rows: DataFrame) -> DataFrame:
     Parsing sorts an object's keys, but roster positions follow the teams as written, so their
     order is taken from ``record_text``.
     """
-    columns = {
-        f.column: strict_json.decode(f"record['{f.key}']", f.wire_type, numbers_as_text=["goals"]).cast(f.column_type)
-        for f in MATCH_FIELDS
-    }
+    columns = {field.column: _field(field).cast(field.column_type) for field in MATCH_FIELDS}
     written_keys = "array_distinct(json_object_keys(from_json(record_text, 'teamsData STRING').teamsData))"
     reordered = f"map_from_entries(transform({written_keys}, team -> struct(team, teams_data[team])))"
     return rows.withColumns(columns).withColumn("teams_data", F.expr(f"IF(teams_data IS NULL, NULL, {reordered})"))
@@ -95,6 +115,15 @@ def match_json() -> Column:
     return _encode(MATCH_FIELDS)
 
 
+def _computed_once(parsed: Column) -> Column:
+    """Pass a value through a generator. A filter on it would otherwise be pushed down and parse the line again."""
+    return F.explode(F.array(parsed))
+
+
+def _field(field: WireField) -> Column:
+    return strict_json.decode(f"record['{field.key}']", field.wire_type, numbers_as_text=["goals"])
+
+
 def _integer(key: str) -> Column:
     return strict_json.decode(f"record['{key}']", BIGINT)
 

@@ -1,42 +1,58 @@
 """Turning the archives back into the mixed feed, in which a match's record precedes its events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.records import EVENT, MATCH, event_json, match_json
-from matchlytics.operators.sequences import Running, Sequences
+from matchlytics.operators.sequences import Running, Sequences, position_range
 from matchlytics.operators.versions import first_records
+from matchlytics.sources.storage import materialize
 
 
 def match_runs(events: DataFrame) -> DataFrame:
-    """The unbroken runs of one match's events in each archive file. A null match id is a match of its own."""
-    files = Sequences.by_position(events.select("archive_file", "seq", "match_id"), ["archive_file"], ["seq"])
+    """The unbroken runs of one match's events in each archive file. A null match id is a match of its own.
+
+    Events are collapsed into pieces of runs within short ranges of ``seq``, so a file of any size is
+    spread over many tasks. Only the pieces are then joined up and numbered along the whole file.
+    """
+    in_range = Window.partitionBy("archive_file", "range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    changes = "NOT match_id <=> lag(match_id) OVER (PARTITION BY archive_file, range ORDER BY seq)"
+    pieces = materialize(
+        events.withColumn("range", position_range(events.sparkSession, "seq"))
+        .withColumn("changes", F.expr(changes))
+        .withColumn("piece", F.count_if("changes").over(in_range))
+        .groupBy("archive_file", "range", "piece", "match_id")
+        .agg(F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq"), F.expr("count(*) AS events"))
+    )
     return (
-        files.with_segments("run_id", ["match_id"], "NOT match_id <=> previous.match_id")
+        Sequences.of(pieces, ["archive_file"], ["first_seq"])
+        .with_segments("run_id", ["match_id"], "NOT match_id <=> previous.match_id")
         .rows.groupBy("archive_file", "run_id", "match_id")
-        .agg(F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq"), F.expr("count(*) AS events"))
+        .agg(F.expr("min(first_seq) AS first_seq"), F.expr("max(last_seq) AS last_seq"), F.expr("sum(events) AS events"))
     )
 
 
-def interleave_feed(events: DataFrame, runs: DataFrame, records: DataFrame) -> DataFrame:
-    """The numbered feed lines of each archive file, given its ``runs``.
+def interleave_feed(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The numbered feed lines of each archive file.
 
     Each run gets a heading row just ahead of its first event. Counting headings numbers the runs,
     and a heading becomes a line if its match has a record. Events are encoded after the shuffle.
+    The lines of one ``part`` of a file are consecutive and already lie in one partition.
     """
     texts = first_records(records).select("match_id", F.expr("seq AS source_seq"), match_json().alias("record_text"))
-    headings = lookup_join(runs, texts, ["match_id"]).selectExpr(
+    headings = lookup_join(match_runs(events), texts, ["match_id"]).selectExpr(
         "archive_file", "first_seq AS seq", "false AS is_event", "match_id", "source_seq", "record_text"
     )
     rows = events.selectExpr("*", "true AS is_event", "seq AS source_seq")
     files = Sequences.by_position(
-        rows.unionByName(headings, allowMissingColumns=True), ["archive_file"], ["seq", "is_event"]
+        rows.unionByName(materialize(headings), allowMissingColumns=True), ["archive_file"], ["seq", "is_event"]
     )
     numbered = files.with_running(
         lines_before=Running("sum", "int(source_seq IS NOT NULL)"), runs_before=Running("sum", "int(NOT is_event)")
     )
-    return numbered.rows.where("source_seq IS NOT NULL").select(
+    lines = numbered.rows_with_slice("part").where("source_seq IS NOT NULL")
+    return lines.select(
         "archive_file",
         F.expr("lines_before + 1 AS line_pos"),
         F.expr("runs_before + int(NOT is_event) AS run_id"),
@@ -44,4 +60,5 @@ def interleave_feed(events: DataFrame, runs: DataFrame, records: DataFrame) -> D
         "match_id",
         "source_seq",
         F.when(F.col("is_event"), event_json()).otherwise(F.col("record_text")).alias("line_text"),
+        "part",
     )

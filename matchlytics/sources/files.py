@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from matchlytics.sources.schemas import PLAYER_FIELDS
+from matchlytics.sources.schemas import PLAYER_FIELDS, wire_schema
 from matchlytics.sources.tables import read_table
 
 
@@ -33,8 +32,8 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def read_players(spark: SparkSession, location: str) -> DataFrame:
     """Scan register CSV files that are known to be clean, by their header and fixed nine-column schema."""
-    schema = StructType([StructField(field.key, field.wire_type) for field in PLAYER_FIELDS])
-    return spark.read.csv(location, schema, header=True, escape='"').toDF(*(field.column for field in PLAYER_FIELDS))
+    players = spark.read.csv(location, wire_schema(PLAYER_FIELDS), header=True, escape='"')
+    return players.toDF(*(field.column for field in PLAYER_FIELDS))
 
 
 def with_file_position(lines: DataFrame) -> DataFrame:

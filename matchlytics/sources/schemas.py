@@ -28,6 +28,11 @@ def columns_ddl(fields: Iterable[WireField]) -> str:
     return ", ".join(f"{field.column} {field.column_type.simpleString()}" for field in fields)
 
 
+def wire_schema(fields: Iterable[WireField]) -> T.StructType:
+    """The schema of a delivered record with the given fields."""
+    return _struct(**{field.key: field.wire_type for field in fields})
+
+
 def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 

@@ -1,9 +1,10 @@
-"""Landing the feed in tables, and watching what arrives."""
+"""Landing the feed in tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.functions.tags import tag_set
+from matchlytics.operators.events import FLAG_SOURCES
 from matchlytics.operators.records import EVENT, INVALID, MATCH, event_records
 from matchlytics.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, MATCH_FIELDS, columns_ddl
 from matchlytics.streaming.job import FeedJob, MixedFeedJob, decode_matches
@@ -48,7 +49,8 @@ class EventDedup(FeedJob):
 
     def plan(self, feed: DataFrame) -> DataFrame:
         tags_as_text = F.array_join(tag_set().cast("ARRAY<STRING>"), ",")
-        return event_records(feed).withColumn("tag_set", tags_as_text).select(*self.events.columns)
+        events = event_records(feed, ["event_uid", "player_id", *FLAG_SOURCES])
+        return events.withColumn("tag_set", tags_as_text).select(*self.events.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         identified = batch.where("event_uid IS NOT NULL")

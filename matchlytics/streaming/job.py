@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlytics.operators import records
+from matchlytics.operators.events import FLAG_SOURCES
 from matchlytics.operators.keyed import underuses_cores
 from matchlytics.rules import BATCH_SECONDS
 from matchlytics.sources import storage
@@ -119,7 +120,7 @@ class FeedJob(ABC):
 class MixedFeedJob(FeedJob):
     """A job that splits each micro-batch into events, match records and quarantined lines, parsing it once."""
 
-    event_columns: Sequence[str] = ("player_id", "event_code", "sub_event_code", "tags")
+    event_columns: Sequence[str] = ("player_id", *FLAG_SOURCES)
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -130,7 +131,7 @@ class MixedFeedJob(FeedJob):
         """Apply one micro-batch. ``match_lines`` are still text; see :func:`decode_matches`."""
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return records.with_event_columns(feed, self.event_columns).selectExpr(
+        return records.decode_events(feed, self.event_columns).selectExpr(
             "line_no",
             "feed_name",
             "received_at",

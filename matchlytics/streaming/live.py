@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.rounding import at_decimals
 from matchlytics.operators.counters import MATCH_PLAYER, count_columns, count_events
-from matchlytics.operators.events import of_known_players, tag_flags
+from matchlytics.operators.events import FLAG_SOURCES, of_known_players, tag_flags
 from matchlytics.operators.keyed import top_per_key
 from matchlytics.operators.records import event_records
 from matchlytics.operators.register import STARTING_SCORE
@@ -37,7 +37,7 @@ class PlayerTotals(FeedJob):
         self.totals.seed(registered(self.players, "player_name").selectExpr("*", *start))
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        players = tag_flags(event_records(feed)).groupBy("player_id")
+        players = tag_flags(event_records(feed, ["player_id", *FLAG_SOURCES])).groupBy("player_id")
         totals = with_scores(players.agg(*count_columns(), F.expr("max(received_at) AS last_seen")))
         return totals.select("player_id", "events", "fouls", "own_goals", "contribution", "last_seen")
 
@@ -62,8 +62,8 @@ class LiveLeaderboard(FeedJob):
         self.boards = self.keyed_table("boards", f"feed_name STRING, place INT, {entry}", ["feed_name"])
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        counters = count_events(of_known_players(event_records(feed)), self.scores.keys)
-        return with_scores(counters).select(*self.scores.columns)
+        events = of_known_players(event_records(feed, ["player_id", *FLAG_SOURCES]))
+        return with_scores(count_events(events, self.scores.keys)).select(*self.scores.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.upsert(batch, batch_id)
@@ -93,7 +93,7 @@ class TeamMomentum(FeedJob):
         self.windows = self.keyed_table("momentum", schema, ["match_id", "match_period", "team_id", "window_sec"])
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return team_momentum(event_records(feed))
+        return team_momentum(event_records(feed, ["team_id", "match_period", "event_sec", *FLAG_SOURCES]))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.upsert(batch, batch_id)

@@ -92,7 +92,7 @@ class LateEvents(FeedJob):
         self.clocks = self.keyed_table("clocks", f"{period}, reached DOUBLE", ["match_id", "feed_name", "match_period"])
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return event_records(feed).select("line_no", *self.clocks.keys, "event_sec")
+        return event_records(feed, ["match_period", "event_sec"]).select("line_no", *self.clocks.keys, "event_sec")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         keys, timed = self.clocks.keys, batch.where("match_period IS NOT NULL AND event_sec IS NOT NULL")
