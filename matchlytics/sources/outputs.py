@@ -132,10 +132,16 @@ class KeyedTable:
 
     def _scan_filter(self, matching: DataFrame) -> Column:
         key = self.keys[0]
-        values = [row[0] for row in matching.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+
+        def literal(text: str) -> Column:
+            """Values travel as text, since a Python datetime would come back in a time zone."""
+            return F.lit(text).cast(matching.schema[key].dataType)
+
+        values = matching.select(key).distinct().selectExpr(f"string({key})").take(MAX_PUSHED_KEYS + 1)
         if len(values) <= MAX_PUSHED_KEYS:
-            return F.col(key).isin(values)
-        return F.col(key).between(*matching.agg(F.min(key), F.max(key)).first())
+            return F.col(key).isin([literal(text) for (text,) in values])
+        lowest, highest = matching.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
+        return F.col(key).between(literal(lowest), literal(highest))
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{version}L AS version")
