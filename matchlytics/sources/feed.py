@@ -37,11 +37,11 @@ def stream_socket(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEF
 
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream raw lines from text files dropped into a folder, or into several that a glob names.
+    """Stream raw lines from text files dropped into a folder or its subfolders.
 
     A line arrived when its file was written, on the feed named by the file's folder.
     """
-    return with_file_position(spark.readStream.text(folder)).selectExpr(
+    return with_file_position(spark.readStream.text(folder, recursiveFileLookup=True)).selectExpr(
         "value",
         "written_at AS timestamp",
         "element_at(split(origin, '/'), -2) AS feed_name",
