@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.codes import ROLES
 from matchlytics.functions.pitch import START, on_pitch
-from matchlytics.models.training import ModelStore, feature_array, with_vector
+from matchlytics.models.training import FIT_TOLERANCE, ModelStore, feature_array, with_vector
 from matchlytics.operators.counters import count_columns
 from matchlytics.operators.events import of_known_players, tag_flags
 from matchlytics.operators.players import season_counters, with_register
@@ -70,7 +70,7 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     train, held_out = examples.where(f"fold != {fold} AND label IS NOT NULL"), examples.where(f"fold = {fold}")
     if train.isEmpty():
         return held_out.selectExpr("player_id", "label", "double(NULL) AS prediction")
-    model = LogisticRegression(family="multinomial", regParam=0.01).fit(train)
+    model = LogisticRegression(family="multinomial", regParam=0.01, tol=FIT_TOLERANCE).fit(train)
     return model.transform(held_out).select("player_id", "label", "prediction")
 
 

@@ -20,6 +20,9 @@ logger = logging.getLogger(__name__)
 # No outcome is ever given a lower probability than this.
 PROBABILITY_FLOOR = 1e-6
 
+# Every iteration is a pass over the train rows, so fitting stops once the loss has settled this far.
+FIT_TOLERANCE = 1e-4
+
 
 class ModelStore:
     """The folder in which a model keeps its fitted versions and their reports."""
@@ -83,7 +86,7 @@ def classify(examples: DataFrame, classes: int, store: ModelStore, name: str, pe
         logger.warning("%s: not fitted, since the train rows hold only %d of %d classes", name, len(counts), classes)
         return examples.withColumn("probabilities", F.lit(None).cast("ARRAY<DOUBLE>"))
 
-    model = store.keep(name, LogisticRegression(regParam=penalty).fit(with_vector(train)))
+    model = store.keep(name, LogisticRegression(regParam=penalty, tol=FIT_TOLERANCE).fit(with_vector(train)))
     floored = f"transform(probabilities, p -> {PROBABILITY_FLOOR}D + p * {1 - classes * PROBABILITY_FLOOR}D)"
     scored = (
         model.transform(with_vector(examples))

@@ -118,7 +118,7 @@ class KeyedTable:
         if not versions:
             return no_rows(self.spark, self.schema)
         if matching is not None:
-            found = self._load(versions).where(self._scan_filter(matching))
+            found = self._load(versions).where(_scan_filter(matching, self.keys[0]))
             found = _filter_by_keys(found, matching.distinct(), "left_semi")
             return (self._newest(found) if len(versions) > 1 else found).select(*self.columns)
         *newer, oldest = versions
@@ -130,19 +130,6 @@ class KeyedTable:
             rows = rows.unionByName(self._newest(changes) if len(newer) > 1 else changes)
         return rows.select(*self.columns)
 
-    def _scan_filter(self, matching: DataFrame) -> Column:
-        key = self.keys[0]
-
-        def literal(text: str) -> Column:
-            """Values travel as text, since a Python datetime would come back in a time zone."""
-            return F.lit(text).cast(matching.schema[key].dataType)
-
-        values = matching.select(key).distinct().selectExpr(f"string({key})").take(MAX_PUSHED_KEYS + 1)
-        if len(values) <= MAX_PUSHED_KEYS:
-            return F.col(key).isin([literal(text) for (text,) in values])
-        lowest, highest = matching.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
-        return F.col(key).between(literal(lowest), literal(highest))
-
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{version}L AS version")
 
@@ -170,6 +157,20 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+def _scan_filter(matching: DataFrame, key: str) -> Column:
+    """A condition, simple enough for file statistics, that every value of ``key`` in ``matching`` meets."""
+    key_type = matching.schema[key].dataType.simpleString()
+    # Values travel as hexadecimal text, which needs no quoting and which no time zone can shift.
+    literal = f"CAST(string(X'{{}}') AS {key_type})".format
+    values = matching.select(key).distinct().selectExpr(f"hex(string({key}))").take(MAX_PUSHED_KEYS + 1)
+    if not values:
+        return F.lit(False)
+    if len(values) <= MAX_PUSHED_KEYS:
+        return F.expr(f"{key} IN ({', '.join(literal(value) for (value,) in values)})")
+    lowest, highest = matching.selectExpr(f"hex(string(min({key})))", f"hex(string(max({key})))").first()
+    return F.expr(f"{key} BETWEEN {literal(lowest)} AND {literal(highest)}")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same_keys = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in keys.columns)
     return rows.alias("stored").join(keys.alias("wanted"), F.expr(same_keys), how)

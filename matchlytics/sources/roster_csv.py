@@ -15,7 +15,9 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 
 def write_rosters(rosters: DataFrame, folder: str) -> None:
     """Write one file per match into a new folder, under ``match_id=<id>``."""
-    per_match = rosters.select("match_id", *ROSTER_COLUMNS).repartition("match_id")
+    # The cost lies in the number of files, not in their size, so every core should write.
+    tasks = rosters.sparkSession.sparkContext.defaultParallelism
+    per_match = rosters.select("match_id", *ROSTER_COLUMNS).repartition(tasks, "match_id")
     in_order = per_match.sortWithinPartitions("match_id", "roster_pos")
     in_order.write.options(**_DIALECT).partitionBy("match_id").csv(folder)
 

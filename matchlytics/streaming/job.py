@@ -105,8 +105,9 @@ class FeedJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         storage.make_folder(self.spark, f"{self.output}/_started")
         with cached(batch):
-            # Streaming state is committed only if the whole batch is computed, even when a replay has nothing to write.
-            batch.count()
+            if self.output_mode == "update":
+                # State is committed only once the batch is computed, also when a replay has nothing to write.
+                batch.count()
             self.write(batch, batch_id)
 
     def _check_pairing(self, checkpoint: str) -> None:
@@ -142,10 +143,14 @@ class MixedFeedJob(FeedJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        kinds = {row.kind for row in batch.select("kind").distinct().collect()}
+
         def of_kind(kind: str) -> DataFrame:
-            return batch.where(f"kind = '{kind}'")
+            """Most live batches hold only events. Work on a side that is visibly empty is optimized away."""
+            return batch.where(f"kind = '{kind}'" if kind in kinds else "false")
 
-        self.quarantine.append(of_kind(records.INVALID).select(*LINE_COLUMNS), batch_id)
+        if records.INVALID in kinds:
+            self.quarantine.append(of_kind(records.INVALID), batch_id)
         events = of_kind(records.EVENT).drop("line_text", "kind")
         self.update(events, of_kind(records.MATCH).select(*LINE_COLUMNS, "match_id"), batch_id)
 
