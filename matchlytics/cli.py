@@ -1,20 +1,21 @@
 """The command line: one subcommand for each job, and ``query`` for the ready-made queries."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.jobs import archives, register, scores
+from matchlytics.jobs import archives, models, register, scores
 from matchlytics.plans import catalog
 from matchlytics.session import build_session
 from matchlytics.sources import feed
 from matchlytics.sources.tables import read_table
 from matchlytics.streaming import ingest, live, monitoring, rosters, scoring, upserts
-from matchlytics.streaming.capture import start_capture
+from matchlytics.streaming.capture import run_on_raw_lines, start_capture
 from matchlytics.streaming.job import FeedJob
 
 # Each batch job and the input locations it takes.
@@ -67,8 +68,6 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for location in locations:
             subparser.add_argument(f"--{location}", required=True, metavar="LOCATION")
-        if "checkpoint" in locations:
-            subparser.add_argument("--until-caught-up", action="store_true", help="process what has arrived, then stop")
         return subparser
 
     command("list", _list_queries, _list_queries, [])
@@ -79,17 +78,39 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, inputs) in BATCH_JOBS.items():
         command(name, partial(_run_batch_job, job, inputs), job, [*inputs, "output"])
 
-    capture = command("capture", _capture, _capture, ["log", "checkpoint"])
-    capture.add_argument("--host", default=feed.DEFAULT_HOST)
-    capture.add_argument("--port", type=int, default=feed.DEFAULT_PORT)
-    capture.add_argument("--text-files", metavar="LOCATION", help="follow this folder instead of a connection")
+    run_fit = partial(_run_batch_job, models.fit_model, ["model", "data", "train_before"])
+    fit = command("fit-model", run_fit, models.fit_model, ["data", "output"])
+    fit.add_argument("model", choices=models.MODELS)
+    fit.add_argument("--train-before", type=datetime.date.fromisoformat, default=datetime.date.max, metavar="DATE")
 
+    _add_stream_options(command("capture", _capture, _capture, ["log", "checkpoint"]), needs_raw_source=True)
     for name, (job, inputs) in FEED_JOBS.items():
         follow = command(name, partial(_run_feed_job, job, inputs), job, ["feed", *inputs, "output", "checkpoint"])
-        follow.add_argument("--files-per-batch", type=int, metavar="N", help="read at most N files per micro-batch")
+        _add_stream_options(follow, needs_raw_source=False)
     return parser
 
 
+def _add_stream_options(parser: argparse.ArgumentParser, needs_raw_source: bool) -> None:
+    parser.add_argument("--until-caught-up", action="store_true", help="process what has arrived, then stop")
+    source = parser.add_mutually_exclusive_group(required=needs_raw_source)
+    source.add_argument(
+        "--socket",
+        nargs="?",
+        const=f"{feed.DEFAULT_HOST}:{feed.DEFAULT_PORT}",
+        type=_address,
+        metavar="HOST:PORT",
+        help="fill the feed log from this connection (default %(const)s)",
+    )
+    source.add_argument("--text-files", metavar="LOCATION", help="fill the feed log from the text files in this folder")
+    if not needs_raw_source:
+        source.add_argument("--files-per-batch", type=int, metavar="N", help="take an existing log N files at a time")
+
+
+def _address(text: str) -> tuple[str, int]:
+    host, _, port = text.rpartition(":")
+    return host or feed.DEFAULT_HOST, int(port)
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -117,24 +138,25 @@ def _run_batch_job(job: Callable, inputs: Sequence[str], arguments: argparse.Nam
     job(_session(arguments), output=arguments.output, **{name: getattr(arguments, name) for name in inputs})
 
 
+def _raw_lines(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.socket:
+        return feed.stream_socket(spark, *arguments.socket)
+    return feed.stream_text_files(spark, arguments.text_files)
+
+
 def _capture(arguments: argparse.Namespace) -> None:
     """Capture raw lines from a TCP connection or a folder into the feed log that the streaming jobs follow."""
-    spark = _session(arguments)
-    if arguments.text_files:
-        lines = feed.stream_text_files(spark, arguments.text_files)
-    else:
-        lines = feed.stream_socket(spark, arguments.host, arguments.port)
+    lines = _raw_lines(_session(arguments), arguments)
     query = start_capture(lines, arguments.log, arguments.checkpoint, until_caught_up=arguments.until_caught_up)
     query.awaitTermination()
 
 
-def _run_feed_job(job: type[FeedJob], inputs: dict[str, str], arguments: argparse.Namespace) -> None:
+def _run_feed_job(job_type: type[FeedJob], inputs: dict[str, str], arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     tables = {name: read_table(spark, table, getattr(arguments, name)) for name, table in inputs.items()}
-    query = job(spark, arguments.output, **tables).start(
-        arguments.feed,
-        arguments.checkpoint,
-        until_caught_up=arguments.until_caught_up,
-        files_per_batch=arguments.files_per_batch,
-    )
-    query.awaitTermination()
+    job = job_type(spark, arguments.output, **tables)
+    log, checkpoint, once = arguments.feed, arguments.checkpoint, arguments.until_caught_up
+    if arguments.socket or arguments.text_files:
+        run_on_raw_lines(job, _raw_lines(spark, arguments), log, checkpoint, until_caught_up=once)
+    else:
+        job.start(log, checkpoint, until_caught_up=once, files_per_batch=arguments.files_per_batch).awaitTermination()

@@ -20,7 +20,7 @@ def load_register(spark: SparkSession, delivery: str, output: str, view: str = R
     players = SnapshotTable(spark, f"{output}/players").publish(_accept(spark, delivery, output))
     players.createOrReplaceTempView(view)
     SnapshotTable(spark, f"{output}/starting_scores").publish(register.seed_player_scores(players))
-    return spark.sql("SELECT *, :score AS score FROM IDENTIFIER(:view)", {"score": register.STARTING_SCORE, "view": view})
+    return players.selectExpr("*", f"{register.STARTING_SCORE} AS score")
 
 
 def upsert_register(spark: SparkSession, players: str, delivery: str, output: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlytics.codes import EventCode, SubEventCode
 from matchlytics.functions.pitch import END, START, goal_angle, metres_between, metres_to_goal, on_pitch
 from matchlytics.models.training import ModelStore, classify, feature_array, with_split
+from matchlytics.operators.events import of_known_players
 from matchlytics.operators.matches import with_match_details
 from matchlytics.operators.versions import current_events_where
 from matchlytics.sources.storage import materialize
@@ -29,6 +30,23 @@ def expected_goals(events: DataFrame, records: DataFrame, train_before: datetime
     return scored.selectExpr(*_EXAMPLE, "label = 1 AS is_goal", "get(probabilities, 1) AS goal_probability")
 
 
+def finishing(attempts: DataFrame) -> DataFrame:
+    """Each player's goals against those expected of their attempts, and that gap in standard deviations of luck."""
+    return (
+        of_known_players(attempts)
+        .groupBy("player_id")
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr("count_if(is_goal) AS goals"),
+            F.expr("sum(goal_probability) AS expected_goals"),
+            F.expr("sum(goal_probability * (1 - goal_probability)) AS variance"),
+        )
+        .withColumn("goals_above_expected", F.expr("goals - expected_goals"))
+        .withColumn("z_score", F.expr("goals_above_expected / sqrt(variance)"))
+        .drop("variance")
+    )
+
+
 def pass_success(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
     """Each pass's probability of being accurate, from its kind, length, direction and place."""
     passes = current_events_where(events, "is_pass").where(on_pitch(START) & on_pitch(END))

@@ -12,7 +12,7 @@ from matchlytics.operators.counters import MATCH_PLAYER, count_columns
 from matchlytics.operators.events import of_known_players
 from matchlytics.operators.matches import results_from_tallies, team_results, with_match_details
 from matchlytics.operators.players import with_register
-from matchlytics.operators.scores import RATIOS
+from matchlytics.operators.scores import RATIOS, match_scores
 from matchlytics.operators.versions import current_events
 from matchlytics.sources.storage import materialize
 
@@ -41,8 +41,9 @@ def match_outcomes(events: DataFrame, records: DataFrame, train_before: datetime
     )
     label = "int(1 - signum(sum(IF(side = 'home', goal_edge, 0)))) AS label"
     examples = sides.groupBy("match_id", "kickoff").agg(feature_array(gaps).alias("features"), F.expr(label))
+    examples = materialize(with_split(examples, train_before))
     # Results are mostly luck and seasons are short, so the weights are held back firmly.
-    scored = classify(materialize(with_split(examples, train_before)), len(OUTCOMES), store, "match_outcome", penalty=0.2)
+    scored = classify(examples, len(OUTCOMES), store, "match_outcome", penalty=0.2)
     return scored.selectExpr(
         "match_id",
         "split",
@@ -52,10 +53,10 @@ def match_outcomes(events: DataFrame, records: DataFrame, train_before: datetime
 
 
 def performance_forecasts(
-    scores: DataFrame, records: DataFrame, players: DataFrame, train_before: datetime.date, store: ModelStore
+    events: DataFrame, records: DataFrame, players: DataFrame, train_before: datetime.date, store: ModelStore
 ) -> DataFrame:
     """Each player's expected match performance, from their role and earlier matches. Null without train rows."""
-    played = with_split(with_match_details(of_known_players(scores), records, "kickoff"), train_before)
+    played = with_split(with_match_details(of_known_players(match_scores(events)), records, "kickoff"), train_before)
     played = materialize(played.select(*MATCH_PLAYER, "kickoff", "split", *_PLAYER_MEASURES))
     padded = f"(earlier_matches + {PRIOR_MATCHES})"
     # The role matters most while the history is short, and the blank matches stand in for it.
@@ -93,7 +94,7 @@ def _team_edges(events: DataFrame, records: DataFrame) -> DataFrame:
     )
     sides = team_results(results_from_tallies(tallies, records).where("kickoff IS NOT NULL"))
     for role, team in (("own", "team_id"), ("other", "opponent_id")):
-        figures = tallies.selectExpr("match_id", f"acting_team AS {team}", f"struct({', '.join(_TEAM_MEASURES)}) {role}")
+        figures = tallies.select("match_id", F.col("acting_team").alias(team), F.struct(*_TEAM_MEASURES).alias(role))
         sides = sides.join(figures, ["match_id", team], "left")
     edges = (f"own.{name} - other.{name} AS {name}" for name in _TEAM_MEASURES)
     return sides.selectExpr("match_id", "kickoff", "side", "team_id", "goals_for - goals_against AS goal_edge", *edges)

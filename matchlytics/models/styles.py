@@ -62,7 +62,8 @@ def predict_roles(events: DataFrame, players: DataFrame, store: ModelStore) -> D
         f"get(array{ROLES}, label) AS registered_role",
         f"get(array{ROLES}, int(prediction)) AS predicted_role",
     )
-    store.report("role_confusion", roles.groupBy("registered_role", "predicted_role").agg(F.expr("count(*) AS players")))
+    confusion = roles.groupBy("registered_role", "predicted_role").agg(F.expr("count(*) AS players"))
+    store.report("role_confusion", confusion)
     return roles
 
 
@@ -78,7 +79,7 @@ def cluster_styles(events: DataFrame, store: ModelStore, styles: int = 5) -> Dat
     """Group players by their standardised mix of actions, keeping the tightest of several k-means runs."""
     shares = (f"{counter} / events AS {share}" for share, counter in ACTION_SHARES.items())
     players = materialize(season_counters(events).selectExpr("player_id", *shares))
-    if players.isEmpty():
+    if len(players.select(*ACTION_SHARES).distinct().take(2)) < 2:
         return players.withColumn("style_id", F.lit(0))
     points = with_vector(players.withColumn("features", F.array(*ACTION_SHARES)))
     points = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(points).transform(points)

@@ -80,8 +80,9 @@ def _with_nearest(duels: DataFrame) -> DataFrame:
     )
 
     def closest_rivals(direction: WindowSpec) -> Column:
-        at_change_of_team = F.when(F.lag("team_id").over(direction) != F.col("team_id"), F.lag("cluster").over(direction))
-        return F.coalesce(F.last(at_change_of_team, ignorenulls=True).over(direction), F.array())
+        team_changes = F.lag("team_id").over(direction) != F.col("team_id")
+        before_change = F.when(team_changes, F.lag("cluster").over(direction))
+        return F.coalesce(F.last(before_change, ignorenulls=True).over(direction), F.array())
 
     earlier = closest_rivals(stretch.orderBy("event_sec", "seq"))
     later = closest_rivals(stretch.orderBy(F.desc("event_sec"), F.desc("seq")))

@@ -30,7 +30,7 @@ _TEAM_SHEET_PROBLEMS = {
     "lineup_size": f"size(array_distinct(array_compact(starters))) != {LINEUP_SIZE}",
     "null_player": "exists(squad, id -> id IS NULL)",
     "listed_twice": "exists(squad, id -> size(filter(everyone, other -> other = id)) > 1)",
-    "unlisted_substitute": "exists(concat(subs.player_in, subs.player_out), id -> array_contains(squad, id) IS NOT TRUE)",
+    "unlisted_substitute": "exists(subs.player_in || subs.player_out, id -> array_contains(squad, id) IS NOT TRUE)",
     "bad_minute": "exists(subs, sub -> sub.minute IS NULL OR sub.minute < 0)",
     "past_90": f"exists(subs, sub -> sub.minute > {MATCH_MINUTES})",
 }

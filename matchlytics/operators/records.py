@@ -37,8 +37,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """
     text, is_plain = F.col("record_text"), F.col("is_plain")
     first_lines = lines.withColumn("record_text", F.substring_index("line_text", "\n", 1))
-    sorted_out = first_lines.withColumn("is_plain", text.rlike(_PLAIN_EVENT)).withColumn("other", F.when(~is_plain, text))
-    parsed = strict_json.with_json(sorted_out, "record", "other", strict_json.OBJECT)
+    marked = first_lines.withColumn("is_plain", text.rlike(_PLAIN_EVENT)).withColumn("other", F.when(~is_plain, text))
+    parsed = strict_json.with_json(marked, "record", "other", strict_json.OBJECT)
     like_event = F.expr(f"is_plain OR size(record) = {len(EVENT_FIELDS)}")
     match_id = (
         F.when(is_plain, F.regexp_extract(text, '"matchId": ?(-?[0-9]+)', 1).cast(BIGINT))
@@ -68,6 +68,20 @@ def match_records(feed: DataFrame) -> DataFrame:
     return with_match_columns(feed.where(f"kind = '{MATCH}'")).drop(*_PARSED)
 
 
+def rejection_report(feed: DataFrame) -> DataFrame:
+    """How many lines of each feed are invalid for each reason, and where to find the first and the last."""
+    reason = rf"""CASE
+        WHEN record_text RLIKE r'\A\s*\z' THEN 'blank'
+        WHEN record IS NULL THEN 'not_one_object'
+        WHEN map_contains_key(record, 'wyId') = (size(record) = {len(EVENT_FIELDS)}) THEN 'wrong_key_count'
+        ELSE 'unusable_id' END AS reason"""
+    return (
+        feed.where(f"kind = '{INVALID}'")
+        .groupBy("feed_name", F.expr(reason))
+        .agg(F.expr("count(*) AS lines"), F.expr("min(line_no) AS first_line"), F.expr("max(line_no) AS last_line"))
+    )
+
+
 def kind_counts() -> list[Column]:
     """The aggregates that count the lines of a parsed feed by kind."""
     return [F.expr(f"count_if(kind = '{kind}') AS {kind}_lines") for kind in (EVENT, MATCH, INVALID)]

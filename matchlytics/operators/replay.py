@@ -29,7 +29,9 @@ def match_runs(events: DataFrame) -> DataFrame:
         Sequences.of(pieces, ["archive_file"], ["first_seq"])
         .with_segments("run_id", ["match_id"], "NOT match_id <=> previous.match_id")
         .rows.groupBy("archive_file", "run_id", "match_id")
-        .agg(F.expr("min(first_seq) AS first_seq"), F.expr("max(last_seq) AS last_seq"), F.expr("sum(events) AS events"))
+        .agg(
+            F.expr("min(first_seq) AS first_seq"), F.expr("max(last_seq) AS last_seq"), F.expr("sum(events) AS events")
+        )
     )
 
 

@@ -1,6 +1,7 @@
 """Expected threat: the chance that a goal follows soon after the ball is in an area of the pitch."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +34,9 @@ def expected_threat(events: DataFrame, horizon: int = 10) -> DataFrame:
     threat = np.zeros(size)
     for _ in range(horizon):
         threat = (goals + completed @ threat) / np.maximum(actions, 1)
-    grid = [
-        (*divmod(cell, GRID_CELLS), int(actions[cell]), int(goals[cell]), float(threat[cell]))
-        for cell in range(size)
-        if actions[cell]
-    ]
-    schema = "cell_x INT, cell_y INT, actions BIGINT, goals BIGINT, threat DOUBLE"
-    return events.sparkSession.createDataFrame(grid, schema)
+    cell_x, cell_y = np.divmod(np.arange(size, dtype=np.int32), GRID_CELLS)
+    grid = pa.table({"cell_x": cell_x, "cell_y": cell_y, "actions": actions, "goals": goals, "threat": threat})
+    return events.sparkSession.createDataFrame(grid).where("actions > 0")
 
 
 def _cell(position: str) -> Column:

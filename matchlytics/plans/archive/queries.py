@@ -7,6 +7,7 @@ from matchlytics.jobs.archives import build_feed, compact_archive, load_archive
 from matchlytics.jobs.register import load_register, upsert_register
 from matchlytics.operators import matches, quality, replay
 from matchlytics.operators.archives import list_elements
+from matchlytics.operators.events import FLAG_SOURCES
 from matchlytics.operators.keyed import spread
 from matchlytics.operators.records import event_records, parse_feed
 from matchlytics.sources.storage import scratch_folder
@@ -65,7 +66,8 @@ def roster_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, the events that the feed or the archive lacks, and those that differ."""
     tables = Tables(spark, data_dir)
-    return quality.feed_archive_reconciliation(tables.events, event_records(parse_feed(spread(tables.feed, "line_no"))))
+    fed = event_records(parse_feed(spread(tables.feed, "line_no")), ["event_uid", "player_id", *FLAG_SOURCES])
+    return quality.feed_archive_reconciliation(tables.events, fed)
 
 
 def player_register_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,13 @@ from matchlytics.streaming.job import FeedJob
 
 def feed_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's event lines as flat, typed rows."""
-    feed = records.parse_feed(spread(Tables(spark, data_dir).feed, "line_no"))
-    return records.flatten_events(records.event_records(feed).select("line_no", *EVENT_COLUMNS))
+    events = records.event_records(_parsed_feed(spark, data_dir))
+    return records.flatten_events(events.select("line_no", *EVENT_COLUMNS))
+
+
+def feed_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each feed's invalid lines are invalid, to take up with the provider."""
+    return records.rejection_report(_parsed_feed(spark, data_dir))
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +107,10 @@ def late_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(monitoring.LateEvents, spark, data_dir)
 
 
+def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.parse_feed(spread(Tables(spark, data_dir).feed, "line_no"))
+
+
 def _catch_up(job: type[FeedJob], spark: SparkSession, data_dir: str, **inputs: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, job.__name__)
     feed = Tables(spark, data_dir).location("feed_lines")

@@ -24,6 +24,11 @@ def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return chances.expected_goals(tables.events, tables.records, TRAIN_BEFORE, _new_store(spark))
 
 
+def player_finishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who scores more or less often than their chances suggest, and whether luck can explain it."""
+    return chances.finishing(expected_goals_model(spark, data_dir))
+
+
 def pass_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pass's chance of being accurate, so that accuracy can be judged against difficulty."""
     tables = Tables(spark, data_dir)
@@ -46,8 +51,8 @@ def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's forecast performance in a match, beside the one that followed."""
     tables = Tables(spark, data_dir)
-    scores = match_scores(tables.events)
-    return forecasts.performance_forecasts(scores, tables.records, tables.players, TRAIN_BEFORE, _new_store(spark))
+    store = _new_store(spark)
+    return forecasts.performance_forecasts(tables.events, tables.records, tables.players, TRAIN_BEFORE, store)
 
 
 def player_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,11 @@ from matchlytics.sources import storage
 # and so on. The number of folders to read thus grows with the logarithm of the number of batches.
 FOLD = 8
 
-# A lookup passes at most this many key values to the file scan; beyond that it passes their range.
+# A lookup passes its key values to the file scan. If they are too many it passes ranges of nearby
+# ids, so that one old id does not widen the scan, and failing that the one range that holds them all.
 MAX_PUSHED_KEYS = 256
+MAX_PUSHED_RANGES = 64
+ID_RANGE_WIDTH = 2**20
 
 
 class SnapshotTable:
@@ -64,8 +67,8 @@ class AppendTable:
         self.columns = no_rows(spark, schema).columns
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a micro-batch, unless an earlier attempt has."""
-        if not storage.exists(self.spark, self._folder(batch_id)):
+        """Add the rows of a micro-batch, unless there are none or an earlier attempt has."""
+        if not storage.exists(self.spark, self._folder(batch_id)) and not rows.isEmpty():
             with storage.staged(self.spark, self._folder(batch_id)) as staging:
                 rows.select(*self.columns).write.parquet(staging)
 
@@ -86,7 +89,7 @@ class KeyedTable:
     A batch writes only its own changes, and reading picks the newest rows of each key. Version 0
     holds the optional starting rows and version ``n + 1`` the changes of batch ``n``, so every
     batch must call :meth:`upsert`, if need be without rows. Files are sorted by key, which lets a
-    lookup skip most of them by the statistics of the first key column.
+    lookup skip most of them by the statistics of the first key column, which must not be null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -167,8 +170,13 @@ def _scan_filter(matching: DataFrame, key: str) -> Column:
         return F.lit(False)
     if len(values) <= MAX_PUSHED_KEYS:
         return F.expr(f"{key} IN ({', '.join(literal(value) for (value,) in values)})")
-    lowest, highest = matching.selectExpr(f"hex(string(min({key})))", f"hex(string(max({key})))").first()
-    return F.expr(f"{key} BETWEEN {literal(lowest)} AND {literal(highest)}")
+
+    bounds = [F.expr(f"hex(string({edge}({key})))") for edge in ("min", "max")]
+    neighbourhood = F.expr(f"{key} DIV {ID_RANGE_WIDTH}" if key_type == "bigint" else "true").alias("_near")
+    ranges = matching.groupBy(neighbourhood).agg(*bounds).drop("_near").take(MAX_PUSHED_RANGES + 1)
+    if len(ranges) > MAX_PUSHED_RANGES:
+        ranges = matching.agg(*bounds).collect()
+    return F.expr(" OR ".join(f"({key} >= {literal(low)} AND {key} <= {literal(high)})" for low, high in ranges))
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

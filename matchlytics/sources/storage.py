@@ -15,12 +15,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root and context.master.partition("[")[0] != "local":
+    context, root = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    if root:
+        file_system, path = _resolve(spark, root)
+        if not (context.getCheckpointDir() or "").startswith(f"{file_system.makeQualified(path)}/"):
+            context.setCheckpointDir(root)
+    elif context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="matchlytics-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlytics-"))
     return context.getCheckpointDir()
 
 
@@ -35,6 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several steps read for the length of the block. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _resolve(spark, location)

@@ -13,7 +13,7 @@ from matchlytics.sources import storage
 from matchlytics.sources.files import number_lines
 from matchlytics.sources.outputs import AppendTable
 from matchlytics.sources.schemas import TABLE_SCHEMAS
-from matchlytics.streaming.job import cached, trigger
+from matchlytics.streaming.job import FeedJob, trigger
 
 
 def start_capture(lines: DataFrame, log: str, checkpoint: str, *, until_caught_up: bool = False) -> StreamingQuery:
@@ -22,7 +22,7 @@ def start_capture(lines: DataFrame, log: str, checkpoint: str, *, until_caught_u
     storage.make_folder(lines.sparkSession, log)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with storage.cached(batch):
             numbered = number_lines(batch, first=_last_line_before(table, batch_id) + 1)
             received_at = in_utc("timestamp").alias("received_at")
             table.append(numbered.select("line_no", "feed_name", received_at, F.expr("value AS line_text")), batch_id)
@@ -31,6 +31,25 @@ def start_capture(lines: DataFrame, log: str, checkpoint: str, *, until_caught_u
     return writer.trigger(**trigger(until_caught_up)).start()
 
 
+def run_on_raw_lines(
+    job: FeedJob, lines: DataFrame, log: str, checkpoint: str, *, until_caught_up: bool = False
+) -> None:
+    """Capture raw ``lines`` into ``log`` and run ``job`` on them, until it has caught up or either side stops."""
+    capture = start_capture(lines, log, f"{checkpoint}/capture", until_caught_up=until_caught_up)
+    if until_caught_up:
+        capture.awaitTermination()
+        job.catch_up(log, checkpoint)
+        return
+    queries = [capture]
+    try:
+        queries.append(job.start(log, checkpoint))
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _last_line_before(log: AppendTable, batch_id: int) -> int:
     last_lines = (log.read(earlier).agg(F.max("line_no")).first()[0] for earlier in reversed(range(batch_id)))
     return next((line_no for line_no in last_lines if line_no is not None), 0)

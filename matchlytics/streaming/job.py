@@ -1,8 +1,7 @@
 """What all feed jobs share: the source, the trigger, the checkpoint and the handling of a micro-batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,15 +32,6 @@ def print_batch(results: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) ->
     results.show(rows, truncate=False)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several steps read for the length of the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class FeedJob(ABC):
     """A job that follows a feed log and keeps its tables under ``output``.
 
@@ -104,7 +94,7 @@ class FeedJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         storage.make_folder(self.spark, f"{self.output}/_started")
-        with cached(batch):
+        with storage.cached(batch):
             if self.output_mode == "update":
                 # State is committed only once the batch is computed, also when a replay has nothing to write.
                 batch.count()
@@ -112,9 +102,8 @@ class FeedJob(ABC):
 
     def _check_pairing(self, checkpoint: str) -> None:
         """A new checkpoint counts batches from 0 again, which used tables would take for replays."""
-        if storage.exists(self.spark, f"{self.output}/_started") and not storage.exists(
-            self.spark, f"{checkpoint}/offsets"
-        ):
+        tables_used = storage.exists(self.spark, f"{self.output}/_started")
+        if tables_used and not storage.exists(self.spark, f"{checkpoint}/offsets"):
             raise ValueError(f"{self.output} was written with another checkpoint than {checkpoint}")
 
 
@@ -149,8 +138,7 @@ class MixedFeedJob(FeedJob):
             """Most live batches hold only events. Work on a side that is visibly empty is optimized away."""
             return batch.where(f"kind = '{kind}'" if kind in kinds else "false")
 
-        if records.INVALID in kinds:
-            self.quarantine.append(of_kind(records.INVALID), batch_id)
+        self.quarantine.append(of_kind(records.INVALID), batch_id)
         events = of_kind(records.EVENT).drop("line_text", "kind")
         self.update(events, of_kind(records.MATCH).select(*LINE_COLUMNS, "match_id"), batch_id)
 

@@ -70,7 +70,8 @@ class LiveLeaderboard(FeedJob):
         leaders = self.boards.read(batch_id, matching=batch.select("feed_name")).drop("place")
         candidates = leaders.join(batch, self.scores.keys, "left_anti").unionByName(batch)
         # An unchanged score can enter a board only if a leader has fallen. Only then is the feed searched again.
-        fallen = leaders.withColumnRenamed("performance", "was").join(batch, self.scores.keys).where("performance < was")
+        changed_leaders = leaders.withColumnRenamed("performance", "before").join(batch, self.scores.keys)
+        fallen = changed_leaders.where("performance < before")
         if not fallen.isEmpty():
             contenders = self.scores.read(batch_id + 1, matching=fallen.select("feed_name"))
             candidates = candidates.unionByName(contenders).distinct()

@@ -7,6 +7,7 @@ from matchlytics.functions.clock import window_start
 from matchlytics.operators.records import INVALID, event_records, kind_counts
 from matchlytics.operators.sequences import Running, Sequences
 from matchlytics.rules import BATCH_SECONDS
+from matchlytics.sources.storage import cached
 from matchlytics.streaming.job import FeedJob
 
 # A feed pauses this long between two matches.
@@ -61,8 +62,9 @@ class MatchBursts(FeedJob):
             .union(self.bursts.read(batch_id, matching=batch.select(*keys)))
         )
         in_time = Window.partitionBy(*keys).orderBy("burst_start")
+        earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
         bursts = (
-            pieces.withColumn("quiet_since", F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+            pieces.withColumn("quiet_since", F.max("burst_end").over(earlier))
             .withColumn("after_pause", F.expr(f"burst_start > quiet_since + INTERVAL '{PAUSE_SECONDS}' SECOND"))
             .withColumn("burst", F.count_if("after_pause").over(in_time))
             .groupBy(*keys, "burst")
@@ -99,7 +101,8 @@ class LateEvents(FeedJob):
         events = timed.join(self.clocks.read(batch_id, matching=timed.select(*keys)), keys, "left")
         periods = Sequences.by_position(events, keys, ["line_no"]).with_running(in_batch=Running("max", "event_sec"))
         clocked = periods.rows.withColumn("clock_sec", F.greatest("reached", "in_batch"))
-        self.late.append(clocked.where("event_sec < clock_sec"), batch_id)
+        with cached(clocked.where("event_sec < clock_sec")) as late:
+            self.late.append(late, batch_id)
         self.clocks.upsert(events.groupBy(*keys).agg(F.expr("max(greatest(reached, event_sec)) AS reached")), batch_id)
 
     def result(self) -> DataFrame:

@@ -20,7 +20,7 @@ from matchlytics.sources import storage
 from matchlytics.sources.outputs import KeyedTable
 from matchlytics.sources.roster_csv import read_rosters, write_roster_bundle
 from matchlytics.sources.schemas import TEAMS_DATA
-from matchlytics.streaming.job import MixedFeedJob, cached, decode_matches, print_batch
+from matchlytics.streaming.job import MixedFeedJob, decode_matches, print_batch
 
 SCORED_COUNTERS = ", ".join(
     [*(f"{name} BIGINT" for name in COUNTERS), *(f"{name} DOUBLE" for name in (*RATIOS, "contribution", "performance"))]
@@ -79,7 +79,7 @@ class NormalizedAsWritten(MixedFeedJob):
     def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
         events, match_lines = _with_window(events), _with_window(match_lines)
         self._keep_rosters(match_lines, batch_id)
-        with cached(_running_totals(self.scores, events, batch_id, revised=match_lines)) as totals:
+        with storage.cached(_running_totals(self.scores, events, batch_id, revised=match_lines)) as totals:
             weights = self.weights.read(batch_id + 1, matching=totals.select("match_id"))
             weighted = lookup_join(totals, _rosters_in_force(totals, weights), ["match_id", "batch_start"]).join(
                 weights.select("line_no", *MATCH_PLAYER, "weight"), ["line_no", *MATCH_PLAYER], "left"

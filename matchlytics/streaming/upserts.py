@@ -8,7 +8,8 @@ from matchlytics.operators.counters import MATCH_PLAYER, count_events, negate_co
 from matchlytics.operators.scores import match_scores, with_scores
 from matchlytics.operators.versions import latest_by_id
 from matchlytics.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, columns_ddl
-from matchlytics.streaming.job import MixedFeedJob, cached
+from matchlytics.sources.storage import cached
+from matchlytics.streaming.job import MixedFeedJob
 from matchlytics.streaming.scoring import SCORED_COUNTERS
 
 

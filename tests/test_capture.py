@@ -2,10 +2,12 @@
 
 import datetime
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from matchlytics.sources.feed import stream_socket, stream_text_files
 from matchlytics.sources.tables import read_table
-from matchlytics.streaming.capture import start_capture
+from matchlytics.streaming.capture import run_on_raw_lines, start_capture
 from matchlytics.streaming.scoring import PerBatchScores
 from tests.builders import event, line
 
@@ -27,20 +29,23 @@ def test_lines_are_numbered_in_order_across_splits_files_and_restarts(spark, con
     assert {(row.feed_name, row.received_at) for row in captured} == {("league", datetime.datetime(2024, 9, 1, 12))}
 
 
-def test_a_running_job_follows_a_running_capture(spark, tmp_path):
-    inbox, log = tmp_path / "inbox", str(tmp_path / "log")
+def test_a_live_job_scores_lines_as_they_come_and_ends_with_its_capture(spark, tmp_path):
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = PerBatchScores(spark, str(tmp_path / "scores"))
-    capture = start_capture(stream_text_files(spark, str(inbox)), log, str(tmp_path / "capture-checkpoint"))
-    scoring = job.start(log, str(tmp_path / "scoring-checkpoint"))
-    try:
-        (tmp_path / "lines").write_text(line(event(7, 8, [1801]))["line_text"] + "\n")
-        (tmp_path / "lines").rename(inbox / "lines")
-        capture.processAllAvailable()
-        scoring.processAllAvailable()
-    finally:
-        capture.stop()
-        scoring.stop()
+    job, lines = PerBatchScores(spark, str(tmp_path / "scores")), stream_text_files(spark, str(inbox))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_on_raw_lines, job, lines, str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+        try:
+            (tmp_path / "lines").write_text(line(event(7, 8, [1801]))["line_text"] + "\n")
+            (tmp_path / "lines").rename(inbox / "lines")
+            deadline = time.monotonic() + 180
+            while job.result().isEmpty() and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        running.result()
+    assert not spark.streams.active
     assert job.result().select("player_id", "contribution").collect() == [(7, 0.25)]
 
 

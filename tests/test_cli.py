@@ -34,15 +34,21 @@ def test_a_batch_job(spark, tmp_path):
     assert kept.select("player_id", "versions", "corrected").collect() == [(2, 2, True)]
 
 
-def test_capture_followed_by_a_streaming_job(spark, tmp_path):
+def test_fitting_a_model_keeps_it_with_its_predictions(spark, sample_dir, tmp_path):
+    cli.main(["fit-model", "expected-goals", "--data", sample_dir, "--output", str(tmp_path)])
+    predictions = SnapshotTable(spark, f"{tmp_path}/predictions").read().collect()
+    assert predictions
+    assert all(row.split == "train" and 0 < row.goal_probability < 1 for row in predictions)
+    assert (tmp_path / "expected_goals" / "v000001" / "metadata").is_dir()
+
+
+def test_a_streaming_job_straight_from_raw_lines(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "lines").write_text(line(event(7, 8, [1801]))["line_text"])
     players = write_table(tmp_path / "players.parquet", "players", [{"player_id": 8}])
-    commands = (
-        f"capture --text-files {tmp_path}/inbox --log {tmp_path}/log --checkpoint {tmp_path}/first",
-        f"player-totals --feed {tmp_path}/log --players {players} --output {tmp_path}/out --checkpoint {tmp_path}/second",
-    )
-    for command in commands:
-        cli.main([*command.split(), "--until-caught-up"])
+    folders = {"text-files": "inbox", "feed": "log", "output": "out", "checkpoint": "checkpoint"}
+    options = [f"--{option}={tmp_path / folder}" for option, folder in folders.items()]
+    for name, tags in (("first", [1801]), ("second", [1802])):
+        (tmp_path / "inbox" / name).write_text(line(event(7, 8, tags))["line_text"])
+        cli.main(["player-totals", "--players", players, "--until-caught-up", *options])
     totals = PlayerTotals(spark, f"{tmp_path}/out", spark.read.parquet(players)).result()
-    assert dict(totals.select("player_id", "contribution").collect()) == {7: 0.25, 8: 0.0}
+    assert dict(totals.select("player_id", "contribution").collect()) == {7: 0.125, 8: 0.0}

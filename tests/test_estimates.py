@@ -30,10 +30,10 @@ def test_quantiles_lie_within_a_thousandth_of_their_rank(spark, season_dir):
 @pytest.mark.parametrize("data", ["season_dir", "messy_dir"])
 def test_active_players_lie_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    exact = f"""SELECT competition_id, coalesce(month, 'all') AS play_month, count(*) AS n, count(DISTINCT player_id) AS d
-                FROM match_events
-                JOIN (SELECT *, strftime(kickoff, '%Y-%m') AS month FROM ({reference_sql.statement("first_records")}))
-                USING (match_id)
+    records = reference_sql.statement("first_records")
+    exact = f"""SELECT competition_id, coalesce(month, 'all') AS play_month,
+                       count(*) AS n, count(DISTINCT player_id) AS d
+                FROM match_events JOIN (SELECT *, strftime(kickoff, '%Y-%m') AS month FROM ({records})) USING (match_id)
                 WHERE player_id != 0 AND competition_id IS NOT NULL AND kickoff IS NOT NULL
                 GROUP BY CUBE (competition_id, month)"""
     expected = {(row["competition_id"], row["play_month"]): row for row in run_sql(exact, data_dir)}

@@ -60,7 +60,8 @@ def test_the_rebuilt_feed_decodes_to_its_sources(spark, sample_dir, tmp_path):
         for row in rows_of(table)
     }
     team_order = dict(tables.records.selectExpr("seq", "map_keys(teams_data)").collect())
-    for row in build_feed(spark, tables.location("match_events"), tables.location("match_records"), str(tmp_path)).collect():
+    lines = build_feed(spark, tables.location("match_events"), tables.location("match_records"), str(tmp_path))
+    for row in lines.collect():
         decoded = json.loads(row.line_text)
         assert decoded == sources[row.kind, row.source_seq]
         if decoded.get("teamsData"):

@@ -13,12 +13,11 @@ from matchlytics.models import action_values, chances, forecasts, styles
 from matchlytics.models.age_curve import age_curves
 from matchlytics.models.plus_minus import adjusted_plus_minus
 from matchlytics.models.training import ModelStore, with_history
-from matchlytics.operators.scores import match_scores
 from matchlytics.operators.versions import first_records
 from matchlytics.plans import catalog
 from matchlytics.plans.models.queries import TRAIN_BEFORE
 from matchlytics.sources.tables import Tables
-from tests.builders import NOON, event, frame, record
+from tests.builders import NOON, event, frame, record, write_tables
 from tests.support import assert_same_rows
 
 
@@ -62,6 +61,13 @@ def test_goal_probabilities_are_null_without_a_goal_to_learn_from(spark, store):
     assert sorted(rows.collect()) == [("test", True, None), ("train", False, None)]
 
 
+def test_finishing_sets_goals_against_their_expectation(spark):
+    rows = [(1, True, 0.5)] * 4 + [(2, False, 0.2), (0, True, 0.1), (None, True, 0.1)]
+    attempts = spark.createDataFrame(rows, "player_id BIGINT, is_goal BOOLEAN, goal_probability DOUBLE")
+    sharp, blunt = sorted(chances.finishing(attempts).collect())
+    assert (*sharp, *blunt) == pytest.approx((1, 4, 4, 2.0, 2.0, 2.0, 2, 1, 0, 0.2, -0.2, -0.5))
+
+
 def test_match_outcomes_beat_the_base_rates(season, store):
     rows = forecasts.match_outcomes(season.events, season.records, TRAIN_BEFORE, store).toArrow().to_pandas()
     loss, baseline = log_losses(rows, "outcome", lambda test: test.apply(lambda row: row[f"p_{row.outcome}"], axis=1))
@@ -70,7 +76,7 @@ def test_match_outcomes_beat_the_base_rates(season, store):
 
 
 def test_performance_forecasts_beat_the_mean(season, store):
-    rows = forecasts.performance_forecasts(match_scores(season.events), season.records, season.players, TRAIN_BEFORE, store)
+    rows = forecasts.performance_forecasts(season.events, season.records, season.players, TRAIN_BEFORE, store)
     rows = rows.toArrow().to_pandas()
     test, train_mean = rows[rows.split == "test"], rows[rows.split == "train"].performance.mean()
     assert np.isfinite(rows.forecast).all()
@@ -85,8 +91,7 @@ def test_forecasts_do_not_see_the_match_they_predict(spark, league_dir, store):
 
     def predictions(events):
         outcomes = forecasts.match_outcomes(events, tables.records, TRAIN_BEFORE, store)
-        scores = match_scores(events)
-        players = forecasts.performance_forecasts(scores, tables.records, tables.players, TRAIN_BEFORE, store)
+        players = forecasts.performance_forecasts(events, tables.records, tables.players, TRAIN_BEFORE, store)
         return outcomes.drop("outcome"), players.drop("performance")
 
     for before, after in zip(predictions(tables.events), predictions(altered), strict=True):
@@ -106,12 +111,15 @@ def test_roles_are_inferred_well_and_without_a_players_own_entry(season, store):
     commonest = max(Counter(row.registered_role for row in labelled).values())
     assert all(row.predicted_role for row in rows)
     assert sum(row.registered_role == row.predicted_role for row in labelled) - commonest >= 0.25 * len(labelled)
-    assert {row[:2]: row.players for row in store.read_report("role_confusion").collect()} == Counter(r[1:] for r in rows)
+    confusion = {row[:2]: row.players for row in store.read_report("role_confusion").collect()}
+    assert confusion == Counter(row[1:] for row in rows)
 
     in_first_fold = f"pmod(xxhash64(player_id), {styles.ROLE_FOLDS}) = 0"
     relabelled = season.players.withColumn("player_role", F.expr(f"IF({in_first_fold}, 'GK', player_role)"))
     again = styles.predict_roles(season.events, relabelled, store).where(in_first_fold).collect()
-    assert {(row.player_id, row.predicted_role) for row in again} < {(row.player_id, row.predicted_role) for row in rows}
+    predicted = {row.player_id: row.predicted_role for row in rows}
+    assert again
+    assert all(row.predicted_role == predicted[row.player_id] for row in again)
 
 
 def test_styles_are_tight_and_their_means_are_written(season, store):
@@ -158,7 +166,10 @@ def test_age_curves_equal_least_squares(spark):
     births = {1: "1990-01-15", 2: "1999-12-31", 3: "2004-02-29", 4: "1988-06-01", 5: "1995-01-01"}
     unusable = {6: "2001-02-30", 7: "1990-1-5", 8: "1990-01-15 ", 9: None}
     roles = {4: "GK", 5: "FW"}
-    players = [{"player_id": p, "birth_date": b, "player_role": roles.get(p, "MD")} for p, b in (births | unusable).items()]
+    players = [
+        {"player_id": player, "birth_date": born, "player_role": roles.get(player, "MD")}
+        for player, born in (births | unusable).items()
+    ]
     weeks = {player: [0, 0, 1] if player == 5 else range(6) for player in range(1, 11)}
     rows = [(p, NOON + datetime.timedelta(weeks=week), random.random()) for p in weeks for week in weeks[p]]
     played = spark.createDataFrame(rows, "player_id BIGINT, kickoff TIMESTAMP_NTZ, performance DOUBLE")
@@ -202,3 +213,16 @@ def test_models_give_finite_numbers_for_messy_tables(spark, messy_dir, name):
     rows = catalog.queries("models")[name](spark, messy_dir).collect()
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
+@pytest.mark.parametrize("players", [1, 6])
+@pytest.mark.parametrize("name", ["performance_forecast", "player_role_classifier", "player_style_clusters"])
+def test_models_cope_with_players_who_are_all_alike(spark, tmp_path, name, players):
+    ids = range(1, players + 1)
+    data_dir = write_tables(
+        tmp_path,
+        match_events=[event(player) for player in ids],
+        match_records=[record(1)],
+        players=[{"player_id": player, "player_role": "GK"} for player in ids],
+    )
+    assert sorted(row.player_id for row in catalog.queries("models")[name](spark, data_dir).collect()) == list(ids)

@@ -34,6 +34,21 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 5
 
 
+@pytest.mark.parametrize("spacing", [1, outputs.ID_RANGE_WIDTH // 100, outputs.ID_RANGE_WIDTH])
+def test_a_lookup_finds_many_keys_however_far_apart(spark, tmp_path, spacing):
+    rows = spark.range(-500, 500).selectExpr(f"id * {spacing} AS key", "id AS value")
+    table, wanted = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), rows.where("value % 3 = 0")
+    table.seed(rows)
+    assert sorted(table.read(matching=wanted.select("key")).collect()) == wanted.collect()
+
+
+def test_a_lookup_takes_any_text_as_a_key(spark, tmp_path):
+    wanted = spark.createDataFrame([(text,) for text in ("", "it's", "a\\", "${x}", "{}", "é")], "key STRING")
+    table = KeyedTable(spark, str(tmp_path), "key STRING", ["key"])
+    table.seed(wanted.union(spark.sql("SELECT 'other'")))
+    assert sorted(table.read(matching=wanted).collect()) == sorted(wanted.collect())
+
+
 def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(pairs(spark, [1, 1, 1, 2], 0), 0)

@@ -46,10 +46,8 @@ def test_duel_strengths_including_unbeaten_and_winless_players(spark):
         met[a][b] = met[b][a] = duels
     strength = dict.fromkeys(met, 1.0)
     for _ in range(20):
-        strength = {
-            player: (points[player] + 1) / (2 / (own + 1) + sum(n / (own + strength[o]) for o, n in met[player].items()))
-            for player, own in strength.items()
-        }
+        exposure = {p: sum(n / (strength[p] + strength[other]) for other, n in met[p].items()) for p in met}
+        strength = {p: (points[p] + 1) / (2 / (strength[p] + 1) + exposure[p]) for p in met}
 
     table = spark.createDataFrame(records, ["player_a", "player_b", "duels", "a_wins", "b_wins", "undecided"])
     expected = [
@@ -82,12 +80,13 @@ def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(3).sample(range(100, 160), 60)
     edges = [*pairwise(chain), *((9, leaf) for leaf in range(-3, 9)), (50, 50), (61, 60), (60, 61)]
     roots = graphs.connected_components(spark.createDataFrame(edges, ["a", "b"])).collect()
-    assert sorted(roots) == [*((node, -3) for node in range(-2, 10)), (61, 60), *((node, 100) for node in range(101, 160))]
+    assert sorted(roots) == [*((n, -3) for n in range(-2, 10)), (61, 60), *((n, 100) for n in range(101, 160))]
 
 
 def test_squads_are_linked_through_shared_players_but_not_through_player_zero(spark):
     squads = {"a": [5, 6], "b": [6, 7, 7], "c": [7, 2, 0], "d": [0, 3, 4], "D": [9], "e": [0]}
-    entries = spark.createDataFrame([(t, p) for t, players in squads.items() for p in players], ["team_id", "player_id"])
+    listed = [(team, player) for team, players in squads.items() for player in players]
+    entries = spark.createDataFrame(listed, ["team_id", "player_id"])
     expected = [(2, 2, 4, 3), (3, 3, 2, 1), (4, 3, 2, 1), (5, 2, 4, 3), (6, 2, 4, 3), (7, 2, 4, 3), (9, 9, 1, 1)]
     assert sorted(graphs.linked_squad_groups(entries).collect()) == expected
 

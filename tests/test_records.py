@@ -15,7 +15,8 @@ EVENT_TEXT = json.dumps(EVENT)
 MATCH_TEXT = json.dumps(as_delivered(record(5, {"20": team("home", [1]), "10": team("away", [2])})))
 
 ODD_VALUES = [
-    *("null", "true", '""', '"null"', '"12"', '"NaN"', "NaN", "12", "-0", "012", "1.0", "1e2", "1.", "[]", "{}", "[1,]"),
+    *("null", "true", '""', '"null"', '"12"', '"NaN"', "[]", "{}", "[1,]"),
+    *("NaN", "12", "-0", "012", "1.0", "1e2", "1."),
     *(str(number) for number in (2**31 - 1, 2**31, 2**63 - 1, 2**63, -(2**63))),
     *(r'"a\"bé\n"', '"tab\there"', "'single'", r'"\"matchId\": 99"', '"[{}],"'),
     *('[5, {"id": 1801}]', '[{"id": "302"}, null, {"id": 703}]', '[{"id": 1, "id": 2}]', '{"id": 1801}', "[{}]"),
@@ -26,7 +27,8 @@ ODD_VALUES = [
 def odd_lines() -> list[str]:
     lines = ["", " ", "null", "{}", f"[{EVENT_TEXT}]", f"\n{EVENT_TEXT}", f"{EVENT_TEXT}\n{{cut"]
     for text in (EVENT_TEXT, MATCH_TEXT):
-        lines += [f" \t{text}\r", text + text, f"{text},{text}", f"{text} x", f"{text}]", f"{text},0]", text[:-1] + ",}"]
+        lines += [f" \t{text}\r", text + text, f"{text},{text}", f"{text} x"]
+        lines += [f"{text}]", f"{text},0]", text[:-1] + ",}"]
     lines += [json.dumps(EVENT, separators=(",", ":")), json.dumps(dict(reversed(EVENT.items())))]
     lines += [json.dumps({"wyId": 5, **{f"note{n}": n for n in range(keys - 1)}}) for keys in (11, 12, 13)]
     for key in EVENT:
@@ -37,8 +39,8 @@ def odd_lines() -> list[str]:
             lines += [f'{{"{key}": {value}, {EVENT_TEXT[1:]}', f'{{"wyId": {value}}}']
     random = Random(3)
     for _ in range(3000):
-        cut = random.randrange(len(EVENT_TEXT))
-        lines.append(EVENT_TEXT[:cut] + random.choice(["", *' ",:{}[]-.0e\\']) + EVENT_TEXT[cut + random.randrange(2) :])
+        cut, inserted = random.randrange(len(EVENT_TEXT)), random.choice(["", *' ",:{}[]-.0e\\'])
+        lines.append(EVENT_TEXT[:cut] + inserted + EVENT_TEXT[cut + random.randrange(2) :])
     return lines
 
 
@@ -95,9 +97,10 @@ def test_kinds_of_odd_lines(spark):
 
 
 def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
-    values = ((text, load(text)) for text in odd_lines())
-    expected = [{"line_text": text, **typed_event(value)} for text, value in values if kind_and_match(value)[0] == "event"]
-    assert_same_rows(records.event_records(parsed(spark, odd_lines())).select("line_text", *EVENT_COLUMNS), expected, 0)
+    texts = odd_lines()
+    events = [text for text in texts if kind_and_match(load(text))[0] == "event"]
+    decoded = records.event_records(parsed(spark, texts)).select("line_text", *EVENT_COLUMNS)
+    assert_same_rows(decoded, [{"line_text": text, **typed_event(load(text))} for text in events], tolerance=0)
 
 
 def test_ordinary_events_take_the_quick_path_however_many_tags_they_have(spark):
@@ -113,7 +116,8 @@ def test_teams_keep_their_written_order_and_a_repeated_key_its_last_value(spark)
 
 
 @pytest.mark.parametrize(
-    ("written", "read"), [('" 2 "', " 2 "), ('"null"', "null"), ("2", "2"), ("1.0", "1.0"), ("true", None), ("[1]", None)]
+    ("written", "read"),
+    [('" 2 "', " 2 "), ('"null"', "null"), ("2", "2"), ("1.0", "1.0"), ("true", None), ("[1]", None)],
 )
 def test_goals_may_be_text_or_a_number(spark, written, read):
     match = records.match_records(parsed(spark, [MATCH_TEXT.replace('"goals": "0"', f'"goals": {written}')])).first()

@@ -32,6 +32,6 @@ def test_agrees_on_messy_tables_with_split_groups_and_no_broadcasts(spark, confi
     assert_same_rows(QUERIES[name](spark, messy_dir), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_iterations_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -56,7 +56,7 @@ def test_json_text_has_one_object_per_entry_and_parses_back(records):
 
 
 def test_csv_files_keep_awkward_text(spark, tmp_path):
-    texts = [" 1 ", "null", 'a "b", c', "two\nlines", "cr\rhere", "crlf\r\nhere", "back\\slash\\", "#1", '"', "é", None]
+    texts = [" 1 ", "null", 'a "b", c', "two\nlines", "cr\rhere", "crlf\r\nhere", "a\\b\\", "#1", '"', "é", None]
     sheets = {f"team {index}": team(lineup=[index], goals=text) for index, text in enumerate(texts)}
     entries = rosters.match_rosters(frame(spark, "match_records", [record(2**40, {**sheets, "": team(lineup=[1])})]))
     written = entries.withColumnRenamed("weight_as_written", "contri").select("match_id", *ROSTER_COLUMNS)

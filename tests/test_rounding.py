@@ -18,7 +18,8 @@ def test_all_small_ratios_and_quarters_of_sums(spark):
 
 
 def test_true_ties_go_to_even_and_apparent_ties_do_not(spark):
-    assert rounded(spark, [1 / 64, 3 / 64, 1.16666 / 4, 1.83334 / 4, None]) == [0.01562, 0.04688, 0.29167, 0.45833, None]
+    values = [1 / 64, 3 / 64, 1.16666 / 4, 1.83334 / 4, None]
+    assert rounded(spark, values) == [0.01562, 0.04688, 0.29167, 0.45833, None]
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -41,8 +41,8 @@ def test_running_values(spark, either_group_limit):
     for rows in GROUPS.values():
         for index, row in enumerate(rows):
             before, after = ([r[3] for r in part if r[3] is not None] for part in (rows[:index], rows[index + 1 :]))
-            nearest = [values[0] if values else None for values in (before[::-1], after)]
-            expected[row[2]] = (sum(before), max(before, default=None), nearest[0], min(after, default=None), nearest[1])
+            last, first = (values[0] if values else None for values in (before[::-1], after))
+            expected[row[2]] = (sum(before), max(before, default=None), last, min(after, default=None), first)
     assert by_position(sequences(spark).with_running(**measures).rows, *measures) == expected
 
 
