@@ -79,14 +79,13 @@ def cluster_styles(events: DataFrame, store: ModelStore, styles: int = 5) -> Dat
     """Group players by their standardised mix of actions, keeping the tightest of several k-means runs."""
     shares = (f"{counter} / events AS {share}" for share, counter in ACTION_SHARES.items())
     players = materialize(season_counters(events).selectExpr("player_id", *shares))
-    if len(players.select(*ACTION_SHARES).distinct().take(2)) < 2:
+    if players.isEmpty():
         return players.withColumn("style_id", F.lit(0))
     points = with_vector(players.withColumn("features", F.array(*ACTION_SHARES)))
     points = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(points).transform(points)
-    runs = (
-        KMeans(k=styles, seed=seed, maxIter=50, featuresCol="point", predictionCol="style_id").fit(points)
-        for seed in range(CLUSTERING_STARTS)
-    )
+    # The block solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=styles, maxIter=50, solver="row", featuresCol="point", predictionCol="style_id")
+    runs = (k_means.setSeed(seed).fit(points) for seed in range(CLUSTERING_STARTS))
     best = min(runs, key=lambda model: model.summary.trainingCost)
     clustered = best.transform(points).select(*players.columns, "style_id")
     means = (F.expr(f"avg({share}) AS {share}") for share in ACTION_SHARES)

@@ -135,6 +135,11 @@ def test_styles_are_tight_and_their_means_are_written(season, store):
     assert np.allclose(written, shares.groupby(rows.style_id).mean())
 
 
+def test_fewer_players_than_styles_get_a_style_each(spark, store):
+    events = frame(spark, "match_events", [event(1, 8), event(2, 1), event(3, 10)])
+    assert sorted(row.style_id for row in styles.cluster_styles(events, store).collect()) == [0, 1, 2]
+
+
 def test_action_values_reward_goals_and_completed_passes(season, store):
     valued = action_values.action_values(season.events, season.records, TRAIN_BEFORE, store)
     means = (
