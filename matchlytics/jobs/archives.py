@@ -6,9 +6,8 @@ from matchlytics.operators import archives
 from matchlytics.operators.keyed import spread
 from matchlytics.operators.replay import interleave_feed
 from matchlytics.operators.versions import compact_events
-from matchlytics.sources import storage
 from matchlytics.sources.files import read_archive_files
-from matchlytics.sources.outputs import SnapshotTable, no_rows
+from matchlytics.sources.outputs import SnapshotTable, VersionedFolder, no_rows
 from matchlytics.sources.schemas import EVENT_FIELDS, MATCH_FIELDS, columns_ddl
 from matchlytics.sources.tables import read_table
 
@@ -24,7 +23,7 @@ class LoadedArchive:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.runs = SnapshotTable(spark, f"{output}/loads")
+        self.runs = VersionedFolder(spark, f"{output}/loads")
 
     def events(self) -> DataFrame:
         """The typed events, with the file and array position they came from."""
@@ -56,10 +55,10 @@ def load_archive(spark: SparkSession, archive: str, output: str) -> LoadedArchiv
     loaded = LoadedArchive(spark, output)
     files = spread(read_archive_files(spark, archive), "file_name")
     pending = files.join(loaded.loaded_files(), "file_name", "left_anti")
-    with storage.staged(spark, loaded.runs.next_folder()) as staging:
-        archives.archived_events(pending).write.parquet(f"{staging}/events")
-        archives.archived_matches(pending).write.parquet(f"{staging}/matches")
-        archives.check_files(pending).write.parquet(f"{staging}/files")
+    with loaded.runs.new_version() as folder:
+        archives.archived_events(pending).write.parquet(f"{folder}/events")
+        archives.archived_matches(pending).write.parquet(f"{folder}/matches")
+        archives.check_files(pending).write.parquet(f"{folder}/files")
     return loaded
 
 
@@ -77,6 +76,6 @@ def build_feed(spark: SparkSession, events: str, records: str, output: str) -> D
     first_line = "lpad(min(line_pos) OVER (PARTITION BY archive_file, part), 15, '0') AS first_line"
     layout = ["archive_file", "first_line"]
     in_order = lines.selectExpr("*", first_line).sortWithinPartitions(*layout, "line_pos")
-    with storage.staged(spark, SnapshotTable(spark, f"{output}/feed").next_folder()) as staging:
-        in_order.select(*layout, "line_text").write.partitionBy(*layout).text(staging)
+    with VersionedFolder(spark, f"{output}/feed").new_version() as folder:
+        in_order.select(*layout, "line_text").write.partitionBy(*layout).text(folder)
     return lines.drop("part")

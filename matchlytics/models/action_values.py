@@ -31,10 +31,11 @@ _KIND_FLAGS = tuple(f"is_{kind}" for kind in _KINDS)
 def action_values(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
     """Each pass, duel, shot and free kick with its ``offensive_value`` and ``defensive_value``, in goals."""
     states = materialize(game_states(events, records, train_before))
+    # A goal settles the matter, so the models neither learn from the goals themselves nor are tested on them.
+    states = states.withColumn("split", F.expr("IF(scored OR own_goal, 'goal', split)"))
     for outcome in ("scores", "concedes"):
         fitted = classify(states.withColumn("label", F.expr(f"int({outcome})")), 2, store, f"team_{outcome}")
-        states = fitted.selectExpr(*states.columns, f"probabilities[1] AS p_{outcome}")
-    # A goal settles the matter, whatever the models say.
+        states = fitted.selectExpr(*states.columns, f"get(probabilities, 1) AS p_{outcome}")
     settled = {
         "p_scores": F.expr("IF(scored OR own_goal, double(scored), p_scores)"),
         "p_concedes": F.expr("IF(scored OR own_goal, double(own_goal), p_concedes)"),
@@ -93,10 +94,10 @@ def game_states(events: DataFrame, records: DataFrame, train_before: datetime.da
     for_team = "((goal.team_id = team_id) = goal.scored)"
     place = [metres_to_goal("ball"), goal_angle("ball"), F.expr("pow(ball.x - 50, 2)")]
     in_possession = [feature * F.expr("int(keeps_ball)") for feature in place]
-    features = [*_KIND_FLAGS[1:], "scored", "own_goal", "keeps_ball", "ball IS NULL", *place, *in_possession]
+    features = [*_KIND_FLAGS[1:], "keeps_ball", "ball IS NULL", *place, *in_possession]
     return looked_ahead.rows.select(
         *kept,
-        feature_array(features).alias("features"),
+        feature_array(features).alias("inputs"),
         F.expr(f"{soon} AND {for_team} AS scores"),
         F.expr(f"{soon} AND NOT {for_team} AS concedes"),
     )

@@ -69,5 +69,5 @@ def _examples(
     actions: DataFrame, records: DataFrame, train_before: datetime.date, features: list[Column | str], label: str
 ) -> DataFrame:
     dated = with_split(with_match_details(actions, records, "kickoff"), train_before)
-    labelled = dated.select(*_EXAMPLE, feature_array(features).alias("features"), F.expr(f"int({label}) AS label"))
+    labelled = dated.select(*_EXAMPLE, feature_array(features).alias("inputs"), F.expr(f"int({label}) AS label"))
     return materialize(labelled)

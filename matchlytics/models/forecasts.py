@@ -40,7 +40,7 @@ def match_outcomes(events: DataFrame, records: DataFrame, train_before: datetime
         f"sum(IF(side = 'home', 1, -1) * earlier_{name} / (earlier_matches + {PRIOR_MATCHES}))" for name in measures
     )
     label = "int(1 - signum(sum(IF(side = 'home', goal_edge, 0)))) AS label"
-    examples = sides.groupBy("match_id", "kickoff").agg(feature_array(gaps).alias("features"), F.expr(label))
+    examples = sides.groupBy("match_id", "kickoff").agg(feature_array(gaps).alias("inputs"), F.expr(label))
     examples = materialize(with_split(examples, train_before))
     # Results are mostly luck and seasons are short, so the weights are held back firmly.
     scored = classify(examples, len(OUTCOMES), store, "match_outcome", penalty=0.2)
@@ -48,7 +48,7 @@ def match_outcomes(events: DataFrame, records: DataFrame, train_before: datetime
         "match_id",
         "split",
         f"array{OUTCOMES}[label] AS outcome",
-        *(f"probabilities[{label}] AS p_{outcome}" for label, outcome in enumerate(OUTCOMES)),
+        *(f"get(probabilities, {label}) AS p_{outcome}" for label, outcome in enumerate(OUTCOMES)),
     )
 
 
@@ -68,7 +68,7 @@ def performance_forecasts(
     ]
     known = with_register(with_history(played, "player_id", _PLAYER_MEASURES), players, "player_role")
     columns = (*MATCH_PLAYER, "split", "performance")
-    examples = with_vector(materialize(known.select(*columns, feature_array(features).alias("features"))))
+    examples = with_vector(materialize(known.select(*columns, feature_array(features).alias("inputs"))))
 
     train = examples.where("split = 'train'")
     train_mean = train.agg(F.avg("performance")).first()[0]

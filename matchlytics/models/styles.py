@@ -53,7 +53,7 @@ def predict_roles(events: DataFrame, players: DataFrame, store: ModelStore) -> D
             "player_id",
             F.expr(f"int(nullif(array_position(array{ROLES}, player_role), 0) - 1) AS label"),
             F.expr(f"pmod(xxhash64(player_id), {ROLE_FOLDS}) AS fold"),
-            feature_array([*shares, "depth", "width", "in_own_box", "in_final_third"]).alias("features"),
+            feature_array([*shares, "depth", "width", "in_own_box", "in_final_third"]).alias("inputs"),
         )
     )
     folds = (_predict_fold(with_vector(examples), fold) for fold in range(ROLE_FOLDS))
@@ -81,7 +81,7 @@ def cluster_styles(events: DataFrame, store: ModelStore, styles: int = 5) -> Dat
     players = materialize(season_counters(events).selectExpr("player_id", *shares))
     if players.isEmpty():
         return players.withColumn("style_id", F.lit(0))
-    points = with_vector(players.withColumn("features", F.array(*ACTION_SHARES)))
+    points = with_vector(players.withColumn("inputs", F.array(*ACTION_SHARES)))
     points = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(points).transform(points)
     # The block solver fails if there are fewer distinct points than clusters.
     k_means = KMeans(k=styles, maxIter=50, solver="row", featuresCol="point", predictionCol="style_id")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.sequences import Running, Sequences
-from matchlytics.sources import storage
-from matchlytics.sources.outputs import SnapshotTable
+from matchlytics.sources.outputs import SnapshotTable, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +31,10 @@ class ModelStore:
 
     def keep[M: Model](self, name: str, model: M) -> M:
         """Save a model as the next version of ``name`` and return the saved copy, so that scores come from it."""
-        folder = SnapshotTable(self.spark, f"{self.output}/{name}").next_folder()
-        with storage.staged(self.spark, folder) as staging:
-            model.write().session(self.spark).save(staging)
-        return model.read().session(self.spark).load(folder)
+        versions = VersionedFolder(self.spark, f"{self.output}/{name}")
+        with versions.new_version() as folder:
+            model.write().session(self.spark).save(folder)
+        return model.read().session(self.spark).load(versions.current_folder())
 
     def report(self, name: str, summary: DataFrame) -> None:
         """Publish and log a summary of a few rows."""
@@ -59,8 +58,8 @@ def feature_array(features: Iterable[Column | str]) -> Column:
 
 
 def with_vector(examples: DataFrame) -> DataFrame:
-    """Turn the array column ``features`` into the vector that MLlib expects."""
-    return examples.withColumn("features", array_to_vector("features"))
+    """Add the array column ``inputs`` as the ``features`` vector that MLlib expects."""
+    return examples.withColumn("features", array_to_vector("inputs"))
 
 
 def with_history(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
@@ -76,7 +75,7 @@ def with_history(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFram
 def classify(examples: DataFrame, classes: int, store: ModelStore, name: str, penalty: float = 1e-4) -> DataFrame:
     """Fit a logistic regression to the train split, and add every row's class ``probabilities``.
 
-    ``examples`` needs ``split``, a ``features`` array and a ``label`` from 0 to ``classes - 1``, and
+    ``examples`` needs ``split``, an ``inputs`` array and a ``label`` from 0 to ``classes - 1``, and
     should be materialized, as it is read several times. The probabilities are null if a class has no
     train row. The test log loss is reported beside that of always predicting the train shares.
     """
@@ -91,7 +90,7 @@ def classify(examples: DataFrame, classes: int, store: ModelStore, name: str, pe
     scored = (
         model.transform(with_vector(examples))
         .withColumn("probabilities", vector_to_array("probability"))
-        .withColumns({"probabilities": F.expr(floored), "features": vector_to_array("features")})
+        .withColumn("probabilities", F.expr(floored))
         .select(*examples.columns, "probabilities")
     )
     shares = ", ".join(f"{counts[label] / sum(counts.values())}D" for label in range(classes))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions import strict_json
 from matchlytics.operators.records import with_event_columns, with_match_columns
-from matchlytics.operators.rosters import BENCH, LINEUP, over_teams
+from matchlytics.operators.rosters import SQUAD, over_teams
 from matchlytics.sources.schemas import EVENT_COLUMNS, MATCH_COLUMNS
 
 EVENT_FILES, MATCH_FILES = "events", "matches"
@@ -41,7 +41,7 @@ def list_elements(events: DataFrame, matches: DataFrame) -> DataFrame:
     """An inventory of loaded elements. ``entries`` counts an event's tags or a match's roster entries."""
     ids = ("match_id", "event_uid", "player_id", "event_code", "sub_event_code")
     tags = "coalesce(array_size(tags), 0) AS entries"
-    roster = f"size({over_teams(f'concat({BENCH}, {LINEUP})')}) AS entries"
+    roster = f"size({over_teams(SQUAD)}) AS entries"
     return events.selectExpr(*ELEMENT, f"'{EVENT_FILES}' AS record_kind", *ids, tags).unionByName(
         matches.selectExpr(*ELEMENT, f"'{MATCH_FILES}' AS record_kind", "match_id", roster), allowMissingColumns=True
     )

@@ -22,7 +22,7 @@ _STRETCH = (*PERIOD, "stretch")
 
 
 def duel_pairs(events: DataFrame) -> DataFrame:
-    """One row per pair, with structs ``a`` and ``b`` of player and outcome, the lower player id first."""
+    """One row per pair of two identified players, the lower id first, and whether each claims the win."""
     # Of a team's duels at one instant only the first loaded can be anybody's nearest.
     duels = (
         placed_in_time(current_events_where(events, "is_duel"))
@@ -35,30 +35,32 @@ def duel_pairs(events: DataFrame) -> DataFrame:
     )
     first, last = (_stretch_of(f"event_sec + {shift}D") for shift in (-_PADDING_SECONDS, _PADDING_SECONDS))
     chosen = _with_nearest(duels.withColumn("stretch", F.expr(f"explode(sequence({first}, {last}))")))
+    # A pair is chosen from both sides, and reported by the stretch in which it begins.
     return (
         chosen.where(f"stretch = {_stretch_of('least(event_sec, nearest.event_sec)')}")
         .groupBy(*_STRETCH, F.expr("least(seq, nearest.seq)"), F.expr("greatest(seq, nearest.seq)"))
         .agg(
-            F.expr("count(*) AS sides"),
-            F.expr("min(struct(player_id, won)) AS a"),
-            F.expr("max(struct(player_id, won)) AS b"),
+            F.expr(f"count_if(player_id != {UNKNOWN_PLAYER}) AS identified_sides"),
+            F.expr("min(player_id) AS player_a"),
+            F.expr("max(player_id) AS player_b"),
+            F.expr("min_by(won, player_id) AS a_won"),
+            F.expr("max_by(won, player_id) AS b_won"),
         )
-        .where("sides = 2")
-        .select(*PERIOD, "a", "b")
+        .where("identified_sides = 2 AND player_a < player_b")
+        .select(*PERIOD, "player_a", "player_b", "a_won", "b_won")
     )
 
 
 def head_to_head(events: DataFrame) -> DataFrame:
-    """The record of every two identified players who met in a duel. Only one side may claim a win."""
+    """The record of every two players who met in a duel. A win counts if only one side claims it."""
     return (
         duel_pairs(events)
-        .where(f"a.player_id < b.player_id AND {UNKNOWN_PLAYER} NOT IN (a.player_id, b.player_id)")
-        .groupBy(F.expr("a.player_id AS player_a"), F.expr("b.player_id AS player_b"))
+        .groupBy("player_a", "player_b")
         .agg(
             F.expr("count(*) AS duels"),
-            F.expr("count_if(a.won AND NOT b.won) AS a_wins"),
-            F.expr("count_if(b.won AND NOT a.won) AS b_wins"),
-            F.expr("count_if(a.won = b.won) AS undecided"),
+            F.expr("count_if(a_won AND NOT b_won) AS a_wins"),
+            F.expr("count_if(b_won AND NOT a_won) AS b_wins"),
+            F.expr("count_if(a_won = b_won) AS undecided"),
         )
     )
 
@@ -92,6 +94,6 @@ def _with_nearest(duels: DataFrame) -> DataFrame:
         eligible = (rival["team_id"] != F.col("team_id")) & (gap <= MAX_GAP_MILLIS)
         return F.when(eligible, F.struct(gap, rival["seq"].alias("seq"), rival["event_sec"].alias("event_sec")))
 
-    nearest = F.array_min(F.transform("rivals", ranked))
+    best = F.slice(F.sort_array(F.array_compact(F.transform("rivals", ranked))), 1, 1)
     with_rivals = clustered.withColumn("rivals", F.concat(earlier, later))
-    return with_rivals.select(*duels.columns, nearest.alias("nearest")).where("nearest IS NOT NULL")
+    return with_rivals.select(*duels.columns, F.explode(best).alias("nearest"))

@@ -64,7 +64,7 @@ def event_quality_report(events: DataFrame, records: DataFrame, players: DataFra
 
 def roster_validation(records: DataFrame) -> DataFrame:
     """One row per delivered record, team and problem with its team sheet."""
-    squad = f"concat({rosters.BENCH}, {rosters.LINEUP}).player_id"
+    squad = f"{rosters.SQUAD}.player_id"
     found = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in _TEAM_SHEET_PROBLEMS.items())
     return (
         records.withColumn("everyone", F.expr(rosters.over_teams(squad)))

@@ -15,6 +15,7 @@ from matchlytics.rules import FULL_MATCH_WEIGHT, MATCH_MINUTES, UNUSED_SUBSTITUT
 # The lists of one element ``team`` of ``map_entries(teams_data)``.
 BENCH = "coalesce(team.value.formation.bench, array())"
 LINEUP = "coalesce(team.value.formation.lineup, array())"
+SQUAD = f"concat({BENCH}, {LINEUP})"
 SUBSTITUTIONS = "coalesce(team.value.formation.substitutions, array())"
 
 # A roster entry's time on the pitch within regular time.
@@ -40,14 +41,14 @@ def match_rosters(records: DataFrame, keys: Sequence[str] = ("match_id",), keep_
     substitution names. ``weight_as_written`` follows the last such substitution alone, unclamped.
     With ``keep_empty``, a record that lists nobody gives one row of nulls.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return (
+    is_first = "array_position(listed, entry.player_id) = roster_pos + 1 AS is_first_entry"
+    # Ahead of an inner explode Spark would filter out empty arrays, and build each array twice to do so.
+    rows = (
         records.selectExpr(*keys, f"{_entries()} AS entries")
-        .selectExpr(*keys, "entries.player_id AS listed", f"{explode}(entries) AS (roster_pos, entry)")
-        .selectExpr(
-            *keys, "roster_pos", "entry.*", "array_position(listed, entry.player_id) = roster_pos + 1 AS is_first_entry"
-        )
+        .selectExpr(*keys, "entries.player_id AS listed", "posexplode_outer(entries) AS (roster_pos, entry)")
+        .selectExpr(*keys, "roster_pos", "entry.*", is_first)
     )
+    return rows if keep_empty else rows.where("roster_pos IS NOT NULL")
 
 
 def first_entries(records: DataFrame, keys: Sequence[str] = ("match_id",)) -> DataFrame:
@@ -104,8 +105,9 @@ def roster_head(records: DataFrame) -> DataFrame:
         for index, ordinal in enumerate(("first", "second"))
         for name, source in fields.items()
     ]
-    entries = records.selectExpr("match_id", f"{_entries()} AS entries")
-    return entries.where("size(entries) > 0").selectExpr("match_id", *columns)
+    lists_somebody = f"exists({over_teams(SQUAD)}, entry -> entry.player_id IS NOT NULL)"
+    entries = records.where(lists_somebody).selectExpr("match_id", f"{_entries()} AS entries")
+    return entries.selectExpr("match_id", *columns)
 
 
 def roster_lookup(records: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def with_scores(counters: DataFrame, profile: Profile = Profile.INTENDED) -> Dat
     else:
         terms = [f"coalesce({ratio}, 0)" for ratio in RATIOS]
         kept_share = f"1 - {rules.FOUL_PENALTY}D * fouls - {rules.OWN_GOAL_PENALTY}D * own_goals"
-    # Subtotals are rounded, but the final sum is not. Its last bit decides how a quarter of it rounds.
+    # Subtotals are rounded, but the final sum is not. Its last bit decides the near-ties of its quarter.
     return (
         with_ratios(counters, profile)
         .withColumn("ratio_sum", sum_scores(terms[:-1]) + F.expr(terms[-1]))

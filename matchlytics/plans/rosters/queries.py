@@ -27,7 +27,7 @@ def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's map from player to weight and team, flattened to one row per player."""
     lookups = rosters.roster_lookup(_records(spark, data_dir))
-    entries = lookups.selectExpr("match_id", "explode(lookup) AS (player_id, entry)")
+    entries = lookups.selectExpr("match_id", "inline(map_entries(lookup)) AS (player_id, entry)")
     return entries.select("match_id", "player_id", "entry.*")
 
 

@@ -7,6 +7,7 @@ changed or removed.
 
 import bisect
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,41 +25,44 @@ MAX_PUSHED_RANGES = 64
 ID_RANGE_WIDTH = 2**20
 
 
-class SnapshotTable:
-    """The output of a batch job: each run publishes a whole new version."""
+class VersionedFolder:
+    """A folder that gains one numbered subfolder with each run of a job."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's content and return the rows as stored."""
-        folder = self.next_folder()
-        with storage.staged(self.spark, folder) as staging:
-            # Rebalancing gathers small partitions into one file each and splits large ones.
-            laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-            laid_out.write.parquet(staging, partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-
-    def read(self) -> DataFrame:
-        """The rows of the latest version."""
-        return self.spark.read.parquet(self.current_folder())
+    def new_version(self) -> AbstractContextManager[str]:
+        """A path to write to, which becomes the next version once the block has succeeded."""
+        return storage.staged(self.spark, self._folder(_last_version(self.spark, self._folder) + 1))
 
     def exists(self) -> bool:
-        """Whether a version has been published."""
+        """Whether there is a version."""
         return storage.exists(self.spark, self._folder(1))
 
     def current_folder(self) -> str:
-        """The folder of the latest version, for tools that read the files themselves."""
+        """The folder of the latest version."""
         return self._folder(_last_version(self.spark, self._folder))
 
-    def next_folder(self) -> str:
-        """The folder that the next version will have."""
-        return self._folder(_last_version(self.spark, self._folder) + 1)
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
 
+class SnapshotTable(VersionedFolder):
+    """The output of a batch job: each run publishes the whole table anew."""
+
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's content and return the rows as stored."""
+        # Rebalancing gathers small partitions into one file each and splits large ones.
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        with self.new_version() as folder:
+            laid_out.write.parquet(folder, partitionBy=list(partition_by))
+        return self.spark.read.schema(rows.schema).parquet(self.current_folder()).select(*rows.columns)
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        return self.spark.read.parquet(self.current_folder())
+
+
 class AppendTable:
     """A table that gains rows with each micro-batch. Any Parquet reader or file stream can read it."""
 
@@ -116,8 +120,7 @@ class KeyedTable:
 
         ``matching`` holds values of the first one or more key columns and narrows the result to them.
         """
-        last = _last_version(self.spark, self._folder) if before_batch is None else before_batch
-        versions = _versions_covering(last) + ([0] if storage.exists(self.spark, self._folder(0)) else [])
+        versions = self._versions(_last_version(self.spark, self._folder) if before_batch is None else before_batch)
         if not versions:
             return no_rows(self.spark, self.schema)
         if matching is not None:
@@ -133,6 +136,15 @@ class KeyedTable:
             rows = rows.unionByName(self._newest(changes) if len(newer) > 1 else changes)
         return rows.select(*self.columns)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose files neither a reader nor a replay of the last batch needs, and that may be expired."""
+        last = _last_version(self.spark, self._folder)
+        needed = {*_versions_covering(last), *_versions_covering(last - 1)}
+        return [self._folder(version) for version in range(1, last) if version not in needed]
+
+    def _versions(self, last: int) -> list[int]:
+        return _versions_covering(last) + ([0] if storage.exists(self.spark, self._folder(0)) else [])
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{version}L AS version")
 

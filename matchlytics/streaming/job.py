@@ -43,6 +43,7 @@ class FeedJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        self._used_marker = f"{output}/_started"
 
     def prepare(self) -> None:
         """Write starting tables before the stream starts. Most jobs have none."""
@@ -93,7 +94,10 @@ class FeedJob(ABC):
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        storage.make_folder(self.spark, f"{self.output}/_started")
+        if batch_id == 0:
+            storage.make_folder(self.spark, self._used_marker)
+        elif not storage.exists(self.spark, self._used_marker):
+            raise ValueError(f"the checkpoint is at batch {batch_id}, but {self.output} lacks the earlier batches")
         with storage.cached(batch):
             if self.output_mode == "update":
                 # State is committed only once the batch is computed, also when a replay has nothing to write.
@@ -102,7 +106,7 @@ class FeedJob(ABC):
 
     def _check_pairing(self, checkpoint: str) -> None:
         """A new checkpoint counts batches from 0 again, which used tables would take for replays."""
-        tables_used = storage.exists(self.spark, f"{self.output}/_started")
+        tables_used = storage.exists(self.spark, self._used_marker)
         if tables_used and not storage.exists(self.spark, f"{checkpoint}/offsets"):
             raise ValueError(f"{self.output} was written with another checkpoint than {checkpoint}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.clock import window_start
+from matchlytics.functions.clock import epoch_micros, in_utc, window_start
 from matchlytics.operators.records import INVALID, event_records, kind_counts
 from matchlytics.operators.sequences import Running, Sequences
 from matchlytics.rules import BATCH_SECONDS
@@ -15,19 +15,27 @@ PAUSE_SECONDS = 5
 
 
 class FeedHealth(FeedJob):
-    """Count each feed's events, match records and invalid lines in every two-second arrival window."""
+    """Count each feed's events, match records and invalid lines in every two-second arrival window.
+
+    Every window stays open for late lines. With ``max_delay``, such as ``"2 days"``, a watermark
+    closes older windows instead, which bounds the state but ignores lines logged later than that.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, max_delay: str | None = None):
         super().__init__(spark, output)
+        self.max_delay = max_delay
         schema = """feed_name STRING, batch_start TIMESTAMP_NTZ,
                     event_lines BIGINT, match_lines BIGINT, invalid_lines BIGINT"""
         self.windows = self.keyed_table("health", schema, ["batch_start", "feed_name"])
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        batch_start = window_start("received_at", BATCH_SECONDS).alias("batch_start")
-        return feed.groupBy("feed_name", batch_start).agg(*kind_counts())
+        lines = feed.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
+        if self.max_delay:
+            lines = lines.withWatermark("arrival", self.max_delay)
+        counts = lines.groupBy("feed_name", F.window("arrival", f"{BATCH_SECONDS} seconds")).agg(*kind_counts())
+        return counts.withColumn("batch_start", in_utc("window.start"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.upsert(batch, batch_id)

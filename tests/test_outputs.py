@@ -31,7 +31,10 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
     for wanted in (range(0, 30, 3), range(7, 7 + 4 * outputs.MAX_PUSHED_KEYS, 2), []):
         found = table.read(matching=pairs(spark, wanted, 0).select("key")).collect()
         assert sorted(found) == sorted(item for item in states[-1].items() if item[0] in wanted)
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 5
+    in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
+    superseded = {folder.split("/")[-1] for folder in table.superseded_folders()}
+    assert len(in_use) == 5
+    assert superseded == {folder.name for folder in tmp_path.glob("v*")} - in_use
 
 
 @pytest.mark.parametrize("spacing", [1, outputs.ID_RANGE_WIDTH // 100, outputs.ID_RANGE_WIDTH])
@@ -69,7 +72,7 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
 def test_an_interrupted_write_leaves_the_last_version_in_place(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.publish(pairs(spark, [1], 1))
-    with pytest.raises(InterruptedError), storage.staged(spark, table.next_folder()) as staging:
+    with pytest.raises(InterruptedError), table.new_version() as staging:
         pairs(spark, [2], 2).write.parquet(staging)
         raise InterruptedError
     assert table.read().collect() == [(1, 1)]

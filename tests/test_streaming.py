@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlytics.operators.sequences import MAX_GROUP_ROWS_SETTING
+from matchlytics.sources.outputs import KeyedTable
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming import ingest, live, monitoring, rosters, scoring, upserts
 from tests.builders import event, frame, line, record, team, write_table
@@ -64,19 +65,21 @@ class Delivery:
             job.catch_up(str(self.log), self.checkpoint)
 
 
+def static_inputs(job_type, tables):
+    if issubclass(job_type, upserts.FeedEventsUpsert):
+        return {"archive": tables.events}
+    return {"players": tables.players} if job_type is live.PlayerTotals else {}
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_result_survives_cuts_reordering_and_a_crash(spark, configure, messy_dir, tmp_path, name):
     configure({MAX_GROUP_ROWS_SETTING: 50, "spark.sql.session.timeZone": "Asia/Kathmandu"})
-    tables, job_type, inputs = Tables(spark, messy_dir), JOBS[name], {}
-    if issubclass(job_type, upserts.FeedEventsUpsert):
-        inputs = {"archive": tables.events}
-    elif job_type is live.PlayerTotals:
-        inputs = {"players": tables.players}
+    tables, job_type = Tables(spark, messy_dir), JOBS[name]
     lines = rows_of(tables.feed.orderBy("line_no"))
     if job_type is not monitoring.LateEvents:
         Random(4).shuffle(lines)
 
-    delivery = Delivery(spark, tmp_path, job_type, **inputs)
+    delivery = Delivery(spark, tmp_path, job_type, **static_inputs(job_type, tables))
     delivery.send(*lines[:400])
     delivery.send_and_crash(*lines[400:800])
     assert_same_rows(delivery.send(*lines[800:]), expected_rows(name, messy_dir))
@@ -120,6 +123,14 @@ def test_a_late_line_bridges_two_bursts(spark, tmp_path):
     assert delivery.send(line(event(), 5)).select("event_lines", "match_lines").collect() == [(2, 1)]
 
 
+@pytest.mark.parametrize(("max_delay", "counted"), [(None, 4), ("1 hour", 3)])
+def test_feed_health_ignores_old_windows_only_if_asked_to(spark, tmp_path, max_delay, counted):
+    delivery = Delivery(spark, tmp_path, monitoring.FeedHealth, max_delay=max_delay)
+    delivery.send(line(event(), 0), line(event(), 9000))
+    windows = delivery.send(line(event(), 1), line(event(), 8000)).collect()
+    assert sum(row.event_lines for row in windows) == counted
+
+
 def test_a_correction_moves_an_event_and_leaves_other_matches_alone(spark, tmp_path):
     archive = frame(spark, "match_events", [event(event_uid=match, match_id=match) for match in (1, 2)])
     delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
@@ -134,8 +145,29 @@ def test_the_legacy_job_prints_at_most_ten_results(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("|2024-09-01 12:00:00|") == 10
 
 
-def test_used_tables_refuse_a_new_checkpoint(spark, tmp_path):
+def test_output_and_checkpoint_must_belong_together(spark, tmp_path):
     delivery = Delivery(spark, tmp_path, ingest.EventDedup)
     delivery.send(line(event(event_uid=1)))
     with pytest.raises(ValueError, match="another checkpoint"):
         delivery.new_job().catch_up(str(delivery.log), str(tmp_path / "other"))
+    with pytest.raises(StreamingQueryException, match="lacks the earlier batches"):
+        delivery.arrive(line(event(event_uid=2)))
+        ingest.EventDedup(spark, str(tmp_path / "elsewhere")).catch_up(str(delivery.log), delivery.checkpoint)
+
+
+@pytest.mark.parametrize("name", ["per_match_scores", "incremental_score_refresh", "roster_csv_stream"])
+def test_a_crash_between_two_tables_of_one_batch(spark, messy_dir, tmp_path, monkeypatch, name):
+    tables = Tables(spark, messy_dir)
+    lines = rows_of(tables.feed)
+    delivery = Delivery(spark, tmp_path, JOBS[name], **static_inputs(JOBS[name], tables))
+    delivery.send(*lines[::2])
+    upsert = KeyedTable.upsert
+
+    def upsert_and_crash(table, rows, batch_id):
+        upsert(table, rows, batch_id)
+        raise RuntimeError("crash made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made up for the test"):
+        patched.setattr(KeyedTable, "upsert", upsert_and_crash)
+        delivery.send(*lines[1:-1:2])
+    assert_same_rows(delivery.send(lines[-1]), expected_rows(name, messy_dir))
