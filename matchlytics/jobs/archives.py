@@ -1,6 +1,7 @@
 """Jobs over the archives: loading files, compacting events and rebuilding the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlytics.operators import archives
 from matchlytics.operators.keyed import spread
@@ -73,9 +74,8 @@ def build_feed(spark: SparkSession, events: str, records: str, output: str) -> D
     A part is named after its first line, so in the order of their names the parts give the whole file.
     """
     lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
-    first_line = "lpad(min(line_pos) OVER (PARTITION BY archive_file, part), 15, '0') AS first_line"
-    layout = ["archive_file", "first_line"]
-    in_order = lines.selectExpr("*", first_line).sortWithinPartitions(*layout, "line_pos")
+    layout = ["archive_file", "part"]
+    in_order = lines.withColumn("part", F.lpad("first_line", 15, "0")).sortWithinPartitions(*layout, "line_pos")
     with VersionedFolder(spark, f"{output}/feed").new_version() as folder:
         in_order.select(*layout, "line_text").write.partitionBy(*layout).text(folder)
-    return lines.drop("part")
+    return lines.drop("first_line")

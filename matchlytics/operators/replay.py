@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.records import EVENT, MATCH, event_json, match_json
-from matchlytics.operators.sequences import Running, Sequences, position_range
+from matchlytics.operators.sequences import Sequences, max_group_rows
 from matchlytics.operators.versions import first_records
-from matchlytics.sources.storage import materialize
+from matchlytics.sources.storage import materialize, stored
 
 
 def match_runs(events: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def match_runs(events: DataFrame) -> DataFrame:
     in_range = Window.partitionBy("archive_file", "range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     changes = "NOT match_id <=> lag(match_id) OVER (PARTITION BY archive_file, range ORDER BY seq)"
     pieces = materialize(
-        events.withColumn("range", position_range(events.sparkSession, "seq"))
+        _with_range(events)
         .withColumn("changes", F.expr(changes))
         .withColumn("piece", F.count_if("changes").over(in_range))
         .groupBy("archive_file", "range", "piece", "match_id")
@@ -36,31 +36,56 @@ def match_runs(events: DataFrame) -> DataFrame:
 
 
 def interleave_feed(events: DataFrame, records: DataFrame) -> DataFrame:
-    """The numbered feed lines of each archive file.
+    """The numbered feed lines of each archive file, partitioned into parts that begin at ``first_line``.
 
     Each run gets a heading row just ahead of its first event. Counting headings numbers the runs,
     and a heading becomes a line if its match has a record. Events are encoded after the shuffle.
-    The lines of one ``part`` of a file are consecutive and already lie in one partition.
     """
     texts = first_records(records).select("match_id", F.expr("seq AS source_seq"), match_json().alias("record_text"))
     headings = lookup_join(match_runs(events), texts, ["match_id"]).selectExpr(
         "archive_file", "first_seq AS seq", "false AS is_event", "match_id", "source_seq", "record_text"
     )
     rows = events.selectExpr("*", "true AS is_event", "seq AS source_seq")
-    files = Sequences.by_position(
-        rows.unionByName(materialize(headings), allowMissingColumns=True), ["archive_file"], ["seq", "is_event"]
-    )
-    numbered = files.with_running(
-        lines_before=Running("sum", "int(source_seq IS NOT NULL)"), runs_before=Running("sum", "int(NOT is_event)")
+    rows = _with_range(rows.unionByName(materialize(headings), allowMissingColumns=True))
+    so_far = "OVER (PARTITION BY archive_file, first_line ORDER BY seq, is_event ROWS UNBOUNDED PRECEDING)"
+    return (
+        rows.join(stored(_plan_parts(rows)), ["archive_file", "range"])
+        .selectExpr(
+            "*",
+            f"first_line - 1 + count(source_seq) {so_far} AS line_pos",
+            f"runs_before + count_if(NOT is_event) {so_far} AS run_id",
+        )
+        .where("source_seq IS NOT NULL")
+        .select(
+            "archive_file",
+            "line_pos",
+            "run_id",
+            F.expr(f"IF(is_event, '{EVENT}', '{MATCH}') AS kind"),
+            "match_id",
+            "source_seq",
+            F.when(F.col("is_event"), event_json()).otherwise(F.col("record_text")).alias("line_text"),
+            "first_line",
+        )
     )
-    lines = numbered.rows_with_slice("part").where("source_seq IS NOT NULL")
-    return lines.select(
-        "archive_file",
-        F.expr("lines_before + 1 AS line_pos"),
-        F.expr("runs_before + int(NOT is_event) AS run_id"),
-        F.expr(f"IF(is_event, '{EVENT}', '{MATCH}') AS kind"),
-        "match_id",
-        "source_seq",
-        F.when(F.col("is_event"), event_json()).otherwise(F.col("record_text")).alias("line_text"),
-        "part",
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
+    """Add the number of each row's ``range`` of positions. As positions are unique, a range fits one task."""
+    return rows.withColumn("range", F.expr(f"seq DIV {max_group_rows(rows.sparkSession)}"))
+
+
+def _plan_parts(rows: DataFrame) -> DataFrame:
+    """Gather each file's ranges into parts of similar length, and say what precedes the part of each range."""
+    earlier = "OVER (PARTITION BY archive_file ORDER BY range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    part = f"OVER (PARTITION BY archive_file, lines_before DIV {max_group_rows(rows.sparkSession)})"
+    return (
+        rows.groupBy("archive_file", "range")
+        .agg(F.expr("count(source_seq) AS lines"), F.expr("count_if(NOT is_event) AS runs"))
+        .selectExpr("*", *(f"coalesce(sum({name}) {earlier}, 0) AS {name}_before" for name in ("lines", "runs")))
+        .selectExpr(
+            "archive_file",
+            "range",
+            f"min(lines_before) {part} + 1 AS first_line",
+            f"min(runs_before) {part} AS runs_before",
+        )
     )

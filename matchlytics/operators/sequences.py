@@ -37,11 +37,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def position_range(spark: SparkSession, position: str) -> Column:
-    """The number of the range that holds a unique position. A range is never too large for one task."""
-    return F.expr(f"{position} DIV {max_group_rows(spark)}")
-
-
 @dataclass(frozen=True)
 class Running:
     """An aggregate of the SQL expression ``value`` over all rows strictly before or after a row.
@@ -78,15 +73,9 @@ class Sequences:
     order: tuple[str, ...]
     sliced: bool
 
-    @classmethod
-    def by_position(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sequences whose first order column is a log position, so that its ranges bound a slice."""
-        ranges = rows.withColumn("_slice", position_range(rows.sparkSession, order[0]))
-        return cls(ranges, tuple(keys), tuple(order), sliced=True)
-
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: DataFrame | None = None) -> Self:
-        """Sequences in any order. The groups are counted first, and only the long ones are sliced.
+        """Count the groups, and cut those that are too long for one task into slices of equal length.
 
         ``census`` is counted in place of ``rows`` if given: a table that is cheaper to compute and
         has at least as many rows of every key.
@@ -110,10 +99,6 @@ class Sequences:
         """The rows with all columns added so far."""
         return self.frame.drop("_slice")
 
-    def rows_with_slice(self, name: str) -> DataFrame:
-        """The rows of sequences by position with the number of their slice, to reuse the partitioning by it."""
-        return self.frame.withColumnRenamed("_slice", name)
-
     def with_columns(self, **columns: Column) -> Self:
         """Add ordinary columns."""
         return replace(self, frame=self.frame.withColumns(columns))

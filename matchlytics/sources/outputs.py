@@ -169,7 +169,7 @@ class KeyedTable:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
 def _scan_filter(matching: DataFrame, key: str) -> Column:

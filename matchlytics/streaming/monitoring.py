@@ -107,8 +107,8 @@ class LateEvents(FeedJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         keys, timed = self.clocks.keys, batch.where("match_period IS NOT NULL AND event_sec IS NOT NULL")
         events = timed.join(self.clocks.read(batch_id, matching=timed.select(*keys)), keys, "left")
-        periods = Sequences.by_position(events, keys, ["line_no"]).with_running(in_batch=Running("max", "event_sec"))
-        clocked = periods.rows.withColumn("clock_sec", F.greatest("reached", "in_batch"))
+        periods = Sequences.of(events, keys, ["line_no"], census=timed).with_running(seen=Running("max", "event_sec"))
+        clocked = periods.rows.withColumn("clock_sec", F.greatest("reached", "seen"))
         with cached(clocked.where("event_sec < clock_sec")) as late:
             self.late.append(late, batch_id)
         self.clocks.upsert(events.groupBy(*keys).agg(F.expr("max(greatest(reached, event_sec)) AS reached")), batch_id)
