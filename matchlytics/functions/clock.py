@@ -39,7 +39,11 @@ def in_utc(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant})")
 
 
+def window_number(timestamp: str, seconds: int) -> Column:
+    """The number, counted from 1970, of the window that holds a timestamp without zone."""
+    return F.expr(f"floor(floor(CAST({timestamp} - {_EPOCH} AS DECIMAL(18, 6))) / {seconds}D)")
+
+
 def window_start(timestamp: str, seconds: int) -> Column:
     """The start of the epoch-aligned window that holds a timestamp without zone."""
-    windows = f"floor(floor(CAST({timestamp} - {_EPOCH} AS DECIMAL(18, 6))) / {seconds}D)"
-    return F.expr(f"{_EPOCH} + INTERVAL '{seconds}' SECOND * {windows}")
+    return F.expr(_EPOCH) + F.expr(f"INTERVAL '{seconds}' SECOND") * window_number(timestamp, seconds)

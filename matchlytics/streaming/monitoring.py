@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.clock import epoch_micros, in_utc, window_start
+from matchlytics.functions.clock import epoch_micros, in_utc, window_number
 from matchlytics.operators.records import INVALID, event_records, kind_counts
 from matchlytics.operators.sequences import Running, Sequences
 from matchlytics.rules import BATCH_SECONDS
@@ -64,7 +64,7 @@ class MatchBursts(FeedJob):
         keys = self.bursts.keys
         # Lines within one pause length belong together anyway, so they are merged before anything is sorted.
         pieces = (
-            batch.groupBy(*keys, window_start("received_at", PAUSE_SECONDS))
+            batch.groupBy(*keys, window_number("received_at", PAUSE_SECONDS))
             .agg(F.expr("min(received_at) AS burst_start"), F.expr("max(received_at) AS burst_end"), *kind_counts())
             .select(*self.bursts.columns)
             .union(self.bursts.read(batch_id, matching=batch.select(*keys)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.clock import window_start
+from matchlytics.functions.clock import window_number, window_start
 from matchlytics.operators.counters import COUNTERS, MATCH_PLAYER, count_events, pool_counters
 from matchlytics.operators.keyed import first_per_key, lookup_join
 from matchlytics.operators.rosters import match_rosters, normalize, with_playing_time
@@ -37,8 +37,9 @@ class PerBatchScores(MixedFeedJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = f"batch_start TIMESTAMP_NTZ, player_id BIGINT, {SCORED_COUNTERS}"
-        self.scores = self.keyed_table("scores", schema, ["batch_start", "player_id"])
+        # The window's number leads the key, because Spark cannot skip files by a timestamp without zone.
+        schema = f"window_no BIGINT, batch_start TIMESTAMP_NTZ, player_id BIGINT, {SCORED_COUNTERS}"
+        self.scores = self.keyed_table("scores", schema, ["window_no", "batch_start", "player_id"])
 
     def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
         totals = _running_totals(self.scores, _with_window(events), batch_id)
@@ -50,7 +51,7 @@ class PerBatchScores(MixedFeedJob):
         return self._publish(self.scores.read())
 
     def _publish(self, scores: DataFrame) -> DataFrame:
-        return scores.where("contribution IS NOT NULL").select(*self.scores.keys, *self.published)
+        return scores.where("contribution IS NOT NULL").select("batch_start", "player_id", *self.published)
 
 
 class ContributionAsWritten(PerBatchScores):
@@ -136,7 +137,8 @@ class PerMatchScores(MixedFeedJob):
 
 
 def _with_window(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("batch_start", window_start("received_at", BATCH_SECONDS))
+    window = ("received_at", BATCH_SECONDS)
+    return lines.withColumns({"window_no": window_number(*window), "batch_start": window_start(*window)})
 
 
 def _running_totals(table: KeyedTable, events: DataFrame, batch_id: int, revised: DataFrame | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from matchlytics.operators.records import event_records, parse_feed
 from matchlytics.operators.rosters import match_rosters
 from matchlytics.operators.versions import current_events
 from matchlytics.plans.scores import queries as scores
-from matchlytics.sources.outputs import KeyedTable
 from matchlytics.sources.tables import Tables
+from matchlytics.streaming.scoring import NormalizedAsWritten, PerBatchScores, PerMatchScores
+from tests.builders import event, line, write_table
 from tests.support import executed_plan
 
 
@@ -57,7 +58,16 @@ def test_a_hot_key_is_split_when_joined_to_a_grouped_lookup(spark, configure):
     assert "skew=true" in executed_plan(lookup_join(facts, lookup, ["key"]))
 
 
-def test_a_lookup_in_a_keyed_table_reaches_the_file_scan(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
-    table.seed(spark.range(100))
-    assert "EqualTo(id,7)" in executed_plan(table.read(matching=spark.range(7, 8)))
+@pytest.mark.parametrize("job_type", [PerBatchScores, NormalizedAsWritten, PerMatchScores])
+def test_a_scoring_job_reads_only_the_stored_files_that_hold_its_keys(spark, configure, tmp_path, job_type):
+    configure({"spark.sql.adaptive.enabled": False})
+    for match in range(3):
+        write_table(tmp_path / "log" / f"{match}.parquet", "feed_lines", [line(event(match_id=match), 60 * match)])
+    job = job_type(spark, f"{tmp_path}/output")
+    job.catch_up(f"{tmp_path}/log", f"{tmp_path}/checkpoint", files_per_batch=1)
+
+    found = job.scores.read(matching=job.scores.changes(1).select(*job.scores.keys))
+    assert len(found.collect()) == 1
+    stored_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert stored_scan.metrics().apply("numFiles").value() >= 3
+    assert stored_scan.metrics().apply("numOutputRows").value() == 1
