@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.events import of_known_players
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.sequences import max_group_rows
-from matchlytics.sources.storage import materialize
+from matchlytics.sources.storage import materialize, stored
 
 DAMPING = 0.85
 
@@ -45,14 +45,14 @@ def _rank_in_tasks(links: DataFrame, iterations: int) -> DataFrame:
 
 
 def _rank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
-    outgoing = materialize(links.withColumnRenamed("passer_id", "player_id"))
+    outgoing = stored(links.withColumnRenamed("passer_id", "player_id"))
     members = (
         outgoing.selectExpr("team_id", "stack(2, player_id, passes, receiver_id, 0L) AS (player_id, passes)")
         .groupBy(*_TEAM_PLAYER)
         .agg(F.expr("sum(passes) AS made"))
     )
     sizes = members.groupBy("team_id").agg(F.expr("count(*) AS size"))
-    members = materialize(lookup_join(members, sizes, ["team_id"]))
+    members = stored(lookup_join(members, sizes, ["team_id"]))
     ranks = members.withColumn("centrality", F.expr("1 / size"))
     updated = f"(1 - {DAMPING}D) / size + {DAMPING}D * (coalesce(handed, 0) + coalesce(unplaced, 0) / size)"
     for _ in range(iterations):
@@ -63,7 +63,7 @@ def _rank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
         )
         unplaced = ranks.where("made = 0").groupBy("team_id").agg(F.expr("sum(centrality) AS unplaced"))
         received = lookup_join(members.join(handed, _TEAM_PLAYER, "left"), unplaced, ["team_id"])
-        ranks = materialize(received.selectExpr(*members.columns, f"{updated} AS centrality"))
+        ranks = stored(received.selectExpr(*members.columns, f"{updated} AS centrality"))
     return ranks.select(*_TEAM_PLAYER, "centrality")
 
 
@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        stars = materialize(stars.distinct())
+        stars = stored(stars.distinct())
         neighbours = stars.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
         if _is_star_forest(neighbours):
             return stars

@@ -10,9 +10,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.matches import team_results
 from matchlytics.sources.outputs import no_rows
-from matchlytics.sources.storage import materialize
+from matchlytics.sources.storage import materialize, stored
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -28,7 +29,7 @@ def elo_ratings(results: DataFrame) -> DataFrame:
 
     Days depend on each other and are taken in turn; the matches of one day are rated in parallel.
     """
-    sides = materialize(
+    sides = stored(
         team_results(results.where("kickoff IS NOT NULL")).selectExpr(
             "match_id", "team_id", "date(kickoff) AS match_day", "(signum(goals_for - goals_against) + 1) / 2 AS result"
         )
@@ -56,8 +57,13 @@ def _play_day(ratings: DataFrame, sides: DataFrame, day: datetime.date) -> DataF
     return (
         ratings.join(sides.where(f"match_day = DATE '{day}'"), "team_id", "left")
         .withColumn("gain", F.expr(f"{ELO_GAIN} * (result - {expected})"))
-        .groupBy("team_id", "rating", "days")
-        .agg(F.expr("count(gain) AS played"), F.expr("coalesce(sum(gain), 0) AS gain"))
+        .groupBy("team_id")
+        .agg(
+            F.expr("any_value(rating) AS rating"),
+            F.expr("any_value(days) AS days"),
+            F.expr("count(gain) AS played"),
+            F.expr("coalesce(sum(gain), 0) AS gain"),
+        )
         .selectExpr("team_id", "rating + gain AS rating", f"IF(played > 0, array_append(days, {entry}), days) AS days")
     )
 
@@ -68,29 +74,21 @@ def duel_strengths(head_to_head: DataFrame, iterations: int = 20) -> DataFrame:
     Every player is credited with one win and one loss against an opponent of strength 1, which
     keeps the strength of an unbeaten or winless player finite and positive.
     """
-    sides = materialize(
-        head_to_head.selectExpr(
-            "player_a",
-            "player_b",
-            "duels",
-            "stack(2, player_a, a_wins + undecided / 2, player_b, b_wins + undecided / 2) AS (player_id, duel_points)",
-        )
-    )
-    players = sides.groupBy("player_id").agg(
-        F.expr("sum(duels) AS duels"), F.expr("sum(duel_points) AS duel_points"), F.expr("1D AS strength")
-    )
+    points = "stack(2, player_a, a_wins + undecided / 2, player_b, b_wins + undecided / 2) AS (player_id, duel_points)"
+    sides = stored(head_to_head.selectExpr("player_a", "player_b", "duels", points))
+    totals = sides.groupBy("player_id").agg(F.expr("sum(duels) AS duels"), F.expr("sum(duel_points) AS duel_points"))
+    strengths = totals.selectExpr("player_id", "1D AS strength")
     for stretch in itertools.batched(range(iterations), STEPS_PER_CHECKPOINT):
         for _ in stretch:
-            players = (
-                sides.join(players.select("player_id", "strength"), "player_id")
-                .withColumn("exposure", F.expr("duels / sum(strength) OVER (PARTITION BY player_a, player_b)"))
-                .groupBy("player_id", F.expr("strength AS previous"))
-                .agg(
-                    F.expr("sum(duels) AS duels"),
-                    F.expr("sum(duel_points) AS duel_points"),
-                    F.expr("(sum(duel_points) + 1) / (2 / (strength + 1) + sum(exposure)) AS strength"),
-                )
-                .drop("previous")
-            )
-        players = materialize(players)
-    return players
+            strengths = _update_strengths(strengths, sides)
+        strengths = materialize(strengths)
+    return totals.join(strengths, "player_id")
+
+
+def _update_strengths(strengths: DataFrame, sides: DataFrame) -> DataFrame:
+    return (
+        lookup_join(sides, strengths, ["player_id"], "inner")
+        .withColumn("exposure", F.expr("duels / sum(strength) OVER (PARTITION BY player_a, player_b)"))
+        .groupBy("player_id")
+        .agg(F.expr("(sum(duel_points) + 1) / (2 / (any_value(strength) + 1) + sum(exposure)) AS strength"))
+    )

@@ -39,7 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through a table, whose true size Spark knows when it plans a join."""
+    """Like :func:`materialize`, but through a table, whose true size Spark knows when it plans a join.
+
+    A loop that joins its state to itself needs this. A checkpoint keeps the estimated size, and the
+    digits of that estimate multiply with every pass until planning stalls.
+    """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

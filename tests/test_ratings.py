@@ -83,6 +83,12 @@ def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(roots) == [*((n, -3) for n in range(-2, 10)), (61, 60), *((n, 100) for n in range(101, 160))]
 
 
+def test_a_chain_that_needs_many_passes_does_not_stall_the_planner(spark):
+    edges = spark.range(50_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    lowest = edges.selectExpr("min(least(a, b))").first()[0]
+    assert graphs.connected_components(edges).groupBy("root").count().collect() == [(lowest, 50_000)]
+
+
 def test_squads_are_linked_through_shared_players_but_not_through_player_zero(spark):
     squads = {"a": [5, 6], "b": [6, 7, 7], "c": [7, 2, 0], "d": [0, 3, 4], "D": [9], "e": [0]}
     listed = [(team, player) for team, players in squads.items() for player in players]
