@@ -1,5 +1,7 @@
 """Streaming sources of feed lines."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 6100
 
 
+class RawLines(NamedTuple):
+    """A stream of lines that have no numbers yet, and whether its source can deliver a batch a second time."""
+
+    rows: DataFrame
+    replayable: bool
+
+
 def stream_feed_log(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a feed log: a Parquet file or growing folder of numbered lines with their arrival times."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["feed_lines"]).option("recursiveFileLookup", True)
@@ -24,7 +33,7 @@ def stream_feed_log(spark: SparkSession, location: str, files_per_batch: int | N
     return reader.parquet(location)
 
 
-def stream_socket(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT) -> DataFrame:
+def stream_socket(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT) -> RawLines:
     """Stream the raw lines of a TCP connection, with their arrival times.
 
     A connection has one order, which a single partition keeps. It cannot be replayed, so its lines
@@ -33,18 +42,20 @@ def stream_socket(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEF
     options = {"host": host, "port": port, "includeTimestamp": True, "numPartitions": 1}
     lines = spark.readStream.format("socket").options(**options).load()
     connection = F.lit(f"{host}:{port}")
-    return lines.withColumns({"feed_name": connection, "origin": connection, "split_start": F.lit(0).cast("BIGINT")})
+    position = {"feed_name": connection, "origin": connection, "split_start": F.lit(0).cast("BIGINT")}
+    return RawLines(lines.withColumns(position), replayable=False)
 
 
-def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_files(spark: SparkSession, folder: str) -> RawLines:
     """Stream raw lines from text files dropped into a folder or its subfolders.
 
     A line arrived when its file was written, on the feed named by the file's folder.
     """
-    return with_file_position(spark.readStream.text(folder, recursiveFileLookup=True)).selectExpr(
+    lines = with_file_position(spark.readStream.text(folder, recursiveFileLookup=True)).selectExpr(
         "value",
         "written_at AS timestamp",
         "element_at(split(origin, '/'), -2) AS feed_name",
         "origin",
         "split_start",
     )
+    return RawLines(lines, replayable=True)

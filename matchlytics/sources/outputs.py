@@ -26,24 +26,29 @@ ID_RANGE_WIDTH = 2**20
 
 
 class VersionedFolder:
-    """A folder that gains one numbered subfolder with each run of a job."""
+    """A folder that gains one numbered subfolder with each write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def new_version(self) -> AbstractContextManager[str]:
         """A path to write to, which becomes the next version once the block has succeeded."""
-        return storage.staged(self.spark, self._folder(_last_version(self.spark, self._folder) + 1))
+        return storage.staged(self.spark, self.folder(self.last_version() + 1))
 
     def exists(self) -> bool:
         """Whether there is a version."""
-        return storage.exists(self.spark, self._folder(1))
+        return storage.exists(self.spark, self.folder(1))
+
+    def last_version(self) -> int:
+        """The number of the latest version, or 0."""
+        return _last_version(self.spark, self.folder)
 
     def current_folder(self) -> str:
         """The folder of the latest version."""
-        return self._folder(_last_version(self.spark, self._folder))
+        return self.folder(self.last_version())
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
+        """The folder of a version, counted from 1."""
         return f"{self.path}/v{version:06d}"
 
 

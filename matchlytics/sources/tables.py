@@ -9,7 +9,8 @@ from matchlytics.sources.schemas import TABLE_SCHEMAS
 
 def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Read a Parquet file or folder by the fixed schema of the named input table."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
+    # A captured feed log has one subfolder per batch.
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location, recursiveFileLookup=table == "feed_lines")
 
 
 @dataclass(frozen=True)

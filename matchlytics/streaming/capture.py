@@ -4,35 +4,45 @@ The log gives every line a position and an arrival time and makes it durable. An
 can then follow one connection, and each can be stopped and replayed on its own.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlytics.functions.clock import in_utc
 from matchlytics.sources import storage
+from matchlytics.sources.feed import RawLines
 from matchlytics.sources.files import number_lines
-from matchlytics.sources.outputs import AppendTable
-from matchlytics.sources.schemas import TABLE_SCHEMAS
-from matchlytics.streaming.job import FeedJob, trigger
+from matchlytics.sources.outputs import VersionedFolder
+from matchlytics.sources.tables import read_table
+from matchlytics.streaming.job import FeedJob, require_resumable, trigger
 
 
-def start_capture(lines: DataFrame, log: str, checkpoint: str, *, until_caught_up: bool = False) -> StreamingQuery:
-    """Append raw ``lines``, from the sources in :mod:`matchlytics.sources.feed`, to the feed log at ``log``."""
-    table = AppendTable(lines.sparkSession, log, TABLE_SCHEMAS["feed_lines"].toDDL())
-    storage.make_folder(lines.sparkSession, log)
+def start_capture(lines: RawLines, log: str, checkpoint: str, *, until_caught_up: bool = False) -> StreamingQuery:
+    """Append raw ``lines`` to the feed log at ``log``, numbering them on from its last line."""
+    spark = lines.rows.sparkSession
+    batches = VersionedFolder(spark, log)
+    storage.make_folder(spark, log)
+    if not lines.replayable:
+        # A new connection counts its lines from the start, so the offsets of the last one are of no use.
+        checkpoint = f"{checkpoint}/connection-{uuid.uuid4().hex}"
+    elif batches.exists():
+        require_resumable(spark, checkpoint, log)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch):
-            numbered = number_lines(batch, first=_last_line_before(table, batch_id) + 1)
-            received_at = in_utc("timestamp").alias("received_at")
-            table.append(numbered.select("line_no", "feed_name", received_at, F.expr("value AS line_text")), batch_id)
+        if lines.replayable and batch_id < batches.last_version():
+            return
+        with storage.cached(batch), batches.new_version() as folder:
+            columns = ("line_no", "feed_name", in_utc("timestamp").alias("received_at"), F.expr("value AS line_text"))
+            number_lines(batch, first=_last_line(batches) + 1).select(*columns).write.parquet(folder)
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = lines.rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger(until_caught_up)).start()
 
 
 def run_on_raw_lines(
-    job: FeedJob, lines: DataFrame, log: str, checkpoint: str, *, until_caught_up: bool = False
+    job: FeedJob, lines: RawLines, log: str, checkpoint: str, *, until_caught_up: bool = False
 ) -> None:
     """Capture raw ``lines`` into ``log`` and run ``job`` on them, until it has caught up or either side stops."""
     capture = start_capture(lines, log, f"{checkpoint}/capture", until_caught_up=until_caught_up)
@@ -50,6 +60,9 @@ def run_on_raw_lines(
             query.stop()
 
 
-def _last_line_before(log: AppendTable, batch_id: int) -> int:
-    last_lines = (log.read(earlier).agg(F.max("line_no")).first()[0] for earlier in reversed(range(batch_id)))
-    return next((line_no for line_no in last_lines if line_no is not None), 0)
+def _last_line(batches: VersionedFolder) -> int:
+    for version in range(batches.last_version(), 0, -1):
+        line_no = read_table(batches.spark, "feed_lines", batches.folder(version)).agg(F.max("line_no")).first()[0]
+        if line_no is not None:
+            return line_no
+    return 0

@@ -26,6 +26,12 @@ def trigger(until_caught_up: bool) -> dict[str, bool | str]:
     return {"availableNow": True} if until_caught_up else {"processingTime": f"{BATCH_SECONDS} seconds"}
 
 
+def require_resumable(spark: SparkSession, checkpoint: str, used_output: str) -> None:
+    """Refuse a new checkpoint. It counts batches from 0 again, which a used output would take for replays."""
+    if not storage.exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{used_output} was written with another checkpoint than {checkpoint}")
+
+
 def print_batch(results: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) -> None:
     """Print a few of a micro-batch's results, in no particular order."""
     print(f"Batch {batch_id}")
@@ -64,7 +70,8 @@ class FeedJob(ABC):
         self, feed: str, checkpoint: str, *, until_caught_up: bool = False, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start following the feed log at ``feed``, from where ``checkpoint`` left off."""
-        self._check_pairing(checkpoint)
+        if storage.exists(self.spark, self._used_marker):
+            require_resumable(self.spark, checkpoint, self.output)
         self.prepare()
         lines = stream_feed_log(self.spark, feed, files_per_batch)
         whole_backlog = until_caught_up and not files_per_batch
@@ -104,12 +111,6 @@ class FeedJob(ABC):
                 batch.count()
             self.write(batch, batch_id)
 
-    def _check_pairing(self, checkpoint: str) -> None:
-        """A new checkpoint counts batches from 0 again, which used tables would take for replays."""
-        tables_used = storage.exists(self.spark, self._used_marker)
-        if tables_used and not storage.exists(self.spark, f"{checkpoint}/offsets"):
-            raise ValueError(f"{self.output} was written with another checkpoint than {checkpoint}")
-
 
 class MixedFeedJob(FeedJob):
     """A job that splits each micro-batch into events, match records and quarantined lines, parsing it once."""

@@ -2,10 +2,13 @@
 
 import datetime
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from matchlytics.sources.feed import stream_socket, stream_text_files
+import pytest
+
+from matchlytics.sources.feed import RawLines, stream_socket, stream_text_files
 from matchlytics.sources.tables import read_table
 from matchlytics.streaming.capture import run_on_raw_lines, start_capture
 from matchlytics.streaming.scoring import PerBatchScores
@@ -29,6 +32,33 @@ def test_lines_are_numbered_in_order_across_splits_files_and_restarts(spark, con
     assert {(row.feed_name, row.received_at) for row in captured} == {("league", datetime.datetime(2024, 9, 1, 12))}
 
 
+def test_each_new_connection_continues_the_log_but_a_lost_checkpoint_is_refused(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for connection, text in enumerate(["a\nb\n", "", "c\n"]):
+        (tmp_path / str(connection)).mkdir()
+        (tmp_path / str(connection) / "lines").write_text(text)
+        files = stream_text_files(spark, str(tmp_path / str(connection)))
+        lines = RawLines(files.rows, replayable=False)
+        start_capture(lines, log, str(tmp_path / "checkpoint"), until_caught_up=True).awaitTermination()
+
+    captured = read_table(spark, "feed_lines", log).select("line_no", "line_text")
+    assert sorted(captured.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_capture(files, log, str(tmp_path / "other"))
+
+
+def test_a_replayed_batch_is_not_captured_twice(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "lines").write_text("a\n")
+    log, checkpoint = str(tmp_path / "log"), tmp_path / "checkpoint"
+    lines = stream_text_files(spark, str(tmp_path / "inbox"))
+    start_capture(lines, log, str(checkpoint), until_caught_up=True).awaitTermination()
+    # A checkpoint without its commits is what a crash right after the write leaves behind.
+    crashed = shutil.copytree(checkpoint, tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
+    start_capture(lines, log, str(crashed), until_caught_up=True).awaitTermination()
+    assert read_table(spark, "feed_lines", log).count() == 1
+
+
 def test_a_live_job_scores_lines_as_they_come_and_ends_with_its_capture(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -52,5 +82,5 @@ def test_a_live_job_scores_lines_as_they_come_and_ends_with_its_capture(spark, t
 def test_the_socket_source_has_the_shape_of_the_file_source(spark, tmp_path):
     """Defining the stream makes no connection."""
     lines = stream_socket(spark)
-    assert lines.isStreaming
-    assert lines.dtypes == stream_text_files(spark, str(tmp_path)).dtypes
+    assert (lines.rows.isStreaming, lines.replayable) == (True, False)
+    assert lines.rows.dtypes == stream_text_files(spark, str(tmp_path)).rows.dtypes
