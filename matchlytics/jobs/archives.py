@@ -12,6 +12,8 @@ from matchlytics.sources.outputs import SnapshotTable, VersionedFolder, no_rows
 from matchlytics.sources.schemas import EVENT_FIELDS, MATCH_FIELDS, columns_ddl
 from matchlytics.sources.tables import read_table
 
+MAX_NAME_BYTES = 80
+
 _LOAD_SCHEMAS = {
     "events": f"file_name STRING, element_pos INT, {columns_ddl(EVENT_FIELDS)}",
     "matches": f"file_name STRING, element_pos INT, {columns_ddl(MATCH_FIELDS)}",
@@ -74,8 +76,12 @@ def build_feed(spark: SparkSession, events: str, records: str, output: str) -> D
     A part is named after its first line, so in the order of their names the parts give the whole file.
     """
     lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
-    layout = ["archive_file", "part"]
-    in_order = lines.withColumn("part", F.lpad("first_line", 15, "0")).sortWithinPartitions(*layout, "line_pos")
+    # A name that might not fit a folder name once it is escaped is replaced by its hash.
+    layout = {
+        "archive_file": F.expr(f"IF(octet_length(archive_file) <= {MAX_NAME_BYTES}, archive_file, sha1(archive_file))"),
+        "part": F.lpad("first_line", 15, "0"),
+    }
+    in_order = lines.withColumns(layout).sortWithinPartitions(*layout, "line_pos")
     with VersionedFolder(spark, f"{output}/feed").new_version() as folder:
         in_order.select(*layout, "line_text").write.partitionBy(*layout).text(folder)
     return lines.drop("first_line")

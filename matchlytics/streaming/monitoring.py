@@ -92,14 +92,17 @@ class MatchBursts(FeedJob):
 class LateEvents(FeedJob):
     """Flag events that arrive after later play of the same period, with the match clock they fell behind.
 
-    Batches must follow the order of the log, as they do for a log that is only appended to.
+    Batches must follow the order of the log, as they do for a log that is only appended to. The job
+    fails rather than judge a line by a clock that later lines have set.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         period = "feed_name STRING, match_id BIGINT, match_period STRING"
         self.late = self.append_table("late_events", f"line_no BIGINT, {period}, event_sec DOUBLE, clock_sec DOUBLE")
-        self.clocks = self.keyed_table("clocks", f"{period}, reached DOUBLE", ["match_id", "feed_name", "match_period"])
+        self.clocks = self.keyed_table(
+            "clocks", f"{period}, reached DOUBLE, last_line BIGINT", ["match_id", "feed_name", "match_period"]
+        )
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return event_records(feed, ["match_period", "event_sec"]).select("line_no", *self.clocks.keys, "event_sec")
@@ -107,11 +110,14 @@ class LateEvents(FeedJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         keys, timed = self.clocks.keys, batch.where("match_period IS NOT NULL AND event_sec IS NOT NULL")
         events = timed.join(self.clocks.read(batch_id, matching=timed.select(*keys)), keys, "left")
+        in_order = F.assert_true(F.expr("last_line IS NULL OR line_no > last_line"), "the log was read out of order")
+        events = events.where(in_order.isNull())
         periods = Sequences.of(events, keys, ["line_no"], census=timed).with_running(seen=Running("max", "event_sec"))
         clocked = periods.rows.withColumn("clock_sec", F.greatest("reached", "seen"))
         with cached(clocked.where("event_sec < clock_sec")) as late:
             self.late.append(late, batch_id)
-        self.clocks.upsert(events.groupBy(*keys).agg(F.expr("max(greatest(reached, event_sec)) AS reached")), batch_id)
+        progress = (F.expr("max(greatest(reached, event_sec)) AS reached"), F.expr("max(line_no) AS last_line"))
+        self.clocks.upsert(events.groupBy(*keys).agg(*progress), batch_id)
 
     def result(self) -> DataFrame:
         return self.late.read()

@@ -52,8 +52,8 @@ def test_the_rebuilt_feed_is_laid_out_and_written_in_order(spark, configure, mes
     assert "".join(part.read_text() for part in parts).splitlines() == [row.line_text for row in in_order]
 
 
-def test_sparse_positions_do_not_scatter_the_feed_over_tiny_files(spark, tmp_path):
-    rows = [event(seq=number * 10**12, archive_file="a") for number in range(50)]
+def test_an_archive_file_with_sparse_positions_and_a_long_name_gives_one_part(spark, tmp_path):
+    rows = [event(seq=number * 10**12, archive_file="a/" * 200) for number in range(50)]
     events = write_table(tmp_path / "events.parquet", "match_events", rows)
     build_feed(spark, events, write_table(tmp_path / "records.parquet", "match_records", [record(1)]), str(tmp_path))
     assert [len(part.read_text().splitlines()) for part in tmp_path.glob("feed/**/*.txt")] == [51]

@@ -131,6 +131,14 @@ def test_feed_health_ignores_old_windows_only_if_asked_to(spark, tmp_path, max_d
     assert sum(row.event_lines for row in windows) == counted
 
 
+def test_lateness_is_not_judged_from_a_log_read_out_of_order(spark, tmp_path):
+    delivery = Delivery(spark, tmp_path, monitoring.LateEvents)
+    delivery.send(line(event(event_sec=9), line_no=5))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        delivery.send(line(event(event_sec=1), line_no=4))
+    assert delivery.new_job().result().isEmpty()
+
+
 def test_a_correction_moves_an_event_and_leaves_other_matches_alone(spark, tmp_path):
     archive = frame(spark, "match_events", [event(event_uid=match, match_id=match) for match in (1, 2)])
     delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
