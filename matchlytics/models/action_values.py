@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.pitch import END, START, goal_angle, metres_to_goal, on_pitch
-from matchlytics.models.training import ModelStore, classify, feature_array, with_split
+from matchlytics.models.training import ModelStore, classify, feature_array, split_by_kickoff
 from matchlytics.operators.events import of_known_players
-from matchlytics.operators.matches import with_match_details
 from matchlytics.operators.play import PERIOD, PLAYING_ORDER, in_playing_order
 from matchlytics.operators.sequences import Running, Sequences
 from matchlytics.operators.versions import current_events
@@ -29,16 +28,22 @@ _KIND_FLAGS = tuple(f"is_{kind}" for kind in _KINDS)
 
 
 def action_values(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
-    """Each pass, duel, shot and free kick with its ``offensive_value`` and ``defensive_value``, in goals."""
+    """Each pass, duel, shot and free kick with its ``offensive_value`` and ``defensive_value``, in goals.
+
+    Kickoffs only choose the matches to learn from; those without one are valued too. An action that
+    cannot be put in playing order has no state before it and is left out. Values are null unless both
+    models could be fitted.
+    """
     states = materialize(game_states(events, records, train_before))
     # A goal settles the matter, so the models neither learn from the goals themselves nor are tested on them.
     states = states.withColumn("split", F.expr("IF(scored OR own_goal, 'goal', split)"))
     for outcome in ("scores", "concedes"):
         fitted = classify(states.withColumn("label", F.expr(f"int({outcome})")), 2, store, f"team_{outcome}")
         states = fitted.selectExpr(*states.columns, f"get(probabilities, 1) AS p_{outcome}")
+    both_fitted = F.expr("p_scores IS NOT NULL AND p_concedes IS NOT NULL")
     settled = {
-        "p_scores": F.expr("IF(scored OR own_goal, double(scored), p_scores)"),
-        "p_concedes": F.expr("IF(scored OR own_goal, double(own_goal), p_concedes)"),
+        "p_scores": F.when(both_fitted, F.expr("IF(scored OR own_goal, double(scored), p_scores)")),
+        "p_concedes": F.when(both_fitted, F.expr("IF(scored OR own_goal, double(own_goal), p_concedes)")),
     }
     ordered = Sequences.of(states.withColumns(settled), PERIOD, PLAYING_ORDER)
     state = "struct(team_id, event_sec, p_scores, p_concedes, scored OR own_goal AS goal)"
@@ -80,7 +85,7 @@ def game_states(events: DataFrame, records: DataFrame, train_before: datetime.da
     ball = F.when(F.expr("is_pass OR is_free_kick") & on_pitch(END), F.expr(END)).when(on_pitch(START), F.expr(START))
     actions = current_events(events).where(" OR ".join([*_KIND_FLAGS, "own_goal"]))
     kept = (*PERIOD, *PLAYING_ORDER, "team_id", "player_id", "split", *_KIND_FLAGS, "scored", "own_goal")
-    actions = with_split(with_match_details(actions, records, "kickoff"), train_before).select(
+    actions = split_by_kickoff(actions, records, train_before).select(
         *kept, ball.alias("ball"), F.expr("IF(is_duel, duel_won, accurate AND NOT is_shot) AS keeps_ball")
     )
     looked_ahead = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.codes import EventCode, SubEventCode
 from matchlytics.functions.pitch import END, START, goal_angle, metres_between, metres_to_goal, on_pitch
-from matchlytics.models.training import ModelStore, classify, feature_array, with_split
+from matchlytics.models.training import ModelStore, classify, feature_array, split_by_kickoff, with_split
 from matchlytics.operators.events import of_known_players
 from matchlytics.operators.matches import with_match_details
 from matchlytics.operators.versions import current_events_where
@@ -19,29 +19,50 @@ _PASS_SUB_TYPES = range(10 * EventCode.PASS, 10 * EventCode.PASS + 10)
 _EXAMPLE = ("seq", "match_id", "player_id", "split")
 
 
-def expected_goals(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
-    """Each shot's, direct free kick's and penalty's probability of scoring, from where and how it was taken."""
+def rate_attempts(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
+    """Every shot, direct free kick and penalty with its probability of scoring, from where and how it was taken.
+
+    Kickoffs only choose the matches to learn from. An attempt that is not ``placed`` on the pitch has no probability.
+    """
     is_penalty = f"is_free_kick AND sub_event_code = {SubEventCode.PENALTY}"
     is_direct = f"is_free_kick AND sub_event_code = {SubEventCode.FREE_KICK_SHOT}"
-    attempts = current_events_where(events, f"is_shot OR ({is_penalty}) OR ({is_direct})").where(on_pitch(START))
-    distance = metres_to_goal(START)
-    features = [distance, F.log1p(distance), goal_angle(START), f"abs({START}.y - 50)", is_penalty, is_direct]
-    scored = classify(_examples(attempts, records, train_before, features, "scored"), 2, store, "expected_goals")
-    return scored.selectExpr(*_EXAMPLE, "label = 1 AS is_goal", "get(probabilities, 1) AS goal_probability")
+    attempts = current_events_where(events, f"is_shot OR ({is_penalty}) OR ({is_direct})")
+    attempts = split_by_kickoff(attempts, records, train_before)
+    attempts = attempts.withColumn("split", F.when(on_pitch(START), F.col("split")).otherwise("unplaced"))
+    distance = metres_to_goal("place")
+    features = [distance, F.log1p(distance), goal_angle("place"), "abs(place.y - 50)", is_penalty, is_direct]
+    examples = _examples(attempts.withColumn("place", F.when(on_pitch(START), F.expr(START))), features, "scored")
+    return classify(examples, 2, store, "expected_goals").selectExpr(
+        *_EXAMPLE,
+        "label = 1 AS is_goal",
+        "IF(split = 'unplaced', NULL, get(probabilities, 1)) AS goal_probability",
+        "split != 'unplaced' AS placed",
+    )
+
+
+def expected_goals(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
+    """The attempts of :func:`rate_attempts` with a place and a kickoff, on which the model is trained or tested."""
+    return rate_attempts(events, records, train_before, store).where("split IN ('train', 'test')").drop("placed")
 
 
 def finishing(attempts: DataFrame) -> DataFrame:
-    """Each player's goals against those expected of their attempts, and that gap in standard deviations of luck."""
+    """Each player's goals against those expected of their attempts, and that gap in standard deviations of luck.
+
+    ``attempts`` and ``goals`` count everything. Nothing can be expected of an attempt without a
+    position, so those are counted apart as well and stay out of the comparison.
+    """
     return (
         of_known_players(attempts)
         .groupBy("player_id")
         .agg(
             F.expr("count(*) AS attempts"),
             F.expr("count_if(is_goal) AS goals"),
+            F.expr("count_if(NOT placed) AS unplaced_attempts"),
+            F.expr("count_if(is_goal AND NOT placed) AS unplaced_goals"),
             F.expr("sum(goal_probability) AS expected_goals"),
             F.expr("sum(goal_probability * (1 - goal_probability)) AS variance"),
         )
-        .withColumn("goals_above_expected", F.expr("goals - expected_goals"))
+        .withColumn("goals_above_expected", F.expr("goals - unplaced_goals - expected_goals"))
         .withColumn("z_score", F.expr("goals_above_expected / sqrt(variance)"))
         .drop("variance")
     )
@@ -50,6 +71,7 @@ def finishing(attempts: DataFrame) -> DataFrame:
 def pass_success(events: DataFrame, records: DataFrame, train_before: datetime.date, store: ModelStore) -> DataFrame:
     """Each pass's probability of being accurate, from its kind, length, direction and place."""
     passes = current_events_where(events, "is_pass").where(on_pitch(START) & on_pitch(END))
+    passes = with_split(with_match_details(passes, records, "kickoff"), train_before)
     length = metres_between(START, END)
     features = [
         length,
@@ -61,13 +83,10 @@ def pass_success(events: DataFrame, records: DataFrame, train_before: datetime.d
         f"greatest({END}.x - 67, 0)",
         *(f"sub_event_code = {code}" for code in _PASS_SUB_TYPES),
     ]
-    scored = classify(_examples(passes, records, train_before, features, "accurate"), 2, store, "pass_success")
+    scored = classify(_examples(passes, features, "accurate"), 2, store, "pass_success")
     return scored.selectExpr(*_EXAMPLE, "label = 1 AS is_accurate", "get(probabilities, 1) AS success_probability")
 
 
-def _examples(
-    actions: DataFrame, records: DataFrame, train_before: datetime.date, features: list[Column | str], label: str
-) -> DataFrame:
-    dated = with_split(with_match_details(actions, records, "kickoff"), train_before)
-    labelled = dated.select(*_EXAMPLE, feature_array(features).alias("inputs"), F.expr(f"int({label}) AS label"))
+def _examples(actions: DataFrame, features: list[Column | str], label: str) -> DataFrame:
+    labelled = actions.select(*_EXAMPLE, feature_array(features).alias("inputs"), F.expr(f"int({label}) AS label"))
     return materialize(labelled)

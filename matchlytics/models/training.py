@@ -2,16 +2,17 @@
 
 import datetime
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.sequences import Running, Sequences
+from matchlytics.operators.versions import first_records
 from matchlytics.sources.outputs import SnapshotTable, VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -31,10 +32,14 @@ class ModelStore:
 
     def keep[M: Model](self, name: str, model: M) -> M:
         """Save a model as the next version of ``name`` and return the saved copy, so that scores come from it."""
-        versions = VersionedFolder(self.spark, f"{self.output}/{name}")
-        with versions.new_version() as folder:
+        with VersionedFolder(self.spark, f"{self.output}/{name}").new_version() as folder:
             model.write().session(self.spark).save(folder)
-        return model.read().session(self.spark).load(versions.current_folder())
+        return self.load(name, type(model))
+
+    def load[M: Model](self, name: str, model_type: type[M]) -> M | None:
+        """The latest saved version of ``name``, if there is one."""
+        versions = VersionedFolder(self.spark, f"{self.output}/{name}")
+        return model_type.read().session(self.spark).load(versions.current_folder()) if versions.exists() else None
 
     def report(self, name: str, summary: DataFrame) -> None:
         """Publish and log a summary of a few rows."""
@@ -47,8 +52,15 @@ class ModelStore:
 
 
 def with_split(rows: DataFrame, train_before: datetime.date) -> DataFrame:
-    """Add ``split``: ``train`` for a kickoff before the date, else ``test``."""
-    return rows.withColumn("split", F.expr(f"IF(date(kickoff) < DATE '{train_before}', 'train', 'test')"))
+    """Add ``split``: ``train`` for a kickoff before the date, ``test`` for a later one, ``undated`` without one."""
+    dated = f"IF(date(kickoff) < DATE '{train_before}', 'train', 'test')"
+    return rows.withColumn("split", F.expr(f"IF(kickoff IS NULL, 'undated', {dated})"))
+
+
+def split_by_kickoff(events: DataFrame, records: DataFrame, train_before: datetime.date) -> DataFrame:
+    """Every event with the ``split`` of its match. One whose match has no record is kept, as ``undated``."""
+    kickoffs = first_records(records).select("match_id", "kickoff")
+    return with_split(lookup_join(events, kickoffs, ["match_id"]), train_before)
 
 
 def feature_array(features: Iterable[Column | str]) -> Column:
@@ -83,21 +95,35 @@ def classify(examples: DataFrame, classes: int, store: ModelStore, name: str, pe
     counts = dict(train.groupBy("label").count().collect())
     if len(counts) < classes:
         logger.warning("%s: not fitted, since the train rows hold only %d of %d classes", name, len(counts), classes)
-        return examples.withColumn("probabilities", F.lit(None).cast("ARRAY<DOUBLE>"))
+        return with_probabilities(examples, None)
+    scored = with_probabilities(examples, fit_classifier(train, store, name, penalty))
+    store.report(f"{name}_evaluation", log_losses(scored.where("split = 'test'"), counts))
+    return scored
 
-    model = store.keep(name, LogisticRegression(regParam=penalty, tol=FIT_TOLERANCE).fit(with_vector(train)))
-    floored = f"transform(probabilities, p -> {PROBABILITY_FLOOR}D + p * {1 - classes * PROBABILITY_FLOOR}D)"
-    scored = (
+
+def fit_classifier(train: DataFrame, store: ModelStore, name: str, penalty: float) -> LogisticRegressionModel:
+    """Fit a logistic regression to ``inputs`` and ``label``, and return its saved copy."""
+    return store.keep(name, LogisticRegression(regParam=penalty, tol=FIT_TOLERANCE).fit(with_vector(train)))
+
+
+def with_probabilities(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Add the class ``probabilities`` for each row's ``inputs``, or null without a model."""
+    if model is None:
+        return examples.withColumn("probabilities", F.lit(None).cast("ARRAY<DOUBLE>"))
+    floored = f"transform(probabilities, p -> {PROBABILITY_FLOOR}D + p * {1 - model.numClasses * PROBABILITY_FLOOR}D)"
+    return (
         model.transform(with_vector(examples))
         .withColumn("probabilities", vector_to_array("probability"))
         .withColumn("probabilities", F.expr(floored))
         .select(*examples.columns, "probabilities")
     )
-    shares = ", ".join(f"{counts[label] / sum(counts.values())}D" for label in range(classes))
-    evaluation = scored.where("split = 'test'").selectExpr(
+
+
+def log_losses(scored: DataFrame, train_counts: Mapping[int, int]) -> DataFrame:
+    """In one row, the log loss of the ``probabilities`` and that of always predicting the labels' train shares."""
+    shares = ", ".join(f"{count / sum(train_counts.values())}D" for _, count in sorted(train_counts.items()))
+    return scored.selectExpr(
         "count(*) AS test_rows",
         "-avg(ln(probabilities[label])) AS log_loss",
         f"-avg(ln(array({shares})[label])) AS baseline_log_loss",
     )
-    store.report(f"{name}_evaluation", evaluation)
-    return scored

@@ -26,7 +26,8 @@ def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_finishing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who scores more or less often than their chances suggest, and whether luck can explain it."""
-    return chances.finishing(expected_goals_model(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return chances.finishing(chances.rate_attempts(tables.events, tables.records, TRAIN_BEFORE, _new_store(spark)))
 
 
 def pass_success_model(spark: SparkSession, data_dir: str) -> DataFrame:

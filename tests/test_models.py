@@ -62,10 +62,33 @@ def test_goal_probabilities_are_null_without_a_goal_to_learn_from(spark, store):
 
 
 def test_finishing_sets_goals_against_their_expectation(spark):
-    rows = [(1, True, 0.5)] * 4 + [(2, False, 0.2), (0, True, 0.1), (None, True, 0.1)]
+    rows = [(1, True, 0.5)] * 4 + [(1, True, None), (2, False, 0.2), (0, True, 0.1), (None, True, 0.1)]
     attempts = spark.createDataFrame(rows, "player_id BIGINT, is_goal BOOLEAN, goal_probability DOUBLE")
-    sharp, blunt = sorted(chances.finishing(attempts).collect())
-    assert (*sharp, *blunt) == pytest.approx((1, 4, 4, 2.0, 2.0, 2.0, 2, 1, 0, 0.2, -0.2, -0.5))
+    sharp, blunt = sorted(chances.finishing(attempts.withColumn("placed", F.isnotnull("goal_probability"))).collect())
+    assert (*sharp, *blunt) == pytest.approx((1, 5, 5, 1, 1, 2.0, 2.0, 2.0, 2, 1, 0, 0, 0, 0.2, -0.2, -0.5))
+
+
+def test_a_match_without_a_record_counts_for_finishing_and_action_values(spark, store):
+    def play(match: int, player: int) -> list[dict]:
+        passes = [event(player, match_id=match, team_id=10 + 10 * (second % 2), event_sec=second) for second in range(20)]
+        shots = [event(player, 10, tags, match_id=match, event_sec=20 + len(tags)) for tags in ([], [101, 1801])]
+        return passes + shots
+
+    unplaced_goal = event(2, 10, [101, 1801], match_id=2, event_sec=99, positions=None)
+    events = frame(spark, "match_events", [*play(1, 1), *play(2, 2), unplaced_goal])
+    inputs = (events, frame(spark, "match_records", [record(1)]), TRAIN_BEFORE, store)
+    recorded, unrecorded = sorted(chances.finishing(chances.rate_attempts(*inputs)).collect())
+    assert unrecorded[:5] == (2, 3, 2, 1, 1)
+    assert unrecorded[5:] == pytest.approx(recorded[5:])
+    recorded, unrecorded = sorted(action_values.player_action_values(action_values.action_values(*inputs)).collect())
+    assert (recorded.actions, unrecorded.actions) == (22, 23)
+    assert unrecorded.total_value == pytest.approx(recorded.total_value + 1)
+
+
+def test_action_values_are_null_without_a_fitted_model(spark, store):
+    events = frame(spark, "match_events", [event(), event(1, 10, [101, 1801], event_sec=99)])
+    valued = action_values.action_values(events, frame(spark, "match_records", []), TRAIN_BEFORE, store)
+    assert action_values.player_action_values(valued).collect() == [(1, 2, *[None] * 8)]
 
 
 def test_match_outcomes_beat_the_base_rates(season, store):
