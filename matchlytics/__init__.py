@@ -1,6 +1,13 @@
 """Football match analytics on Spark: player scores from event archives and live feeds."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from matchlytics.rules import Profile
 from matchlytics.session import build_session
 
 __all__ = ["Profile", "build_session"]
+
+# Tasks carry the library's functions with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,8 +23,8 @@ RESAMPLES = 2000
 INTERVAL = {"interval_low": 0.05, "interval_high": 0.95}
 _INTERVAL_RANKS = [round(level * (RESAMPLES - 1)) for level in INTERVAL.values()]
 
-# Longer histories are resampled in random strata of about this many matches. That narrows an
-# interval by less than a thousandth and bounds the memory needed for a player.
+# Histories are resampled in strata of about this many matches, which bounds the memory needed for a
+# player. A resample's draws are shared out among the strata by chance, so its distribution is unaffected.
 STRATUM_MATCHES = 1000
 
 
@@ -72,12 +72,13 @@ def performance_intervals(scores: DataFrame) -> DataFrame:
     stratum = F.expr(f"pmod(xxhash64(match_id), ceil(matches_played / {STRATUM_MATCHES})) AS stratum")
     strata = (
         lookup_join(played, summary, ["player_id"])
-        .select("*", stratum)
-        # These rows are few but costly. A fixed partition count keeps Spark from merging them into one task.
-        .repartition(task_count(scores.sparkSession), "player_id", "stratum")
-        .groupBy(*summary.columns, "stratum")
+        .groupBy(*summary.columns, stratum)
         .agg(F.expr("sort_array(collect_list(performance)) AS performances"))
     )
+    layout = F.expr("sort_array(collect_list(struct(stratum, size(performances) AS size))) AS layout")
+    strata = lookup_join(strata, strata.groupBy("player_id").agg(layout), ["player_id"])
+    # These rows are few but costly. A fixed partition count keeps Spark from merging them into one task.
+    strata = strata.repartition(task_count(scores.sparkSession), "player_id", "stratum")
     whole = strata.where(f"matches_played <= {STRATUM_MATCHES}").select(
         *summary.columns, _resampled_totals(_INTERVAL_RANKS).alias("bounds")
     )
@@ -102,11 +103,31 @@ def _resampled_totals(ranks: list[int] | None = None) -> Column:
     """The totals of a stratum's resamples: all of them as drawn, or only those at the given sorted ``ranks``."""
 
     @F.pandas_udf("ARRAY<DOUBLE>")
-    def resample(samples: pd.Series, seeds: pd.Series) -> pd.Series:
+    def resample(samples: pd.Series, players: pd.Series, sizes: pd.Series, strata: pd.Series) -> pd.Series:
         results = []
-        for sample, seed in zip(samples, seeds, strict=True):
-            totals = np.random.default_rng(seed % 2**64).choice(sample, (len(sample), RESAMPLES)).sum(axis=0)
+        for sample, player, own_sizes, stratum in zip(samples, players, sizes, strata, strict=True):
+            draws = draws_from_stratum(player, own_sizes, stratum)
+            values = _generator(player, stratum, stratum + 1).choice(sample, draws.sum())
+            totals = np.bincount(np.repeat(np.arange(RESAMPLES), draws), values, RESAMPLES)
             results.append(totals if ranks is None else np.partition(totals, ranks)[ranks])
         return pd.Series(results)
 
-    return resample("performances", F.xxhash64("player_id", "stratum"))
+    return resample("performances", "player_id", "layout.size", F.expr("array_position(layout.stratum, stratum) - 1"))
+
+
+def draws_from_stratum(player: int, sizes: np.ndarray, stratum: int) -> np.ndarray:
+    """How many draws of each resample fall on one of a player's strata, when each match is equally likely.
+
+    The strata are halved again and again, and the draws split binomially between the halves. Every
+    split has its own seed, so all of a player's tasks arrive at the same multinomial counts.
+    """
+    low, high, draws = 0, len(sizes), np.full(RESAMPLES, sizes.sum())
+    while high - low > 1:
+        middle = (low + high) // 2
+        lower = _generator(player, low, high).binomial(draws, sizes[low:middle].sum() / sizes[low:high].sum())
+        low, high, draws = (low, middle, lower) if stratum < middle else (middle, high, draws - lower)
+    return draws
+
+
+def _generator(player: int, first_stratum: int, stop_stratum: int) -> np.random.Generator:
+    return np.random.default_rng([first_stratum, stop_stratum, player % 2**64])

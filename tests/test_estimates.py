@@ -64,6 +64,14 @@ def test_intervals_agree_with_a_much_larger_bootstrap_and_repeat(spark):
     assert sorted(estimates.performance_intervals(scores.repartition(3)).collect()) == intervals
 
 
+def test_draws_are_shared_out_among_strata_like_draws_from_the_whole_history():
+    sizes = np.array([1000, 10, 700, 990, 300])
+    draws = np.array([estimates.draws_from_stratum(-7, sizes, stratum) for stratum in range(len(sizes))])
+    assert (draws.sum(axis=0) == sizes.sum()).all()
+    assert draws.mean(axis=1) == pytest.approx(sizes, rel=0.03)
+    assert draws.var(axis=1) == pytest.approx(sizes * (1 - sizes / sizes.sum()), rel=0.12)
+
+
 @pytest.mark.parametrize("players", [1, 4, 600])
 def test_neighbours_are_the_true_nearest(spark, either_group_limit, players):
     """A third of the players share one point, a third form a tight cluster, and the rest are scattered."""
