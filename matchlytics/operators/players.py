@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.codes import UNKNOWN_PLAYER
 from matchlytics.functions.rounding import at_decimals
 from matchlytics.operators.counters import MATCH_PLAYER, count_events, total_columns
 from matchlytics.operators.events import of_known_players
@@ -22,7 +23,7 @@ def season_counters(events: DataFrame) -> DataFrame:
 
 
 def with_register(rows: DataFrame, players: DataFrame, *attributes: str) -> DataFrame:
-    """Attach register attributes, which are null for an unregistered player."""
+    """Attach register attributes, null for an unregistered player, to rows of which one player may have many."""
     return lookup_join(rows, registered(players, *attributes), ["player_id"])
 
 
@@ -34,7 +35,8 @@ def season_profiles(scores: DataFrame, players: DataFrame) -> DataFrame:
         .agg(*total_columns(), F.expr("count(*) AS matches_played"), F.expr("avg(performance) AS mean_performance"))
     )
     details = ("player_name", "player_role")
-    return with_register(with_ratios(totals), players, *details).select(
+    profiles = with_ratios(totals).join(registered(players, *details), "player_id", "left")
+    return profiles.select(
         "player_id", *details, "matches_played", "goals", "fouls", "own_goals", *RATIOS, "mean_performance"
     )
 
@@ -42,7 +44,8 @@ def season_profiles(scores: DataFrame, players: DataFrame) -> DataFrame:
 def role_percentiles(events: DataFrame, players: DataFrame) -> DataFrame:
     """For each season ratio of a player, the share of the role's other players with a lower one."""
     ratios = (
-        with_register(with_ratios(season_counters(events)), players, "player_role")
+        with_ratios(season_counters(events))
+        .join(registered(players, "player_role"), "player_id")
         .where("player_role IS NOT NULL")
         .unpivot(["player_id", "player_role"], list(RATIOS), "metric", "ratio")
         .where("ratio IS NOT NULL")
@@ -82,14 +85,17 @@ def per_90_rates(events: DataFrame, records: DataFrame) -> DataFrame:
         .where("minutes > 0")
         .groupBy(*MATCH_PLAYER)
         .agg(F.expr("sum(minutes) AS minutes"))
-        .join(events.select("match_id").distinct(), "match_id")
     )
+    # An event without a player counts for nobody, but shows that its match has events.
+    counters = count_events(events.fillna({"player_id": UNKNOWN_PLAYER}))
     rates = (
         F.expr(f"{MATCH_MINUTES} * coalesce(sum({name}), 0) / sum(minutes) AS {name}_per_90")
         for name in PER_90_COUNTERS
     )
     return (
-        appearances.join(count_events(events), list(MATCH_PLAYER), "left")
+        appearances.join(counters, list(MATCH_PLAYER), "full")
+        .withColumn("match_events", F.expr("sum(events) OVER (PARTITION BY match_id)"))
+        .where("minutes > 0 AND match_events > 0")
         .groupBy("player_id")
         .agg(F.expr("sum(minutes) AS minutes"), *rates)
     )

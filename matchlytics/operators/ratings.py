@@ -1,10 +1,5 @@
-"""Ratings that allow for the strength of the opposition, computed by repeated joins.
+"""Ratings that allow for the strength of the opposition, computed by repeated joins."""
 
-Each step reads the previous ratings exactly once. Several steps therefore chain into one linear
-plan, and lineage needs cutting only now and then.
-"""
-
-import datetime
 import itertools
 
 from pyspark.sql import DataFrame
@@ -13,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.matches import team_results
 from matchlytics.sources.outputs import no_rows
-from matchlytics.sources.storage import materialize, stored
+from matchlytics.sources.storage import exists, materialize, scratch_folder, stored
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -21,50 +16,56 @@ ELO_START = 1500
 ELO_GAIN = 20
 ELO_SCALE = 400
 
-_ELO_DAY = "match_day DATE, played BIGINT, rating_before DOUBLE, rating_after DOUBLE"
+_ELO_DAY = "team_id STRING, match_day DATE, played BIGINT, rating_before DOUBLE, rating_after DOUBLE"
 
 
 def elo_ratings(results: DataFrame) -> DataFrame:
     """Each team's Elo rating before and after every day on which it played.
 
     Days depend on each other and are taken in turn; the matches of one day are rated in parallel.
+    Matches are stored by day, and a new rating is filed under the day on which its team plays next,
+    so a day reads and shuffles only the teams that play on it.
     """
+    spark = results.sparkSession
+    folder = scratch_folder(spark, "elo")
+    sides = _scheduled_sides(results)
+    sides.hint("rebalance", "match_day").write.parquet(f"{folder}/sides", partitionBy="match_day")
+    sides = spark.read.schema(sides.schema).parquet(f"{folder}/sides")
+
+    def history(part: str = "") -> DataFrame:
+        location = f"{folder}/history/{part}"
+        return spark.read.schema(_ELO_DAY).parquet(location) if exists(spark, location) else no_rows(spark, _ELO_DAY)
+
+    # The calendar bounds this list, whatever the number of matches.
+    for day in sorted(row.match_day for row in sides.select("match_day").distinct().collect()):
+        rated = _play_day(sides.where(f"match_day = DATE '{day}'"), history(f"next_day={day}"))
+        rated.write.parquet(f"{folder}/history", mode="append", partitionBy="next_day")
+    return history().drop("next_day")
+
+
+def _scheduled_sides(results: DataFrame) -> DataFrame:
+    """Each team's ``result`` in each dated match, and the ``next_day`` on which it plays."""
     sides = stored(
         team_results(results.where("kickoff IS NOT NULL")).selectExpr(
             "match_id", "team_id", "date(kickoff) AS match_day", "(signum(goals_for - goals_against) + 1) / 2 AS result"
         )
     )
-    # The calendar bounds this list, whatever the number of matches.
-    days = sorted(row.match_day for row in sides.select("match_day").distinct().collect())
-    ratings = sides.select("team_id").distinct().withColumn("rating", F.lit(float(ELO_START)))
-    history = no_rows(results.sparkSession, f"team_id STRING, {_ELO_DAY}")
-    for stretch in itertools.batched(days, STEPS_PER_CHECKPOINT):
-        ratings = ratings.withColumn("days", F.expr(f"CAST(array() AS ARRAY<STRUCT<{_ELO_DAY}>>)"))
-        for day in stretch:
-            ratings = _play_day(ratings, sides, day)
-        ratings = materialize(ratings)
-        history = history.unionByName(ratings.selectExpr("team_id", "inline(days)"))
-    return history
-
-
-def _play_day(ratings: DataFrame, sides: DataFrame, day: datetime.date) -> DataFrame:
-    """The ratings after one more day, which is logged in the ``days`` of the teams that played."""
-    # The two teams of a match meet in one window; an idle team is alone in its own.
-    meeting = "PARTITION BY match_id, IF(match_id IS NULL, team_id, NULL) ORDER BY team_id"
-    opponent_rating = f"coalesce(lag(rating) OVER ({meeting}), lead(rating) OVER ({meeting}))"
-    expected = f"1 / (1 + pow(10, ({opponent_rating} - rating) / {ELO_SCALE}))"
-    entry = f"struct(DATE '{day}' AS match_day, played, rating AS rating_before, rating + gain AS rating_after)"
+    next_day = F.expr("lead(match_day) OVER (PARTITION BY team_id ORDER BY match_day)")
+    calendars = sides.select("team_id", "match_day").distinct().withColumn("next_day", next_day)
+    return sides.join(calendars, ["team_id", "match_day"])
+
+
+def _play_day(sides: DataFrame, last_days: DataFrame) -> DataFrame:
+    """The ratings of one day's teams, given the last day of those that have played before."""
+    meeting = "PARTITION BY match_id ORDER BY team_id"
+    opponent_rating = f"coalesce(lag(rating_before) OVER ({meeting}), lead(rating_before) OVER ({meeting}))"
+    expected = f"1 / (1 + pow(10, ({opponent_rating} - rating_before) / {ELO_SCALE}))"
     return (
-        ratings.join(sides.where(f"match_day = DATE '{day}'"), "team_id", "left")
+        sides.join(last_days.select("team_id", "rating_after"), "team_id", "left")
+        .withColumn("rating_before", F.expr(f"coalesce(rating_after, {ELO_START})"))
         .withColumn("gain", F.expr(f"{ELO_GAIN} * (result - {expected})"))
-        .groupBy("team_id")
-        .agg(
-            F.expr("any_value(rating) AS rating"),
-            F.expr("any_value(days) AS days"),
-            F.expr("count(gain) AS played"),
-            F.expr("coalesce(sum(gain), 0) AS gain"),
-        )
-        .selectExpr("team_id", "rating + gain AS rating", f"IF(played > 0, array_append(days, {entry}), days) AS days")
+        .groupBy("team_id", "match_day", "next_day", "rating_before")
+        .agg(F.expr("count(*) AS played"), F.expr("rating_before + sum(gain) AS rating_after"))
     )
 
 
@@ -72,7 +73,8 @@ def duel_strengths(head_to_head: DataFrame, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths from head-to-head duel records, by the updates of Hunter (2004).
 
     Every player is credited with one win and one loss against an opponent of strength 1, which
-    keeps the strength of an unbeaten or winless player finite and positive.
+    keeps the strength of an unbeaten or winless player finite and positive. Each update reads the
+    previous strengths exactly once, so several chain into one linear plan between checkpoints.
     """
     points = "stack(2, player_a, a_wins + undecided / 2, player_b, b_wins + undecided / 2) AS (player_id, duel_points)"
     sides = stored(head_to_head.selectExpr("player_a", "player_b", "duels", points))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from matchlytics import rules
 from matchlytics.codes import EventCode
 from matchlytics.functions.rounding import at_decimals, round_score, sum_scores
-from matchlytics.operators.counters import MATCH_PLAYER, count_events
-from matchlytics.operators.events import events_of_type, player_match_pairs
+from matchlytics.operators.counters import MATCH_PLAYER, count_events, pool_counters
+from matchlytics.operators.events import events_of_type
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.rules import Profile
+from matchlytics.sources.storage import stored
 
 RATIOS = ("pass_accuracy", "duel_effectiveness", "shot_effectiveness", "free_kick_effectiveness")
 
@@ -148,9 +149,9 @@ def compare_profiles(counters: DataFrame) -> DataFrame:
 
 def contribution_by_match(events: DataFrame) -> DataFrame:
     """Each player's contribution over all matches pooled, beside every match the player took part in."""
-    appearances = player_match_pairs(events).groupBy("player_id", "match_id").agg(F.expr("count(*) AS events"))
-    overall = score_counters(count_events(events.where("match_id IS NOT NULL"), ["player_id"]))
-    return lookup_join(appearances, overall.select("player_id", "contribution"), ["player_id"])
+    counters = stored(count_events(events))
+    overall = score_counters(pool_counters(["player_id"], counters)).select("player_id", "contribution")
+    return lookup_join(counters.select("player_id", "match_id", "events"), overall, ["player_id"])
 
 
 def _ratio(successes: str, attempts: str) -> Column:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import lookup_join
+from matchlytics.operators.players import per_90_rates
 from matchlytics.operators.records import event_records, parse_feed
 from matchlytics.operators.rosters import match_rosters
+from matchlytics.operators.scores import contribution_by_match
 from matchlytics.operators.versions import current_events
 from matchlytics.plans.scores import queries as scores
 from matchlytics.sources.tables import Tables
@@ -30,6 +32,19 @@ def test_a_single_ratio_pushes_its_event_type_to_the_scan(spark, sample_dir):
     assert "EqualTo(event_code,8)" in executed_plan(scores.pass_accuracy(spark, sample_dir))
 
 
+@pytest.mark.parametrize("report", [lambda events, records: contribution_by_match(events), per_90_rates])
+def test_season_reports_read_each_event_once(spark, sample_dir, report):
+    tables, reads = Tables(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert report(tables.events.mapInArrow(counted, tables.events.schema), tables.records).collect()
+    assert reads.value == tables.events.count()
+
+
 def test_rosters_need_no_shuffle(spark, sample_dir):
     assert "Exchange" not in executed_plan(match_rosters(Tables(spark, sample_dir).records))
 
