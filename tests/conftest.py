@@ -50,20 +50,26 @@ def either_group_limit(request, configure):
         configure({MAX_GROUP_ROWS_SETTING: 20})
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def league_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def season_dir():
     """Enough matches to measure a model's accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
