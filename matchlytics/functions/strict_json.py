@@ -10,11 +10,14 @@ therefore recognises the ordinary records on which the two are certain to agree.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OBJECT = "MAP<STRING, VARIANT>"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 # Numbers too short to overflow their type, and text without escapes or control characters.
 _PLAIN_SCALARS = {
@@ -28,13 +31,24 @@ _PLAIN_SCALARS = {
 _SEPARATOR = r"(?:, ?+(?![\]}])|(?=[\]}]))"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON key count. Spark offers that only as a setting of the whole session."""
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
+
+
+def quote_numbers(text: Column, key: str) -> Column:
+    """JSON text with the numbers under ``key`` put in quotes, so that decoding keeps them digit for digit."""
+    return F.regexp_replace(text, rf'("{key}"[ \t\n\r]*+:[ \t\n\r]*+)({_NUMBER})', '$1"$2"')
+
+
 def with_json(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
     """Add the JSON value in the column ``text`` as ``name``, cast to the SQL type ``shape``.
 
     The result is null unless the text is exactly one valid value of that shape. Of a repeated key
-    the last value counts; Spark offers that only as a session setting, which this switches on.
+    the last value counts, for which the session needs :func:`allow_repeated_keys`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_KEYS_SETTING) != "true":
+        raise RuntimeError(f"decoding records needs {REPEATED_KEYS_SETTING}=true in the session")
     # The parser stops after one value. Parsing [text, hash of text] and finding the hash in second
     # place proves that it has read the text to its end and found nothing else there.
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"

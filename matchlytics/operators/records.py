@@ -22,7 +22,7 @@ from matchlytics.sources.schemas import (
     wire_schema,
 )
 
-EVENT, MATCH, INVALID = "event", "match", "invalid"
+KINDS = EVENT, MATCH, INVALID = "event", "match", "invalid"
 
 _PLAIN_EVENT = strict_json.plain_object(wire_schema(EVENT_FIELDS), required=["matchId", "playerId"])
 _PARSED = ("record_text", "is_plain", "record")
@@ -36,9 +36,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     tables and streams alike.
     """
     text, is_plain = F.col("record_text"), F.col("is_plain")
-    first_lines = lines.withColumn("record_text", F.substring_index("line_text", "\n", 1))
-    marked = first_lines.withColumn("is_plain", text.rlike(_PLAIN_EVENT)).withColumn("other", F.when(~is_plain, text))
-    parsed = strict_json.with_json(marked, "record", "other", strict_json.OBJECT)
+    first_lines = with_record_text(lines)
+    parsed = with_record(first_lines.withColumn("is_plain", text.rlike(_PLAIN_EVENT)), unless="is_plain")
     like_event = F.expr(f"is_plain OR size(record) = {len(EVENT_FIELDS)}")
     match_id = (
         F.when(is_plain, F.regexp_extract(text, '"matchId": ?(-?[0-9]+)', 1).cast(BIGINT))
@@ -50,6 +49,17 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("match_id", match_id).withColumn("found", outcome).select(*first_lines.columns, "found.*")
 
 
+def with_record_text(lines: DataFrame) -> DataFrame:
+    """Add the ``record_text``: what stands in a line before the first line feed."""
+    return lines.withColumn("record_text", F.substring_index("line_text", "\n", 1))
+
+
+def with_record(rows: DataFrame, unless: str = "false") -> DataFrame:
+    """Add the raw ``record``: the members of ``record_text`` if that is one JSON object, else null."""
+    text = strict_json.quote_numbers(F.expr(f"IF({unless}, NULL, record_text)"), "goals")
+    return strict_json.with_json(rows.withColumn("_json", text), "record", "_json", strict_json.OBJECT).drop("_json")
+
+
 def decode_events(feed: DataFrame, columns: Collection[str] = EVENT_COLUMNS) -> DataFrame:
     """Add the given event columns to a parsed feed. They mean nothing for lines of another kind."""
     fields = [field for field in EVENT_FIELDS if field.column in columns and field.column != "match_id"]
@@ -69,12 +79,20 @@ def match_records(feed: DataFrame) -> DataFrame:
 
 
 def rejection_report(feed: DataFrame) -> DataFrame:
-    """How many lines of each feed are invalid for each reason, and where to find the first and the last."""
+    """How many lines of each feed are invalid for each reason, and where to find the first and the last.
+
+    An object's number of keys says which ids it needs. It has an ``unusable_id`` if they are there but
+    are no integers, the ``wrong_key_count`` if it has the other kind's ids instead, or else a ``missing_id``.
+    """
+    like_event = f"size(record) = {len(EVENT_FIELDS)}"
+    has_event_ids = "map_contains_key(record, 'matchId') AND map_contains_key(record, 'playerId')"
+    has_match_id = "map_contains_key(record, 'wyId')"
     reason = rf"""CASE
         WHEN record_text RLIKE r'\A\s*\z' THEN 'blank'
         WHEN record IS NULL THEN 'not_one_object'
-        WHEN map_contains_key(record, 'wyId') = (size(record) = {len(EVENT_FIELDS)}) THEN 'wrong_key_count'
-        ELSE 'unusable_id' END AS reason"""
+        WHEN IF({like_event}, {has_event_ids}, {has_match_id}) THEN 'unusable_id'
+        WHEN IF({like_event}, {has_match_id}, {has_event_ids}) THEN 'wrong_key_count'
+        ELSE 'missing_id' END AS reason"""
     return (
         feed.where(f"kind = '{INVALID}'")
         .groupBy("feed_name", F.expr(reason))
@@ -84,7 +102,7 @@ def rejection_report(feed: DataFrame) -> DataFrame:
 
 def kind_counts() -> list[Column]:
     """The aggregates that count the lines of a parsed feed by kind."""
-    return [F.expr(f"count_if(kind = '{kind}') AS {kind}_lines") for kind in (EVENT, MATCH, INVALID)]
+    return [F.expr(f"count_if(kind = '{kind}') AS {kind}_lines") for kind in KINDS]
 
 
 def match_count(matches: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def over_teams(per_team: str) -> str:
     return f"coalesce(flatten(transform(map_entries(teams_data), team -> {per_team})), array())"
 
 
-def match_rosters(records: DataFrame, keys: Sequence[str] = ("match_id",), keep_empty: bool = False) -> DataFrame:
+def match_rosters(records: DataFrame, keys: Sequence[str] = ("match_id",)) -> DataFrame:
     """One row per bench or lineup entry that names a player, with ``keys`` copied from the record.
 
     ``roster_pos`` counts from 0 through the teams, bench before lineup. ``is_first_entry`` marks
@@ -39,16 +39,15 @@ def match_rosters(records: DataFrame, keys: Sequence[str] = ("match_id",), keep_
 
     ``weight`` is the share of regular time between the two, or a fixed value for a player whom no
     substitution names. ``weight_as_written`` follows the last such substitution alone, unclamped.
-    With ``keep_empty``, a record that lists nobody gives one row of nulls.
     """
     is_first = "array_position(listed, entry.player_id) = roster_pos + 1 AS is_first_entry"
     # Ahead of an inner explode Spark would filter out empty arrays, and build each array twice to do so.
-    rows = (
+    return (
         records.selectExpr(*keys, f"{_entries()} AS entries")
         .selectExpr(*keys, "entries.player_id AS listed", "posexplode_outer(entries) AS (roster_pos, entry)")
         .selectExpr(*keys, "roster_pos", "entry.*", is_first)
+        .where("roster_pos IS NOT NULL")
     )
-    return rows if keep_empty else rows.where("roster_pos IS NOT NULL")
 
 
 def first_entries(records: DataFrame, keys: Sequence[str] = ("match_id",)) -> DataFrame:

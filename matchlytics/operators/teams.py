@@ -10,7 +10,7 @@ from matchlytics.operators.matches import with_match_details
 from matchlytics.operators.scores import RATIOS, with_ratios
 
 # A later second has no window whose start fits 64 bits.
-_LAST_COUNTABLE_SECOND = 9e18
+LAST_COUNTABLE_SECOND = 9e18
 
 
 def team_match_scores(events: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def team_momentum(events: DataFrame, length_sec: int = 900, slide_sec: int = 300
     last = f"floor(event_sec / {slide_sec})"
     windowed = (
         tag_flags(events)
-        .where(f"event_sec BETWEEN 0 AND {_LAST_COUNTABLE_SECOND}")
+        .where(f"event_sec BETWEEN 0 AND {LAST_COUNTABLE_SECOND}")
         .withColumn("window_no", F.expr(f"explode(sequence({first}, {last}))"))
         .withColumn("window_sec", F.expr(f"window_no * {slide_sec}"))
     )

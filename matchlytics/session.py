@@ -8,6 +8,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Running totals never expire, so their state belongs on disk rather than on the heap.
@@ -33,7 +34,7 @@ def build_session(
     """Return a session with the recommended settings, overridden by ``settings``.
 
     Without ``master`` the choice is left to ``spark-submit``. Results do not depend on these
-    settings, so the library works in any other session too.
+    settings, so jobs and queries work in any other session too.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,13 +1,21 @@
 """Streaming sources of feed lines."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
 from matchlytics.sources import storage
 from matchlytics.sources.files import with_file_position
+from matchlytics.sources.outputs import last_version, version_folder
 from matchlytics.sources.schemas import TABLE_SCHEMAS
+from matchlytics.sources.storage import locate
 
 # Where the provider's feed is served unless told otherwise.
 DEFAULT_HOST = "localhost"
@@ -22,7 +30,10 @@ class RawLines(NamedTuple):
 
 
 def stream_feed_log(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a feed log: a Parquet file or growing folder of numbered lines with their arrival times."""
+    """Stream any feed log: a Parquet file or growing folder of numbered lines with their arrival times.
+
+    Every trigger lists the whole folder. An endless log is better followed by :func:`stream_captured_log`.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS["feed_lines"]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -33,6 +44,58 @@ def stream_feed_log(spark: SparkSession, location: str, files_per_batch: int | N
     return reader.parquet(location)
 
 
+def create_captured_log(spark: SparkSession, location: str) -> None:
+    """Declare a folder a feed log that grows by nothing but numbered versions."""
+    storage.make_folder(spark, f"{location}/_captured")
+
+
+def is_captured_log(spark: SparkSession, location: str) -> bool:
+    """Whether :func:`create_captured_log` has made the location."""
+    return storage.exists(spark, f"{location}/_captured")
+
+
+def stream_captured_log(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a captured log by version number, so that a trigger lists only the folders that are new."""
+    spark.dataSource.register(_CapturedLog)
+    return spark.readStream.format(_CapturedLog.name()).option("uri", storage.qualified(spark, location)).load()
+
+
+class _CapturedLogReader(DataSourceStreamReader):
+    def __init__(self, uri: str):
+        self.file_system, self.root = locate(uri)
+
+    def initialOffset(self) -> dict:
+        return {"version": 0}
+
+    def latestOffset(self) -> dict:
+        def exists(version: int) -> bool:
+            return self.file_system.get_file_info(version_folder(self.root, version)).type == FileType.Directory
+
+        return {"version": last_version(exists)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        folders = (version_folder(self.root, version + 1) for version in range(start["version"], end["version"]))
+        files = (file for folder in folders for file in self.file_system.get_file_info(FileSelector(folder)))
+        return [InputPartition([file.path]) for file in files if file.extension == "parquet"] or [InputPartition([])]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for path in partition.value:
+            with pq.ParquetFile(path, filesystem=self.file_system) as file:
+                yield from file.iter_batches(batch_size=8192, columns=TABLE_SCHEMAS["feed_lines"].names)
+
+
+class _CapturedLog(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "captured_feed_log"
+
+    def schema(self) -> StructType:
+        return TABLE_SCHEMAS["feed_lines"]
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _CapturedLogReader(self.options["uri"])
+
+
 def stream_socket(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT) -> RawLines:
     """Stream the raw lines of a TCP connection, with their arrival times.
 

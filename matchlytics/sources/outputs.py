@@ -6,24 +6,20 @@ changed or removed.
 """
 
 import bisect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlytics.sources import storage
+from matchlytics.sources.lookups import Lookup, join_on_keys
 
 # Every eighth version of a keyed table absorbs the seven before it, every 64th the 63 before it,
 # and so on. The number of folders to read thus grows with the logarithm of the number of batches.
 FOLD = 8
 
-# A lookup passes its key values to the file scan. If they are too many it passes ranges of nearby
-# ids, so that one old id does not widen the scan, and failing that the one range that holds them all.
-MAX_PUSHED_KEYS = 256
-MAX_PUSHED_RANGES = 64
-ID_RANGE_WIDTH = 2**20
-
 
 class VersionedFolder:
     """A folder that gains one numbered subfolder with each write."""
@@ -41,7 +37,7 @@ class VersionedFolder:
 
     def last_version(self) -> int:
         """The number of the latest version, or 0."""
-        return _last_version(self.spark, self.folder)
+        return last_version(lambda version: storage.exists(self.spark, self.folder(version)))
 
     def current_folder(self) -> str:
         """The folder of the latest version."""
@@ -49,7 +45,7 @@ class VersionedFolder:
 
     def folder(self, version: int) -> str:
         """The folder of a version, counted from 1."""
-        return f"{self.path}/v{version:06d}"
+        return version_folder(self.path, version)
 
 
 class SnapshotTable(VersionedFolder):
@@ -68,6 +64,30 @@ class SnapshotTable(VersionedFolder):
         return self.spark.read.parquet(self.current_folder())
 
 
+class RunTables(VersionedFolder):
+    """Tables that gain rows with each run of a batch job, all of them at once or none."""
+
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]):
+        super().__init__(spark, path)
+        self.schemas = schemas
+
+    def add_run(self, **tables: DataFrame) -> None:
+        """Add rows to every table."""
+        with self.new_version() as folder:
+            for table, schema in self.schemas.items():
+                tables[table].select(*no_rows(self.spark, schema).columns).write.parquet(f"{folder}/{table}")
+
+    def location(self, table: str) -> str:
+        """The pattern by which any Parquet reader finds a table's rows of all runs."""
+        return f"{self.path}/v*/{table}"
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows of all runs."""
+        if not self.exists():
+            return no_rows(self.spark, self.schemas[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(self.location(table))
+
+
 class AppendTable:
     """A table that gains rows with each micro-batch. Any Parquet reader or file stream can read it."""
 
@@ -96,62 +116,102 @@ class KeyedTable:
     """A table in which each micro-batch replaces the rows of the keys it names.
 
     A batch writes only its own changes, and reading picks the newest rows of each key. Version 0
-    holds the optional starting rows and version ``n + 1`` the changes of batch ``n``, so every
-    batch must call :meth:`upsert`, if need be without rows. Files are sorted by key, which lets a
-    lookup skip most of them by the statistics of the first key column, which must not be null.
+    holds the optional starting rows and version ``n + 1`` the changes of batch ``n``, so every batch
+    must call :meth:`upsert` or :meth:`skip`.
+
+    The first key column is an id or a text, and never null. The large versions, seeds and folds, are
+    divided by ranges of it and list each file's range, so that a lookup opens only the files it needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.columns = no_rows(spark, schema).columns
+        self._file_ranges = lru_cache(maxsize=64)(self._read_file_ranges)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has."""
         self._commit(self._stamped(rows, 0), 0)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Let ``rows`` replace all stored rows with the same keys, unless an earlier attempt has."""
+    def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows with the same keys, unless an earlier attempt has.
+
+        The keys in ``cleared`` lose their stored rows too, even where no new row takes their place.
+        """
         version = batch_id + 1
         rows = self._stamped(rows, version)
+        if cleared is not None:
+            markers = cleared.selectExpr(*self.keys, f"{version}L AS version", "true AS is_marker").distinct()
+            rows = rows.unionByName(markers, allowMissingColumns=True)
         absorbed = [older for older in _versions_covering(version - 1) if older > version - _span(version)]
         self._commit(self._newest(self._load(absorbed).unionByName(rows)) if absorbed else rows, version)
 
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's counts to the stored ones, in a table of nothing but keys and counts."""
+        sums = (F.sum(column).alias(column) for column in self.columns if column not in self.keys)
+        both = counts.select(*self.columns).union(self.read(batch_id, matching=counts.select(*self.keys)))
+        self.upsert(both.groupBy(*self.keys).agg(*sums), batch_id)
+
+    def skip(self, batch_id: int) -> None:
+        """Record that a micro-batch changes nothing. That takes no Spark job unless a fold is due."""
+        if (batch_id + 1) % FOLD:
+            storage.make_folder(self.spark, self._folder(batch_id + 1))
+        else:
+            self.upsert(no_rows(self.spark, self.schema), batch_id)
+
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that a micro-batch has upserted."""
-        return self._load([batch_id + 1]).where(f"version = {batch_id + 1}").select(*self.columns)
+        return self._visible(self._load([batch_id + 1]).where(f"version = {batch_id + 1}"))
 
-    def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before_batch: int | None = None, matching: DataFrame | Lookup | None = None) -> DataFrame:
         """The current rows, or the rows as a given micro-batch found them.
 
         ``matching`` holds values of the first one or more key columns and narrows the result to them.
         """
-        versions = self._versions(_last_version(self.spark, self._folder) if before_batch is None else before_batch)
+        versions = self._versions(self._last_version() if before_batch is None else before_batch)
         if not versions:
             return no_rows(self.spark, self.schema)
         if matching is not None:
-            found = self._load(versions).where(_scan_filter(matching, self.keys[0]))
-            found = _filter_by_keys(found, matching.distinct(), "left_semi")
-            return (self._newest(found) if len(versions) > 1 else found).select(*self.columns)
+            return self._look_up(versions, matching if isinstance(matching, Lookup) else Lookup(matching))
         *newer, oldest = versions
         rows = self._load([oldest])
         if newer:
             # The oldest folder is the largest, and only needs to be filtered.
             changes = self._load(newer)
-            rows = _filter_by_keys(rows, changes.select(*self.keys), "left_anti")
+            rows = join_on_keys(rows, changes.select(*self.keys), "left_anti")
             rows = rows.unionByName(self._newest(changes) if len(newer) > 1 else changes)
-        return rows.select(*self.columns)
+        return self._visible(rows)
 
     def superseded_folders(self) -> list[str]:
         """The folders whose files neither a reader nor a replay of the last batch needs, and that may be expired."""
-        last = _last_version(self.spark, self._folder)
+        last = self._last_version()
         needed = {*_versions_covering(last), *_versions_covering(last - 1)}
         return [self._folder(version) for version in range(1, last) if version not in needed]
 
+    def _look_up(self, versions: Sequence[int], lookup: Lookup) -> DataFrame:
+        paths = []
+        for version in versions:
+            folder = self._folder(version)
+            files = None if version % FOLD else self._file_ranges(folder)
+            if files is None:
+                paths.append(folder)
+            else:
+                paths += [f"{folder}/{name}" for name, low, high in files if lookup.may_lie_in(low, high)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        found = lookup.select_from(self._scan(paths))
+        return self._visible(self._newest(found) if len(versions) > 1 else found)
+
+    def _last_version(self) -> int:
+        return last_version(lambda version: storage.exists(self.spark, self._folder(version)))
+
     def _versions(self, last: int) -> list[int]:
         return _versions_covering(last) + ([0] if storage.exists(self.spark, self._folder(0)) else [])
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{version}L AS version")
+        return rows.selectExpr(*self.columns, f"{version}L AS version", "false AS is_marker")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("is_marker IS NOT TRUE").selectExpr(*self.columns)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
@@ -160,13 +220,25 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int) -> None:
         if not storage.exists(self.spark, self._folder(version)):
             with storage.staged(self.spark, self._folder(version)) as staging:
-                self._save(rows, staging)
+                self._save(rows, staging, by_range=version % FOLD == 0)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+    def _save(self, rows: DataFrame, folder: str, by_range: bool) -> None:
+        laid_out = rows.repartitionByRange(*self.keys) if by_range else rows
+        laid_out.sortWithinPartitions(*self.keys).write.parquet(folder)
+        if by_range:
+            bounds = (F.min(self.keys[0]).alias("low"), F.max(self.keys[0]).alias("high"))
+            self._scan([folder]).groupBy("_metadata.file_name").agg(*bounds).write.parquet(f"{folder}/_index/ranges")
+
+    def _read_file_ranges(self, folder: str) -> list[Row] | None:
+        """One row per file, which is what Spark would hold on the driver had it listed the folder."""
+        index = f"{folder}/_index/ranges"
+        return self.spark.read.parquet(index).collect() if storage.exists(self.spark, index) else None
 
     def _load(self, versions: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, version BIGINT").parquet(*map(self._folder, versions))
+        return self._scan([self._folder(version) for version in versions])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, version BIGINT, is_marker BOOLEAN").parquet(*paths)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:09d}"
@@ -177,28 +249,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def _scan_filter(matching: DataFrame, key: str) -> Column:
-    """A condition, simple enough for file statistics, that every value of ``key`` in ``matching`` meets."""
-    key_type = matching.schema[key].dataType.simpleString()
-    # Values travel as hexadecimal text, which needs no quoting and which no time zone can shift.
-    literal = f"CAST(string(X'{{}}') AS {key_type})".format
-    values = matching.select(key).distinct().selectExpr(f"hex(string({key}))").take(MAX_PUSHED_KEYS + 1)
-    if not values:
-        return F.lit(False)
-    if len(values) <= MAX_PUSHED_KEYS:
-        return F.expr(f"{key} IN ({', '.join(literal(value) for (value,) in values)})")
+def version_folder(path: str, version: int) -> str:
+    """Where a version of a :class:`VersionedFolder` lies."""
+    return f"{path}/v{version:06d}"
 
-    bounds = [F.expr(f"hex(string({edge}({key})))") for edge in ("min", "max")]
-    neighbourhood = F.expr(f"{key} DIV {ID_RANGE_WIDTH}" if key_type == "bigint" else "true").alias("_near")
-    ranges = matching.groupBy(neighbourhood).agg(*bounds).drop("_near").take(MAX_PUSHED_RANGES + 1)
-    if len(ranges) > MAX_PUSHED_RANGES:
-        ranges = matching.agg(*bounds).collect()
-    return F.expr(" OR ".join(f"({key} >= {literal(low)} AND {key} <= {literal(high)})" for low, high in ranges))
 
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same_keys = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in keys.columns)
-    return rows.alias("stored").join(keys.alias("wanted"), F.expr(same_keys), how)
+def last_version(exists: Callable[[int], bool]) -> int:
+    """The highest version, or 0. Versions have no gaps, so bisection saves listing them all."""
+    limit = 1
+    while exists(limit):
+        limit *= 2
+    return bisect.bisect_left(range(1, limit), True, key=lambda version: not exists(version))
 
 
 def _span(version: int) -> int:
@@ -216,15 +277,3 @@ def _versions_covering(last: int) -> list[int]:
         versions.append(last)
         last -= _span(last)
     return versions
-
-
-def _last_version(spark: SparkSession, folder_of: Callable[[int], str]) -> int:
-    """The highest version, or 0. Versions have no gaps, so bisection saves listing them all."""
-
-    def missing(version: int) -> bool:
-        return not storage.exists(spark, folder_of(version))
-
-    limit = 1
-    while not missing(limit):
-        limit *= 2
-    return bisect.bisect_left(range(1, limit), True, key=missing)

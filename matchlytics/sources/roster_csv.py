@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.sources import storage
 from matchlytics.sources.outputs import KeyedTable
 
 ROSTER_FIELDS = "player_id BIGINT, contri DOUBLE, team_id STRING, goals STRING, roster_pos INT"
@@ -27,31 +28,41 @@ def write_roster_bundle(rosters: DataFrame, folder: str, keys: Sequence[str]) ->
     rosters.select(*ROSTER_COLUMNS, *keys).write.options(**_DIALECT).csv(folder)
 
 
-def read_rosters(
-    spark: SparkSession, paths: str | list[str], key_fields: str = "match_id BIGINT", base_path: str | None = None
-) -> DataFrame:
+def read_rosters(spark: SparkSession, folder: str, key_fields: str = "match_id BIGINT") -> DataFrame:
     """Read roster files by column position, and ``key_fields`` from folder names or trailing fields.
 
-    Older files end each line with a comma instead of a position; that reads as position 0.
+    The folder of a :class:`RosterTable` gives only each match's current entries. Older files end
+    each line with a comma instead of a position; that reads as position 0.
     """
-    options = {**_DIALECT, "multiLine": "true", **({"basePath": base_path} if base_path else {})}
-    rosters = spark.read.options(**options).csv(paths, f"{ROSTER_FIELDS}, {key_fields}")
+    table = RosterTable(spark, folder)
+    return table.read() if table.exists() else _read_files(spark, [folder], key_fields)
+
+
+def _read_files(spark: SparkSession, paths: Sequence[str], key_fields: str, **options: str) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, **options, multiLine=True)
     # CSV reads empty text as null, and a team key is never null.
-    return rosters.fillna({"roster_pos": 0, "team_id": ""})
+    return reader.csv(list(paths), f"{ROSTER_FIELDS}, {key_fields}").fillna({"roster_pos": 0, "team_id": ""})
 
 
 class RosterTable(KeyedTable):
-    """The current roster file of each match. A row without a player stands for an empty roster."""
+    """The current roster file of each match. Matches whose roster was emptied are noted beside the files."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"match_id BIGINT, {ROSTER_FIELDS}", ["match_id"])
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        write_rosters(rows, folder)
+    def exists(self) -> bool:
+        """Whether any micro-batch has written to the table."""
+        return storage.exists(self.spark, self._folder(1))
+
+    def _save(self, rows: DataFrame, folder: str, by_range: bool) -> None:
+        write_rosters(rows.where("NOT is_marker"), folder)
+        rows.where("is_marker").write.parquet(f"{folder}/_cleared/matches")
 
-    def _load(self, versions: Sequence[int]) -> DataFrame:
-        folders = [self._folder(version) for version in versions]
-        return read_rosters(self.spark, folders, "version BIGINT, match_id BIGINT", self.path)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        entries = _read_files(self.spark, paths, "version BIGINT, match_id BIGINT", basePath=self.path)
+        entries = entries.selectExpr("*", "false AS is_marker")
+        markers = [notes for path in paths if storage.exists(self.spark, notes := f"{path}/_cleared/matches")]
+        return entries.unionByName(super()._scan(markers)) if markers else entries
 
     def _folder(self, version: int) -> str:
         """The files have no room for the version, so it is read from the folder's name."""

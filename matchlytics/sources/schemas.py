@@ -103,3 +103,13 @@ TABLE_SCHEMAS = {
     "players": _struct(**_columns(PLAYER_FIELDS)),
     "player_csv_lines": _struct(line_no=BIGINT, file_name=STRING, line_text=STRING),
 }
+
+# The columns that identify and order rows. They are never null, and no job can do without them.
+REQUIRED_COLUMNS = {
+    "match_events": {"seq", "archive_file"},
+    "match_records": {"seq"},
+    "feed_lines": {"line_no", "feed_name", "received_at", "line_text"},
+    "archive_files": {"file_name", "record_kind", "file_text"},
+    "players": {"player_id"},
+    "player_csv_lines": {"line_no", "file_name", "line_text"},
+}

@@ -1,10 +1,12 @@
 """Folders on the cluster's shared file system. Nothing here deletes or overwrites a file."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -70,6 +72,28 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which means the same in every process."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for a URI as Spark writes it, for use in Python workers."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def columns_not_stored(scan: DataFrame, columns: Iterable[str]) -> list[str]:
+    """Which of the columns the first file of a Parquet scan lacks. Reading its footer takes no Spark job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    schema = footer.getFileMetaData().getSchema()
+    return sorted(column for column in columns if not schema.containsField(column))
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)

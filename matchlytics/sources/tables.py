@@ -4,13 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.sources.schemas import TABLE_SCHEMAS
+from matchlytics.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
+from matchlytics.sources.storage import columns_not_stored
 
 
 def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """Read a Parquet file or folder by the fixed schema of the named input table."""
+    """Read a Parquet file or folder by the fixed schema of the named input table.
+
+    A column that the files lack reads as null, so files without the table's required columns are refused.
+    """
     # A captured feed log has one subfolder per batch.
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location, recursiveFileLookup=table == "feed_lines")
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location, recursiveFileLookup=table == "feed_lines")
+    if missing := columns_not_stored(rows, REQUIRED_COLUMNS[table]):
+        raise ValueError(f"{location} is no {table} table: it lacks {', '.join(missing)}")
+    return rows
 
 
 @dataclass(frozen=True)

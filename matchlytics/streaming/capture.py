@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlytics.functions.clock import in_utc
 from matchlytics.sources import storage
-from matchlytics.sources.feed import RawLines
+from matchlytics.sources.feed import RawLines, create_captured_log
 from matchlytics.sources.files import number_lines
 from matchlytics.sources.outputs import VersionedFolder
 from matchlytics.sources.tables import read_table
@@ -23,7 +23,7 @@ def start_capture(lines: RawLines, log: str, checkpoint: str, *, until_caught_up
     """Append raw ``lines`` to the feed log at ``log``, numbering them on from its last line."""
     spark = lines.rows.sparkSession
     batches = VersionedFolder(spark, log)
-    storage.make_folder(spark, log)
+    create_captured_log(spark, log)
     if not lines.replayable:
         # A new connection counts its lines from the start, so the offsets of the last one are of no use.
         checkpoint = f"{checkpoint}/connection-{uuid.uuid4().hex}"

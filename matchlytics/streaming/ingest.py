@@ -7,7 +7,7 @@ from matchlytics.functions.tags import tag_set
 from matchlytics.operators.events import FLAG_SOURCES
 from matchlytics.operators.records import EVENT, INVALID, MATCH, event_records
 from matchlytics.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, MATCH_FIELDS, columns_ddl
-from matchlytics.streaming.job import FeedJob, MixedFeedJob, decode_matches
+from matchlytics.streaming.job import FeedJob, MixedBatch, MixedFeedJob, decode_matches
 
 _ARRIVAL = "line_no BIGINT, feed_name STRING, received_at TIMESTAMP_NTZ"
 
@@ -22,9 +22,9 @@ class FeedIngest(MixedFeedJob):
         self.events = self.append_table("events", f"{_ARRIVAL}, {columns_ddl(EVENT_FIELDS)}")
         self.matches = self.append_table("matches", f"{_ARRIVAL}, {columns_ddl(MATCH_FIELDS)}")
 
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        self.events.append(events, batch_id)
-        self.matches.append(decode_matches(match_lines), batch_id)
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        self.events.append(batch.events, batch_id)
+        self.matches.append(decode_matches(batch.match_lines), batch_id)
 
     def result(self) -> DataFrame:
         """Where each line went: its kind, its ids and, if it is invalid, its text."""

@@ -2,16 +2,21 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchlytics.functions.clock import window_number, window_start
+from matchlytics.functions.strict_json import allow_repeated_keys
 from matchlytics.operators import records
 from matchlytics.operators.events import FLAG_SOURCES
-from matchlytics.operators.keyed import underuses_cores
+from matchlytics.operators.keyed import first_per_key, underuses_cores
 from matchlytics.rules import BATCH_SECONDS
 from matchlytics.sources import storage
-from matchlytics.sources.feed import stream_feed_log
+from matchlytics.sources.feed import is_captured_log, stream_captured_log, stream_feed_log
+from matchlytics.sources.lookups import MAX_LISTED_KEYS, Lookup
 from matchlytics.sources.outputs import AppendTable, KeyedTable
 from matchlytics.sources.schemas import TABLE_SCHEMAS
 from matchlytics.sources.tables import read_table
@@ -32,6 +37,12 @@ def require_resumable(spark: SparkSession, checkpoint: str, used_output: str) ->
         raise ValueError(f"{used_output} was written with another checkpoint than {checkpoint}")
 
 
+def with_arrival_window(lines: DataFrame) -> DataFrame:
+    """Add the ``window_no`` and ``batch_start`` of the two-second window in which each line arrived."""
+    window = ("received_at", BATCH_SECONDS)
+    return lines.withColumns({"window_no": window_number(*window), "batch_start": window_start(*window)})
+
+
 def print_batch(results: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) -> None:
     """Print a few of a micro-batch's results, in no particular order."""
     print(f"Batch {batch_id}")
@@ -69,23 +80,37 @@ class FeedJob(ABC):
     def start(
         self, feed: str, checkpoint: str, *, until_caught_up: bool = False, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Start following the feed log at ``feed``, from where ``checkpoint`` left off."""
+        """Start following the feed log at ``feed``, from where ``checkpoint`` left off.
+
+        A captured log is followed by version number unless ``files_per_batch`` is given. A checkpoint
+        stays with the way in which it was begun.
+        """
         if storage.exists(self.spark, self._used_marker):
             require_resumable(self.spark, checkpoint, self.output)
+        allow_repeated_keys(self.spark)
         self.prepare()
-        lines = stream_feed_log(self.spark, feed, files_per_batch)
-        whole_backlog = until_caught_up and not files_per_batch
+        by_version = not files_per_batch and is_captured_log(self.spark, feed)
+        if by_version:
+            lines = stream_captured_log(self.spark, feed)
+        else:
+            lines = stream_feed_log(self.spark, feed, files_per_batch)
+        whole_backlog = until_caught_up and not (files_per_batch or by_version)
         if not whole_backlog or underuses_cores(read_table(self.spark, "feed_lines", feed)):
             # Parsing costs far more than shuffling, and a few files would keep only a few cores busy.
             lines = lines.repartition(self.spark.sparkContext.defaultParallelism, "line_no")
-        return (
+        query = (
             self.plan(records.parse_feed(lines))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(**trigger(until_caught_up))
+            .trigger(**trigger(until_caught_up and not by_version))
             .start()
         )
+        if until_caught_up and by_version:
+            # Spark would run a Python source for a single batch, which after a crash is only the unfinished one.
+            query.processAllAvailable()
+            query.stop()
+        return query
 
     def catch_up(self, feed: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
         """Process all lines that have arrived, stop, and return the result."""
@@ -112,6 +137,15 @@ class FeedJob(ABC):
             self.write(batch, batch_id)
 
 
+class MixedBatch(NamedTuple):
+    """A micro-batch's valid lines, and the ids of their ``matches``. See :func:`decode_matches` for the match lines."""
+
+    events: DataFrame
+    match_lines: DataFrame
+    has_match_lines: bool
+    matches: Lookup
+
+
 class MixedFeedJob(FeedJob):
     """A job that splits each micro-batch into events, match records and quarantined lines, parsing it once."""
 
@@ -122,8 +156,8 @@ class MixedFeedJob(FeedJob):
         self.quarantine = self.append_table("quarantine", TABLE_SCHEMAS["feed_lines"].toDDL())
 
     @abstractmethod
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. ``match_lines`` are still text; see :func:`decode_matches`."""
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        """Apply one micro-batch."""
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return records.decode_events(feed, self.event_columns).selectExpr(
@@ -137,17 +171,37 @@ class MixedFeedJob(FeedJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        kinds = {row.kind for row in batch.select("kind").distinct().collect()}
+        # One small aggregate tells which kinds of line a live batch has, and which matches to look up.
+        per_match = batch.groupBy("match_id").agg(*records.kind_counts()).take(MAX_LISTED_KEYS + 1)
+        all_listed = len(per_match) <= MAX_LISTED_KEYS
+        counts = per_match if all_listed else batch.agg(*records.kind_counts()).collect()
+        kinds = {kind for kind in records.KINDS if any(row[f"{kind}_lines"] for row in counts)}
+        match_ids = {row.match_id for row in per_match} - {None} if all_listed else None
 
         def of_kind(kind: str) -> DataFrame:
             """Most live batches hold only events. Work on a side that is visibly empty is optimized away."""
             return batch.where(f"kind = '{kind}'" if kind in kinds else "false")
 
-        self.quarantine.append(of_kind(records.INVALID), batch_id)
+        if records.INVALID in kinds:
+            self.quarantine.append(of_kind(records.INVALID), batch_id)
         events = of_kind(records.EVENT).drop("line_text", "kind")
-        self.update(events, of_kind(records.MATCH).select(*LINE_COLUMNS, "match_id"), batch_id)
+        match_lines = of_kind(records.MATCH).selectExpr(*LINE_COLUMNS, "match_id")
+        matches = Lookup(batch.select("match_id"), match_ids)
+        self.update(MixedBatch(events, match_lines, records.MATCH in kinds, matches), batch_id)
 
 
 def decode_matches(match_lines: DataFrame) -> DataFrame:
     """The typed records of a micro-batch's few match lines."""
-    return records.match_records(records.parse_feed(match_lines.drop("match_id"))).drop("line_text", "kind")
+    parsed = records.with_record(records.with_record_text(match_lines))
+    return records.with_match_columns(parsed).drop("line_text", "record_text", "record")
+
+
+def latest_records(table: KeyedTable, batch: MixedBatch, matches: Lookup, batch_id: int) -> DataFrame:
+    """Keep each match's last record in ``table``, and return those of the ``matches``, which include the batch's."""
+    stored = table.read(batch_id, matching=matches)
+    if not batch.has_match_lines:
+        table.skip(batch_id)
+        return stored
+    delivered = decode_matches(batch.match_lines).selectExpr(*table.columns)
+    table.upsert(first_per_key(delivered.union(stored), ["match_id"], [F.desc("line_no")]), batch_id)
+    return table.changes(batch_id)

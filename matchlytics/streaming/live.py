@@ -1,22 +1,26 @@
-"""Live views kept by streaming aggregations: running totals, leaderboards and momentum.
+"""Live views: running totals, leaderboards and momentum.
 
-The counters live in Spark's state store, and each micro-batch publishes the keys it changed. There
-is no watermark, because feeds resend lines a day late and those must still count.
+There is no watermark, because feeds resend lines a day late and those must still count. Only the
+totals per player, which do not grow with time, live in Spark's state store. Counts per match are
+kept in tables, where past matches cost nothing until a late line asks for them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.functions.rounding import at_decimals
-from matchlytics.operators.counters import MATCH_PLAYER, count_columns, count_events
+from matchlytics.operators.counters import MATCH_PLAYER, count_columns, count_events, pool_counters
 from matchlytics.operators.events import FLAG_SOURCES, of_known_players, tag_flags
 from matchlytics.operators.keyed import top_per_key
 from matchlytics.operators.records import event_records
 from matchlytics.operators.register import STARTING_SCORE
 from matchlytics.operators.scores import with_scores
-from matchlytics.operators.teams import team_momentum
+from matchlytics.operators.teams import LAST_COUNTABLE_SECOND, team_momentum
 from matchlytics.operators.versions import registered
+from matchlytics.sources.lookups import Lookup
+from matchlytics.sources.storage import cached
 from matchlytics.streaming.job import FeedJob
+from matchlytics.streaming.scoring import SCORED_COUNTERS
 
 
 class PlayerTotals(FeedJob):
@@ -50,54 +54,82 @@ class PlayerTotals(FeedJob):
 
 
 class LiveLeaderboard(FeedJob):
-    """Publish each feed's best single-match performances after every micro-batch."""
+    """Publish each feed's best single-match performances after every micro-batch.
 
-    output_mode = "update"
+    Scores can fall, so a board is drawn from a longer shortlist. That ends in a bar, a copy of the
+    best entry ever cut from it, and holds every entry above the bar. A batch merges its changed scores
+    into the shortlist. A feed's history is read again only if all of the ``reserve`` has fallen away.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, places: int = 10):
+    def __init__(self, spark: SparkSession, output: str, places: int = 10, reserve: int = 500):
         super().__init__(spark, output)
-        self.places = places
+        self.places, self.reserve = places, reserve
         entry = "match_id BIGINT, player_id BIGINT, performance DOUBLE"
-        self.scores = self.keyed_table("scores", f"feed_name STRING, {entry}", ["feed_name", *MATCH_PLAYER])
-        self.boards = self.keyed_table("boards", f"feed_name STRING, place INT, {entry}", ["feed_name"])
+        scored = f"match_id BIGINT, feed_name STRING, player_id BIGINT, {SCORED_COUNTERS}"
+        self.scores = self.keyed_table("scores", scored, ["match_id", "feed_name", "player_id"])
+        ranked = f"feed_name STRING, place INT, {entry}"
+        self.shortlists = self.keyed_table("shortlists", f"{ranked}, is_bar BOOLEAN", ["feed_name"])
+        self.boards = self.keyed_table("boards", ranked, ["feed_name"])
 
     def plan(self, feed: DataFrame) -> DataFrame:
         events = of_known_players(event_records(feed, ["player_id", *FLAG_SOURCES]))
-        return with_scores(count_events(events, self.scores.keys)).select(*self.scores.columns)
+        return events.select(*self.scores.keys, *FLAG_SOURCES)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.upsert(batch, batch_id)
-        leaders = self.boards.read(batch_id, matching=batch.select("feed_name")).drop("place")
-        candidates = leaders.join(batch, self.scores.keys, "left_anti").unionByName(batch)
-        # An unchanged score can enter a board only if a leader has fallen. Only then is the feed searched again.
-        changed_leaders = leaders.withColumnRenamed("performance", "before").join(batch, self.scores.keys)
-        fallen = changed_leaders.where("performance < before")
-        if not fallen.isEmpty():
-            contenders = self.scores.read(batch_id + 1, matching=fallen.select("feed_name"))
-            candidates = candidates.unionByName(contenders).distinct()
-        order = [at_decimals("performance", 8).desc(), *MATCH_PLAYER]
-        self.boards.upsert(top_per_key(candidates, ["feed_name"], order, self.places), batch_id)
+        keys = self.scores.keys
+        stored = self.scores.read(batch_id, matching=batch.select(*keys))
+        self.scores.upsert(with_scores(pool_counters(keys, count_events(batch, keys), stored)), batch_id)
+
+        changed = self._entries(self.scores.changes(batch_id))
+        listed = self.shortlists.read(batch_id, matching=batch.select("feed_name")).drop("place")
+        merged = listed.join(changed, [*keys, "is_bar"], "left_anti").unionByName(changed)
+        with cached(self._shortlist(merged)) as lists:
+            run_dry = Lookup(lists.where(f"is_bar AND place <= {self.places}").select("feed_name"))
+            if run_dry.ranges:
+                refilled = self._shortlist(self._entries(run_dry.select_from(self.scores.read(batch_id + 1))))
+                lists = lists.join(run_dry.rows, "feed_name", "left_anti").unionByName(refilled)
+            self.shortlists.upsert(lists, batch_id)
+        self.boards.upsert(self.shortlists.changes(batch_id).where(f"place <= {self.places}"), batch_id)
 
     def result(self) -> DataFrame:
         return self.boards.read()
 
+    def _entries(self, scores: DataFrame) -> DataFrame:
+        return scores.selectExpr(*self.scores.keys, "performance", "false AS is_bar")
+
+    def _shortlist(self, entries: DataFrame) -> DataFrame:
+        """Each feed's entries in order, down to its old bar or to the first entry too many, which is the new bar."""
+        order = [at_decimals("performance", 8).desc(), *MATCH_PLAYER, F.desc("is_bar")]
+        length = self.places + self.reserve
+        return (
+            top_per_key(entries, ["feed_name"], order, length + 1)
+            .withColumn("is_bar", F.expr(f"is_bar OR place > {length}"))
+            .withColumn("bar_place", F.expr("min(IF(is_bar, place, NULL)) OVER (PARTITION BY feed_name)"))
+            .where("bar_place IS NULL OR place <= bar_place")
+            .drop("bar_place")
+        )
+
 
 class TeamMomentum(FeedJob):
-    """Follow each team's activity in sliding quarter hours of match time."""
+    """Follow each team's activity in sliding quarter hours of match time.
 
-    output_mode = "update"
+    Lines with a second so large that its window cannot be numbered are set aside in ``beyond_clock``.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = """match_id BIGINT, match_period STRING, team_id BIGINT, window_sec BIGINT,
                     events BIGINT, passes BIGINT, accurate_passes BIGINT, duels_won BIGINT, shots BIGINT"""
         self.windows = self.keyed_table("momentum", schema, ["match_id", "match_period", "team_id", "window_sec"])
+        self.beyond_clock = self.append_table("beyond_clock", "line_no BIGINT, match_id BIGINT, event_sec DOUBLE")
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return team_momentum(event_records(feed, ["team_id", "match_period", "event_sec", *FLAG_SOURCES]))
+        columns = ["team_id", "match_period", "event_sec", *FLAG_SOURCES]
+        return event_records(feed, columns).select("line_no", "match_id", *columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+        self.beyond_clock.append(batch.where(f"event_sec > {LAST_COUNTABLE_SECOND}"), batch_id)
+        self.windows.add(team_momentum(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.clock import epoch_micros, in_utc, window_number
+from matchlytics.functions.clock import window_number
 from matchlytics.operators.records import INVALID, event_records, kind_counts
 from matchlytics.operators.sequences import Running, Sequences
-from matchlytics.rules import BATCH_SECONDS
 from matchlytics.sources.storage import cached
-from matchlytics.streaming.job import FeedJob
+from matchlytics.streaming.job import FeedJob, with_arrival_window
 
 # A feed pauses this long between two matches.
 PAUSE_SECONDS = 5
@@ -17,31 +16,23 @@ PAUSE_SECONDS = 5
 class FeedHealth(FeedJob):
     """Count each feed's events, match records and invalid lines in every two-second arrival window.
 
-    Every window stays open for late lines. With ``max_delay``, such as ``"2 days"``, a watermark
-    closes older windows instead, which bounds the state but ignores lines logged later than that.
+    A micro-batch adds its counts to the stored ones, so a line counts however late it comes.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output: str, max_delay: str | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.max_delay = max_delay
-        schema = """feed_name STRING, batch_start TIMESTAMP_NTZ,
+        schema = """window_no BIGINT, feed_name STRING, batch_start TIMESTAMP_NTZ,
                     event_lines BIGINT, match_lines BIGINT, invalid_lines BIGINT"""
-        self.windows = self.keyed_table("health", schema, ["batch_start", "feed_name"])
+        self.windows = self.keyed_table("health", schema, ["window_no", "feed_name", "batch_start"])
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        lines = feed.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
-        if self.max_delay:
-            lines = lines.withWatermark("arrival", self.max_delay)
-        counts = lines.groupBy("feed_name", F.window("arrival", f"{BATCH_SECONDS} seconds")).agg(*kind_counts())
-        return counts.withColumn("batch_start", in_utc("window.start"))
+        return with_arrival_window(feed).select(*self.windows.keys, "kind")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+        self.windows.add(batch.groupBy(*self.windows.keys).agg(*kind_counts()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("window_no")
 
 
 class MatchBursts(FeedJob):

@@ -11,7 +11,7 @@ from matchlytics.operators.rosters import first_entries, match_rosters, rosters_
 from matchlytics.operators.sequences import Running, Sequences
 from matchlytics.sources.roster_csv import RosterTable
 from matchlytics.sources.schemas import TEAMS_DATA
-from matchlytics.streaming.job import FeedJob, MixedFeedJob, decode_matches
+from matchlytics.streaming.job import FeedJob, MixedBatch, MixedFeedJob, decode_matches
 
 RECORD_REACH_MICROS = 3600 * 1_000_000
 
@@ -34,13 +34,12 @@ class RosterCsv(FeedJob):
             .join(published.withColumnRenamed("line_no", "published_line"), "match_id", "left")
             .where("published_line IS NULL OR line_no > published_line")
         )
-        entries = match_rosters(newer, keep_empty=True).withColumnRenamed("weight_as_written", "contri")
-        self.rosters.upsert(entries, batch_id)
+        entries = match_rosters(newer).withColumnRenamed("weight_as_written", "contri")
+        self.rosters.upsert(entries, batch_id, cleared=newer)
         self.sources.upsert(newer, batch_id)
 
     def result(self) -> DataFrame:
-        entries = self.rosters.read().where("player_id IS NOT NULL")
-        return entries.select("match_id", "roster_pos", "player_id", "contri", "team_id", "goals")
+        return self.rosters.read().select("match_id", "roster_pos", "player_id", "contri", "team_id", "goals")
 
 
 class RosterJson(FeedJob):
@@ -80,12 +79,12 @@ class EventRosterJoin(MixedFeedJob):
         self.records = self.keyed_table("records", f"{line}, {TEAMS_DATA}", keys)
         self.events = self.keyed_table("events", f"{line}, {entry}", keys)
 
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        self.records.upsert(decode_matches(match_lines), batch_id)
-        revised = match_lines.select("match_id")
-        records = self.records.read(batch_id + 1, matching=revised.union(events.select("match_id")))
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        self.records.upsert(decode_matches(batch.match_lines), batch_id)
+        records = self.records.read(batch_id + 1, matching=batch.matches)
+        revised = self.events.read(batch_id, matching=batch.match_lines.select("match_id"))
         columns = ("line_no", "received_at", *MATCH_PLAYER)
-        affected = events.select(*columns).union(self.events.read(batch_id, matching=revised).select(*columns))
+        affected = batch.events.select(*columns).union(revised.select(*columns))
         entries = first_entries(records.withColumnRenamed("line_no", "record_line_no"), ["match_id", "record_line_no"])
         enriched = _with_record_line(affected, records).join(entries, ["record_line_no", *MATCH_PLAYER], "left")
         self.events.upsert(enriched, batch_id)

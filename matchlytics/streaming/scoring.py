@@ -10,17 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.clock import window_number, window_start
 from matchlytics.operators.counters import COUNTERS, MATCH_PLAYER, count_events, pool_counters
-from matchlytics.operators.keyed import first_per_key, lookup_join
+from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.rosters import match_rosters, normalize, with_playing_time
 from matchlytics.operators.scores import RATIOS, with_scores
-from matchlytics.rules import BATCH_SECONDS, Profile
+from matchlytics.rules import Profile
 from matchlytics.sources import storage
-from matchlytics.sources.outputs import KeyedTable
 from matchlytics.sources.roster_csv import read_rosters, write_roster_bundle
 from matchlytics.sources.schemas import TEAMS_DATA
-from matchlytics.streaming.job import MixedFeedJob, decode_matches, print_batch
+from matchlytics.streaming.job import (
+    MixedBatch,
+    MixedFeedJob,
+    decode_matches,
+    latest_records,
+    print_batch,
+    with_arrival_window,
+)
 
 SCORED_COUNTERS = ", ".join(
     [*(f"{name} BIGINT" for name in COUNTERS), *(f"{name} DOUBLE" for name in (*RATIOS, "contribution", "performance"))]
@@ -41,8 +46,10 @@ class PerBatchScores(MixedFeedJob):
         schema = f"window_no BIGINT, batch_start TIMESTAMP_NTZ, player_id BIGINT, {SCORED_COUNTERS}"
         self.scores = self.keyed_table("scores", schema, ["window_no", "batch_start", "player_id"])
 
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        totals = _running_totals(self.scores, _with_window(events), batch_id)
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        keys, events = self.scores.keys, with_arrival_window(batch.events)
+        stored = self.scores.read(batch_id, matching=events.select(*keys))
+        totals = pool_counters(keys, count_events(events, keys), stored)
         self.scores.upsert(with_scores(totals, self.profile), batch_id)
         if self.prints_batches:
             print_batch(self._publish(self.scores.changes(batch_id)), batch_id)
@@ -77,11 +84,13 @@ class NormalizedAsWritten(MixedFeedJob):
         )
         self.weights = self.keyed_table("weights", f"{window}, line_no BIGINT, weight DOUBLE", ["match_id", "line_no"])
 
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        events, match_lines = _with_window(events), _with_window(match_lines)
-        self._keep_rosters(match_lines, batch_id)
-        with storage.cached(_running_totals(self.scores, events, batch_id, revised=match_lines)) as totals:
-            weights = self.weights.read(batch_id + 1, matching=totals.select("match_id"))
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        if batch.has_match_lines:
+            self._keep_rosters(with_arrival_window(batch.match_lines), batch_id)
+        else:
+            self.weights.skip(batch_id)
+        with storage.cached(self._running_totals(batch, batch_id)) as totals:
+            weights = self.weights.read(batch_id + 1, matching=batch.matches)
             weighted = lookup_join(totals, _rosters_in_force(totals, weights), ["match_id", "batch_start"]).join(
                 weights.select("line_no", *MATCH_PLAYER, "weight"), ["line_no", *MATCH_PLAYER], "left"
             )
@@ -91,6 +100,14 @@ class NormalizedAsWritten(MixedFeedJob):
     def result(self) -> DataFrame:
         return self._publish(self.scores.read())
 
+    def _running_totals(self, batch: MixedBatch, batch_id: int) -> DataFrame:
+        """Up-to-date counters for the keys that events touch or, when records have come, for their whole matches."""
+        keys, events = self.scores.keys, with_arrival_window(batch.events)
+        stored = self.scores.read(batch_id, matching=batch.matches)
+        if not batch.has_match_lines:
+            stored = stored.join(events, keys, "left_semi")
+        return pool_counters(keys, count_events(events, keys), stored)
+
     def _keep_rosters(self, match_lines: DataFrame, batch_id: int) -> None:
         folder = f"{self.output}/rosters/batch-{batch_id:08d}"
         if not storage.exists(self.spark, folder):
@@ -115,38 +132,22 @@ class NormalizedAsWritten(MixedFeedJob):
 class PerMatchScores(MixedFeedJob):
     """Keep each player's match scores current, weighted by the latest roster, whenever that arrives."""
 
+    published = ("fouls", "own_goals", "contribution", "weight", "normalized_contribution", "performance")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"match_id BIGINT, player_id BIGINT, team_id STRING, {SCORED_COUNTERS}, {_WEIGHTED}"
         self.scores = self.keyed_table("scores", schema, MATCH_PLAYER)
         self.rosters = self.keyed_table("rosters", f"match_id BIGINT, line_no BIGINT, {TEAMS_DATA}", ["match_id"])
 
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        revised = match_lines.select("match_id")
-        delivered = decode_matches(match_lines).select(*self.rosters.columns)
-        candidates = delivered.unionByName(self.rosters.read(batch_id, matching=revised))
-        self.rosters.upsert(first_per_key(candidates, ["match_id"], [F.desc("line_no")]), batch_id)
-
-        rosters = self.rosters.read(batch_id + 1, matching=revised.union(events.select("match_id")))
-        totals = _running_totals(self.scores, events, batch_id, revised)
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        rosters = latest_records(self.rosters, batch, batch.matches, batch_id)
+        stored = self.scores.read(batch_id, matching=batch.matches)
+        totals = pool_counters(MATCH_PLAYER, count_events(batch.events), stored)
         self.scores.upsert(with_playing_time(with_scores(totals), rosters), batch_id)
 
     def result(self) -> DataFrame:
-        scores = ("fouls", "own_goals", "contribution", "weight", "normalized_contribution", "performance")
-        return self.scores.read().select(*MATCH_PLAYER, "team_id", *scores)
-
-
-def _with_window(lines: DataFrame) -> DataFrame:
-    window = ("received_at", BATCH_SECONDS)
-    return lines.withColumns({"window_no": window_number(*window), "batch_start": window_start(*window)})
-
-
-def _running_totals(table: KeyedTable, events: DataFrame, batch_id: int, revised: DataFrame | None = None) -> DataFrame:
-    """Up-to-date counters for the keys that ``events`` touch, and for all keys of the ``revised`` matches."""
-    stored = table.read(batch_id, matching=events.select(*table.keys))
-    if revised is not None:
-        stored = stored.union(table.read(batch_id, matching=revised.select("match_id"))).distinct()
-    return pool_counters(table.keys, count_events(events, table.keys), stored)
+        return self.scores.read().select(*MATCH_PLAYER, "team_id", *self.published)
 
 
 def _rosters_in_force(scored: DataFrame, weights: DataFrame) -> DataFrame:

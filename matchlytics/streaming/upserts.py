@@ -9,7 +9,7 @@ from matchlytics.operators.scores import match_scores, with_scores
 from matchlytics.operators.versions import latest_by_id
 from matchlytics.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, columns_ddl
 from matchlytics.sources.storage import cached
-from matchlytics.streaming.job import MixedFeedJob
+from matchlytics.streaming.job import MixedBatch, MixedFeedJob
 from matchlytics.streaming.scoring import SCORED_COUNTERS
 
 
@@ -29,9 +29,9 @@ class FeedEventsUpsert(MixedFeedJob):
         origin = {"line_no": F.lit(None).cast("BIGINT"), "status": F.lit("kept")}
         self.events.seed(latest_by_id(self.archive).withColumns(origin))
 
-    def update(self, events: DataFrame, match_lines: DataFrame, batch_id: int) -> None:
-        self.unidentified.append(events.where("event_uid IS NULL"), batch_id)
-        sent = events.where("event_uid IS NOT NULL")
+    def update(self, batch: MixedBatch, batch_id: int) -> None:
+        self.unidentified.append(batch.events.where("event_uid IS NULL"), batch_id)
+        sent = batch.events.where("event_uid IS NOT NULL")
         self.merge(sent, self.events.read(batch_id, matching=sent.select("event_uid")), batch_id)
 
     def merge(self, sent: DataFrame, stored: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,8 @@ class IncrementalScoreRefresh(FeedEventsUpsert):
     """Keep match scores equal to a full recomputation over the merged events, rescoring only touched matches.
 
     A touched match's events are not read again. Its stored counters lose the counts of the replaced
-    versions and gain those of the new ones, so the work follows the size of the batch.
+    versions and gain those of the new ones, so the work follows the size of the batch. A row whose
+    events have all been moved elsewhere is deleted.
     """
 
     event_columns = ("event_uid", *MixedFeedJob.event_columns)
@@ -79,8 +80,8 @@ class IncrementalScoreRefresh(FeedEventsUpsert):
                 count_events(added),
                 negate_counters(count_events(removed)),
             )
-            self.scores.upsert(with_scores(totals).withColumn("refreshed", F.lit(True)), batch_id)
+            scores = with_scores(totals.where("events > 0")).withColumn("refreshed", F.lit(True))
+            self.scores.upsert(scores, batch_id, cleared=removed.dropna(subset=MATCH_PLAYER))
 
     def result(self) -> DataFrame:
-        """The scores, without the rows whose events have all been moved elsewhere."""
-        return self.scores.read().where("events > 0").select(*MATCH_PLAYER, "contribution", "performance", "refreshed")
+        return self.scores.read().select(*MATCH_PLAYER, "contribution", "performance", "refreshed")

@@ -7,12 +7,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from matchlytics.sources.feed import RawLines, stream_socket, stream_text_files
 from matchlytics.sources.tables import read_table
 from matchlytics.streaming.capture import run_on_raw_lines, start_capture
+from matchlytics.streaming.ingest import FeedIngest
 from matchlytics.streaming.scoring import PerBatchScores
-from tests.builders import event, line
+from tests.builders import event, line, write_table
 
 
 def test_lines_are_numbered_in_order_across_splits_files_and_restarts(spark, configure, tmp_path):
@@ -79,6 +81,28 @@ def test_a_live_job_scores_lines_as_they_come_and_ends_with_its_capture(spark, t
     assert job.result().select("player_id", "contribution").collect() == [(7, 0.25)]
 
 
+def test_a_job_follows_a_captured_log_by_version_and_catches_up_after_a_crash(spark, tmp_path, monkeypatch):
+    inbox, log, checkpoint = tmp_path / "inbox", str(tmp_path / "the log"), str(tmp_path / "checkpoint")
+    inbox.mkdir()
+
+    def arrive_and_score(player: int) -> list[int]:
+        (inbox / str(player)).write_text(line(event(player))["line_text"])
+        job = FeedIngest(spark, str(tmp_path / "output"))
+        run_on_raw_lines(job, stream_text_files(spark, str(inbox)), log, checkpoint, until_caught_up=True)
+        return sorted(row.player_id for row in job.result().collect())
+
+    def crash(*arguments):
+        raise RuntimeError("crash made up for the test")
+
+    assert arrive_and_score(1) == [1]
+    # A job that listed old versions again would pick this file up.
+    write_table(tmp_path / "the log" / "v000001" / "stray.parquet", "feed_lines", [line(event(9))])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made up for the test"):
+        patched.setattr(FeedIngest, "update", crash)
+        arrive_and_score(2)
+    assert arrive_and_score(3) == [1, 2, 3]
+
+
 def test_the_socket_source_has_the_shape_of_the_file_source(spark, tmp_path):
     """Defining the stream makes no connection."""
     lines = stream_socket(spark)

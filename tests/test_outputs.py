@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from matchlytics.sources import outputs, storage
+from matchlytics.sources import lookups, outputs, storage
 from matchlytics.sources.outputs import AppendTable, KeyedTable, SnapshotTable
 
 SCHEMA = "key BIGINT, value BIGINT"
@@ -28,7 +28,7 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
     assert sorted(table.read().collect()) == sorted(states[-1].items())
     for batch_id in (0, 1, outputs.FOLD - 1, outputs.FOLD, outputs.FOLD + 1):
         assert sorted(table.read(before_batch=batch_id).collect()) == sorted(states[batch_id].items())
-    for wanted in (range(0, 30, 3), range(7, 7 + 4 * outputs.MAX_PUSHED_KEYS, 2), []):
+    for wanted in (range(0, 30, 3), range(7, 7 + 4 * lookups.MAX_LISTED_KEYS, 2), []):
         found = table.read(matching=pairs(spark, wanted, 0).select("key")).collect()
         assert sorted(found) == sorted(item for item in states[-1].items() if item[0] in wanted)
     in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
@@ -37,14 +37,50 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
     assert superseded == {folder.name for folder in tmp_path.glob("v*")} - in_use
 
 
-@pytest.mark.parametrize("spacing", [1, outputs.ID_RANGE_WIDTH // 100, outputs.ID_RANGE_WIDTH])
+@pytest.mark.parametrize("spacing", [1, 100, 2**20, 2**50])
 def test_a_lookup_finds_many_keys_however_far_apart(spark, tmp_path, spacing):
-    rows = spark.range(-500, 500).selectExpr(f"id * {spacing} AS key", "id AS value")
+    rows = spark.range(-8000, 8000).selectExpr(f"id * {spacing} AS key", "id AS value")
     table, wanted = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), rows.where("value % 3 = 0")
     table.seed(rows)
     assert sorted(table.read(matching=wanted.select("key")).collect()) == wanted.collect()
 
 
+def test_a_lookup_opens_only_the_files_that_hold_its_keys_before_and_after_a_fold(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+    def events(first: int, stop: int):
+        return spark.range(first, stop).selectExpr("id AS key", "id AS value").repartition(2, "key")
+
+    def files_opened_for_one_match(first_id: int) -> int:
+        wanted = events(first_id, first_id + 700).union(events(5, 6))
+        found = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read(matching=wanted.select("key"))
+        assert sorted(found.collect()) == sorted(wanted.collect())
+        return len(found.inputFiles())
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(events(0, 80_000))
+    assert len(table.read().inputFiles()) == 40
+    assert files_opened_for_one_match(30_000) <= 3
+    for batch_id in range(outputs.FOLD):
+        table.upsert(events(80_000 + 10_000 * batch_id, 90_000 + 10_000 * batch_id), batch_id)
+    assert len(table.read().inputFiles()) == 80
+    assert files_opened_for_one_match(30_000) <= 3
+    assert files_opened_for_one_match(120_000) <= 3
+
+
+def test_a_cleared_key_stays_gone_through_skipped_batches_and_a_fold(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(pairs(spark, [1, 2, 3], 0))
+    table.upsert(pairs(spark, [2], 7), 0, cleared=pairs(spark, [1, 2], 0))
+    for batch_id in range(1, outputs.FOLD + 1):
+        table.skip(batch_id)
+    for before_batch in (1, None):
+        assert sorted(table.read(before_batch).collect()) == [(2, 7), (3, 0)]
+        assert table.read(before_batch, matching=pairs(spark, [1, 2], 0).select("key")).collect() == [(2, 7)]
+    table.add(pairs(spark, [1, 2], 5), outputs.FOLD + 1)
+    assert sorted(table.read().collect()) == [(1, 5), (2, 12), (3, 0)]
+
+
 def test_a_lookup_takes_any_text_as_a_key(spark, tmp_path):
     wanted = spark.createDataFrame([(text,) for text in ("", "it's", "a\\", "${x}", "{}", "é")], "key STRING")
     table = KeyedTable(spark, str(tmp_path), "key STRING", ["key"])

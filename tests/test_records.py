@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from matchlytics.functions.strict_json import REPEATED_KEYS_SETTING
 from matchlytics.operators import records
 from matchlytics.sources.schemas import EVENT_COLUMNS
 from tests.builders import as_delivered, event, frame, line, record, team
@@ -115,10 +116,39 @@ def test_teams_keep_their_written_order_and_a_repeated_key_its_last_value(spark)
     assert teams.select("key", "value.side").collect() == [("9", "home"), ("10", None), ("2", None)]
 
 
-@pytest.mark.parametrize(
-    ("written", "read"),
-    [('" 2 "', " 2 "), ('"null"', "null"), ("2", "2"), ("1.0", "1.0"), ("true", None), ("[1]", None)],
-)
-def test_goals_may_be_text_or_a_number(spark, written, read):
-    match = records.match_records(parsed(spark, [MATCH_TEXT.replace('"goals": "0"', f'"goals": {written}')])).first()
-    assert match.teams_data["20"].formation.lineup == [(1, read)]
+def test_goals_are_text_or_a_number_exactly_as_written(spark):
+    numbers = ["2", "1.0", "1.50", "1e2", "-0", "-1.5E+3", "12345678901234567890"]
+    cases = {'" 2 "': " 2 ", '"null"': "null", "true": None, "[1]": None, r'"\"goals\": 1"': '"goals": 1'}
+    cases |= {number: number for number in numbers}
+    texts = [MATCH_TEXT.replace('"goals": "0"', f'"goals" : {written}') for written in [*cases, "01", "1.", "1x"]]
+    matches = records.match_records(parsed(spark, texts)).orderBy("line_no").collect()
+    assert [match.teams_data["20"].formation.lineup for match in matches] == [[(1, read)] for read in cases.values()]
+
+
+def test_each_rejected_line_gets_its_true_reason(spark):
+    without = {key: {name: value for name, value in EVENT.items() if name != key} for key in EVENT}
+    reasons = {
+        " \t": "blank",
+        f"\n{EVENT_TEXT}": "blank",
+        EVENT_TEXT[:-1]: "not_one_object",
+        EVENT_TEXT * 2: "not_one_object",
+        f"[{EVENT_TEXT}]": "not_one_object",
+        json.dumps(without["tags"]): "wrong_key_count",
+        json.dumps({**EVENT, "note": 1}): "wrong_key_count",
+        json.dumps({"wyId": 5, **dict.fromkeys("abcdefghijk")}): "wrong_key_count",
+        MATCH_TEXT.replace('"wyId": 5, ', ""): "missing_id",
+        json.dumps({**without["playerId"], "note": 1}): "missing_id",
+        "{}": "missing_id",
+        MATCH_TEXT.replace('"wyId": 5', '"wyId": null'): "unusable_id",
+        json.dumps({**EVENT, "playerId": "7"}): "unusable_id",
+    }
+    feed = frame(spark, "feed_lines", [line(text, feed_name=text) for text in [*reasons, EVENT_TEXT, MATCH_TEXT, "{}"]])
+    report = {row[0]: row[1:] for row in records.rejection_report(records.parse_feed(feed)).collect()}
+    assert {text: reason for text, (reason, *_) in report.items()} == reasons
+    assert report["{}"] == ("missing_id", 2, 11, 16)
+
+
+def test_decoding_asks_for_its_session_setting_rather_than_changing_it(spark, configure):
+    configure({REPEATED_KEYS_SETTING: "false"})
+    with pytest.raises(RuntimeError, match=REPEATED_KEYS_SETTING):
+        parsed(spark, [EVENT_TEXT])

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from matchlytics.operators.sequences import MAX_GROUP_ROWS_SETTING
 from matchlytics.sources.outputs import KeyedTable
+from matchlytics.sources.roster_csv import read_rosters
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming import ingest, live, monitoring, rosters, scoring, upserts
 from tests.builders import event, frame, line, record, team, write_table
@@ -102,6 +103,9 @@ def test_a_record_that_lists_nobody_empties_only_its_own_roster(spark, tmp_path)
     delivery.send(*(line(record(match, {"10": team(lineup=[match], goals="2")})) for match in (1, 2)))
     assert [path.read_text() for path in tmp_path.glob("output/rosters/*/match_id=1/*.csv")] == ["1,1.05,10,2,0\n"]
     assert delivery.send(line(record(1, {}))).select("match_id").collect() == [(2,)]
+    delivery.send(line(record(2, {"10": team(lineup=[9], goals="3")})))
+    assert read_rosters(spark, f"{tmp_path}/output/rosters").select("match_id", "player_id").collect() == [(2, 9)]
+    assert not any(",,,," in path.read_text() for path in tmp_path.glob("output/rosters/**/*.csv"))
 
 
 def test_match_records_are_counted_per_batch(spark, tmp_path):
@@ -111,10 +115,23 @@ def test_match_records_are_counted_per_batch(spark, tmp_path):
     assert dict(delivery.new_job().counts.read().collect()) == {0: 2, 1: 0}
 
 
-def test_an_entry_returns_to_the_board_when_a_leader_falls(spark, tmp_path):
-    delivery = Delivery(spark, tmp_path, live.LiveLeaderboard, places=1)
-    assert delivery.send(line(event(1, 8, [1801])), line(event(2, 1, [702]))).first().player_id == 1
-    assert delivery.send(line(event(1, 8)), line(event(1, 8))).first().player_id == 2
+def test_an_entry_returns_to_the_board_and_history_is_read_only_when_the_reserve_is_gone(spark, tmp_path, monkeypatch):
+    full_reads, read = [], KeyedTable.read
+
+    def watched_read(table, before_batch=None, matching=None):
+        if matching is None and table.path.endswith("/scores"):
+            full_reads.append(before_batch)
+        return read(table, before_batch, matching)
+
+    def passes(player: int, accurate: int, failed: int) -> list[dict]:
+        return [line(event(player, 8, [1801]))] * accurate + [line(event(player, 8))] * failed
+
+    monkeypatch.setattr(KeyedTable, "read", watched_read)
+    delivery = Delivery(spark, tmp_path, live.LiveLeaderboard, places=1, reserve=1)
+    first_batch = [*passes(1, 1, 0), *passes(2, 1, 1), *passes(3, 1, 2), *passes(4, 1, 3)]
+    assert delivery.send(*first_batch).select("place", "player_id").collect() == [(1, 1)]
+    assert (delivery.send(*passes(1, 0, 9)).first().player_id, full_reads) == (2, [])
+    assert (delivery.send(*passes(2, 0, 9), *passes(3, 0, 9)).first().player_id, full_reads) == (4, [3])
 
 
 def test_a_late_line_bridges_two_bursts(spark, tmp_path):
@@ -123,12 +140,26 @@ def test_a_late_line_bridges_two_bursts(spark, tmp_path):
     assert delivery.send(line(event(), 5)).select("event_lines", "match_lines").collect() == [(2, 1)]
 
 
-@pytest.mark.parametrize(("max_delay", "counted"), [(None, 4), ("1 hour", 3)])
-def test_feed_health_ignores_old_windows_only_if_asked_to(spark, tmp_path, max_delay, counted):
-    delivery = Delivery(spark, tmp_path, monitoring.FeedHealth, max_delay=max_delay)
-    delivery.send(line(event(), 0), line(event(), 9000))
-    windows = delivery.send(line(event(), 1), line(event(), 8000)).collect()
-    assert sum(row.event_lines for row in windows) == counted
+def test_feed_health_counts_lines_however_late(spark, tmp_path):
+    delivery = Delivery(spark, tmp_path, monitoring.FeedHealth)
+    delivery.send(line(event(), 0), line(event(), 900_000))
+    windows = delivery.send(line(event(), 1), line(event(), 8000)).orderBy("batch_start").collect()
+    assert [row.event_lines for row in windows] == [2, 1, 1]
+
+
+@pytest.mark.parametrize("job_type", [monitoring.FeedHealth, live.TeamMomentum, live.LiveLeaderboard])
+def test_past_matches_leave_no_streaming_state(spark, tmp_path, job_type):
+    delivery = Delivery(spark, tmp_path, job_type)
+    delivery.arrive(*(line(event(match_id=match), 10 * match) for match in range(20)))
+    query = delivery.new_job().start(str(delivery.log), delivery.checkpoint, until_caught_up=True)
+    query.awaitTermination()
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators) == (20, [])
+
+
+def test_a_second_without_a_countable_window_is_set_aside(spark, tmp_path):
+    delivery = Delivery(spark, tmp_path, live.TeamMomentum)
+    assert delivery.send(line(event(event_sec=1)), line(event(event_sec=1e19))).count() == 1
+    assert delivery.new_job().beyond_clock.read().collect() == [(2, 1, 1e19)]
 
 
 def test_lateness_is_not_judged_from_a_log_read_out_of_order(spark, tmp_path):
@@ -144,7 +175,9 @@ def test_a_correction_moves_an_event_and_leaves_other_matches_alone(spark, tmp_p
     delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
     scores = delivery.send(line(event(5, 8, [1801], event_uid=1, match_id=3)))
     assert sorted(scores.collect()) == [(2, 1, 0.0, 0.0, False), (3, 5, 0.25, 0.25, True)]
-    assert {row.match_id for row in delivery.new_job().scores.changes(0).collect()} == {1, 3}
+    stored = delivery.new_job().scores
+    assert sorted(row.match_id for row in stored.read().collect()) == [2, 3]
+    assert [row.match_id for row in stored.changes(0).collect()] == [3]
 
 
 def test_the_legacy_job_prints_at_most_ten_results(spark, tmp_path, capsys):
