@@ -3,65 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.functions.strict_json import allow_repeated_keys
 from matchlytics.operators import archives
-from matchlytics.operators.keyed import spread
 from matchlytics.operators.replay import interleave_feed
 from matchlytics.operators.versions import compact_events
 from matchlytics.sources.files import read_archive_files
-from matchlytics.sources.outputs import SnapshotTable, VersionedFolder, no_rows
+from matchlytics.sources.outputs import RunTables, SnapshotTable, VersionedFolder
 from matchlytics.sources.schemas import EVENT_FIELDS, MATCH_FIELDS, columns_ddl
+from matchlytics.sources.storage import cached, stored
 from matchlytics.sources.tables import read_table
 
-MAX_NAME_BYTES = 80
+_ORIGIN = "seq BIGINT, archive_file STRING, element_pos INT"
 
-_LOAD_SCHEMAS = {
-    "events": f"file_name STRING, element_pos INT, {columns_ddl(EVENT_FIELDS)}",
-    "matches": f"file_name STRING, element_pos INT, {columns_ddl(MATCH_FIELDS)}",
-    "files": "file_name STRING, problem STRING",
-}
+# The readable end of an archive's name and the hash of all of it: short, unique and safe in any path.
+_FEED_FOLDER = "concat(regexp_replace(right(archive_file, 40), '[^A-Za-z0-9]', '-'), '-', sha1(archive_file))"
 
 
-class LoadedArchive:
-    """The tables that :func:`load_archive` has built under ``output``, over all its runs."""
+class LoadedArchive(RunTables):
+    """The tables that :func:`load_archive` has built under ``output``, over all its runs.
+
+    ``location("events")`` and ``location("matches")`` can be given to any job that takes the archives.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
-        self.runs = VersionedFolder(spark, f"{output}/loads")
+        schemas = {
+            "events": f"{_ORIGIN}, {columns_ddl(EVENT_FIELDS)}",
+            "matches": f"{_ORIGIN}, {columns_ddl(MATCH_FIELDS)}",
+            "files": "file_name STRING, problem STRING, elements INT, first_seq BIGINT",
+        }
+        super().__init__(spark, f"{output}/loads", schemas)
 
     def events(self) -> DataFrame:
-        """The typed events, with the file and array position they came from."""
-        return self._read("events")
+        """The typed events, with their load position and the file and array position they came from."""
+        return self.read("events")
 
     def matches(self) -> DataFrame:
-        """The typed match records, with the file and array position they came from."""
-        return self._read("matches")
+        """The typed match records, with their load position and the file and array position they came from."""
+        return self.read("matches")
 
     def loaded_files(self) -> DataFrame:
         """The names of the files that have been loaded."""
-        return self._read("files").where("problem IS NULL").select("file_name")
+        return self.read("files").where("problem IS NULL").select("file_name")
 
     def quarantine(self) -> DataFrame:
         """The files that have not loaded so far, and why."""
-        return self._read("files").join(self.loaded_files(), "file_name", "left_anti").distinct()
+        tried = self.read("files").select("file_name", "problem")
+        return tried.join(self.loaded_files(), "file_name", "left_anti").distinct()
 
-    def _read(self, table: str) -> DataFrame:
-        if not self.runs.exists():
-            return no_rows(self.spark, _LOAD_SCHEMAS[table])
-        return self.spark.read.schema(_LOAD_SCHEMAS[table]).parquet(f"{self.runs.path}/v*/{table}")
+    def last_seq(self) -> int:
+        """The highest load position given out so far, or 0."""
+        return self.read("files").agg(F.sum("elements")).first()[0] or 0
 
 
 def load_archive(spark: SparkSession, archive: str, output: str) -> LoadedArchive:
     """Load JSON archive files into typed tables, skipping files already loaded and retrying quarantined ones.
 
-    A run's events, matches and list of files are committed together, so no file is ever half loaded.
+    Files are read once and cut into elements, which all tasks then decode. Each element gets a ``seq``
+    that never changes: by run, then file name, then position. A run's events, matches and list of
+    files are committed together, so no file is ever half loaded.
     """
+    allow_repeated_keys(spark)
     loaded = LoadedArchive(spark, output)
-    files = spread(read_archive_files(spark, archive), "file_name")
-    pending = files.join(loaded.loaded_files(), "file_name", "left_anti")
-    with loaded.runs.new_version() as folder:
-        archives.archived_events(pending).write.parquet(f"{folder}/events")
-        archives.archived_matches(pending).write.parquet(f"{folder}/matches")
-        archives.check_files(pending).write.parquet(f"{folder}/files")
+    pending = read_archive_files(spark, archive).join(loaded.loaded_files(), "file_name", "left_anti")
+    pieces = stored(archives.split_files(pending))
+    ledger = stored(archives.file_ledger(pieces, loaded.last_seq() + 1))
+    events, matches = archives.archived_events(pieces, ledger), archives.archived_matches(pieces, ledger)
+    loaded.add_run(events=events, matches=matches, files=ledger)
     return loaded
 
 
@@ -71,17 +78,19 @@ def compact_archive(spark: SparkSession, events: str, output: str) -> DataFrame:
 
 
 def build_feed(spark: SparkSession, events: str, records: str, output: str) -> DataFrame:
-    """Write the archives as feed text, in parts per archive file, and return the lines.
+    """Write the archives as feed text, in parts per archive file, and return the numbered lines.
 
-    A part is named after its first line, so in the order of their names the parts give the whole file.
+    Each version of ``output/feed`` holds the ``text``, the same ``lines`` as a table, and a ``manifest``
+    that names the archive file of every folder of text. A part is named after its first line, so in
+    the order of their names the parts give the whole file.
     """
     lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
-    # A name that might not fit a folder name once it is escaped is replaced by its hash.
-    layout = {
-        "archive_file": F.expr(f"IF(octet_length(archive_file) <= {MAX_NAME_BYTES}, archive_file, sha1(archive_file))"),
-        "part": F.lpad("first_line", 15, "0"),
-    }
-    in_order = lines.withColumns(layout).sortWithinPartitions(*layout, "line_pos")
-    with VersionedFolder(spark, f"{output}/feed").new_version() as folder:
-        in_order.select(*layout, "line_text").write.partitionBy(*layout).text(folder)
-    return lines.drop("first_line")
+    layout = {"folder": F.expr(_FEED_FOLDER), "part": F.lpad("first_line", 15, "0")}
+    feeds, result = VersionedFolder(spark, f"{output}/feed"), lines.drop("first_line")
+    with cached(lines) as encoded, feeds.new_version() as version:
+        in_order = encoded.withColumns(layout).sortWithinPartitions(*layout, "line_pos")
+        in_order.select(*layout, "line_text").write.partitionBy(*layout).text(f"{version}/text")
+        encoded.drop("first_line").write.parquet(f"{version}/lines")
+        manifest = encoded.groupBy("archive_file").agg(F.expr("count(*) AS lines"))
+        manifest.withColumn("folder", layout["folder"]).write.parquet(f"{version}/manifest")
+    return spark.read.schema(result.schema).parquet(f"{feeds.current_folder()}/lines")

@@ -3,50 +3,63 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions import strict_json
-from matchlytics.operators.records import with_event_columns, with_match_columns
+from matchlytics.functions.json_split import split_json
+from matchlytics.operators.keyed import task_count
+from matchlytics.operators.records import with_event_columns, with_match_columns, with_record
 from matchlytics.operators.rosters import SQUAD, over_teams
+from matchlytics.operators.sequences import Running, Sequences
 from matchlytics.sources.schemas import EVENT_COLUMNS, MATCH_COLUMNS
 
 EVENT_FILES, MATCH_FILES = "events", "matches"
-ELEMENT = ("file_name", "element_pos")
+ELEMENT = ("seq", "archive_file", "element_pos")
 
+_KNOWN_KIND = f"record_kind IN ('{EVENT_FILES}', '{MATCH_FILES}')"
 
-def archived_events(files: DataFrame) -> DataFrame:
-    """One typed row per object in the valid event files."""
-    parsed = _with_elements(files.where(f"record_kind = '{EVENT_FILES}'"))
-    elements = parsed.selectExpr("file_name", "posexplode_outer(elements) AS (element_pos, record)")
-    return with_event_columns(elements.where("record IS NOT NULL")).select(*ELEMENT, *EVENT_COLUMNS)
 
+def split_files(files: DataFrame) -> DataFrame:
+    """The text of each element of the sound files, and a closing row for every file. See :func:`split_json`."""
+    texts = files.selectExpr("file_name", "record_kind", f"IF({_KNOWN_KIND}, file_text, '') AS file_text")
+    return split_json(texts, "file_text", one_array=True)
 
-def archived_matches(files: DataFrame) -> DataFrame:
-    """One typed row per object in the valid match files."""
-    parsed = _with_elements(files.where(f"record_kind = '{MATCH_FILES}'"))
-    elements = (
-        parsed.withColumn("texts", F.from_json("file_text", "ARRAY<STRING>"))
-        .selectExpr("file_name", "posexplode(arrays_zip(elements, texts)) AS (element_pos, element)")
-        .selectExpr(*ELEMENT, "element.elements AS record", "element.texts AS record_text")
+
+def file_ledger(pieces: DataFrame, first_seq: int) -> DataFrame:
+    """Each split file's ``problem``, null if it is sound, its number of ``elements`` and their ``first_seq``.
+
+    Load positions run on from ``first_seq`` through the files in order of their names.
+    """
+    problem = f"CASE WHEN complete THEN NULL WHEN {_KNOWN_KIND} THEN 'not one JSON array' ELSE 'unknown record kind' END"
+    files = pieces.where("complete IS NOT NULL").selectExpr(
+        "file_name", f"{problem} AS problem", "piece_pos AS elements", f"{first_seq}L AS run_start"
     )
-    return with_match_columns(elements.where("record IS NOT NULL")).select(*ELEMENT, *MATCH_COLUMNS)
+    counted = Sequences.of(files, ["run_start"], ["file_name"]).with_running(earlier=Running("sum", "elements"))
+    return counted.rows.selectExpr("file_name", "problem", "elements", "run_start + earlier AS first_seq")
+
 
+def archived_events(pieces: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One typed row per object in the sound event files."""
+    return with_event_columns(_objects(pieces, ledger, EVENT_FILES)).select(*ELEMENT, *EVENT_COLUMNS)
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Each file's name and the ``problem`` that keeps it from loading, which is null for a sound file."""
-    problem = f"""CASE WHEN record_kind NOT IN ('{EVENT_FILES}', '{MATCH_FILES}') THEN 'unknown record kind'
-                       WHEN elements IS NULL THEN 'not one JSON array' END AS problem"""
-    return _with_elements(files, "BOOLEAN").selectExpr("file_name", problem)
+
+def archived_matches(pieces: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One typed row per object in the sound match files."""
+    return with_match_columns(_objects(pieces, ledger, MATCH_FILES)).select(*ELEMENT, *MATCH_COLUMNS)
 
 
 def list_elements(events: DataFrame, matches: DataFrame) -> DataFrame:
     """An inventory of loaded elements. ``entries`` counts an event's tags or a match's roster entries."""
+    place = ("archive_file AS file_name", "element_pos")
     ids = ("match_id", "event_uid", "player_id", "event_code", "sub_event_code")
     tags = "coalesce(array_size(tags), 0) AS entries"
     roster = f"size({over_teams(SQUAD)}) AS entries"
-    return events.selectExpr(*ELEMENT, f"'{EVENT_FILES}' AS record_kind", *ids, tags).unionByName(
-        matches.selectExpr(*ELEMENT, f"'{MATCH_FILES}' AS record_kind", "match_id", roster), allowMissingColumns=True
+    return events.selectExpr(*place, f"'{EVENT_FILES}' AS record_kind", *ids, tags).unionByName(
+        matches.selectExpr(*place, f"'{MATCH_FILES}' AS record_kind", "match_id", roster), allowMissingColumns=True
     )
 
 
-def _with_elements(files: DataFrame, element_type: str = strict_json.OBJECT) -> DataFrame:
-    """Add each file's ``elements``: null for a broken file, and null in place of an element of another type."""
-    return strict_json.with_json(files, "elements", "file_text", f"ARRAY<{element_type}>")
+def _objects(pieces: DataFrame, ledger: DataFrame, record_kind: str) -> DataFrame:
+    """The elements that are objects, dealt out to all tasks, whatever their file, and parsed there."""
+    objects = pieces.where(f"record_kind = '{record_kind}' AND startswith(piece, '{{')").join(ledger, "file_name")
+    numbered = objects.selectExpr(
+        "first_seq + piece_pos AS seq", "file_name AS archive_file", "piece_pos AS element_pos", "piece AS record_text"
+    )
+    return with_record(numbered.repartition(task_count(pieces.sparkSession), "seq"))

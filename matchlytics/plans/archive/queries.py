@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.functions.strict_json import allow_repeated_keys
 from matchlytics.functions.tags import tag_ids
 from matchlytics.jobs.archives import build_feed, compact_archive, load_archive
 from matchlytics.jobs.register import load_register, upsert_register
+from matchlytics.jobs.replay import replay_archive
 from matchlytics.operators import matches, quality, replay
 from matchlytics.operators.archives import list_elements
 from matchlytics.operators.events import FLAG_SOURCES
@@ -26,6 +28,13 @@ def archive_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feed(spark, location("match_events"), location("match_records"), scratch_folder(spark, "feed"))
 
 
+def archive_replay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON archives, replay them as the mixed feed, and score every player in every match from it."""
+    folder = scratch_folder(spark, "replay")
+    archive = Tables(spark, data_dir).location("archive_files")
+    return replay_archive(spark, archive, f"{folder}/checkpoint", f"{folder}/output")
+
+
 def event_archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the event archive to the last version of each event, and say which were corrected."""
     kept = compact_archive(spark, Tables(spark, data_dir).location("match_events"), scratch_folder(spark, "compacted"))
@@ -66,6 +75,7 @@ def roster_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, the events that the feed or the archive lacks, and those that differ."""
     tables = Tables(spark, data_dir)
+    allow_repeated_keys(spark)
     fed = event_records(parse_feed(spread(tables.feed, "line_no")), ["event_uid", "player_id", *FLAG_SOURCES])
     return quality.feed_archive_reconciliation(tables.events, fed)
 

@@ -1,5 +1,6 @@
 """Readers for raw deliveries: archive files, register CSV files and plain text lines."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +12,17 @@ def read_archive_files(spark: SparkSession, location: str) -> DataFrame:
     """Archive files as rows of name, record kind and whole text.
 
     ``location`` is a ``.parquet`` table of such rows, or a folder or glob of JSON files whose names
-    begin with ``events`` or ``matches``. A JSON array cannot be split, so each file is one unit of work.
+    begin with ``events`` or ``matches``. Those go by their whole path, and may hold up to 2 GB each.
     """
     if _is_table(location):
         return read_table(spark, "archive_files", location)
-    return spark.read.text(location, wholetext=True).selectExpr(
-        "_metadata.file_name AS file_name",
-        "regexp_extract(_metadata.file_name, '^[a-z]*', 0) AS record_kind",
-        "value AS file_text",
-    )
+    files = spark.read.format("binaryFile").load(location)
+    filled = files.selectExpr(_as_name("_metadata.file_path"), "string(content) AS file_text")
+    # A scan passes over files of no bytes, but its listing has them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.selectExpr(_as_name("uri"), "'' AS file_text").join(filled, "file_name", "left_anti")
+    kind = "regexp_extract(substring_index(file_name, '/', -1), '^[a-z]*', 0) AS record_kind"
+    return filled.union(empty).selectExpr("file_name", kind, "file_text")
 
 
 def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -64,5 +67,10 @@ def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
     )
 
 
+def _as_name(uri: str) -> str:
+    """SQL for a file's URI in one spelling; an empty host may be written out or left out."""
+    return f"replace({uri}, ':///', ':/') AS file_name"
+
+
 def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")

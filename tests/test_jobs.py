@@ -23,6 +23,10 @@ def stored(spark, path):
     return SnapshotTable(spark, str(path)).read()
 
 
+def feed_folders(spark, output):
+    return dict(spark.read.parquet(f"{output}/feed/v000001/manifest").select("archive_file", "folder").collect())
+
+
 def test_archive_files_load_once_and_a_repaired_file_leaves_quarantine(spark, tmp_path):
     archive, output = tmp_path / "archive", str(tmp_path / "output")
     archive.mkdir()
@@ -30,7 +34,8 @@ def test_archive_files_load_once_and_a_repaired_file_leaves_quarantine(spark, tm
     (archive / "events_1.json").write_text(json.dumps([as_delivered(events[0])], indent=2))
     (archive / "events_2.json").write_text(json.dumps([as_delivered(events[1])])[:-1])
     (archive / "matches_1.json").write_text(json.dumps([as_delivered(match)]))
-    assert load_archive(spark, str(archive), output).quarantine().collect() == [("events_2.json", "not one JSON array")]
+    quarantined = load_archive(spark, str(archive), output).quarantine().collect()
+    assert quarantined == [(f"file:{archive}/events_2.json", "not one JSON array")]
 
     (archive / "events_2.json").write_text(json.dumps([as_delivered(events[1])]))
     loaded = load_archive(spark, str(archive), output)
@@ -46,7 +51,7 @@ def test_the_rebuilt_feed_is_laid_out_and_written_in_order(spark, configure, mes
     lines = build_feed(spark, location("match_events"), location("match_records"), str(tmp_path))
     assert_same_rows(lines.drop("line_text"), expected_rows("feed_layout", messy_dir))
 
-    parts = sorted(tmp_path.glob("feed/v*/archive_file=a/*/*.txt"))
+    parts = sorted(tmp_path.glob(f"feed/v*/text/folder={feed_folders(spark, tmp_path)['a']}/*/*.txt"))
     in_order = lines.where("archive_file = 'a'").orderBy("line_pos").collect()
     assert len(parts) > 1
     assert "".join(part.read_text() for part in parts).splitlines() == [row.line_text for row in in_order]
@@ -56,7 +61,9 @@ def test_an_archive_file_with_sparse_positions_and_a_long_name_gives_one_part(sp
     rows = [event(seq=number * 10**12, archive_file="a/" * 200) for number in range(50)]
     events = write_table(tmp_path / "events.parquet", "match_events", rows)
     build_feed(spark, events, write_table(tmp_path / "records.parquet", "match_records", [record(1)]), str(tmp_path))
-    assert [len(part.read_text().splitlines()) for part in tmp_path.glob("feed/**/*.txt")] == [51]
+    (part,) = tmp_path.glob("feed/**/*.txt")
+    assert len(part.read_text().splitlines()) == 51
+    assert feed_folders(spark, tmp_path) == {"a/" * 200: part.parents[1].name.removeprefix("folder=")}
 
 
 def test_the_rebuilt_feed_decodes_to_its_sources(spark, sample_dir, tmp_path):
