@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.jobs import archives, models, register, scores
+from matchlytics.jobs import archives, models, recovery, register, replay, scores
 from matchlytics.plans import catalog
 from matchlytics.session import build_session
 from matchlytics.sources import feed
 from matchlytics.sources.tables import read_table
-from matchlytics.streaming import ingest, live, monitoring, rosters, scoring, upserts
+from matchlytics.streaming import chances, ingest, live, monitoring, rosters, scoring, upserts
 from matchlytics.streaming.capture import run_on_raw_lines, start_capture
 from matchlytics.streaming.job import FeedJob
 
@@ -23,8 +23,11 @@ BATCH_JOBS = {
     "load-archive": (archives.load_archive, ["archive"]),
     "compact-archive": (archives.compact_archive, ["events"]),
     "build-feed": (archives.build_feed, ["events", "records"]),
+    "replay-archive": (replay.replay_archive, ["archive", "checkpoint"]),
+    "recover-quarantine": (recovery.recover_quarantine, ["quarantine"]),
     "backfill-scores": (scores.backfill_scores, ["events", "records"]),
     "publish-profiles": (scores.publish_profiles, ["events", "players"]),
+    "publish-team-spells": (scores.publish_team_spells, ["events", "records"]),
     "load-register": (register.load_register, ["delivery"]),
     "upsert-register": (register.upsert_register, ["players", "delivery"]),
 }
@@ -45,6 +48,7 @@ FEED_JOBS = {
     "player-totals": (live.PlayerTotals, {"players": "players"}),
     "live-leaderboard": (live.LiveLeaderboard, {}),
     "team-momentum": (live.TeamMomentum, {}),
+    "win-probability": (chances.LiveWinProbability, {"archive": "match_events", "records": "match_records"}),
     "feed-health": (monitoring.FeedHealth, {}),
     "match-bursts": (monitoring.MatchBursts, {}),
     "late-events": (monitoring.LateEvents, {}),
@@ -158,5 +162,7 @@ def _run_feed_job(job_type: type[FeedJob], inputs: dict[str, str], arguments: ar
     log, checkpoint, once = arguments.feed, arguments.checkpoint, arguments.until_caught_up
     if arguments.socket or arguments.text_files:
         run_on_raw_lines(job, _raw_lines(spark, arguments), log, checkpoint, until_caught_up=once)
+    elif once:
+        job.catch_up(log, checkpoint, arguments.files_per_batch)
     else:
-        job.start(log, checkpoint, until_caught_up=once, files_per_batch=arguments.files_per_batch).awaitTermination()
+        job.start(log, checkpoint, files_per_batch=arguments.files_per_batch).awaitTermination()

@@ -13,15 +13,20 @@ def is_finite(value: str) -> Column:
     return F.expr(f"abs({value}) < double('Infinity')")
 
 
-def match_minute() -> Column:
-    """The whole match minute of an event, null if its period or second is unusable.
+def exact_minute() -> Column:
+    """The match minute of an event with its fraction, null if its period or second is unusable.
 
     Stoppage time of the first half counts as minute 45, so it never overlaps the second half.
     """
     starts = " ".join(f"WHEN '{period}' THEN {start}" for period, start in PERIOD_START_MINUTES.items())
     minute = f"event_sec / 60 + CASE match_period {starts} END"
     capped = f"IF(match_period = '1H', least({minute}, {PERIOD_START_MINUTES['2H']}), {minute})"
-    return F.when(is_finite("event_sec"), F.expr(f"floor({capped})"))
+    return F.when(is_finite("event_sec"), F.expr(capped))
+
+
+def match_minute() -> Column:
+    """The whole minutes of :func:`exact_minute`."""
+    return F.floor(exact_minute())
 
 
 def millis_apart(first_sec: Column, second_sec: Column) -> Column:

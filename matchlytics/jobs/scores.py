@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.operators.careers import team_spells
 from matchlytics.operators.counters import MATCH_PLAYER
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.players import season_profiles
@@ -37,3 +38,10 @@ def publish_profiles(spark: SparkSession, events: str, players: str, output: str
     scores = match_scores(read_table(spark, "match_events", events))
     profiles = season_profiles(scores, read_table(spark, "players", players))
     return SnapshotTable(spark, f"{output}/profiles").publish(profiles)
+
+
+def publish_team_spells(spark: SparkSession, events: str, records: str, output: str) -> DataFrame:
+    """Write each player's spells with teams, the history that the register lacks."""
+    scores = match_scores(read_table(spark, "match_events", events))
+    spells = team_spells(scores, read_table(spark, "match_records", records))
+    return SnapshotTable(spark, f"{output}/spells").publish(spells)

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchlytics.operators.counters import MATCH_PLAYER
 from matchlytics.operators.events import of_known_players
 from matchlytics.operators.matches import with_match_details
+from matchlytics.operators.rosters import first_entries
 from matchlytics.operators.sequences import Running, Sequences
+from matchlytics.operators.versions import first_records
 from matchlytics.sources.storage import materialize
 
 # Powers of two up to this exponent, and their inverses, are well inside the range of a double.
@@ -58,6 +61,28 @@ def rating_history(played: DataFrame) -> DataFrame:
     )
 
 
+def team_spells(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Each player's spells with teams, from the team sheets, and how often and how well they played in each.
+
+    A spell lasts until the player is first listed for another team, so going back starts a new one.
+    """
+    dated = first_records(records).where("kickoff IS NOT NULL")
+    listed = of_known_players(first_entries(dated, ["match_id", "kickoff"])).select(*MATCH_PLAYER, "kickoff", "team_id")
+    listed = materialize(listed.join(scores.select(*MATCH_PLAYER, "performance"), list(MATCH_PLAYER), "left"))
+    careers = (
+        Sequences.of(listed, ["player_id"], ["kickoff", "match_id"])
+        .with_segments("spell_no", ["team_id"], "team_id != previous.team_id")
+        .with_running(next_kickoff=Running("nearest", "kickoff", looking="ahead"))
+    )
+    return careers.rows.groupBy("player_id", F.expr("int(spell_no) AS spell_no"), "team_id").agg(
+        F.expr("min(kickoff) AS valid_from"),
+        F.expr("IF(count(next_kickoff) = count(*), max(next_kickoff), NULL) AS valid_to"),
+        F.expr("count(*) AS matches_listed"),
+        F.expr("count(performance) AS matches_played"),
+        F.expr("avg(performance) AS mean_performance"),
+    )
+
+
 def _careers(played: DataFrame) -> Sequences:
     """Each player's appearances in order, with the number of ``earlier`` ones."""
     ordered = Sequences.of(materialize(played), ["player_id"], ["kickoff", "match_id"])

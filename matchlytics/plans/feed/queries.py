@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.functions.strict_json import allow_repeated_keys
+from matchlytics.jobs.recovery import recover_quarantine
 from matchlytics.operators import records
 from matchlytics.operators.keyed import spread
+from matchlytics.plans.models.queries import TRAIN_BEFORE
 from matchlytics.sources.schemas import EVENT_COLUMNS
 from matchlytics.sources.storage import scratch_folder
 from matchlytics.sources.tables import Tables
-from matchlytics.streaming import ingest, live, monitoring, rosters, scoring, upserts
+from matchlytics.streaming import chances, ingest, live, monitoring, rosters, scoring, upserts
 from matchlytics.streaming.job import FeedJob
 
 
@@ -22,6 +25,12 @@ def feed_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.rejection_report(_parsed_feed(spark, data_dir))
 
 
+def feed_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and match records that can be won back from invalid lines, and where each was found."""
+    lines = Tables(spark, data_dir).location("feed_lines")
+    return recover_quarantine(spark, lines, scratch_folder(spark, "recovery")).inventory()
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land events and matches in typed tables, quarantine the rest, and say where each line went."""
     return _catch_up(ingest.FeedIngest, spark, data_dir)
@@ -87,6 +96,13 @@ def live_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(live.LiveLeaderboard, spark, data_dir)
 
 
+def live_win_probability_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live match's chances of a home win, draw and away win at every quarter hour, learnt from the archive."""
+    tables = Tables(spark, data_dir)
+    archive = {"archive": tables.events, "records": tables.records, "train_before": TRAIN_BEFORE}
+    return _catch_up(chances.LiveWinProbability, spark, data_dir, **archive)
+
+
 def team_momentum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's activity in sliding quarter hours of match time."""
     return _catch_up(live.TeamMomentum, spark, data_dir)
@@ -108,10 +124,11 @@ def late_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return records.parse_feed(spread(Tables(spark, data_dir).feed, "line_no"))
 
 
-def _catch_up(job: type[FeedJob], spark: SparkSession, data_dir: str, **inputs: DataFrame) -> DataFrame:
+def _catch_up(job: type[FeedJob], spark: SparkSession, data_dir: str, **inputs) -> DataFrame:
     folder = scratch_folder(spark, job.__name__)
     feed = Tables(spark, data_dir).location("feed_lines")
     return job(spark, f"{folder}/output", **inputs).catch_up(feed, f"{folder}/checkpoint")

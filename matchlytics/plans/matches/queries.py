@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.operators import graphs, lineups, matches, play, ratings, teams, threat
+from matchlytics.operators import graphs, lineups, matches, play, ratings, seasons, teams, threat
 from matchlytics.operators.scores import match_scores
 from matchlytics.sources.tables import Tables
 
@@ -23,6 +23,11 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(match_results(spark, data_dir))
 
 
+def league_finish_chances_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league team's expected final points, and its chances of finishing first and last."""
+    return seasons.finish_chances(match_results(spark, data_dir))
+
+
 def team_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A match report for each team: the four ratios, discipline and its share of the passes."""
     return teams.team_match_scores(Tables(spark, data_dir).events)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.jobs.scores import publish_profiles
+from matchlytics.jobs.scores import publish_profiles, publish_team_spells
 from matchlytics.operators import careers, duels, estimates, graphs, neighbours, players, ratings
 from matchlytics.operators.rosters import match_rosters
 from matchlytics.operators.scores import match_scores, with_ratios
@@ -53,6 +53,12 @@ def player_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.rating_history(careers.appearances(match_scores(tables.events), tables.records))
 
 
+def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each player's spells with teams, with their performance before and after each transfer."""
+    location, output = Tables(spark, data_dir).location, scratch_folder(spark, "spells")
+    return publish_team_spells(spark, location("match_events"), location("match_records"), output)
+
+
 def duel_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two opponents' duel record against each other."""
     return duels.head_to_head(Tables(spark, data_dir).events)
