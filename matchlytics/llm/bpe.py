@@ -7,7 +7,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +19,15 @@ from tokenizers import Tokenizer
 
 from matchlytics.llm.arrays import SLICE_BYTES, from_binary, offsets_of, run_bounds, text_slices, to_binary
 from matchlytics.llm.corpus import one_row_per_id, texts_of
+from matchlytics.llm.word_merges import PLAIN_WORD, WordMerger, cut_into_words
 
 TOKEN = np.dtype("<u4")
 LEAF_CHARS = 32_768
 
 _FIRST_WINDOW_CHARS = 128
 _AGREEING_TOKENS = 16
-_CACHED_WORDS, _CACHED_WORD_BYTES = 400_000, 48
-# The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = sorted({chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace()})
+_TEXTS_PER_CALL = 256
+_PROBE = "It's 1234 words,\nsaid\n\nZoë:  ça va?"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -38,53 +38,53 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 class Codec:
     """A file of the ``tokenizers`` library, ready for use in tasks: no padding, truncation or added tokens.
 
-    Pass ``cache_words`` if the tokenizer always starts afresh at a space that follows a word, as
-    byte-level and word-end vocabularies do. A worker then encodes each frequent word only once.
+    Pass ``by_word`` for a vocabulary split by the pattern of GPT-2 or CLIP. Each distinct word of a
+    batch is then encoded once, and plain words all together (:mod:`matchlytics.llm.word_merges`).
     With ``plain_specials``, the name of a special token in a text is encoded as ordinary text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cache_words: bool = False, plain_specials: bool = False):
+    def __init__(self, spark: SparkSession, path: str, by_word: bool = False, plain_specials: bool = False):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self.longest_special = max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0)
-        self._cache_words, self._plain_specials = cache_words, plain_specials
-        # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-        self._worker_state = spark.sparkContext.broadcast((tokenizer, {}))
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.longest_special = max(map(len, specials), default=0)
+        self._merger, self._plain_specials = WordMerger(tokenizer) if by_word else None, plain_specials
+        # A worker keeps a broadcast value from task to task, and so parses the vocabulary only once.
+        self._shared_tokenizer = spark.sparkContext.broadcast(tokenizer)
+        probe = " ".join([_PROBE, *specials, _PROBE])
+        if self.encode(pa.array([probe]))[0].as_py() != self.token_ids([probe])[0].tobytes():
+            raise ValueError(f"{path} cannot be applied word by word")
 
     @property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer, _ = self._worker_state.value
+        tokenizer = self._shared_tokenizer.value
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
     def token_ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text, straight from the tokenizer."""
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN) for encoding in encodings]
+        return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        texts = texts.cast(pa.binary())
-        words, text_bounds = _cut_before_spaces(texts) if self._cache_words else (texts, np.arange(len(texts) + 1))
+        if self._merger is None:
+            return self._encode_each(texts)
+        words, text_bounds = cut_into_words(texts)
         distinct = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        is_plain = pc.match_substring_regex(distinct.dictionary, PLAIN_WORD)
+        ids, bounds = self._merger.encode(pc.if_else(is_plain, distinct.dictionary, "a"))
+        others = self._encode_each(distinct.dictionary.filter(pc.invert(is_plain)))
+        packed = pc.replace_with_mask(to_binary(ids.astype(TOKEN), bounds), pc.invert(is_plain), others)
         return pc.binary_join(pa.LargeListArray.from_arrays(text_bounds, packed.take(distinct.indices)), b"")
 
-    def _packed_ids(self, words: Sequence[bytes]) -> list[bytes]:
-        _, cache = self._worker_state.value
-        if len(cache) > _CACHED_WORDS:
-            cache.clear()
-        packed = list(map(cache.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), 256):
-            indices = unknown[start : start + 256]
-            encoded = self.token_ids([words[index].decode(errors="replace") for index in indices])
-            for index, ids in zip(indices, encoded, strict=True):
-                packed[index] = ids.tobytes()
-                if len(words[index]) <= _CACHED_WORD_BYTES:
-                    cache[words[index]] = packed[index]
-        return packed
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        packed = [pa.array([], pa.binary())]
+        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            packed.append(to_binary(np.array(encoding.ids, TOKEN), bounds))
+        return pa.concat_arrays(packed)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each row of packed ids, special tokens included. Unknown ids are skipped."""
@@ -101,14 +101,16 @@ class Codec:
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens.drop_null()), " ")
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows no white space. Returns the pieces, and where each text's begin."""
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where ``cache_words`` allows it. Returns the pieces, and where each text's begin."""
     data, text_bounds = from_binary(texts, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    before = data[spaces - 1]
-    after_white_space = (before <= ord(" ")) | ((before >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+    places = np.flatnonzero(data[2:] < ord("A")) + 2
+    here, before = data[places], data[places - 1]
+    after_white_space = (before <= ord(" ")) | ((before >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES))
+    at_gap = np.isin(here, list(b" \n")) & ~after_white_space
+    at_punctuation = np.isin(here, _PUNCTUATION) & np.isin(before, list(ascii_letters.encode()))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~after_white_space]] = is_cut[text_bounds] = True
+    is_cut[places[at_gap | at_punctuation]] = is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts), np.searchsorted(cuts, text_bounds)
 
@@ -143,17 +145,17 @@ def encode(docs: DataFrame, codec: Codec, leaf_chars: int = LEAF_CHARS, with_dec
         root = _join_tree(codec, [_Part(leaf["text"], np.frombuffer(leaf["token_ids"], TOKEN)) for leaf in ordered])
         return pa.table(result(pa.array([ordered[0]["doc_id"]]), pa.array([root.ids.tobytes()])))
 
-    texts, is_long = one_row_per_id(texts_of(docs)), F.length("text") > leaf_chars
+    texts = one_row_per_id(texts_of(docs)).withColumn("is_long", F.length("text") > leaf_chars)
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     trees = (
-        texts.where(is_long)
-        .withColumn("text", F.make_valid_utf8("text"))
+        texts.where("is_long")
         .mapInArrow(partial(_cut_into_leaves, leaf_chars), "doc_id BIGINT, leaf BIGINT, text STRING")
         .repartition("doc_id", "leaf")
         .mapInArrow(encode_leaves, "doc_id BIGINT, leaf BIGINT, text STRING, token_ids BINARY")
         .groupBy("doc_id")
         .applyInArrow(join_leaves, schema)
     )
-    encoded = texts.where(~is_long).mapInArrow(encode_whole, schema).unionByName(trees)
+    encoded = texts.where("NOT is_long").mapInArrow(encode_whole, schema).unionByName(trees)
     return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) DIV {TOKEN.itemsize}"))
 
 

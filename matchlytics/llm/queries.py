@@ -31,7 +31,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count under the word-end vocabulary, with digests of its ids and of their decoding."""
-    codec = bpe.Codec(spark, bpe.tokenizer_path(WORD_TOKENIZER), cache_words=True)
+    codec = bpe.Codec(spark, bpe.tokenizer_path(WORD_TOKENIZER), by_word=True)
     return bpe.encode(read_documents(spark, data_dir), codec, with_decoded=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
@@ -52,7 +52,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Documents as pieces of byte-level tokens that fit a sequence, each with the checksum ``ids_crc32``."""
-    codec = bpe.Codec(docs.sparkSession, bpe.tokenizer_path(BYTE_TOKENIZER), cache_words=True)
+    codec = bpe.Codec(docs.sparkSession, bpe.tokenizer_path(BYTE_TOKENIZER), by_word=True)
     return packing.cut_into_pieces(bpe.encode(docs, codec), SEPARATOR_ID).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -1,5 +1,7 @@
 """Encoding in parts against the tokenizer's own result for whole texts."""
 
+import json
+import random
 from hashlib import sha256
 
 import numpy as np
@@ -29,7 +31,7 @@ def vocabulary(request):
 
 @pytest.fixture(scope="module")
 def codec(spark, vocabulary):
-    return bpe.Codec(spark, bpe.tokenizer_path(vocabulary), cache_words=True)
+    return bpe.Codec(spark, bpe.tokenizer_path(vocabulary), by_word=True)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -42,11 +44,27 @@ def test_joined_leaves_equal_the_whole(codec, vocabulary, text, leaf_chars):
 
 @settings(max_examples=200, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS + [" "] * 12)).map("".join) | st.text(), min_size=1))
-def test_caching_words_changes_no_id(codec, vocabulary, texts):
+def test_encoding_word_by_word_changes_no_id(codec, vocabulary, texts):
     encoded = codec.encode(pa.array(texts)).to_pylist()
     assert list(map(unpacked, encoded)) == [token_ids(vocabulary, text) for text in texts]
 
 
+def test_plain_words_merge_like_the_tokenizer(codec, vocabulary):
+    generator = random.Random(0)
+    alphabets = ["a", "ab", "aeinrst", "aéüñAÉß", "оаеинт", [chr(code) for code in range(0x41, 0x500)]]
+    words = ["".join(generator.choices(generator.choice(alphabets), k=generator.randint(1, 36))) for _ in range(3000)]
+    text = " ".join([*words, *alphabets[-1]])
+    assert unpacked(codec.encode(pa.array([text]))[0].as_py()) == token_ids(vocabulary, text)
+
+
+def test_a_tokenizer_that_splits_otherwise_is_not_applied_word_by_word(spark, tmp_path):
+    settings = json.loads(tokenizer(queries.BYTE_TOKENIZER).to_str())
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "tokenizer.json").write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match="word by word"):
+        bpe.Codec(spark, str(tmp_path / "tokenizer.json"), by_word=True)
+
+
 def test_long_unbroken_and_odd_texts_across_tasks(spark, codec, vocabulary):
     unbroken = [prose(1, 3000).replace(" ", ""), "a" * 5001, "b" + "ha" * 2500, "=" * 3000 + "'s", "7" * 2001]
     texts = numbered([*ODD_TEXTS, *unbroken, prose(2, 4000), "x" + " " * 3000 + "y", "<|endoftext|>" * 300])
@@ -57,7 +75,7 @@ def test_long_unbroken_and_odd_texts_across_tasks(spark, codec, vocabulary):
         assert (unpacked(result[doc_id][0]), *result[doc_id][1:]) == (ids, len(ids), decoded)
 
 
-def test_byte_level_ids_decode_to_the_text_without_the_word_cache_too(spark):
+def test_byte_level_ids_decode_to_the_text_when_the_tokenizer_does_all_the_work(spark):
     codec = bpe.Codec(spark, bpe.tokenizer_path(queries.BYTE_TOKENIZER))
     texts = numbered([*ODD_TEXTS, prose(1, 900), "".join(FRAGMENTS) * 9])
     decoded = bpe.decode(bpe.encode(documents(spark, texts), codec, leaf_chars=64), codec)
