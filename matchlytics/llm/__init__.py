@@ -7,10 +7,3 @@ Documents are rows with an integer ``doc_id`` and a ``text``. All operators trea
 * Other columns may hold anything. One that bears the name of a result column gives way to it.
 * An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's functions with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,16 +1,14 @@
 """Document lengths in flat token files: bare ids with an end-of-document id between texts, and no index."""
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import task_count
-from matchlytics.sources.storage import stored
+from matchlytics.sources.storage import locate, stored
 
 BLOCK_TOKENS = 1 << 21
 
@@ -51,11 +49,6 @@ def count_tokens(
     return _stitch(stored(scanned.selectExpr("*", "size(ends) AS n_ends", "try_element_at(ends, -1) AS last_end")))
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a location as Spark names it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _read_ids(uri: str, first: int, stop: int, dtype: np.dtype) -> np.ndarray:
     file_system, path = locate(uri)
     with file_system.open_input_file(path) as file:
