@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.counters import MATCH_PLAYER
 from matchlytics.operators.events import of_known_players
+from matchlytics.operators.keyed import task_count
 from matchlytics.rules import MATCH_MINUTES
-from matchlytics.sources.storage import materialize
+from matchlytics.sources.storage import cached, materialize
 
 MAX_ITERATIONS = 1000
 
@@ -43,7 +44,10 @@ def adjusted_plus_minus(
         F.expr(f"sum(share * share) + {penalty}D AS diagonal"),
         F.expr(f"sum(share * (margin - {mean_margin}D)) AS residual"),
     )
-    return _solve(players, shares, matches, penalty, tolerance).select("player_id", "minutes", "rating")
+    # Every step joins the shares by player, so they are brought into that order just once.
+    by_player = shares.repartition(task_count(shares.sparkSession), "player_id").sortWithinPartitions("player_id")
+    with cached(by_player.select(*MATCH_PLAYER, "share")) as ordered:
+        return _solve(players, ordered, matches, penalty, tolerance).select("player_id", "minutes", "rating")
 
 
 def _solve(players: DataFrame, shares: DataFrame, matches: int, penalty: float, tolerance: float) -> DataFrame:

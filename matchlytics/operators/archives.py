@@ -1,7 +1,6 @@
 """Decoding archive files, each of which is one JSON array of events or of matches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlytics.functions.json_split import split_json
 from matchlytics.operators.keyed import task_count
@@ -27,7 +26,7 @@ def file_ledger(pieces: DataFrame, first_seq: int) -> DataFrame:
 
     Load positions run on from ``first_seq`` through the files in order of their names.
     """
-    problem = f"CASE WHEN complete THEN NULL WHEN {_KNOWN_KIND} THEN 'not one JSON array' ELSE 'unknown record kind' END"
+    problem = f"IF(complete, NULL, IF({_KNOWN_KIND}, 'not one JSON array', 'unknown record kind'))"
     files = pieces.where("complete IS NOT NULL").selectExpr(
         "file_name", f"{problem} AS problem", "piece_pos AS elements", f"{first_seq}L AS run_start"
     )

@@ -106,7 +106,8 @@ def test_a_replay_scores_like_the_batch_job_on_the_loaded_tables(spark, league_d
 def test_records_are_won_back_from_quarantined_lines_once(spark, tmp_path):
     first, second = (json.dumps(as_delivered(event(player, event_uid=player, event_name="}{"))) for player in (1, 2))
     match = json.dumps(as_delivered(record(7, {"10": team(lineup=[1])})), indent=1)
-    texts = [first + second, f"{first} {second[:-9]}", f"[{first}, {second}", f"[5, {{}}, {second}]\n{match}", first, ""]
+    texts = [first + second, f"{first} {second[:-9]}", f"[{first}, {second}", f"[5, {{}}, {second}]\n{match}"]
+    texts += [first, ""]
     write_table(tmp_path / "in" / "micro_batch=0" / "lines.parquet", "feed_lines", [line(text) for text in texts])
     for _ in range(2):
         recovered = recover_quarantine(spark, f"{tmp_path}/in", f"{tmp_path}/out")

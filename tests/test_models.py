@@ -70,7 +70,7 @@ def test_finishing_sets_goals_against_their_expectation(spark):
 
 def test_a_match_without_a_record_counts_for_finishing_and_action_values(spark, store):
     def play(match: int, player: int) -> list[dict]:
-        passes = [event(player, match_id=match, team_id=10 + 10 * (second % 2), event_sec=second) for second in range(20)]
+        passes = [event(player, match_id=match, team_id=10 + second % 2, event_sec=second) for second in range(20)]
         shots = [event(player, 10, tags, match_id=match, event_sec=20 + len(tags)) for tags in ([], [101, 1801])]
         return passes + shots
 

@@ -80,7 +80,8 @@ def test_a_goal_counts_from_its_minute_until_a_correction_moves_it(spark, tmp_pa
 
     archive = {"archive": frame(spark, "match_events", []), "records": frame(spark, "match_records", [])}
     delivery, teams = Delivery(spark, tmp_path, LiveWinProbability, **archive), {"10": team(), "20": team("away")}
-    goals = [goal(1, "1H", 900), goal(2, "1H", 1800.5), goal(3, "1H", 2900, team_id=20), goal(4, "2H", 1801, match_id=2)]
+    goals = [goal(1, "1H", 900), goal(2, "1H", 1800.5), goal(3, "1H", 2900, team_id=20)]
+    goals += [goal(4, "2H", 1801, match_id=2)]
     assert scores(*goals, line(record(1, teams)), line(record(2, teams))) == [
         *((1, minute, 1, 0, "home") for minute in (15, 30)),
         *((1, minute, 2, 1, "home") for minute in (45, 60, 75)),

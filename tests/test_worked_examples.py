@@ -85,7 +85,7 @@ def test_teammate_minutes(expect):
     first = record(1, {"10": team("home", [0, 1, 2], [3, 4], [(3, 2, 60), (4, 1, 93)])})
     events = [event(1, PASS, ACCURATE), event(2, PASS), event(1, PASS, ACCURATE, match_id=2)]
     rows = [("10", 1, 2, 2, 150, 0.125), ("10", 1, 3, 1, 30, None)]
-    expect("teammate_minutes", rows, match_events=events, match_records=[first, record(2, {"10": team("home", [2, 1])})])
+    expect("teammate_minutes", rows, match_events=events, match_records=[first, record(2, {"10": team(lineup=[2, 1])})])
 
 
 def test_substitution_impact(expect):
@@ -229,7 +229,8 @@ def test_role_leaderboard(expect):
 
 
 def test_player_of_the_match(expect):
-    records = [record(1, {"10": team("home", [0, 1, 2], [3, 4], [(4, 1, 45)])}), record(2, {"10": team("home", [8, 7])})]
+    sheets = {1: team("home", [0, 1, 2], [3, 4], [(4, 1, 45)]), 2: team("home", [8, 7])}
+    records = [record(match, {"10": sheet}) for match, sheet in sheets.items()]
     # Players 0, 1, 3 and 9 contribute twice as much as player 2, but are unknown, halved, unused or unlisted.
     events = [event(who, *action) for who in (0, 1, 3, 9) for action in ((PASS, ACCURATE), (DUEL, WON))]
     events += [event(2, PASS, ACCURATE), event(8, match_id=2), event(7, match_id=2)]
