@@ -40,9 +40,10 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # Patterns over lower-case text. A line may open with comment signs or other decoration.
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n©]*"
+_LINE_START = r"(?m)^[^\p{L}\p{N}\v©]*"
 _COPYRIGHT_LINE = _LINE_START + r"(?:copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*\d{4}).*"
-_LIST_MARKER = _LINE_START + r"(?:\d{1,2}|[a-i]|[ivx]{2,4})[.)]\h"
+_CLAUSE_END = r"[.:;](?<=\p{L}{2}.)\h+\(?"
+_LIST_MARKER = f"(?:{_LINE_START}|{_CLAUSE_END})" + r"(?:\d{1,2}|[a-i]|[ivx]{2,4})[.)](?=\s+\S)"
 _RESERVED_LINE = r"(?m)^allrightsreserved\n(?=\n*.)"
 _TITLE_LINE = r"\A\n*.{0,40}license.{0,12}\n\n(?=\n*.)"
 
