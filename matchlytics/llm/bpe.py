@@ -101,20 +101,6 @@ class Codec:
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens.drop_null()), " ")
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where ``cache_words`` allows it. Returns the pieces, and where each text's begin."""
-    data, text_bounds = from_binary(texts, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
-    places = np.flatnonzero(data[2:] < ord("A")) + 2
-    here, before = data[places], data[places - 1]
-    after_white_space = (before <= ord(" ")) | ((before >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES))
-    at_gap = np.isin(here, list(b" \n")) & ~after_white_space
-    at_punctuation = np.isin(here, _PUNCTUATION) & np.isin(before, list(ascii_letters.encode()))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[at_gap | at_punctuation]] = is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return to_binary(data, cuts), np.searchsorted(cuts, text_bounds)
-
-
 def encode(docs: DataFrame, codec: Codec, leaf_chars: int = LEAF_CHARS, with_decoded: bool = False) -> DataFrame:
     """Per document: ``token_ids`` and ``n_tokens``, as the tokenizer gives them for the text in one piece.
 

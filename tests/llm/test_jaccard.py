@@ -47,6 +47,11 @@ def test_a_tiny_vocabulary_in_which_everything_overlaps(spark, n, threshold):
     assert by_id(result, *RESULT) == brute_force.near_copies(texts, n, threshold)
 
 
+def test_a_corpus_without_a_single_word(spark):
+    texts = {1: None, 2: "", 3: " \n"}
+    assert by_id(jaccard_join(documents(spark, texts)), *RESULT) == {1: (0, 1, 0), 2: (0, 2, 0), 3: (0, 3, 0)}
+
+
 def test_a_passage_in_every_document_makes_no_work_for_the_tiles(spark):
     texts = numbered([f"{prose(seed, 40)} {prose('shared', 100)}" for seed in range(200)])
     members, shared = jaccard._incidence(documents(spark, texts), 5, 20_000)

@@ -41,6 +41,10 @@ def test_a_tiny_vocabulary_in_which_every_phrase_is_common(spark, window):
     assert_like_brute_force(spark, texts, window, bytes_per_bucket=200)
 
 
+def test_a_corpus_without_a_single_window(spark):
+    assert_like_brute_force(spark, {1: None, 2: "two words", 3: "just seven words are in this text"}, 50)
+
+
 def test_fifty_words_go_forty_nine_stay_and_the_layout_is_kept(spark):
     words = [f"w{number}" for number in range(50)]
     passage, shorter = " ".join(words), " ".join(words[1:])
