@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.records import EVENT, MATCH, event_json, match_json
-from matchlytics.operators.sequences import Sequences, max_group_rows
+from matchlytics.operators.sequences import Running, Sequences, max_group_rows
 from matchlytics.operators.versions import first_records
 from matchlytics.sources.storage import materialize, stored
 
@@ -76,16 +76,13 @@ def _with_range(rows: DataFrame) -> DataFrame:
 
 def _plan_parts(rows: DataFrame) -> DataFrame:
     """Gather each file's ranges into parts of similar length, and say what precedes the part of each range."""
-    earlier = "OVER (PARTITION BY archive_file ORDER BY range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    sizes = (F.expr("count(source_seq) AS lines"), F.expr("count_if(NOT is_event) AS runs"))
+    ranges = Sequences.of(materialize(rows.groupBy("archive_file", "range").agg(*sizes)), ["archive_file"], ["range"])
+    counted = ranges.with_running(lines_before=Running("sum", "lines"), runs_before=Running("sum", "runs"))
     part = f"OVER (PARTITION BY archive_file, lines_before DIV {max_group_rows(rows.sparkSession)})"
-    return (
-        rows.groupBy("archive_file", "range")
-        .agg(F.expr("count(source_seq) AS lines"), F.expr("count_if(NOT is_event) AS runs"))
-        .selectExpr("*", *(f"coalesce(sum({name}) {earlier}, 0) AS {name}_before" for name in ("lines", "runs")))
-        .selectExpr(
-            "archive_file",
-            "range",
-            f"min(lines_before) {part} + 1 AS first_line",
-            f"min(runs_before) {part} AS runs_before",
-        )
+    return counted.rows.selectExpr(
+        "archive_file",
+        "range",
+        f"min(lines_before) {part} + 1 AS first_line",
+        f"min(runs_before) {part} AS runs_before",
     )

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from matchlytics import Profile
 from matchlytics.codes import EventCode, Tag
 from matchlytics.operators.counters import MATCH_PLAYER, SCORE_COUNTERS, count_events, pool_counters
-from matchlytics.operators.events import events_of_type, events_with_tag
+from matchlytics.operators.events import events_of_type, events_with_tag, player_match_pairs
 from matchlytics.operators.rosters import with_playing_time
 from matchlytics.operators.scores import RATIOS, match_scores, player_metrics, with_scores
 from tests.builders import event, frame, record, team
@@ -119,3 +119,8 @@ def test_intended_scores_stay_in_range_and_ignore_order_and_batching(spark, rows
     published = (*MATCH_PLAYER, *SCORE_COUNTERS, *RATIOS, "contribution", "performance")
     pooled = with_scores(pool_counters(MATCH_PLAYER, *halves))
     assert_same_rows(pooled.select(*published), match_scores(events).select(*published), tolerance=0)
+
+
+def test_player_match_pairs_keep_repeats_and_need_both_ids(spark):
+    events = frame(spark, "match_events", [event(7), event(7), event(None), event(8, match_id=None)])
+    assert player_match_pairs(events).collect() == [(7, 1), (7, 1)]
