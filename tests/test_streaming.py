@@ -204,8 +204,8 @@ def test_a_crash_between_two_tables_of_one_batch(spark, messy_dir, tmp_path, mon
     delivery.send(*lines[::2])
     upsert = KeyedTable.upsert
 
-    def upsert_and_crash(table, rows, batch_id):
-        upsert(table, rows, batch_id)
+    def upsert_and_crash(table, rows, batch_id, cleared=None):
+        upsert(table, rows, batch_id, cleared)
         raise RuntimeError("crash made up for the test")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made up for the test"):
