@@ -264,7 +264,9 @@ def _multiply(tiles: DataFrame, similarity: Fraction) -> DataFrame:
         linked, roots = links > 0, _lowest_reachable(nodes, left, right)
         return pa.table({"node": nodes[linked], "root": roots[linked], "links": links[linked].astype(np.int64)})
 
-    by_tile = tiles.groupBy("block", "left_stripe", "right_stripe")
+    # The rows arrive partitioned by block. Left to itself, Spark would keep all tiles of a block in one task.
+    keys = ("block", "left_stripe", "right_stripe")
+    by_tile = tiles.repartition(task_count(tiles.sparkSession), *keys).groupBy(*keys)
     return by_tile.applyInArrow(multiply_tile, "node BIGINT, root BIGINT, links BIGINT")
 
 
