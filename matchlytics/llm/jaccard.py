@@ -16,10 +16,12 @@ product is taken in blocks, and only where sizes allow a link:
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ _FINGERPRINT = np.dtype([("low", "<u4"), ("high", "<u2")])
 # A holder is the set of one slice's documents that have an n-gram. It is named by the ``first`` of
 # them and the sum of the ``others``' scrambled ids, and a member row ties a document to it.
 _MEMBER = "member STRUCT<doc_id: BIGINT, first: BIGINT, others: BIGINT, n_shingles: BIGINT, digest: BINARY>"
-_COLUMNS = "fingerprints BINARY, firsts BINARY, others BINARY, n_members BINARY, n_columns BINARY"
+_COLUMNS = "fingerprints BINARY, holders BINARY"
 _SHARED = "shared STRUCT<first: BIGINT, others: BIGINT, documents: BIGINT, anchor: BIGINT, id: BIGINT, weight: BIGINT>"
 
 
@@ -147,14 +149,12 @@ def _slice_incidence(docs: pa.RecordBatch, n: int, blocks: int) -> pa.Table:
     block, holder = block[order], holder[order]
     runs = run_bounds(block, holder)
     run_starts = runs[:-1]
-    bounds = run_bounds(block[run_starts])
+    bounds, holder = run_bounds(block[run_starts]), holder[run_starts]
+    holders = np.stack([firsts[holder], others[holder], n_members[order[run_starts]], np.diff(runs)])
     columns = {
         "block": block[runs[bounds[:-1]]],
         "fingerprints": to_binary(np.rec.fromarrays([grams[order], grams[order] >> 32], _FINGERPRINT), runs[bounds]),
-        "firsts": to_binary(firsts[holder[run_starts]], bounds),
-        "others": to_binary(others[holder[run_starts]], bounds),
-        "n_members": to_binary(n_members[order[run_starts]].astype(np.int32), bounds),
-        "n_columns": to_binary(np.diff(runs).astype(np.int32), bounds),
+        "holders": _packed_holders(holders, bounds),
     }
     return stacked({"block": _block_of(mix(doc_ids), blocks)[member_row], "member": members}, columns)
 
@@ -177,6 +177,24 @@ def _set_digests(grams: np.ndarray, row: np.ndarray, n_rows: int) -> pa.Array:
     return to_binary(halves.T.ravel(), 2 * np.arange(n_rows + 1))
 
 
+def _packed_holders(holders: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each block's holders: first, others, number of members and of columns. As steps, the first ids pack tightly."""
+    compressor, packed = zstandard.ZstdCompressor(level=1), []
+    for start, stop in pairwise(bounds):
+        part = holders[:, start:stop].copy()
+        part[0] = np.diff(part[0], prepend=0)
+        packed.append(compressor.compress(part.tobytes()))
+    return pa.array(packed, pa.binary())
+
+
+def _unpacked_holders(packed: pa.ChunkedArray) -> np.ndarray:
+    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((4, 0), np.int64)]
+    for row in packed.drop_null().to_pylist():
+        part = np.frombuffer(decompressor.decompress(row), np.int64).reshape(4, -1)
+        parts.append(np.vstack([np.cumsum(part[0]), part[1:]]))
+    return np.hstack(parts)
+
+
 def _block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return ((hashes >> 32) * blocks >> 32).astype(np.int32)
 
@@ -186,12 +204,11 @@ def _shared_columns(block: pa.Table) -> pa.StructArray:
 
     That set is described by its number of ``documents``, the first of them (``anchor``) and an ``id``.
     """
-    firsts, others = from_binary(block["firsts"], np.int64), from_binary(block["others"], np.int64)
-    n_members = from_binary(block["n_members"], np.int32)
+    firsts, others, n_members, n_columns = _unpacked_holders(block["holders"])
     fingerprints = from_binary(block["fingerprints"], _FINGERPRINT)
     fingerprints = fingerprints["high"].astype(np.int64) << 32 | fingerprints["low"]
     order = np.argsort(fingerprints)
-    holder = np.repeat(np.arange(len(firsts), dtype=np.int32), from_binary(block["n_columns"], np.int32))[order]
+    holder = np.repeat(np.arange(len(firsts), dtype=np.int32), n_columns)[order]
     bounds = run_bounds(fingerprints[order])
     n_holders, documents = np.diff(bounds), np.add.reduceat(n_members[holder], bounds[:-1], dtype=np.int64)
 
