@@ -10,8 +10,10 @@ product is taken in blocks, and only where sizes allow a link:
 3. A link needs an overlap of ``threshold`` times the row's size, so its rarest column must leave that
    much weight from there on. Such a column puts the row into the row block of its first document.
    Rows with too much of their own get no block, whatever boilerplate they share.
-4. Row blocks are multiplied in tiles of bounded size. A tile returns link counts and a spanning
-   forest, never pairs, and documents with equal sets take part as one row.
+4. Sizes also bound overlaps from below. In a crowded block, the rows close to its centre are certain
+   to link to each other, so their part of the product is counted and never formed.
+5. The rest is multiplied in tiles of bounded size. A tile returns link counts and a spanning forest,
+   never pairs, and documents with equal sets take part as one row.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,6 +43,7 @@ from matchlytics.llm.arrays import (
 from matchlytics.llm.corpus import bucket_count, one_row_per_id, set_aside, texts_of
 from matchlytics.operators.graphs import connected_components
 from matchlytics.operators.keyed import lookup_join, task_count
+from matchlytics.sources.outputs import no_rows
 from matchlytics.sources.storage import stored
 
 TEXT_BYTES_PER_COLUMN_BLOCK = 8 << 20
@@ -56,6 +59,7 @@ _FINGERPRINT = np.dtype([("low", "<u4"), ("high", "<u2")])
 _MEMBER = "member STRUCT<doc_id: BIGINT, first: BIGINT, others: BIGINT, n_shingles: BIGINT, digest: BINARY>"
 _COLUMNS = "fingerprints BINARY, holders BINARY"
 _SHARED = "shared STRUCT<first: BIGINT, others: BIGINT, documents: BIGINT, anchor: BIGINT, id: BIGINT, weight: BIGINT>"
+_LINKED = "node BIGINT, root BIGINT, links BIGINT"
 
 
 def jaccard_join(
@@ -80,7 +84,8 @@ def jaccard_join(
     members, shared = _incidence(one_row_per_id(texts_of(docs)), n, bytes_per_block)
     documents = stored(_with_representatives(members.where("first = doc_id AND others = 0")))
     rows = stored(_matrix_rows(documents.where("doc_id = node"), members, shared, similarity))
-    products = stored(_multiply(_tiles(rows, tile_rows), similarity))
+    cliques = _cliques(rows, similarity, tile_rows)
+    products = stored(_multiply(_tiles(rows, cliques, tile_rows), similarity)).unionByName(cliques)
     roots = connected_components(products.selectExpr("node AS a", "root AS b"))
     nodes = products.groupBy("node").agg(F.expr("sum(links) AS links")).join(roots, "node", "left")
     return lookup_join(documents, nodes, ["node"]).selectExpr(
@@ -249,20 +254,52 @@ def _matrix_rows(nodes: DataFrame, members: DataFrame, shared: DataFrame, simila
     return rows.where("size(blocks) > 0")
 
 
-def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
-    """Split each row block into stripes, and send each stripe to its tile with every other and with itself."""
-    placed = rows.withColumn("block", F.explode("blocks"))
-    stripes = F.expr(f"ceil(greatest(count(*) / {tile_rows}, sum(size(entries)) / {_TILE_ENTRIES})) AS stripes")
-    sizes = placed.groupBy("block").agg(stripes, F.expr("count(*) AS n_rows")).where("n_rows > 1")
+def _cliques(rows: DataFrame, similarity: Fraction, tile_rows: int) -> DataFrame:
+    """Groups in which every node links to every other: each ``node``, its group's ``root`` and its ``links`` there.
+
+    A node's home is its first block. Where one tile cannot hold a home's nodes, the columns that most
+    of them have make its centre. Two nodes share at least the centre less what each misses, and span
+    at most the centre and what each adds. They link if neither uses over half the slack that leaves.
+    """
+    homed = rows.withColumn("home", F.array_min("blocks"))
+    crowds = stored(homed.groupBy("home").agg(F.expr("count(*) AS crowd")).where(f"crowd > {tile_rows}"))
+    if crowds.isEmpty():
+        return no_rows(rows.sparkSession, _LINKED)
+    node = ("home", "node", "n_shingles", "copies")
+    cells = homed.join(crowds, "home").selectExpr(*node, "crowd", "inline(entries)")
+    majority = cells.groupBy("home", "crowd", "id", "weight").count().where("2 * count > crowd")
+    centres = stored(majority.selectExpr("home", "id", "sum(weight) OVER (PARTITION BY home) AS centre"))
+    overlaps = cells.join(centres, ["home", "id"]).groupBy(*node, "centre").agg(F.expr("sum(weight) AS overlap"))
+    used = f"{similarity.denominator} * (centre - overlap) + {similarity.numerator} * (n_shingles - overlap)"
+    close = stored(overlaps.where(f"2 * ({used}) <= {similarity.denominator - similarity.numerator} * centre"))
+    groups = close.groupBy("home").agg(F.expr("min(node) AS root"), F.expr("sum(copies) AS documents"))
+    return lookup_join(close, groups, ["home"]).selectExpr("node", "root", "documents - copies AS links")
+
+
+def _tiles(rows: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+    """Split each row block into stripes, and send each stripe to its tile with every other and with itself.
+
+    The stripes of a block's largest clique come last, and have no tiles with each other.
+    """
+    placed = rows.join(cliques, "node", "left").selectExpr(
+        *rows.columns, "coalesce(root, node) AS clique", "explode(blocks) AS block"
+    )
+    is_inner = "inner_stripes > 0 AND clique = largest_clique"
+    inner_stripe = "outer_stripes + pmod(xxhash64(node), inner_stripes)"
     return (
-        lookup_join(placed, sizes, ["block"], "inner")
-        .selectExpr("*", "pmod(xxhash64(node), stripes) AS stripe", "explode(sequence(0, stripes - 1)) AS facing")
+        lookup_join(placed, _stripe_counts(placed, tile_rows), ["block"], "inner")
+        .selectExpr(
+            "*",
+            f"IF({is_inner}, {inner_stripe}, pmod(xxhash64(node), outer_stripes)) AS stripe",
+            f"explode(sequence(0, outer_stripes + IF({is_inner}, 0, inner_stripes) - 1)) AS facing",
+        )
         .selectExpr(
             "block",
             "least(stripe, facing) AS left_stripe",
             "greatest(stripe, facing) AS right_stripe",
             "stripe",
             "node",
+            "clique",
             "n_shingles",
             "copies",
             "entries",
@@ -271,6 +308,25 @@ def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def _stripe_counts(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """For each block of several cliques: the stripes of the largest, if it fills more than one, and of the rest."""
+    least_load = max(_TILE_ENTRIES // tile_rows, 1)
+    stripe_load = least_load * tile_rows
+    loads = placed.groupBy("block", "clique").agg(F.expr(f"sum(greatest(size(entries), {least_load})) AS load"))
+    blocks = loads.groupBy("block").agg(
+        F.expr("max(struct(load, clique)).clique AS largest_clique"),
+        F.expr(f"max(IF(load > {stripe_load}, load, 0)) AS inner_load"),
+        F.expr("sum(load) AS load"),
+        F.expr("count(*) AS cliques"),
+    )
+    return blocks.where("cliques > 1").selectExpr(
+        "block",
+        "largest_clique",
+        f"ceil(inner_load / {stripe_load}) AS inner_stripes",
+        f"ceil((load - inner_load) / {stripe_load}) AS outer_stripes",
+    )
+
+
 def _multiply(tiles: DataFrame, similarity: Fraction) -> DataFrame:
     """For each tile's linked nodes: the ``root`` that they reach there, and how many documents they link to."""
 
@@ -284,17 +340,17 @@ def _multiply(tiles: DataFrame, similarity: Fraction) -> DataFrame:
     # The rows arrive partitioned by block. Left to itself, Spark would keep all tiles of a block in one task.
     keys = ("block", "left_stripe", "right_stripe")
     by_tile = tiles.repartition(task_count(tiles.sparkSession), *keys).groupBy(*keys)
-    return by_tile.applyInArrow(multiply_tile, "node BIGINT, root BIGINT, links BIGINT")
+    return by_tile.applyInArrow(multiply_tile, _LINKED)
 
 
 def _linked_rows(tile: pa.Table, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The two ends of a tile's links. A pair that meets in several blocks counts only in the first of them."""
-    stripe, sizes = tile["stripe"].to_numpy(), tile["n_shingles"].to_numpy()
+    """The two ends of a tile's links between cliques. A pair that meets in several blocks counts in the first."""
+    stripe, clique, sizes = (tile[name].to_numpy() for name in ("stripe", "clique", "n_shingles"))
     left, right = (np.flatnonzero(stripe == tile[side][0].as_py()) for side in ("left_stripe", "right_stripe"))
     # Jaccard similarity t takes an overlap of t / (1 + t) of the two sizes together.
     together = sizes[left, None] + sizes[right]
     needed = -(-similarity.numerator * together // (similarity.numerator + similarity.denominator))
-    linked = needed <= np.minimum(sizes[left, None], sizes[right])
+    linked = (needed <= np.minimum(sizes[left, None], sizes[right])) & (clique[left, None] != clique[right])
     if tile["left_stripe"][0] == tile["right_stripe"][0]:
         linked &= left[:, None] < right
     linked &= _overlaps(tile["earlier_blocks"], left, right) == 0

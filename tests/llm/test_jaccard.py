@@ -7,10 +7,18 @@ import pytest
 
 from matchlytics.llm import jaccard, queries
 from matchlytics.llm.jaccard import jaccard_join
+from matchlytics.sources.storage import stored
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
 
 RESULT = ("n_shingles", "component_id", "n_links")
+THRESHOLD = Fraction(4, 5)
+
+
+def matrix_rows(spark, texts):
+    members, shared = jaccard._incidence(documents(spark, texts), 5, 20_000)
+    nodes = jaccard._with_representatives(members.where("first = doc_id AND others = 0"))
+    return stored(jaccard._matrix_rows(nodes, members, shared, THRESHOLD))
 
 
 def test_copies_chains_boilerplate_and_odd_texts(spark):
@@ -54,9 +62,29 @@ def test_a_corpus_without_a_single_word(spark):
 
 def test_a_passage_in_every_document_makes_no_work_for_the_tiles(spark):
     texts = numbered([f"{prose(seed, 40)} {prose('shared', 100)}" for seed in range(200)])
-    members, shared = jaccard._incidence(documents(spark, texts), 5, 20_000)
-    nodes = jaccard._with_representatives(members.where("first = doc_id AND others = 0"))
-    assert jaccard._matrix_rows(nodes, members, shared, Fraction(4, 5)).isEmpty()
+    assert matrix_rows(spark, texts).isEmpty()
+
+
+def test_a_crowd_of_close_copies_makes_no_work_for_the_tiles(spark):
+    original = prose(1, 200)
+    rows = matrix_rows(spark, dict(enumerate([original, *(edited(original, seed, 2) for seed in range(299))])))
+    cliques = jaccard._cliques(rows, THRESHOLD, tile_rows=16)
+    assert [(row.root, row.links) for row in cliques.collect()] == [(0, 299)] * 300
+    assert jaccard._tiles(rows, cliques, tile_rows=16).isEmpty()
+
+
+def test_crowds_with_a_fringe_and_crowds_on_either_side_of_certainty(spark):
+    # With one edit each, two texts of 94 words are certain to link, and two of 93 are not.
+    texts = numbered(
+        [
+            *(edited(prose(n_words, n_words), seed, 1) for n_words in (93, 94) for seed in range(50)),
+            *(edited(prose(1, 200), seed % 70, 1) for seed in range(90)),
+            *(edited(prose(1, 200), 100 + seed, 2 + seed % 5) for seed in range(40)),
+            *(f"{prose(2, 84)} {prose(200 + seed, 8 + seed % 5)}" for seed in range(60)),
+        ]
+    )
+    result = jaccard_join(documents(spark, texts), bytes_per_block=50_000, tile_rows=12)
+    assert by_id(result, *RESULT) == brute_force.near_copies(texts)
 
 
 def test_the_sample_corpus(spark, sample_dir):
