@@ -7,12 +7,16 @@ one string, which moves each word about three times rather than once per window.
 
 Two things keep common passages from flooding a bucket. A task settles the repeats among its own
 documents and sends on only the first. And phrases that many documents share never act as minimisers.
+A bucket that overflows all the same is read in portions. Each settles its own repeats, and the windows
+left are split by their hashes among the smaller buckets of another round.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,7 @@ from matchlytics.llm.arrays import (
 )
 from matchlytics.llm.corpus import bucket_count, one_row_per_id, set_aside, texts_of
 from matchlytics.operators.keyed import task_count
+from matchlytics.sources.storage import stored
 
 WINDOW_WORDS = 50
 MINIMISER_WORDS = 5
@@ -46,12 +51,15 @@ TEXT_BYTES_PER_BUCKET = 3 << 20
 # A phrase is common if so many documents of one slice hold it. Common phrases are known by the top
 # bits of their hash, and only the commonest are listed: the list evens out buckets, but changes no result.
 _COMMON_IN_DOCUMENTS, _PHRASE_CELL_BITS, _MAX_COMMON_PHRASES = 8, 22, 1 << 17
+# A bucket overflows at about four times its usual size, given here in bytes per byte of text.
+_OVERFLOW_FACTOR, _PARTS_OF_OVERFLOW = 12, 256
 _NEVER_MINIMISER = np.uint64(2**64 - 1)
 _WINDOWS_COMPARED_AT_ONCE = 16_384
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 _SPAN = "span STRUCT<doc_id: BIGINT, start: BIGINT, stop: BIGINT>"
-_BUCKET_ROW = f"bucket INT, {_SPAN}, words BINARY, doc_ids BINARY, positions BINARY, n_windows BINARY"
+_SUPER_K_MERS = ("words", "doc_ids", "positions", "n_windows")
+_BUCKET_ROW = ", ".join(["bucket INT", _SPAN, *(f"{name} BINARY" for name in _SUPER_K_MERS)])
 _CUT_TEXT = "text BINARY, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 
 
@@ -80,6 +88,15 @@ def remove_repeated_passages(
     return cut.select("row.*", "cut.n_removed", "cut.removed_spans")
 
 
+class _Windows(NamedTuple):
+    """Windows by their ``starts`` among some ``words``, each with its document and its position there."""
+
+    words: Words
+    starts: np.ndarray
+    doc_ids: np.ndarray
+    positions: np.ndarray
+
+
 def _repeated_spans(texts: DataFrame, window: int, bytes_per_bucket: int) -> DataFrame:
     """Spans of words, possibly overlapping, that together cover every window found in an earlier document."""
     buckets = bucket_count(texts, bytes_per_bucket)
@@ -91,13 +108,19 @@ def _repeated_spans(texts: DataFrame, window: int, bytes_per_bucket: int) -> Dat
         for docs in text_slices(batches):
             yield from _bucket_rows(docs, window, is_common, buckets).to_batches()
 
-    def count_windows(bucket: pa.Table) -> pa.Table:
-        return stacked({"span": bucket["span"].drop_null()}, {"span": _repeats_in_bucket(bucket, window)})
+    def count_windows(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _settle_bucket(bucket, window, _OVERFLOW_FACTOR * bytes_per_bucket):
+            yield from rows.to_batches()
 
     # Sorted input makes a task that is run again settle the same repeats by itself.
-    dealt = texts.sortWithinPartitions("doc_id").mapInArrow(deal_out, _BUCKET_ROW)
-    by_bucket = dealt.repartitionById(task_count(texts.sparkSession), "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(count_windows, _SPAN).select("span.*")
+    dealt, spans = texts.sortWithinPartitions("doc_id").mapInArrow(deal_out, _BUCKET_ROW), []
+    while True:
+        by_bucket = dealt.repartitionById(task_count(texts.sparkSession), "bucket").groupBy("bucket")
+        counted = stored(by_bucket.applyInArrow(count_windows, _BUCKET_ROW))
+        spans.append(counted.where("span.doc_id IS NOT NULL").select("span.*"))
+        dealt = counted.where("n_windows IS NOT NULL")
+        if dealt.isEmpty():
+            return reduce(DataFrame.unionByName, spans)
 
 
 def _common_phrase_cells(texts: DataFrame, phrase_words: int) -> np.ndarray:
@@ -127,27 +150,77 @@ def _bucket_rows(docs: pa.RecordBatch, window: int, is_common: np.ndarray, bucke
     """The repeats among these documents as spans, and their other windows as super-k-mers, one row per bucket."""
     words = Words(docs["text"])
     rows, starts = words.windows(window)
-    doc_ids, positions = docs["doc_id"].to_numpy()[rows], starts - words.starts[rows]
+    windows = _Windows(words, starts, docs["doc_id"].to_numpy()[rows], starts - words.starts[rows])
+    spans, left = _settle(windows, window)
+    minimisers = _minimisers(words.hashes(), left.starts, window, is_common)
+    return stacked(
+        {"bucket": _bucket_of(spans.field("doc_id").to_numpy(), buckets), "span": spans},
+        _super_k_mers(left, minimisers, window, buckets),
+    )
+
+
+def _settle_bucket(bucket: Iterable[pa.RecordBatch], window: int, max_bytes: int) -> Iterator[pa.Table]:
+    """A bucket's repeats as spans and, if it takes several portions, the windows left for another round."""
+    portions = _portions(bucket, max_bytes)
+    first_two = list(islice(portions, 2))
+    for portion in chain(first_two, portions):
+        number = portion["bucket"][0].as_py()
+        spans, left = _settle(_unpacked(portion, window), window)
+        passed_on = dict.fromkeys(_SUPER_K_MERS, pa.array([], pa.binary()))
+        if len(first_two) > 1:
+            part = mix(span_hashes(left.words.hashes(), left.starts, window) + number) % _PARTS_OF_OVERFLOW
+            passed_on = _super_k_mers(left, number * _PARTS_OF_OVERFLOW + part, window, np.iinfo(np.int32).max)
+        spans = pa.chunked_array([spans, *portion["span"].drop_null().chunks])
+        yield stacked({"bucket": pa.nulls(len(spans), pa.int32()), "span": spans}, passed_on)
+
+
+def _portions(bucket: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    """A bucket's rows, about ``max_bytes`` of words at a time.
+
+    No row counts for more than half of that, so each round at least halves the rows of a bucket.
+    """
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in bucket:
+            sizes = [zstandard.frame_content_size(words) if words else 0 for words in batch["words"].to_pylist()]
+            offsets = seen + offsets_of(np.minimum(sizes, max_bytes // 2))
+            portion, seen = offsets[:-1] // max_bytes, offsets[-1]
+            for start, stop in pairwise(run_bounds(portion)):
+                yield portion[start], batch.slice(start, stop - start)
+
+    for _, slices in groupby(numbered_slices(), itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in slices])
+
+
+def _settle(windows: _Windows, window: int) -> tuple[pa.StructArray, _Windows]:
+    """Spans for the windows that a smaller id among these has too, and the windows left."""
+    words, starts, doc_ids, positions = windows
     repeated = _found_earlier(words.codes, starts, doc_ids, window)
-    spans = _covering_spans(doc_ids[repeated], positions[repeated], window)
-    settled = {"bucket": (mix(spans.field("doc_id").to_numpy()) % buckets).astype(np.int32), "span": spans}
+    left = _Windows(words, starts[~repeated], doc_ids[~repeated], positions[~repeated])
+    return _covering_spans(doc_ids[repeated], positions[repeated], window), left
 
-    starts, doc_ids, positions = starts[~repeated], doc_ids[~repeated], positions[~repeated]
-    minimisers = _minimisers(words.hashes(), starts, window, is_common)
-    runs = run_bounds(minimisers, doc_ids, starts - np.arange(len(starts)))
-    bucket = (mix(minimisers[runs[:-1]]) % buckets).astype(np.int32)
+
+def _super_k_mers(windows: _Windows, keys: np.ndarray, window: int, buckets: int) -> dict:
+    """Each run of consecutive windows with the same key as one string, and a bucket's strings as one row."""
+    words, starts, doc_ids, positions = windows
+    runs = run_bounds(keys, doc_ids, starts - np.arange(len(starts)), starts - positions)
+    bucket = _bucket_of(keys[runs[:-1]], buckets)
     order = np.argsort(bucket, kind="stable")
     bucket, first, n_windows = bucket[order], runs[:-1][order], np.diff(runs)[order]
     strings, bounds = _strings(words, starts[first], n_windows + window - 1), run_bounds(bucket)
     compressor = zstandard.ZstdCompressor(level=1)
-    super_k_mers = {
+    return {
         "bucket": bucket[bounds[:-1]],
-        "words": pa.array([compressor.compress(b" ".join(strings[a:b])) for a, b in pairwise(bounds)], pa.binary()),
+        "words": pa.array([compressor.compress(b" ".join(islice(strings, n))) for n in np.diff(bounds)], pa.binary()),
         "doc_ids": to_binary(doc_ids[first], bounds),
         "positions": to_binary(positions[first].astype(np.int32), bounds),
         "n_windows": to_binary(n_windows.astype(np.int32), bounds),
     }
-    return stacked(settled, super_k_mers)
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys) % buckets).astype(np.int32)
 
 
 def _minimisers(word_hashes: np.ndarray, starts: np.ndarray, window: int, is_common: np.ndarray) -> np.ndarray:
@@ -165,23 +238,25 @@ def _minimisers(word_hashes: np.ndarray, starts: np.ndarray, window: int, is_com
     return minimisers
 
 
-def _strings(words: Words, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+def _strings(words: Words, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
     """Some runs of words, each with single spaces between them."""
     text = pc.binary_join(pa.ListArray.from_arrays([0, len(words.flat)], words.flat), b" ")[0].as_py()
     word_starts = offsets_of(pc.binary_length(words.flat).to_numpy() + 1)
     limits = zip(word_starts[starts].tolist(), word_starts[starts + lengths].tolist(), strict=True)
-    return [text[start : stop - 1] for start, stop in limits]
+    return (text[start : stop - 1] for start, stop in limits)
 
 
-def _repeats_in_bucket(bucket: pa.Table, window: int) -> pa.StructArray:
+def _unpacked(rows: pa.Table, window: int) -> _Windows:
+    """The windows of the super-k-mers in some rows of a bucket."""
     decompressor = zstandard.ZstdDecompressor()
-    strings = pa.array(map(decompressor.decompress, bucket["words"].drop_null().to_pylist()), pa.binary())
-    n_windows = from_binary(bucket["n_windows"], np.int32)
-    starts = ranges(offsets_of(n_windows + window - 1)[:-1], n_windows)
-    doc_ids = np.repeat(from_binary(bucket["doc_ids"], np.int64), n_windows)
-    positions = ranges(from_binary(bucket["positions"], np.int32), n_windows)
-    repeated = _found_earlier(Words(strings.view(pa.string())).codes, starts, doc_ids, window)
-    return _covering_spans(doc_ids[repeated], positions[repeated], window)
+    strings = pa.array(map(decompressor.decompress, rows["words"].drop_null().to_pylist()), pa.binary())
+    n_windows = from_binary(rows["n_windows"], np.int32)
+    return _Windows(
+        Words(strings.view(pa.string())),
+        starts=ranges(offsets_of(n_windows + window - 1)[:-1], n_windows),
+        doc_ids=np.repeat(from_binary(rows["doc_ids"], np.int64), n_windows),
+        positions=ranges(from_binary(rows["positions"], np.int32), n_windows),
+    )
 
 
 def _found_earlier(codes: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, window: int) -> np.ndarray:

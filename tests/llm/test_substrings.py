@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from matchlytics.llm import queries, substrings
 from matchlytics.llm.substrings import remove_repeated_passages
+from matchlytics.sources.storage import stored
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, rows_by_sql, words_in
 from tests.support import assert_same_rows
@@ -74,6 +76,26 @@ def test_a_passage_in_every_document_floods_no_bucket(spark):
     assert max(loads) < 2 * sum(loads) / 100
 
 
+def test_a_bucket_that_overflows_is_settled_in_further_rounds(spark, configure, monkeypatch):
+    # Among so few documents at a time no phrase looks common, so the passage's minimisers flood their buckets.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    texts = [f"{prose(seed, 30)} {prose('shared', 55)} {prose(f'end {seed % 40}', 30)}" for seed in range(120)]
+    rounds = []
+    monkeypatch.setattr(substrings, "stored", lambda rows: rounds.append(rows) or stored(rows))
+    assert_like_brute_force(spark, numbered([*texts, *["to and fro " * 900] * 4]), 50, bytes_per_bucket=1000)
+    assert len(rounds) > 1
+
+
+def test_portions_are_bounded_and_hold_at_least_two_rows():
+    def rows_per_portion(sizes: list[int]) -> list[int]:
+        rows = pa.table({"words": [zstandard.compress(b"x" * size) if size else None for size in sizes]})
+        return [len(portion) for portion in substrings._portions(rows.to_batches(3), 1000)]
+
+    assert rows_per_portion([100] * 25) == [10, 10, 5]
+    assert rows_per_portion([5000] * 5) == [2, 2, 1]
+    assert rows_per_portion([0, 0, 400, 0, 400, 0]) == [6]
+
+
 def test_the_sample_corpus(spark, sample_dir):
     expected = rows_by_sql("repeated_passage_report", sample_dir)
     assert any(row["n_removed"] for row in expected)
