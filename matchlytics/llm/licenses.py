@@ -55,6 +55,13 @@ def license_catalog(spark: SparkSession, licenses: Iterable[tuple[str, str]] | N
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
+def read_license_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from a folder of text files, such as the SPDX list. A file's name, less ``.txt``, is its id."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("license_id"), F.col("value").alias("text"))
+
+
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Per document: its ``canonical_sha256``, the ``license_id`` that it is as a whole, and all its ``licenses``.
 

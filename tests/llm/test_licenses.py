@@ -4,7 +4,7 @@ import textwrap
 
 from matchlytics.llm import queries
 from matchlytics.llm.license_texts import FULL_TEXTS, known_texts
-from matchlytics.llm.licenses import license_catalog, scan_licenses
+from matchlytics.llm.licenses import license_catalog, read_license_catalog, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
 
 
@@ -55,6 +55,15 @@ def test_an_own_catalog_with_ties_and_empty_entries(spark):
     assert by_id(found, "license_id", "licenses") == {1: ("A", ["A", "B"]), 2: (None, []), 3: (None, [])}
 
 
+def test_a_catalog_from_a_folder_of_texts(spark, tmp_path):
+    # Both licences are made up for the test.
+    (tmp_path / "House-1.0+.txt").write_text(f"{prose(1, 30)}\n\n{prose(2, 30)}\n")
+    (tmp_path / "Garden terms").write_text(prose(3, 30))
+    texts = {1: f"{prose(1, 30)} {prose(2, 30)}".upper(), 2: prose(3, 30), 3: prose(1, 30)}
+    found = scan_licenses(documents(spark, texts), read_license_catalog(spark, str(tmp_path)))
+    assert by_id(found, "license_id") == {1: "House-1.0+", 2: "Garden terms", 3: None}
+
+
 def test_the_sample_corpus(spark, league_dir):
     signs = {
         "Apache-2.0": "Apache License",
