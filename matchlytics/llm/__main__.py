@@ -1,37 +1,112 @@
-"""The command line for the corpus operators that need no settings: ``python -m matchlytics.llm``."""
+"""The command line for the corpus operators: ``python -m matchlytics.llm``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.llm import bpe, packing
 from matchlytics.llm.jaccard import drop_near_copies, jaccard_join
-from matchlytics.llm.licenses import scan_licenses
+from matchlytics.llm.licenses import license_catalog, read_license_catalog, scan_licenses
 from matchlytics.llm.lines import drop_common_lines
 from matchlytics.llm.quality import keep_good_documents, score_quality
+from matchlytics.llm.sharding import assign_shards, write_shards
 from matchlytics.llm.substrings import remove_repeated_passages
+from matchlytics.llm.token_files import count_tokens
+from matchlytics.llm.vector_search import fixed_point_vectors, top_k
 from matchlytics.session import build_session
 
+OPTIONS = {
+    "documents": {"required": True, "metavar": "LOCATION", "help": "a Parquet table with doc_id and text"},
+    "encoded": {"required": True, "metavar": "LOCATION", "help": "a Parquet table with token_ids"},
+    "embeddings": {"required": True, "metavar": "LOCATION", "help": "a Parquet table with vec_id and embedding"},
+    "queries": {"required": True, "metavar": "LOCATION", "help": "a table like the embeddings"},
+    "token-files": {"required": True, "metavar": "LOCATION", "nargs": "+", "help": "files, folders or patterns"},
+    "output": {"required": True, "metavar": "LOCATION", "help": "a new folder for the result, as Parquet"},
+    "licenses": {"metavar": "LOCATION", "help": "a folder of licence texts to know beside the built-in ones"},
+    "tokenizer": {"required": True, "metavar": "FILE", "help": "a JSON file of the tokenizers library"},
+    "by-word": {"action": "store_true", "help": "faster, for vocabularies that split text as GPT-2 or CLIP does"},
+    "separator": {"required": True, "type": int, "metavar": "ID", "help": "the token that ends a document"},
+    "sequence-tokens": {"type": int, "default": packing.SEQUENCE_TOKENS, "metavar": "N"},
+    "token-bytes": {"type": int, "choices": (2, 4), "default": 2, "help": "the width of a little-endian id"},
+    "shards": {"required": True, "type": int, "metavar": "N"},
+    "seed": {"type": int, "default": 0},
+    "top": {"type": int, "default": 10, "metavar": "K"},
+}
+
+
+def _apply(operator: Callable[[DataFrame], DataFrame], spark: SparkSession, given: argparse.Namespace) -> None:
+    operator(spark.read.parquet(given.documents)).write.parquet(given.output)
+
+
+def _scan_licenses(spark: SparkSession, given: argparse.Namespace) -> None:
+    catalog = license_catalog(spark)
+    if given.licenses:
+        catalog = catalog.unionByName(read_license_catalog(spark, given.licenses))
+    scan_licenses(spark.read.parquet(given.documents), catalog).write.parquet(given.output)
+
+
+def _encoded(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return bpe.encode(spark.read.parquet(given.documents), bpe.Codec(spark, given.tokenizer, given.by_word))
+
+
+def _encode(spark: SparkSession, given: argparse.Namespace) -> None:
+    _encoded(spark, given).write.parquet(given.output)
+
+
+def _decode(spark: SparkSession, given: argparse.Namespace) -> None:
+    decoded = bpe.decode(spark.read.parquet(given.encoded), bpe.Codec(spark, given.tokenizer))
+    decoded.drop("token_ids").write.parquet(given.output)
+
+
+def _pack(spark: SparkSession, given: argparse.Namespace) -> None:
+    pieces = packing.cut_into_pieces(_encoded(spark, given), given.separator, given.sequence_tokens)
+    packing.assemble_sequences(packing.pack(pieces, given.sequence_tokens)).write.parquet(given.output)
+
+
+def _shard(spark: SparkSession, given: argparse.Namespace) -> None:
+    write_shards(assign_shards(spark.read.parquet(given.documents), given.shards, seed=given.seed), given.output)
+
+
+def _count_tokens(spark: SparkSession, given: argparse.Namespace) -> None:
+    count_tokens(spark, given.token_files, given.separator, f"<u{given.token_bytes}").write.parquet(given.output)
+
+
+def _search(spark: SparkSession, given: argparse.Namespace) -> None:
+    queries, vectors = (fixed_point_vectors(spark.read.parquet(table)) for table in (given.queries, given.embeddings))
+    top_k(queries, vectors, given.top).write.parquet(given.output)
+
+
+# Each command's action, its options beside the output, and what it writes.
 COMMANDS = {
-    "score-quality": score_quality,
-    "keep-good-documents": keep_good_documents,
-    "scan-licenses": scan_licenses,
-    "drop-common-lines": drop_common_lines,
-    "jaccard-join": jaccard_join,
-    "drop-near-copies": drop_near_copies,
-    "remove-repeated-passages": remove_repeated_passages,
+    "score-quality": (partial(_apply, score_quality), "documents", "each document's votes and quality"),
+    "keep-good-documents": (partial(_apply, keep_good_documents), "documents", "the documents of good quality"),
+    "scan-licenses": (_scan_licenses, "documents licenses", "each document's licences"),
+    "drop-common-lines": (partial(_apply, drop_common_lines), "documents", "texts without common lines"),
+    "jaccard-join": (partial(_apply, jaccard_join), "documents", "each document's group of near copies"),
+    "drop-near-copies": (partial(_apply, drop_near_copies), "documents", "one document of each such group"),
+    "remove-repeated-passages": (partial(_apply, remove_repeated_passages), "documents", "texts without repeats"),
+    "encode": (_encode, "documents tokenizer by-word", "each document's token ids"),
+    "decode": (_decode, "encoded tokenizer", "the text of token ids"),
+    "pack": (_pack, "documents tokenizer by-word separator sequence-tokens", "training sequences"),
+    "shard": (_shard, "documents shards seed", "shards that each match the mixture of sources"),
+    "count-tokens": (_count_tokens, "token-files separator token-bytes", "document lengths in flat token files"),
+    "search": (_search, "embeddings queries top", "each query's highest inner products"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Apply one operator to a Parquet table of documents and write its result."""
+    """Apply one corpus operator and write its result."""
     parser = argparse.ArgumentParser(prog="python -m matchlytics.llm", description=main.__doc__)
-    parser.add_argument("command", choices=COMMANDS)
-    parser.add_argument("--documents", required=True, metavar="LOCATION")
-    parser.add_argument("--output", required=True, metavar="LOCATION", help="a new folder for the result, as Parquet")
-    arguments = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"matchlytics {arguments.command}")
-    COMMANDS[arguments.command](spark.read.parquet(arguments.documents)).write.parquet(arguments.output)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (action, options, result) in COMMANDS.items():
+        command = commands.add_parser(name, help=f"write {result}")
+        command.set_defaults(action=action)
+        for option in (*options.split(), "output"):
+            command.add_argument(f"--{option}", **OPTIONS[option])
+    given = parser.parse_args(argv)
+    given.action(SparkSession.getActiveSession() or build_session(f"matchlytics {given.command}"), given)
 
 
 if __name__ == "__main__":

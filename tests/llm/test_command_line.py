@@ -1,12 +1,61 @@
 """The corpus command line."""
 
+from collections import Counter
+
+import numpy as np
+import pytest
+
 from matchlytics.llm.__main__ import main
+from matchlytics.llm.bpe import tokenizer_path
+from matchlytics.llm.queries import BYTE_TOKENIZER
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, stored_texts
+from tests.llm.corpora import by_id, documents, prose, rows_by_sql, stored_texts
+from tests.support import assert_same_rows
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command with the given options, and read the folder that it writes under its own name."""
 
+    def run_command(command: str, **options):
+        output = f"{tmp_path}/{command}"
+        given = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        main([command, *given, f"--output={output}"])
+        return spark.read.parquet(output)
 
-def test_an_operator_writes_whole_documents(spark, sample_dir, tmp_path):
-    main(["drop-common-lines", "--documents", f"{sample_dir}/documents.parquet", "--output", f"{tmp_path}/result"])
-    written = spark.read.parquet(f"{tmp_path}/result")
+    return run_command
+
+
+def test_an_operator_writes_whole_documents(run, sample_dir):
+    written = run("drop-common-lines", documents=f"{sample_dir}/documents.parquet")
     assert {"lang", "source", "n_dropped"} <= set(written.columns)
     assert by_id(written, "text") == brute_force.without_common_lines(stored_texts(sample_dir))
+
+
+def test_texts_survive_encoding_and_packing(run, spark, tmp_path):
+    texts, tokenizer = {seed: prose(seed, 7 * seed) for seed in range(12)}, tokenizer_path(BYTE_TOKENIZER)
+    documents(spark, texts).write.parquet(f"{tmp_path}/texts")
+    encoded = run("encode", documents=tmp_path / "texts", tokenizer=tokenizer)
+    assert by_id(run("decode", encoded=tmp_path / "encode", tokenizer=tokenizer), "decoded") == texts
+    sequences = run("pack", documents=tmp_path / "texts", tokenizer=tokenizer, separator=50256, sequence_tokens=128)
+    lengths = [len(brute_force.unpacked(row.token_ids)) for row in sequences.collect()]
+    assert max(lengths) == 128 and sum(lengths) == sum(by_id(encoded, "n_tokens").values()) + len(texts)
+
+
+def test_shards_hold_every_document_once(run, sample_dir):
+    shards = by_id(run("shard", documents=f"{sample_dir}/documents.parquet", shards=7), "shard")
+    sizes = Counter(shards.values())
+    assert shards.keys() == stored_texts(sample_dir).keys()
+    assert sorted(sizes) == list(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_wide_token_files_are_counted(run, tmp_path):
+    np.array([5, 6, 70_000, 7, 70_000], "<u4").tofile(tmp_path / "tokens.bin")
+    counts = run("count-tokens", token_files=tmp_path / "tokens.bin", separator=70_000, token_bytes=4)
+    assert [row.n_tokens for row in counts.orderBy("number").collect()] == [2, 1]
+
+
+def test_a_table_is_searched_against_itself(run, sample_dir):
+    table = f"{sample_dir}/embeddings.parquet"
+    found = run("search", embeddings=table, queries=table).where("query_id % 100 = 0")
+    assert_same_rows(found, rows_by_sql("nearest_embeddings", sample_dir))
