@@ -4,7 +4,8 @@ Every stage leaves out rows without an id, counts rows that share an id once, an
 into an empty table. All but the last return the columns that they were given, whatever their names.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from matchlytics.llm.packing import pack
 from matchlytics.llm.quality import keep_good_documents
 from matchlytics.llm.queries import training_pieces
 from matchlytics.llm.substrings import remove_repeated_passages
-from matchlytics.sources.storage import stored
+from matchlytics.session import build_session
+from matchlytics.sources import storage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +59,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``. Each result is written to the shared folder and read again."""
+    return run_into(spark, sf_dir, storage.scratch_folder(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, with each stage's result kept in a subfolder of ``output`` that bears its name.
+
+    A subfolder appears only once it is whole, and a stage that finds its own is skipped. A run that was
+    interrupted thus goes on from where it stopped; other documents need another ``output``.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        if not storage.exists(spark, folder):
+            with storage.staged(spark, folder) as staging:
+                stage(spark, docs, sf_dir).write.parquet(staging)
+        docs = spark.read.parquet(folder)
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn documents into packed training data. Given the same output again, go on after the last finished stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="LOCATION", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="LOCATION", help="a folder for the results of the stages")
+    given = parser.parse_args(argv)
+    run_into(SparkSession.getActiveSession() or build_session("corpus pipeline"), given.data, given.output)
+
+
 def _with_new_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents with the texts that ``rewrite`` gives them, ``n_chars`` to match, and nothing else changed."""
     rows = set_aside(docs).select("doc_id", "row.text", F.col("row").withField("text", F.lit("")).alias("rest"))
@@ -70,3 +94,7 @@ def _with_new_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame])
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
     return rewrite(rows).select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
