@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 import corpus_pipeline
 from matchlytics.llm import queries
 from tests.llm import brute_force
@@ -26,3 +28,20 @@ def test_the_packed_tokens_spell_what_the_four_filters_leave(spark, league_dir):
     decode = brute_force.tokenizer(queries.BYTE_TOKENIZER).decode
     assert {doc_id: words_in(decode(own[:-1])) for doc_id, own in ids.items()} == expected
     assert sum(sequence_loads(placed, 2048)) == sum(map(len, ids.values()))
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, condition: str):
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    arguments, even = ["--data", sample_dir, "--output", str(tmp_path)], stage("even", "doc_id % 2 = 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, stage("third", "raise_error('cut off') IS NULL")])
+    with pytest.raises(Exception, match="cut off"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, stage("third", "doc_id % 3 = 0")])
+    corpus_pipeline.main(arguments)
+    assert started == ["even", "third", "third"]
+    expected = {doc_id: text for doc_id, text in stored_texts(sample_dir).items() if doc_id % 6 == 0}
+    assert by_id(spark.read.parquet(f"{tmp_path}/third"), "text") == expected
