@@ -55,8 +55,13 @@ def total_columns() -> list[Column]:
 
 def count_events(events: DataFrame, keys: Sequence[str] = MATCH_PLAYER) -> DataFrame:
     """All counters for each group of events, in a table or a stream. Events with a null key are ignored."""
-    keyed = events.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return tag_flags(keyed).groupBy(*keys).agg(*count_columns())
+    return _flagged(events, keys).groupBy(*keys).agg(*count_columns())
+
+
+def add_events(counters: DataFrame, events: DataFrame, keys: Sequence[str] = MATCH_PLAYER) -> DataFrame:
+    """The counters with further events counted in, by a single shuffle. Events with a null key are ignored."""
+    ones = (f"IF({condition}, 1L, 0L) AS {name}" for name, condition in COUNTERS.items())
+    return pool_counters(keys, _flagged(events, keys).selectExpr(*keys, *ones), counters)
 
 
 def pool_counters(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -70,3 +75,7 @@ def pool_counters(keys: Sequence[str], first: DataFrame, *others: DataFrame) ->
 def negate_counters(counters: DataFrame) -> DataFrame:
     """Counters that take their events back out when pooled with others."""
     return counters.withColumns({name: F.expr(f"-{name}") for name in COUNTERS})
+
+
+def _flagged(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return tag_flags(events.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.functions.rounding import at_decimals
-from matchlytics.operators.counters import MATCH_PLAYER, count_columns, count_events, pool_counters
+from matchlytics.operators.counters import MATCH_PLAYER, add_events, count_columns
 from matchlytics.operators.events import FLAG_SOURCES, of_known_players, tag_flags
 from matchlytics.operators.keyed import top_per_key
 from matchlytics.operators.records import event_records
@@ -78,7 +78,7 @@ class LiveLeaderboard(FeedJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         keys = self.scores.keys
         stored = self.scores.read(batch_id, matching=batch.select(*keys))
-        self.scores.upsert(with_scores(pool_counters(keys, count_events(batch, keys), stored)), batch_id)
+        self.scores.upsert(with_scores(add_events(stored, batch, keys)), batch_id)
 
         changed = self._entries(self.scores.changes(batch_id))
         listed = self.shortlists.read(batch_id, matching=batch.select("feed_name")).drop("place")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.operators.counters import COUNTERS, MATCH_PLAYER, count_events, pool_counters
+from matchlytics.operators.counters import COUNTERS, MATCH_PLAYER, add_events
 from matchlytics.operators.keyed import lookup_join
 from matchlytics.operators.rosters import match_rosters, normalize, with_playing_time
 from matchlytics.operators.scores import RATIOS, with_scores
@@ -49,8 +49,7 @@ class PerBatchScores(MixedFeedJob):
     def update(self, batch: MixedBatch, batch_id: int) -> None:
         keys, events = self.scores.keys, with_arrival_window(batch.events)
         stored = self.scores.read(batch_id, matching=events.select(*keys))
-        totals = pool_counters(keys, count_events(events, keys), stored)
-        self.scores.upsert(with_scores(totals, self.profile), batch_id)
+        self.scores.upsert(with_scores(add_events(stored, events, keys), self.profile), batch_id)
         if self.prints_batches:
             print_batch(self._publish(self.scores.changes(batch_id)), batch_id)
 
@@ -106,7 +105,7 @@ class NormalizedAsWritten(MixedFeedJob):
         stored = self.scores.read(batch_id, matching=batch.matches)
         if not batch.has_match_lines:
             stored = stored.join(events, keys, "left_semi")
-        return pool_counters(keys, count_events(events, keys), stored)
+        return add_events(stored, events, keys)
 
     def _keep_rosters(self, match_lines: DataFrame, batch_id: int) -> None:
         folder = f"{self.output}/rosters/batch-{batch_id:08d}"
@@ -142,8 +141,7 @@ class PerMatchScores(MixedFeedJob):
 
     def update(self, batch: MixedBatch, batch_id: int) -> None:
         rosters = latest_records(self.rosters, batch, batch.matches, batch_id)
-        stored = self.scores.read(batch_id, matching=batch.matches)
-        totals = pool_counters(MATCH_PLAYER, count_events(batch.events), stored)
+        totals = add_events(self.scores.read(batch_id, matching=batch.matches), batch.events)
         self.scores.upsert(with_playing_time(with_scores(totals), rosters), batch_id)
 
     def result(self) -> DataFrame:
