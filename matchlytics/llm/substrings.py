@@ -81,7 +81,8 @@ def remove_repeated_passages(
     docs = one_row_per_id(docs)
     spans = _repeated_spans(texts_of(docs), window, bytes_per_bucket)
     spans = spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(array(start, stop))) AS spans"))
-    marked = set_aside(docs, "n_removed", "removed_spans").join(spans, "doc_id", "left")
+    # Spans grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    marked = set_aside(docs, "n_removed", "removed_spans").join(spans.hint("shuffle_hash"), "doc_id", "left")
     affected_text = F.expr("IF(spans IS NULL, NULL, binary(row.text))")
     cut = marked.withColumn("cut", F.arrow_udf(_cut_texts, _CUT_TEXT)(affected_text, "spans"))
     cut = cut.withColumn("row", F.col("row").withField("text", F.expr("coalesce(string(cut.text), row.text)")))
