@@ -3,26 +3,38 @@
 The method is from Weber, Schek and Blott, "A Quantitative Analysis and Performance Study for
 Similarity-Search Methods in High-Dimensional Spaces" (1998). The distance here is the negated score,
 so their order of lower bounds is the order of highest possible scores.
+
+1. Each block of vectors is quantised to cells, a byte per component.
+2. Every query scans all cells. That assures it of a kth score, and leaves the few blocks that may reach it.
+3. The query visits just those, and reads their exact vectors, most promising first, until its result is certain.
+
+Only the scan sets all queries against all rows, and no exact vector takes part in it.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchlytics.llm.corpus import one_row_per_id
-from matchlytics.operators.keyed import top_per_key
+from matchlytics.operators.keyed import lookup_join, task_count, top_per_key
+from matchlytics.sources.storage import stored
 
 CELL_BITS = 6
 BLOCK_ROWS = 8192
 
+_BLOCKS_PER_STRIPE = 32
+_RUNS_PER_BLOCK = 16
 _QUERIES_AT_ONCE = 64
 _MAX_READS_AT_ONCE = 256
 _NO_SCORE = -(2**63) + 1
 _RESULT = ["query_id", "vec_id", "score"]
+_PACKED_CELLS = "block INT, ids BINARY, origin BINARY, widths BINARY, numbers BINARY"
+_BOUNDS = "query_id BIGINT, block INT, floor DOUBLE, ceiling DOUBLE"
 
 
 def fixed_point_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -40,39 +52,113 @@ def fixed_point_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs come from :func:`fixed_point_vectors`. Every block of queries meets every block of
-    vectors in a task of its own, which returns ``k`` rows per query however many vectors are alike.
+    Both inputs come from :func:`fixed_point_vectors`. A task holds about ``block_rows`` queries and
+    as many exact vectors, however many of either are alike.
 
     A query never finds the vector with its own id, and ties go to the smaller id. A shorter vector
-    counts as padded with zeros. Scores that might not fit in 64 bits raise an error rather than wrap.
+    counts as padded with zeros, and no queries or no vectors give no rows. Scores that might not fit
+    in 64 bits raise an error rather than wrap.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, vector_blocks = (max(math.ceil(rows.count() / block_rows), 1) for rows in (queries, vectors))
+    queries = stored(queries.selectExpr("vec_id AS query_id", "vector AS query"))
+    # Equal vectors tie, so no query can reach past their first k, or one more if it is among them.
+    vectors = stored(top_per_key(vectors.select("vec_id", "vector"), ["vector"], ["vec_id"], k + 1).drop("place"))
+    vectors = vectors.withColumn("block", F.expr(_dealt("vec_id", _block_count(vectors, block_rows))))
+    visits = stored(promising_blocks(queries, vectors, k, block_rows))
+    found = _read_exactly(visits, queries, vectors, k, block_rows)
+    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def promising_blocks(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each ``query_id`` with every ``block`` whose cells may reach the kth score that the query is ``assured`` of.
+
+    A tile scans a stripe of blocks for one block of queries, and reports only what it cannot rule out itself.
+    """
+
+    def quantise(block: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_file_of(block).cells.packed()]).add_column(0, "block", block["block"][:1])
+
+    def scan_tile(tile_queries: pa.Table, stripe: pa.Table) -> pa.Table:
+        return _scan(tile_queries, stripe, k)
+
+    cells = stored(vectors.groupBy("block").applyInArrow(quantise, _PACKED_CELLS))
+    blocks, query_blocks = (cells.agg(F.max("block")).first()[0] or 0) + 1, _block_count(queries, block_rows)
+    to_fill_tasks = math.ceil(task_count(cells.sparkSession) / query_blocks)
+    stripes = max(math.ceil(blocks / _BLOCKS_PER_STRIPE), min(blocks, to_fill_tasks))
+    queries = queries.selectExpr("*", f"{_dealt('query_id', query_blocks)} AS part", f"{_each_of(stripes)} AS stripe")
+    cells = cells.selectExpr("*", f"{_each_of(query_blocks)} AS part", f"block % {stripes} AS stripe")
+    bounds = stored(_tiles(queries, "stripe").cogroup(_tiles(cells, "stripe")).applyInArrow(scan_tile, _BOUNDS))
 
-    def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        return rows.selectExpr(
-            "vec_id",
-            "vector",
-            f"int(pmod(xxhash64(vec_id), {own_blocks})) AS {own}",
-            f"explode(sequence(0, {other_blocks - 1})) AS {other}",
-        ).groupBy("query_block", "vector_block")
+    kth = top_per_key(bounds, ["query_id"], [F.desc("floor")], k).where(f"place = {k}")
+    bounds = bounds.join(kth.selectExpr("query_id", "floor AS assured"), "query_id", "left")
+    reaching = bounds.fillna(-math.inf, ["assured"]).where("ceiling >= assured")
+    return reaching.select("query_id", "block", "assured").distinct()
 
-    def search_tile(tile_queries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
+
+def _scan(queries: pa.Table, stripe: pa.Table, k: int) -> pa.Table:
+    """Bounds on each query's best score in every run of vectors that may hold one of its best ``k`` in a stripe."""
+    query_ids = queries["query_id"].to_numpy()
+    floors, ceilings = np.full((2, len(queries), _RUNS_PER_BLOCK * max(len(stripe), 1)), -np.inf)
+    for number, cells in enumerate(map(Cells.unpacked, stripe.to_pylist() if len(queries) else [])):
+        matrix = _matrix(queries["query"], len(cells.origin))
+        runs = slice(number * _RUNS_PER_BLOCK, (number + 1) * _RUNS_PER_BLOCK)
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            floors[some, runs], ceilings[some, runs] = cells.best_of_runs(query_ids[some], matrix[some])
+    query, run = np.nonzero((ceilings >= _kth_highest(floors, k)[:, None]) & np.isfinite(ceilings))
+    block = stripe["block"].to_numpy()[run // _RUNS_PER_BLOCK]
+    bounds = {"query_id": query_ids[query], "block": block, "floor": floors[query, run]}
+    return pa.table(bounds | {"ceiling": ceilings[query, run]})
+
+
+def _read_exactly(visits: DataFrame, queries: DataFrame, vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """At most ``k`` exact scores for each visit. A block that many queries visit is searched in several parts."""
+
+    def search_tile(visitors: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
-        if len(tile_queries) and len(tile_vectors):
-            width = pc.max(pc.list_value_length(tile_vectors["vector"])).as_py()
-            index = ApproximationFile(tile_vectors["vec_id"].to_numpy(), _matrix(tile_vectors["vector"], width))
-            for some in tile_queries.to_batches(_QUERIES_AT_ONCE):
-                found.append(index.search(some["vec_id"].to_numpy(), _matrix(some["vector"], width), k))
+        if len(visitors):
+            file = _file_of(block)
+            for some in visitors.to_batches(_QUERIES_AT_ONCE):
+                matrix = _matrix(some["query"], len(file.cells.origin))
+                found.append(file.search(some["query_id"].to_numpy(), matrix, k, some["assured"].to_numpy()))
         return pa.table(list(np.hstack(found)), names=_RESULT)
 
-    tiles = in_tiles(queries, "query_block", query_blocks, "vector_block", vector_blocks).cogroup(
-        in_tiles(vectors.toDF(*vectors.columns), "vector_block", vector_blocks, "query_block", query_blocks)
-    )
-    found = tiles.applyInArrow(search_tile, ", ".join(f"{name} BIGINT" for name in _RESULT))
-    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    parts = visits.groupBy("block").agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS parts"))
+    visitors = lookup_join(visits, parts, ["block"], "inner").join(queries, "query_id")
+    visitors = visitors.selectExpr("query_id", "query", "assured", "block", f"{_dealt('query_id', 'parts')} AS part")
+    visited = vectors.join(parts, "block").selectExpr("vec_id", "vector", "block", f"{_each_of('parts')} AS part")
+    tiles = _tiles(visitors, "block").cogroup(_tiles(visited, "block"))
+    return tiles.applyInArrow(search_tile, ", ".join(f"{name} BIGINT" for name in _RESULT))
+
+
+def _tiles(rows: DataFrame, key: str) -> GroupedData:
+    """Rows by ``key`` and ``part``. Tiles are small for the work they take, so Spark must not merge their tasks."""
+    return rows.repartition(task_count(rows.sparkSession), key, "part").groupBy(key, "part")
+
+
+def _block_count(rows: DataFrame, block_rows: int) -> int:
+    return max(math.ceil(rows.count() / block_rows), 1)
+
+
+def _dealt(id_column: str, parts: int | str) -> str:
+    return f"int(pmod(xxhash64({id_column}), {parts}))"
+
+
+def _each_of(parts: int | str) -> str:
+    return f"explode(sequence(0, {parts} - 1))"
+
+
+def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
+    """For each row, or minus infinity if rows are shorter than ``k``."""
+    return np.partition(values, -k, axis=1)[:, -k] if values.shape[1] >= k else np.full(len(values), -np.inf)
+
+
+def _file_of(block: pa.Table) -> "ApproximationFile":
+    block = block.sort_by("vec_id")
+    width = pc.max(pc.list_value_length(block["vector"])).as_py()
+    return ApproximationFile(block["vec_id"].to_numpy(), _matrix(block["vector"], width))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -81,34 +167,75 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(vectors).fill_null(0).to_numpy().reshape(len(vectors), -1)
 
 
+class Cells(NamedTuple):
+    """An even grid of ``CELL_BITS`` bits per dimension, and the ``numbers`` of the cell that each vector lies in."""
+
+    ids: np.ndarray
+    origin: np.ndarray
+    widths: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> "Cells":
+        """The cells of some vectors, in a grid that just spans them."""
+        origin = vectors.min(axis=0).astype(float)
+        widths = np.maximum(vectors.max(axis=0) - origin, 1) / 2**CELL_BITS
+        return cls(ids, origin, widths, np.minimum((vectors - origin) // widths, 2**CELL_BITS - 1).astype(np.uint8))
+
+    def packed(self) -> dict[str, bytes]:
+        """The fields as one row of binary columns."""
+        return {name: values.tobytes() for name, values in self._asdict().items()}
+
+    @classmethod
+    def unpacked(cls, row: dict[str, bytes]) -> "Cells":
+        """The inverse of :meth:`packed`."""
+        ids, numbers = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["numbers"], np.uint8)
+        return cls(ids, np.frombuffer(row["origin"]), np.frombuffer(row["widths"]), numbers.reshape(len(ids), -1))
+
+    def estimates(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's score with the centre of each cell, and how far a true score can lie from it."""
+        magnitudes = np.maximum(np.abs(self.origin), np.abs(self.origin + self.widths * 2**CELL_BITS))
+        largest = np.abs(queries.astype(float)) @ magnitudes
+        if largest.max() >= 2**62:
+            raise OverflowError("scores may not fit in 64 bits; use a smaller scale")
+        steps = queries * self.widths
+        centres = steps @ self.numbers.astype(float).T
+        centres += (queries @ (self.origin + self.widths / 2))[:, None]
+        rounding = 1e-9 * largest + 0.25
+        return centres, (np.abs(steps).sum(axis=1) / 2 + rounding)[:, None]
+
+    def best_of_runs(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds on each query's best score in each of some runs of rows. Any k floors stand for k vectors."""
+        centres, radii = self.estimates(queries)
+        centres[query_ids[:, None] == self.ids] = -np.inf
+        runs = np.array_split(centres, _RUNS_PER_BLOCK, axis=1)
+        best = np.column_stack([run.max(axis=1, initial=-np.inf) for run in runs])
+        return best - radii, best + radii
+
+
 class ApproximationFile:
-    """A block of vectors, with the cell of an even grid that each lies in at ``CELL_BITS`` bits per dimension."""
+    """A block of exact vectors with their ``cells``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._magnitudes = np.abs(vectors.astype(float)).max(axis=0)
-        self._origin = vectors.min(axis=0).astype(float)
-        self._cell_widths = np.maximum(vectors.max(axis=0) - self._origin, 1) / 2**CELL_BITS
-        self._cells = np.minimum((vectors - self._origin) // self._cell_widths, 2**CELL_BITS - 1).astype(np.uint8)
+        self._ids, self._vectors, self.cells = ids, vectors, Cells.of(ids, vectors)
         self.exact_reads = 0
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest score that each query can have with a vector in each row's cell."""
-        largest = np.abs(queries.astype(float)) @ self._magnitudes
-        if largest.max() >= 2**62:
-            raise OverflowError("scores may not fit in 64 bits; use a smaller scale")
-        steps = queries * self._cell_widths
-        centres = (queries @ self._origin)[:, None] + steps @ (self._cells.T + 0.5)
-        rounding = 1e-9 * largest + 0.25
-        radii = (np.abs(steps).sum(axis=1) / 2 + rounding)[:, None]
+        centres, radii = self.cells.estimates(queries)
         return centres - radii, centres + radii
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """Query ids, vector ids and scores of each query's best ``k``, as three rows."""
-        candidates, ceilings = self._candidates(query_ids, queries, k)
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, assured: np.ndarray | float = -np.inf
+    ) -> np.ndarray:
+        """Three rows: query ids, vector ids and scores of each query's best ``k`` that reach its ``assured`` score."""
+        candidates, ceilings = self._candidates(query_ids, queries, k, assured)
         best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
         read, step = 0, k
-        while read < candidates.shape[1] and len(unsure := np.flatnonzero(ceilings[:, read] >= best_scores[:, -1])):
+        while read < candidates.shape[1]:
+            unsure = np.flatnonzero(ceilings[:, read] >= np.maximum(best_scores[:, -1], assured))
+            if not len(unsure):
+                break
             rows = candidates[unsure, read : read + step]
             scores = np.einsum("qd,qrd->qr", queries[unsure], self._vectors[rows])
             scores[self._ids[rows] == query_ids[unsure, None]] = _NO_SCORE
@@ -118,17 +245,18 @@ class ApproximationFile:
             best_ids[unsure] = np.take_along_axis(ids, best, 1)
             self.exact_reads += rows.size
             read, step = read + step, min(2 * step, _MAX_READS_AT_ONCE)
-        query, place = np.nonzero(best_scores != _NO_SCORE)
+        query, place = np.nonzero((best_scores != _NO_SCORE) & (best_scores >= np.reshape(assured, (-1, 1))))
         return np.stack([query_ids[query], best_ids[query, place], best_scores[query, place]])
 
-    def _candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, assured: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that the cells cannot rule out for each query, most promising first, and their upper bounds."""
         floors, ceilings = self.bounds(queries)
         own = query_ids[:, None] == self._ids
         floors[own] = ceilings[own] = -np.inf
-        kth = max(len(self._ids) - k, 0)
-        assured = np.partition(floors, kth, axis=1)[:, kth, None]
-        most = (ceilings >= assured).sum(axis=1).max()
+        assured = np.maximum(_kth_highest(floors, k), assured)
+        most = (ceilings >= assured[:, None]).sum(axis=1).max(initial=1)
         rows = np.argpartition(-ceilings, most - 1, axis=1)[:, :most]
         rows = np.take_along_axis(rows, np.argsort(-np.take_along_axis(ceilings, rows, 1), axis=1), 1)
         return rows, np.take_along_axis(ceilings, rows, 1)

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchlytics.llm import queries
-from matchlytics.llm.vector_search import ApproximationFile, fixed_point_vectors, top_k
+from matchlytics.llm.vector_search import ApproximationFile, fixed_point_vectors, promising_blocks, top_k
 from tests.llm.corpora import rows_by_sql
 from tests.support import assert_same_rows
 
@@ -51,6 +52,39 @@ def test_bounds_hold_and_spare_most_exact_reads():
     assert index.exact_reads < 0.02 * scores.size
 
 
+def vector_table(spark, matrix: np.ndarray):
+    return spark.createDataFrame(pa.table({"vec_id": range(len(matrix)), "vector": matrix.tolist()}))
+
+
+def test_the_cells_send_a_query_to_few_blocks_and_to_all_that_it_needs(spark):
+    matrix, blocks = np.random.default_rng(2).integers(-500, 500, (6000, 16)), 300
+    vectors = vector_table(spark, matrix).selectExpr("*", f"int(vec_id % {blocks}) AS block")
+    asking = vectors.where("vec_id < 40").selectExpr("vec_id AS query_id", "vector AS query")
+    visits = promising_blocks(asking, vectors, 3, block_rows=16).collect()
+    scores = (matrix[:40] @ matrix.T).astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :3]
+    needed = {(query, vec_id % blocks) for query in range(40) for vec_id in best[query]}
+    assert needed <= {(visit.query_id, visit.block) for visit in visits}
+    assert all(visit.assured <= scores[visit.query_id, best[visit.query_id, -1]] for visit in visits)
+    assert len(visits) < 0.05 * 40 * blocks
+
+
+@pytest.mark.parametrize("giants", [0, 1])
+def test_ties_across_blocks_and_a_block_that_every_query_visits(spark, giants):
+    matrix = np.random.default_rng(3).integers(0, 3, (240, 5))
+    matrix[:giants] = 10**6
+    vectors = vector_table(spark, matrix)
+    expected = best_by_brute_force(dict(enumerate(matrix.tolist())), 2)
+    assert_same_rows(top_k(vectors, vectors, 2, block_rows=24), expected)
+
+
+def test_blocks_of_one_row_leave_some_tiles_empty(spark):
+    matrix = np.random.default_rng(4).integers(-9, 9, (9, 3))
+    vectors = vector_table(spark, matrix)
+    assert_same_rows(top_k(vectors, vectors, 4, block_rows=1), best_by_brute_force(dict(enumerate(matrix.tolist())), 4))
+
+
 def test_scores_that_could_wrap_are_refused():
     vectors = np.full((2, 4), 2**31)
     with pytest.raises(OverflowError):
