@@ -84,10 +84,12 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: f
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
-    """The documents that :func:`score_quality` keeps, each once and with its columns unchanged."""
-    docs = one_row_per_id(docs)
-    rejected = _score(texts_of(docs), rules, min_quality).where("NOT kept").select("doc_id")
-    return set_aside(docs).join(rejected, "doc_id", "left_anti").select("row.*")
+    """The documents that :func:`score_quality` keeps, each once and with its columns unchanged.
+
+    Rows are stored beside their statistics while the model is fitted, so the verdict is a filter and needs no join.
+    """
+    rows = set_aside(one_row_per_id(docs)).withColumn("text", F.expr("coalesce(string(row.text), '')"))
+    return _score(rows, rules, min_quality).where("kept").select("row.*")
 
 
 def _score(texts: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataFrame:
@@ -98,10 +100,9 @@ def _score(texts: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataF
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
-    """The counts that rules vote on, each computed within its row. Only lines with a word count as lines."""
+    """The rows with, in place of ``text``, the counts that rules vote on. Only lines with a word count as lines."""
     parts = texts.select(
-        "doc_id",
-        "text",
+        "*",
         words_of("text").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
@@ -117,7 +118,8 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\s]")),
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))),
     }
-    return _with_repeat_words(parts).select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()))
+    statistics = (count.cast("long").alias(name) for name, count in counts.items())
+    return _with_repeat_words(parts).select(*texts.drop("text").columns, *statistics)
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:

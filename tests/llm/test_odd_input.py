@@ -77,3 +77,12 @@ def test_the_sql_only_operators_run_no_python(tables, name, monkeypatch):
     for module in (lines, quality):
         monkeypatch.setattr(module, "stored", lambda rows: rows)
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", executed_plan(OPERATORS[name](tables[0])))
+
+
+def test_the_quality_verdict_needs_no_join_or_shuffle_of_texts(tables):
+    assert not re.search("Join|Exchange", executed_plan(quality.keep_good_documents(tables[0])))
+
+
+def test_the_quality_filter_keeps_a_column_of_untyped_nulls(tables):
+    kept = quality.keep_good_documents(tables[0].where("doc_id = 1").withColumn("note", F.lit(None)))
+    assert [(row.doc_id, row.note) for row in kept.collect()] == [(1, None)]
