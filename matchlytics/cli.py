@@ -32,6 +32,9 @@ BATCH_JOBS = {
     "upsert-register": (register.upsert_register, ["players", "delivery"]),
 }
 
+# The choices that some batch jobs offer, the default first.
+BATCH_OPTIONS = {"build-feed": {"compression": ["none", "gzip"]}}
+
 # Each streaming job and the static tables it takes beside the feed.
 FEED_JOBS = {
     "feed-ingest": (ingest.FeedIngest, {}),
@@ -80,7 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", metavar="LOCATION", help="a new folder for the whole result, as Parquet")
 
     for name, (job, inputs) in BATCH_JOBS.items():
-        command(name, partial(_run_batch_job, job, inputs), job, [*inputs, "output"])
+        options = BATCH_OPTIONS.get(name, {})
+        batch = command(name, partial(_run_batch_job, job, [*inputs, *options]), job, [*inputs, "output"])
+        for option, choices in options.items():
+            batch.add_argument(f"--{option}", choices=choices, default=choices[0])
 
     run_fit = partial(_run_batch_job, models.fit_model, ["model", "data", "train_before"])
     fit = command("fit-model", run_fit, models.fit_model, ["data", "output"])

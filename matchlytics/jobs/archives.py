@@ -77,20 +77,24 @@ def compact_archive(spark: SparkSession, events: str, output: str) -> DataFrame:
     return SnapshotTable(spark, f"{output}/events").publish(compact_events(read_table(spark, "match_events", events)))
 
 
-def build_feed(spark: SparkSession, events: str, records: str, output: str) -> DataFrame:
+def build_feed(spark: SparkSession, events: str, records: str, output: str, compression: str = "none") -> DataFrame:
     """Write the archives as feed text, in parts per archive file, and return the numbered lines.
 
     Each version of ``output/feed`` holds the ``text``, the same ``lines`` as a table, and a ``manifest``
     that names the archive file of every folder of text. A part is named after its first line, so in
     the order of their names the parts give the whole file.
+
+    Plain text is many times the size of the archives. With ``compression="gzip"`` each part is a ``.txt.gz``
+    file of the same lines, which text readers and streams take as they take a plain one.
     """
     lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
     layout = {"folder": F.expr(_FEED_FOLDER), "part": F.lpad("first_line", 15, "0")}
     feeds, result = VersionedFolder(spark, f"{output}/feed"), lines.drop("first_line")
     with cached(lines) as encoded, feeds.new_version() as version:
         in_order = encoded.withColumns(layout).sortWithinPartitions(*layout, "line_pos")
-        in_order.select(*layout, "line_text").write.partitionBy(*layout).text(f"{version}/text")
-        encoded.drop("first_line").write.parquet(f"{version}/lines")
+        text = in_order.select(*layout, "line_text").write.partitionBy(*layout)
+        text.option("zlib.compress.level", "BEST_SPEED").text(f"{version}/text", compression=compression)
+        encoded.drop("first_line").write.parquet(f"{version}/lines", compression="zstd")
         manifest = encoded.groupBy("archive_file").agg(F.expr("count(*) AS lines"))
         manifest.withColumn("folder", layout["folder"]).write.parquet(f"{version}/manifest")
     return spark.read.schema(result.schema).parquet(f"{feeds.current_folder()}/lines")

@@ -1,5 +1,6 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,9 @@ from matchlytics.sources.storage import materialize
 
 Columns = Sequence[Column | str]
 
+TASK_ROWS_SETTING = "spark.matchlytics.taskRows"
+DEFAULT_TASK_ROWS = 262_144
+
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, place: str = "place") -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``place``.
@@ -60,6 +64,27 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks so many rows need: one per core, or more if that leaves each too many."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows(spark)))
+
+
+def deal_out(rows: DataFrame, keys: Columns, row_count: int) -> DataFrame:
+    """Shuffle up to ``row_count`` rows by their keys, so that more rows mean more tasks rather than larger ones.
+
+    A window or aggregate over these keys then needs no shuffle of its own. That shuffle would size its
+    tasks by compressed bytes, which say little about the memory it takes to sort the rows.
+    """
+    if row_count <= task_rows(rows.sparkSession):
+        return rows
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
+
+
 def underuses_cores(rows: DataFrame) -> bool:
     """Whether a plain scan has fewer splits than the cluster has cores."""
     return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism

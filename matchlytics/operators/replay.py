@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.operators.keyed import lookup_join
+from matchlytics.operators.keyed import deal_out, lookup_join
 from matchlytics.operators.records import EVENT, MATCH, event_json, match_json
 from matchlytics.operators.sequences import Running, Sequences, max_group_rows
 from matchlytics.operators.versions import first_records
@@ -19,7 +19,7 @@ def match_runs(events: DataFrame) -> DataFrame:
     in_range = Window.partitionBy("archive_file", "range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     changes = "NOT match_id <=> lag(match_id) OVER (PARTITION BY archive_file, range ORDER BY seq)"
     pieces = materialize(
-        _with_range(events)
+        deal_out(_with_range(events), ["archive_file", "range"], events.count())
         .withColumn("changes", F.expr(changes))
         .withColumn("piece", F.count_if("changes").over(in_range))
         .groupBy("archive_file", "range", "piece", "match_id")
@@ -48,8 +48,9 @@ def interleave_feed(events: DataFrame, records: DataFrame) -> DataFrame:
     rows = events.selectExpr("*", "true AS is_event", "seq AS source_seq")
     rows = _with_range(rows.unionByName(materialize(headings), allowMissingColumns=True))
     so_far = "OVER (PARTITION BY archive_file, first_line ORDER BY seq, is_event ROWS UNBOUNDED PRECEDING)"
+    in_parts = rows.join(stored(_plan_parts(rows)), ["archive_file", "range"])
     return (
-        rows.join(stored(_plan_parts(rows)), ["archive_file", "range"])
+        deal_out(in_parts, ["archive_file", "first_line"], events.count())
         .selectExpr(
             "*",
             f"first_line - 1 + count(source_seq) {so_far} AS line_pos",

@@ -24,8 +24,8 @@ def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archives as a mixed feed, each run of a match's events behind its record, and return the lines."""
-    location = Tables(spark, data_dir).location
-    return build_feed(spark, location("match_events"), location("match_records"), scratch_folder(spark, "feed"))
+    location, output = Tables(spark, data_dir).location, scratch_folder(spark, "feed")
+    return build_feed(spark, location("match_events"), location("match_records"), output, compression="gzip")
 
 
 def archive_replay_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """What the batch jobs write, and what a second run does to it."""
 
+import gzip
 import json
 
 from matchlytics.jobs.archives import build_feed, compact_archive, load_archive
 from matchlytics.jobs.register import load_register, upsert_register
 from matchlytics.jobs.scores import backfill_scores
+from matchlytics.operators.keyed import TASK_ROWS_SETTING
 from matchlytics.operators.sequences import MAX_GROUP_ROWS_SETTING
 from matchlytics.sources.files import read_players
 from matchlytics.sources.outputs import SnapshotTable
@@ -66,6 +68,22 @@ def test_an_archive_file_with_sparse_positions_and_a_long_name_gives_one_part(sp
     assert feed_folders(spark, tmp_path) == {"a/" * 200: part.parents[1].name.removeprefix("folder=")}
 
 
+def test_a_compressed_feed_holds_the_same_lines_in_a_fraction_of_the_space(spark, configure, tmp_path):
+    configure({MAX_GROUP_ROWS_SETTING: 200})
+    rows = [event(number, match_id=number // 70, archive_file="a") for number in range(600)]
+    events = write_table(tmp_path / "events.parquet", "match_events", rows)
+    records = write_table(tmp_path / "records.parquet", "match_records", [record(1), record(5)])
+    plain_lines = build_feed(spark, events, records, f"{tmp_path}/plain")
+    configure({TASK_ROWS_SETTING: 200})
+    assert_same_rows(build_feed(spark, events, records, f"{tmp_path}/packed", compression="gzip"), plain_lines)
+
+    plain = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("plain/**/*.txt")))
+    packed = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("packed/**/*.txt.gz")))
+    assert len(plain.splitlines()) == 602
+    assert gzip.decompress(packed) == plain
+    assert len(packed) < len(plain) / 5
+
+
 def test_the_rebuilt_feed_decodes_to_its_sources(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
     sources = {
