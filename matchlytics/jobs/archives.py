@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlytics.functions.strict_json import allow_repeated_keys
 from matchlytics.operators import archives
 from matchlytics.operators.replay import interleave_feed
+from matchlytics.operators.sequences import max_group_rows
 from matchlytics.operators.versions import compact_events
 from matchlytics.sources.files import read_archive_files
 from matchlytics.sources.outputs import RunTables, SnapshotTable, VersionedFolder
@@ -77,7 +78,9 @@ def compact_archive(spark: SparkSession, events: str, output: str) -> DataFrame:
     return SnapshotTable(spark, f"{output}/events").publish(compact_events(read_table(spark, "match_events", events)))
 
 
-def build_feed(spark: SparkSession, events: str, records: str, output: str, compression: str = "none") -> DataFrame:
+def build_feed(
+    spark: SparkSession, events: str, records: str, output: str, compression: str = "none", bundled: bool = False
+) -> DataFrame:
     """Write the archives as feed text, in parts per archive file, and return the numbered lines.
 
     Each version of ``output/feed`` holds the ``text``, the same ``lines`` as a table, and a ``manifest``
@@ -86,15 +89,23 @@ def build_feed(spark: SparkSession, events: str, records: str, output: str, comp
 
     Plain text is many times the size of the archives. With ``compression="gzip"`` each part is a ``.txt.gz``
     file of the same lines, which text readers and streams take as they take a plain one.
+
+    Many small archive files give as many small parts. If ``bundled``, parts share a folder instead. Its files
+    hold them in order of archive file and first line, and the manifest has a row for each part.
     """
     lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
-    layout = {"folder": F.expr(_FEED_FOLDER), "part": F.lpad("first_line", 15, "0")}
+    if bundled:
+        layout, listed = {"folder": F.lpad(F.spark_partition_id(), 9, "0")}, ["archive_file", "first_line"]
+    else:
+        layout, listed = {"folder": F.expr(_FEED_FOLDER), "part": F.lpad("first_line", 15, "0")}, ["archive_file"]
     feeds, result = VersionedFolder(spark, f"{output}/feed"), lines.drop("first_line")
     with cached(lines) as encoded, feeds.new_version() as version:
-        in_order = encoded.withColumns(layout).sortWithinPartitions(*layout, "line_pos")
+        in_order = encoded.withColumns(layout).sortWithinPartitions(*layout, "archive_file", "line_pos")
         text = in_order.select(*layout, "line_text").write.partitionBy(*layout)
+        if bundled:
+            text = text.option("maxRecordsPerFile", max_group_rows(spark))
         text.option("zlib.compress.level", "BEST_SPEED").text(f"{version}/text", compression=compression)
         encoded.drop("first_line").write.parquet(f"{version}/lines", compression="zstd")
-        manifest = encoded.groupBy("archive_file").agg(F.expr("count(*) AS lines"))
-        manifest.withColumn("folder", layout["folder"]).write.parquet(f"{version}/manifest")
+        manifest = encoded.groupBy(*listed, layout["folder"].alias("folder")).agg(F.expr("count(*) AS lines"))
+        manifest.select(*listed, "lines", "folder").write.parquet(f"{version}/manifest")
     return spark.read.schema(result.schema).parquet(f"{feeds.current_folder()}/lines")

@@ -22,7 +22,7 @@ def replay_archive(spark: SparkSession, archive: str, checkpoint: str, output: s
     replay = f"{output}/{name}"
     feeds = VersionedFolder(spark, f"{replay}/feed")
     if not feeds.exists():
-        build_feed(spark, loaded.location("events"), loaded.location("matches"), replay)
+        build_feed(spark, loaded.location("events"), loaded.location("matches"), replay, bundled=True)
 
     job, lines = PerMatchScores(spark, f"{replay}/scoring"), stream_text_files(spark, f"{feeds.current_folder()}/text")
     run_on_raw_lines(job, lines, f"{replay}/log", f"{checkpoint}/{name}", until_caught_up=True)

@@ -10,6 +10,7 @@ from matchlytics.jobs.archives import LoadedArchive, load_archive
 from matchlytics.jobs.recovery import recover_quarantine
 from matchlytics.jobs.replay import replay_archive
 from matchlytics.jobs.scores import backfill_scores
+from matchlytics.operators.keyed import task_count
 from matchlytics.sources.tables import Tables, read_table
 from tests.builders import as_delivered, event, line, record, team, write_table
 from tests.support import assert_same_rows
@@ -93,6 +94,24 @@ def test_a_replay_gives_the_scores_worked_out_by_hand_and_a_rerun_changes_nothin
     assert spark.read.parquet(str(quarantine)).count() == 1
 
 
+def test_a_replay_of_many_small_files_writes_their_lines_in_order_into_few(spark, tmp_path):
+    write_archive(tmp_path / "in" / "matches.json", *(record(match) for match in range(200)))
+    for match in range(200):
+        write_archive(tmp_path / "in" / f"events_{match}.json", *(event(player, match_id=match) for player in (2, 1)))
+    scores = replay_archive(spark, f"{tmp_path}/in", f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+    expected = [(match, player, 1) for match in range(200) for player in (1, 2)]
+    assert sorted(scores.select("match_id", "player_id", "events").collect()) == expected
+
+    (feed,) = tmp_path.glob("out/replay-*/feed/v*")
+    files = sorted(feed.glob("text/**/*.txt"))
+    assert len(files) <= task_count(spark)
+    listed = spark.read.parquet(f"{feed}/lines").join(spark.read.parquet(f"{feed}/manifest"), "archive_file")
+    in_order = listed.orderBy("folder", "archive_file", "line_pos").collect()
+    written = [(file.parent.name, text) for file in files for text in file.read_text().splitlines()]
+    assert len(written) == 600
+    assert written == [(f"folder={row.folder}", row.line_text) for row in in_order]
+
+
 def test_a_replay_scores_like_the_batch_job_on_the_loaded_tables(spark, league_dir, tmp_path):
     archive, output = Tables(spark, league_dir).location("archive_files"), f"{tmp_path}/out"
     replayed = replay_archive(spark, archive, f"{tmp_path}/checkpoint", output)
