@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchlytics.codes import UNKNOWN_PLAYER
 from matchlytics.functions.clock import millis_apart
 from matchlytics.operators.events import placed_in_time
+from matchlytics.operators.keyed import deal_out, per_key
 from matchlytics.operators.play import PERIOD
 from matchlytics.operators.versions import current_events_where
 
@@ -23,18 +24,10 @@ _STRETCH = (*PERIOD, "stretch")
 
 def duel_pairs(events: DataFrame) -> DataFrame:
     """One row per pair of two identified players, the lower id first, and whether each claims the win."""
-    # Of a team's duels at one instant only the first loaded can be anybody's nearest.
-    duels = (
-        placed_in_time(current_events_where(events, "is_duel"))
-        .groupBy(*PERIOD, "team_id", "event_sec")
-        .agg(
-            F.expr("min(seq) AS seq"),
-            F.expr("min_by(player_id, seq) AS player_id"),
-            F.expr("min_by(duel_won, seq) AS won"),
-        )
-    )
+    duels = per_key(placed_in_time(current_events_where(events, "is_duel")), PERIOD, _first_per_instant, census=events)
     first, last = (_stretch_of(f"event_sec + {shift}D") for shift in (-_PADDING_SECONDS, _PADDING_SECONDS))
-    chosen = _with_nearest(duels.withColumn("stretch", F.expr(f"explode(sequence({first}, {last}))")))
+    padded = duels.withColumn("stretch", F.expr(f"explode(sequence({first}, {last}))"))
+    chosen = _with_nearest(deal_out(padded, _STRETCH, events.count()))
     # A pair is chosen from both sides, and reported by the stretch in which it begins.
     return (
         chosen.where(f"stretch = {_stretch_of('least(event_sec, nearest.event_sec)')}")
@@ -65,6 +58,15 @@ def head_to_head(events: DataFrame) -> DataFrame:
     )
 
 
+def _first_per_instant(duels: DataFrame) -> DataFrame:
+    """Of a team's duels at one instant only the first loaded can be anybody's nearest."""
+    return duels.groupBy(*PERIOD, "team_id", "event_sec").agg(
+        F.expr("min(seq) AS seq"),
+        F.expr("min_by(player_id, seq) AS player_id"),
+        F.expr("min_by(duel_won, seq) AS won"),
+    )
+
+
 def _stretch_of(seconds: str) -> str:
     return f"floor(({seconds}) / {_STRETCH_SECONDS})"
 

@@ -1,7 +1,7 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ Columns = Sequence[Column | str]
 TASK_ROWS_SETTING = "spark.matchlytics.taskRows"
 DEFAULT_TASK_ROWS = 262_144
 
+# Rows are counted in so many shares of the keys, which shows a hot key without a count for every key.
+KEY_SHARES = 1024
+
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, limit: int, place: str = "place") -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``place``.
@@ -85,6 +88,28 @@ def deal_out(rows: DataFrame, keys: Columns, row_count: int) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
 
 
+def per_key(
+    rows: DataFrame,
+    keys: Columns,
+    step: Callable[[DataFrame], DataFrame],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Run a ``step`` that treats each key on its own, where most keys have few rows, in tasks of bounded size.
+
+    Left alone, Spark first sorts or groups each whole split of the input, and spills it, to little gain.
+    That pays only for hot keys, so only their shares of the keys still go that way.
+
+    ``census`` is counted in place of ``rows`` if given, and has at least as many rows of every key.
+    """
+    share = F.pmod(F.xxhash64(*keys), KEY_SHARES)
+    sizes = dict((rows if census is None else census).groupBy(share).count().collect())
+    total = sum(sizes.values())
+    hot = [number for number, size in sizes.items() if size > total / KEY_SHARES + task_rows(rows.sparkSession)]
+    if not hot:
+        return step(deal_out(rows, keys, total))
+    return step(deal_out(rows.where(~share.isin(hot)), keys, total)).union(step(rows.where(share.isin(hot))))
+
+
 def underuses_cores(rows: DataFrame) -> bool:
     """Whether a plain scan has fewer splits than the cluster has cores."""
     return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.tags import tag_ids
 from matchlytics.operators.events import tag_flags
-from matchlytics.operators.keyed import first_per_key, lookup_join
+from matchlytics.operators.keyed import first_per_key, lookup_join, per_key
 
 
 def first_records(records: DataFrame) -> DataFrame:
@@ -37,13 +37,7 @@ def current_events_where(events: DataFrame, condition: str) -> DataFrame:
     A correction may change any field, so the condition cannot simply be applied first. Of the
     events that fail it, though, only id and position are shuffled.
     """
-    redelivered = (
-        events.where("event_uid IS NOT NULL")
-        .groupBy("event_uid")
-        .agg(F.expr("max(seq) AS last_seq"), F.expr("count(*) AS versions"))
-        .where("versions > 1")
-        .drop("versions")
-    )
+    redelivered = per_key(events.where("event_uid IS NOT NULL"), ["event_uid"], _redelivered)
     candidates = lookup_join(tag_flags(events).where(condition), redelivered, ["event_uid"])
     return candidates.where("last_seq IS NULL OR seq = last_seq").drop("last_seq")
 
@@ -66,5 +60,14 @@ def compact_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _redelivered(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy("event_uid")
+        .agg(F.expr("max(seq) AS last_seq"), F.expr("count(*) AS versions"))
+        .where("versions > 1")
+        .drop("versions")
+    )
+
+
 def _event_identity() -> list[Column]:
     return [F.expr("coalesce(event_uid, seq)"), F.expr("event_uid IS NULL")]
