@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.operators.keyed import lookup_join
+from matchlytics.operators.keyed import deal_out, lookup_join
 from matchlytics.operators.matches import team_results
 from matchlytics.sources.outputs import no_rows
 from matchlytics.sources.storage import exists, materialize, scratch_folder, stored
@@ -79,17 +79,17 @@ def duel_strengths(head_to_head: DataFrame, iterations: int = 20) -> DataFrame:
     points = "stack(2, player_a, a_wins + undecided / 2, player_b, b_wins + undecided / 2) AS (player_id, duel_points)"
     sides = stored(head_to_head.selectExpr("player_a", "player_b", "duels", points))
     totals = sides.groupBy("player_id").agg(F.expr("sum(duels) AS duels"), F.expr("sum(duel_points) AS duel_points"))
-    strengths = totals.selectExpr("player_id", "1D AS strength")
+    strengths, side_count = totals.selectExpr("player_id", "1D AS strength"), sides.count()
     for stretch in itertools.batched(range(iterations), STEPS_PER_CHECKPOINT):
         for _ in stretch:
-            strengths = _update_strengths(strengths, sides)
+            strengths = _update_strengths(strengths, sides, side_count)
         strengths = materialize(strengths)
     return totals.join(strengths, "player_id")
 
 
-def _update_strengths(strengths: DataFrame, sides: DataFrame) -> DataFrame:
+def _update_strengths(strengths: DataFrame, sides: DataFrame, side_count: int) -> DataFrame:
     return (
-        lookup_join(sides, strengths, ["player_id"], "inner")
+        deal_out(lookup_join(sides, strengths, ["player_id"], "inner"), ["player_a", "player_b"], side_count)
         .withColumn("exposure", F.expr("duels / sum(strength) OVER (PARTITION BY player_a, player_b)"))
         .groupBy("player_id")
         .agg(F.expr("(sum(duel_points) + 1) / (2 / (any_value(strength) + 1) + sum(exposure)) AS strength"))

@@ -1,6 +1,7 @@
 """More rows must mean more tasks rather than larger ones, and the same results."""
 
 import re
+import uuid
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.duels import duel_pairs
 from matchlytics.operators.keyed import TASK_ROWS_SETTING, per_key
+from matchlytics.operators.ratings import duel_strengths
 from tests.builders import event, frame
 from tests.support import executed_plan
 
@@ -24,6 +26,20 @@ def largest_task(rows):
     return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
 
 
+def widest_stage(spark, work):
+    """The result of ``work`` and the most tasks that any of its stages had."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
+    return result, max(stage.numTasks for stage in stages if stage)
+
+
 def one_duel_per_match(spark):
     sides = [(1, 10, [703]), (2, 20, [701])]
     rows = [event(p, 1, tags, team_id=team, match_id=match) for match in range(MATCHES) for p, team, tags in sides]
@@ -45,3 +61,12 @@ def test_duels_are_paired_in_tasks_of_bounded_size(spark):
     pairs = duel_pairs(one_duel_per_match(spark))
     assert sorted(pairs.collect()) == [(match, "1H", 1, 2, True, False) for match in range(MATCHES)]
     assert largest_task(pairs) <= TASK_ROWS
+
+
+def test_strengths_are_updated_in_more_tasks_for_more_opponents(spark):
+    columns = ("2 * id AS player_a", "2 * id + 1 AS player_b", "1 AS duels", "1 AS a_wins", "0 AS b_wins")
+    records = spark.range(0, MATCHES, 1, 2).selectExpr(*columns, "0 AS undecided")
+    rated, tasks = widest_stage(spark, lambda: duel_strengths(records, iterations=1).collect())
+    expected = {player: 2 / 3 if player % 2 else 4 / 3 for player in range(2 * MATCHES)}
+    assert {row.player_id: row.strength for row in rated} == pytest.approx(expected)
+    assert tasks >= 2 * MATCHES / TASK_ROWS
