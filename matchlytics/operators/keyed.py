@@ -77,15 +77,17 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows(spark)))
 
 
-def deal_out(rows: DataFrame, keys: Columns, row_count: int) -> DataFrame:
+def deal_out(rows: DataFrame, keys: Columns, row_count: int, by_range: bool = False) -> DataFrame:
     """Shuffle up to ``row_count`` rows by their keys, so that more rows mean more tasks rather than larger ones.
 
     A window or aggregate over these keys then needs no shuffle of its own. That shuffle would size its
-    tasks by compressed bytes, which say little about the memory it takes to sort the rows.
+    tasks by compressed bytes, which say little about the memory it takes to sort the rows. With ``by_range``
+    each task gets one range of the keys.
     """
     if row_count <= task_rows(rows.sparkSession):
-        return rows
-    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
+        return rows.repartitionByRange(*keys) if by_range else rows
+    shuffle = rows.repartitionByRange if by_range else rows.repartition
+    return shuffle(tasks_for(rows.sparkSession, row_count), *keys)
 
 
 def per_key(
@@ -93,6 +95,7 @@ def per_key(
     keys: Columns,
     step: Callable[[DataFrame], DataFrame],
     census: DataFrame | None = None,
+    by_range: bool = False,
 ) -> DataFrame:
     """Run a ``step`` that treats each key on its own, where most keys have few rows, in tasks of bounded size.
 
@@ -106,8 +109,9 @@ def per_key(
     total = sum(sizes.values())
     hot = [number for number, size in sizes.items() if size > total / KEY_SHARES + task_rows(rows.sparkSession)]
     if not hot:
-        return step(deal_out(rows, keys, total))
-    return step(deal_out(rows.where(~share.isin(hot)), keys, total)).union(step(rows.where(share.isin(hot))))
+        return step(deal_out(rows, keys, total, by_range))
+    is_hot = share.isin(hot)
+    return step(deal_out(rows.where(~is_hot), keys, total, by_range)).union(step(rows.where(is_hot)))
 
 
 def underuses_cores(rows: DataFrame) -> bool:

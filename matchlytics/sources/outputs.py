@@ -128,9 +128,13 @@ class KeyedTable:
         self.columns = no_rows(spark, schema).columns
         self._file_ranges = lru_cache(maxsize=64)(self._read_file_ranges)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run has."""
-        self._commit(self._stamped(rows, 0), 0)
+    def seed(self, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Store the starting rows, unless an earlier run has. Rows that come ``in_ranges`` of keys need no shuffle."""
+        self._commit(self._stamped(rows, 0), 0, in_ranges)
+
+    def is_seeded(self) -> bool:
+        """Whether starting rows have been stored."""
+        return storage.exists(self.spark, self._folder(0))
 
     def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same keys, unless an earlier attempt has.
@@ -205,7 +209,7 @@ class KeyedTable:
         return last_version(lambda version: storage.exists(self.spark, self._folder(version)))
 
     def _versions(self, last: int) -> list[int]:
-        return _versions_covering(last) + ([0] if storage.exists(self.spark, self._folder(0)) else [])
+        return _versions_covering(last) + ([0] if self.is_seeded() else [])
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{version}L AS version", "false AS is_marker")
@@ -217,13 +221,13 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _commit(self, rows: DataFrame, version: int) -> None:
+    def _commit(self, rows: DataFrame, version: int, in_ranges: bool = False) -> None:
         if not storage.exists(self.spark, self._folder(version)):
             with storage.staged(self.spark, self._folder(version)) as staging:
-                self._save(rows, staging, by_range=version % FOLD == 0)
+                self._save(rows, staging, by_range=version % FOLD == 0, in_ranges=in_ranges)
 
-    def _save(self, rows: DataFrame, folder: str, by_range: bool) -> None:
-        laid_out = rows.repartitionByRange(*self.keys) if by_range else rows
+    def _save(self, rows: DataFrame, folder: str, by_range: bool, in_ranges: bool) -> None:
+        laid_out = rows.repartitionByRange(*self.keys) if by_range and not in_ranges else rows
         laid_out.sortWithinPartitions(*self.keys).write.parquet(folder)
         if by_range:
             bounds = (F.min(self.keys[0]).alias("low"), F.max(self.keys[0]).alias("high"))

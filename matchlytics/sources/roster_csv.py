@@ -54,7 +54,7 @@ class RosterTable(KeyedTable):
         """Whether any micro-batch has written to the table."""
         return storage.exists(self.spark, self._folder(1))
 
-    def _save(self, rows: DataFrame, folder: str, by_range: bool) -> None:
+    def _save(self, rows: DataFrame, folder: str, by_range: bool, in_ranges: bool) -> None:
         write_rosters(rows.where("NOT is_marker"), folder)
         rows.where("is_marker").write.parquet(f"{folder}/_cleared/matches")
 

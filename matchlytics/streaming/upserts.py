@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.tags import tag_ids
 from matchlytics.operators.counters import MATCH_PLAYER, count_events, negate_counters, pool_counters
+from matchlytics.operators.keyed import per_key
 from matchlytics.operators.scores import match_scores, with_scores
 from matchlytics.operators.versions import latest_by_id
 from matchlytics.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, columns_ddl
@@ -26,8 +27,12 @@ class FeedEventsUpsert(MixedFeedJob):
         self.unidentified = self.append_table("events_without_id", f"{fields}, line_no BIGINT")
 
     def prepare(self) -> None:
+        if self.events.is_seeded():
+            return
         origin = {"line_no": F.lit(None).cast("BIGINT"), "status": F.lit("kept")}
-        self.events.seed(latest_by_id(self.archive).withColumns(origin))
+        # One shuffle by ranges of ids both brings an event's versions together and lays out the table.
+        latest = per_key(self.archive.where("event_uid IS NOT NULL"), self.events.keys, latest_by_id, by_range=True)
+        self.events.seed(latest.withColumns(origin), in_ranges=True)
 
     def update(self, batch: MixedBatch, batch_id: int) -> None:
         self.unidentified.append(batch.events.where("event_uid IS NULL"), batch_id)

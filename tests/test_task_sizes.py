@@ -4,12 +4,14 @@ import re
 import uuid
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matchlytics.operators.duels import duel_pairs
 from matchlytics.operators.keyed import TASK_ROWS_SETTING, per_key
 from matchlytics.operators.ratings import duel_strengths
+from matchlytics.streaming.upserts import FeedEventsUpsert
 from tests.builders import event, frame
 from tests.support import executed_plan
 
@@ -46,6 +48,13 @@ def one_duel_per_match(spark):
     return frame(spark, "match_events", [{**row, "event_uid": uid} for uid, row in enumerate(rows)])
 
 
+def redelivered_events(spark, resends=0):
+    """Player 1's events, every tenth corrected to player 2, two without an id, and ``resends`` of event 1."""
+    rows = [event(1, event_uid=uid) for uid in range(MATCHES)]
+    rows += [event(2, event_uid=uid) for uid in range(0, MATCHES, 10)]
+    return frame(spark, "match_events", [*rows, event(3), event(3), *[event(1, event_uid=1)] * resends])
+
+
 def test_a_hot_key_is_reduced_before_its_shuffle_and_the_others_after_theirs(spark):
     rows = spark.range(0, 3000, 1, 4).selectExpr("IF(id < 1000, id, NULL) AS key")
     counts = per_key(rows, ["key"], lambda some: some.groupBy("key").count())
@@ -70,3 +79,19 @@ def test_strengths_are_updated_in_more_tasks_for_more_opponents(spark):
     expected = {player: 2 / 3 if player % 2 else 4 / 3 for player in range(2 * MATCHES)}
     assert {row.player_id: row.strength for row in rated} == pytest.approx(expected)
     assert tasks >= 2 * MATCHES / TASK_ROWS
+
+
+def test_the_starting_event_table_is_written_in_short_ranges_of_ids(spark, tmp_path):
+    FeedEventsUpsert(spark, str(tmp_path), redelivered_events(spark)).prepare()
+    files = sorted(pq.read_table(file)["event_uid"].to_pylist() for file in tmp_path.glob("events/v*/*.parquet"))
+    assert [uid for ids in files for uid in ids] == list(range(MATCHES))
+    assert max(map(len, files)) <= 2 * TASK_ROWS
+
+
+def test_the_starting_event_table_has_each_last_version_once_however_often_it_was_sent(spark, tmp_path):
+    job = FeedEventsUpsert(spark, str(tmp_path), redelivered_events(spark, resends=500))
+    job.prepare()
+    expected = [(uid, 1 if uid % 10 else 2) for uid in range(MATCHES)]
+    assert sorted(job.result().select("event_uid", "player_id").collect()) == expected
+    found = job.events.read(matching=spark.range(3).toDF("event_uid"))
+    assert sorted(found.select("event_uid", "player_id").collect()) == expected[:3]
