@@ -47,6 +47,10 @@ def compact_events(events: DataFrame) -> DataFrame:
 
     An event was corrected if its versions differ in match, player, type or tags.
     """
+    return per_key(events, _event_identity(), _compacted)
+
+
+def _compacted(events: DataFrame) -> DataFrame:
     content = F.struct("match_id", "player_id", "event_code", tag_ids().alias("tag_ids"))
     grouped = events.select("event_uid", "seq", F.struct(*events.columns).alias("row"), content.alias("content"))
     return (

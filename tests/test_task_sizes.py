@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.duels import duel_pairs
 from matchlytics.operators.keyed import TASK_ROWS_SETTING, per_key
 from matchlytics.operators.ratings import duel_strengths
+from matchlytics.operators.versions import compact_events
 from matchlytics.streaming.upserts import FeedEventsUpsert
 from tests.builders import event, frame
 from tests.support import executed_plan
@@ -95,3 +96,13 @@ def test_the_starting_event_table_has_each_last_version_once_however_often_it_wa
     assert sorted(job.result().select("event_uid", "player_id").collect()) == expected
     found = job.events.read(matching=spark.range(3).toDF("event_uid"))
     assert sorted(found.select("event_uid", "player_id").collect()) == expected[:3]
+
+
+@pytest.mark.parametrize(("resends", "shuffles"), [(0, 1), (500, 2)])
+def test_events_are_compacted_in_tasks_of_bounded_size(spark, resends, shuffles):
+    kept = compact_events(redelivered_events(spark, resends))
+    expected = [(uid, 1, 1, False) if uid % 10 else (uid, 2, 2, True) for uid in range(MATCHES) if uid != 1]
+    expected += [(1, 1, 1 + resends, False), (None, 3, 1, False), (None, 3, 1, False)]
+    assert Counter(kept.select("event_uid", "player_id", "versions", "corrected").collect()) == Counter(expected)
+    assert executed_plan(kept).count("Exchange") == shuffles
+    assert largest_task(kept) <= 2 * TASK_ROWS
