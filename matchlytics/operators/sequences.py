@@ -14,7 +14,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchlytics.operators.keyed import lookup_join
+from matchlytics.operators.keyed import deal_out, lookup_join
 from matchlytics.sources.storage import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.matchlytics.maxGroupRows"
@@ -82,17 +82,17 @@ class Sequences:
         """
         keys, order, limit = tuple(keys), tuple(order), max_group_rows(rows.sparkSession)
         sizes = (rows if census is None else census).groupBy(*keys).count().dropna()
-        long_groups = sizes.where(f"count > {limit}")
-        long_rows = long_groups.agg(F.sum("count")).first()[0]
+        total, long_rows = sizes.selectExpr("nvl(sum(count), 0)", f"sum(count) FILTER (WHERE count > {limit})").first()
         if not long_rows:
-            return cls(rows, keys, order, sliced=False)
-        long_keys = materialize(long_groups.select(*keys))
+            return cls(deal_out(rows, keys, total), keys, order, sliced=False)
+        long_keys = materialize(sizes.where(f"count > {limit}").select(*keys))
         slices = min(2 * math.ceil(long_rows / limit), MAX_RANGE_SLICES)
         ranges = lookup_join(rows, long_keys, keys, "left_semi").repartitionByRange(slices, *keys, *order)
         # Range bounds are sampled, so the slices must be pinned before two plans read them.
         long = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         short = lookup_join(rows, long_keys, keys, "left_anti")
-        return cls(long.unionByName(short, allowMissingColumns=True), keys, order, sliced=True)
+        both = long.unionByName(short, allowMissingColumns=True)
+        return cls(deal_out(both, [*keys, "_slice"], total), keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:

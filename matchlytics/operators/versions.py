@@ -28,7 +28,8 @@ def current_events(events: DataFrame) -> DataFrame:
 
     The flags are set first, so that the tag lists stay out of the shuffle.
     """
-    return first_per_key(tag_flags(events), _event_identity(), [F.desc("seq")])
+    identity = _event_identity()
+    return per_key(tag_flags(events), identity, lambda versions: first_per_key(versions, identity, [F.desc("seq")]))
 
 
 def current_events_where(events: DataFrame, condition: str) -> DataFrame:

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchlytics.models.action_values import game_states
 from matchlytics.operators.duels import duel_pairs
 from matchlytics.operators.keyed import TASK_ROWS_SETTING, per_key
 from matchlytics.operators.ratings import duel_strengths
-from matchlytics.operators.versions import compact_events
+from matchlytics.operators.versions import compact_events, current_events
 from matchlytics.streaming.upserts import FeedEventsUpsert
-from tests.builders import event, frame
+from tests.builders import NOON, event, frame, record
 from tests.support import executed_plan
 
 TASK_ROWS = 50
@@ -106,3 +107,20 @@ def test_events_are_compacted_in_tasks_of_bounded_size(spark, resends, shuffles)
     assert Counter(kept.select("event_uid", "player_id", "versions", "corrected").collect()) == Counter(expected)
     assert executed_plan(kept).count("Exchange") == shuffles
     assert largest_task(kept) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("resends", [0, 500])
+def test_current_events_are_chosen_in_tasks_of_bounded_size(spark, resends):
+    current = current_events(redelivered_events(spark, resends))
+    expected = [*((uid, 1 if uid % 10 else 2) for uid in range(MATCHES)), (None, 3), (None, 3)]
+    assert Counter(current.select("event_uid", "player_id").collect()) == Counter(expected)
+    assert largest_task(current) <= 2 * TASK_ROWS
+
+
+def test_game_states_are_labelled_in_tasks_of_bounded_size(spark, either_group_limit):
+    rows = [event(match_id=0, event_sec=0) for _ in range(30)] + [event(match_id=match) for match in range(MATCHES)]
+    rows += [event(1, 10, [101, 1801], match_id=match, event_sec=9) for match in range(1, MATCHES, 2)]
+    states = game_states(frame(spark, "match_events", rows), frame(spark, "match_records", [record(1)]), NOON.date())
+    expected = [(seq, row["match_id"] % 2 == 1) for seq, row in enumerate(rows, start=1)]
+    assert sorted(states.select("seq", "scores").collect()) == expected
+    assert largest_task(states) <= 2 * TASK_ROWS
