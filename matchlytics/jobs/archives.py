Lay out archive_feed_build without reading the events again

Symptom: archive_feed_build scanned the event archive five times, and went over every encoded line once more to write the manifest.
Evidence: On 4.25 million events it read 25,564,812 rows in 29 stages, 11 of them scans; one scan repeated the row count, and one counted lines per range, which the pieces of the runs already hold.
Fix: Plan the feed once: count the events once, size the parts from the pieces of the runs, and take the manifest's line counts from that plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1733 -> 1541 s, shuffle 3.72 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 35.52 -> 24.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8536 -> 7289 s, shuffle 22.32 -> 22.32 GB, spill 19.61 -> 20.21 GB, read 152.47 -> 106.62 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1410 -> 1007 MB; with hot keys, at 1 GB of input CPU 2617 -> 2210 s, shuffle 7.41 -> 7.41 GB, spill 0.58 -> 0.45 GB, read 36.22 -> 24.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 487 -> 604 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.strict_json import allow_repeated_keys
 from matchlytics.operators import archives
-from matchlytics.operators.replay import interleave_feed
+from matchlytics.operators.replay import interleave_feed, plan_feed
 from matchlytics.operators.sequences import max_group_rows
 from matchlytics.operators.versions import compact_events
 from matchlytics.sources.files import read_archive_files
@@ -93,7 +93,9 @@ def build_feed(
     Many small archive files give as many small parts. If ``bundled``, parts share a folder instead. Its files
     hold them in order of archive file and first line, and the manifest has a row for each part.
     """
-    lines = interleave_feed(read_table(spark, "match_events", events), read_table(spark, "match_records", records))
+    sources = read_table(spark, "match_events", events), read_table(spark, "match_records", records)
+    plan = plan_feed(*sources)
+    lines = interleave_feed(*sources, plan)
     if bundled:
         layout, listed = {"folder": F.lpad(F.spark_partition_id(), 9, "0")}, ["archive_file", "first_line"]
     else:
@@ -106,6 +108,8 @@ def build_feed(
             text = text.option("maxRecordsPerFile", max_group_rows(spark))
         text.option("zlib.compress.level", "BEST_SPEED").text(f"{version}/text", compression=compression)
         encoded.drop("first_line").write.parquet(f"{version}/lines", compression="zstd")
-        manifest = encoded.groupBy(*listed, layout["folder"].alias("folder")).agg(F.expr("count(*) AS lines"))
+        # The plan knows how long each file is, but not which task's bundle a part went to.
+        sizes = encoded.withColumn("lines", F.lit(1)) if bundled else plan.ranges
+        manifest = sizes.groupBy(*listed, layout["folder"].alias("folder")).agg(F.expr("sum(lines) AS lines"))
         manifest.select(*listed, "lines", "folder").write.parquet(f"{version}/manifest")
     return spark.read.schema(result.schema).parquet(f"{feeds.current_folder()}/lines")

@@ -1,5 +1,7 @@
 """Turning the archives back into the mixed feed, in which a match's record precedes its events."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,21 +12,23 @@ from matchlytics.operators.versions import first_records
 from matchlytics.sources.storage import materialize, stored
 
 
-def match_runs(events: DataFrame) -> DataFrame:
+class FeedPlan(NamedTuple):
+    """A feed's layout: the ``headings`` of its runs, and the number of lines and the part of each of its ``ranges``."""
+
+    headings: DataFrame
+    ranges: DataFrame
+    event_count: int
+
+
+def match_runs(events: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
     """The unbroken runs of one match's events in each archive file. A null match id is a match of its own.
 
     Events are collapsed into pieces of runs within short ranges of ``seq``, so a file of any size is
     spread over many tasks. Only the pieces are then joined up and numbered along the whole file.
+    ``pieces`` are those of the events, for a caller that has them already.
     """
-    in_range = Window.partitionBy("archive_file", "range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    changes = "NOT match_id <=> lag(match_id) OVER (PARTITION BY archive_file, range ORDER BY seq)"
-    pieces = materialize(
-        deal_out(_with_range(events), ["archive_file", "range"], events.count())
-        .withColumn("changes", F.expr(changes))
-        .withColumn("piece", F.count_if("changes").over(in_range))
-        .groupBy("archive_file", "range", "piece", "match_id")
-        .agg(F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq"), F.expr("count(*) AS events"))
-    )
+    if pieces is None:
+        pieces = _run_pieces(events, events.count())
     return (
         Sequences.of(pieces, ["archive_file"], ["first_seq"])
         .with_segments("run_id", ["match_id"], "NOT match_id <=> previous.match_id")
@@ -35,22 +39,33 @@ def match_runs(events: DataFrame) -> DataFrame:
     )
 
 
-def interleave_feed(events: DataFrame, records: DataFrame) -> DataFrame:
+def plan_feed(events: DataFrame, records: DataFrame) -> FeedPlan:
+    """Lay out the feed from the pieces of its runs, which give both the headings and the length of every range."""
+    event_count = events.count()
+    pieces = _run_pieces(events, event_count)
+    texts = first_records(records).select("match_id", F.expr("seq AS source_seq"), match_json().alias("record_text"))
+    headings = materialize(
+        lookup_join(match_runs(events, pieces), texts, ["match_id"]).selectExpr(
+            "archive_file", "first_seq AS seq", "false AS is_event", "match_id", "source_seq", "record_text"
+        )
+    )
+    return FeedPlan(headings, stored(_plan_parts(pieces, headings)), event_count)
+
+
+def interleave_feed(events: DataFrame, records: DataFrame, plan: FeedPlan | None = None) -> DataFrame:
     """The numbered feed lines of each archive file, partitioned into parts that begin at ``first_line``.
 
     Each run gets a heading row just ahead of its first event. Counting headings numbers the runs,
     and a heading becomes a line if its match has a record. Events are encoded after the shuffle.
+    ``plan`` is that of :func:`plan_feed`, for a caller that needs it too.
     """
-    texts = first_records(records).select("match_id", F.expr("seq AS source_seq"), match_json().alias("record_text"))
-    headings = lookup_join(match_runs(events), texts, ["match_id"]).selectExpr(
-        "archive_file", "first_seq AS seq", "false AS is_event", "match_id", "source_seq", "record_text"
-    )
+    plan = plan or plan_feed(events, records)
     rows = events.selectExpr("*", "true AS is_event", "seq AS source_seq")
-    rows = _with_range(rows.unionByName(materialize(headings), allowMissingColumns=True))
+    rows = _with_range(rows.unionByName(plan.headings, allowMissingColumns=True))
     so_far = "OVER (PARTITION BY archive_file, first_line ORDER BY seq, is_event ROWS UNBOUNDED PRECEDING)"
-    in_parts = rows.join(stored(_plan_parts(rows)), ["archive_file", "range"])
+    in_parts = rows.join(plan.ranges, ["archive_file", "range"])
     return (
-        deal_out(in_parts, ["archive_file", "first_line"], events.count())
+        deal_out(in_parts, ["archive_file", "first_line"], plan.event_count)
         .selectExpr(
             "*",
             f"first_line - 1 + count(source_seq) {so_far} AS line_pos",
@@ -75,15 +90,37 @@ def _with_range(rows: DataFrame) -> DataFrame:
     return rows.withColumn("range", F.expr(f"seq DIV {max_group_rows(rows.sparkSession)}"))
 
 
-def _plan_parts(rows: DataFrame) -> DataFrame:
-    """Gather each file's ranges into parts of similar length, and say what precedes the part of each range."""
-    sizes = (F.expr("count(source_seq) AS lines"), F.expr("count_if(NOT is_event) AS runs"))
-    ranges = Sequences.of(materialize(rows.groupBy("archive_file", "range").agg(*sizes)), ["archive_file"], ["range"])
+def _run_pieces(events: DataFrame, event_count: int) -> DataFrame:
+    """The unbroken stretches of one match's events within each range of a file."""
+    in_range = Window.partitionBy("archive_file", "range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    changes = "NOT match_id <=> lag(match_id) OVER (PARTITION BY archive_file, range ORDER BY seq)"
+    return materialize(
+        deal_out(_with_range(events), ["archive_file", "range"], event_count)
+        .withColumn("changes", F.expr(changes))
+        .withColumn("piece", F.count_if("changes").over(in_range))
+        .groupBy("archive_file", "range", "piece", "match_id")
+        .agg(F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq"), F.expr("count(*) AS events"))
+    )
+
+
+def _plan_parts(pieces: DataFrame, headings: DataFrame) -> DataFrame:
+    """Gather each file's ranges into parts of similar length, and say what precedes the part of each range.
+
+    Events without a file or a position have no place in the feed.
+    """
+    of_events = pieces.where("range IS NOT NULL").selectExpr("archive_file", "range", "events AS lines", "0 AS runs")
+    of_headings = _with_range(headings).selectExpr(
+        "archive_file", "range", "int(source_seq IS NOT NULL) AS lines", "1 AS runs"
+    )
+    totals = (F.expr("sum(lines) AS lines"), F.expr("sum(runs) AS runs"))
+    sizes = materialize(of_events.unionByName(of_headings).groupBy("archive_file", "range").agg(*totals))
+    ranges = Sequences.of(sizes, ["archive_file"], ["range"])
     counted = ranges.with_running(lines_before=Running("sum", "lines"), runs_before=Running("sum", "runs"))
-    part = f"OVER (PARTITION BY archive_file, lines_before DIV {max_group_rows(rows.sparkSession)})"
+    part = f"OVER (PARTITION BY archive_file, lines_before DIV {max_group_rows(pieces.sparkSession)})"
     return counted.rows.selectExpr(
         "archive_file",
         "range",
+        "lines",
         f"min(lines_before) {part} + 1 AS first_line",
         f"min(runs_before) {part} AS runs_before",
-    )
+    ).where("archive_file IS NOT NULL AND range IS NOT NULL")

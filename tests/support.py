@@ -1,10 +1,10 @@
 """Helpers for comparing results and inspecting plans."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.plans import reference_sql
 from matchlytics.sources.schemas import TABLE_SCHEMAS
@@ -44,6 +44,17 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """How many input rows each stage of ``work`` read, if any. A cached block of rows counts as one."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = sorted({stage for job in jobs for stage in job.stageIds})
+    return [rows for stage in stages if (rows := context.statusStore().lastStageAttempt(stage).inputRecords())]
+
+
 def _in_order(rows: DataFrame | Iterable[dict]) -> list[dict]:
     def exact_values_first(row: dict) -> tuple:
         values = [row[name] for name in sorted(row)]

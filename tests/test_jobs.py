@@ -3,6 +3,8 @@
 import gzip
 import json
 
+import pytest
+
 from matchlytics.jobs.archives import build_feed, compact_archive, load_archive
 from matchlytics.jobs.register import load_register, upsert_register
 from matchlytics.jobs.scores import backfill_scores
@@ -13,7 +15,7 @@ from matchlytics.sources.outputs import SnapshotTable
 from matchlytics.sources.schemas import EVENT_COLUMNS, MATCH_COLUMNS
 from matchlytics.sources.tables import Tables
 from tests.builders import as_delivered, event, record, team, write_table
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of, rows_read
 
 HEADER = "name,birthArea,birthDate,foot,role,height,passportArea,weight,Id\n"
 
@@ -84,6 +86,44 @@ def test_a_compressed_feed_holds_the_same_lines_in_a_fraction_of_the_space(spark
     assert len(packed) < len(plain) / 5
 
 
+def test_building_the_feed_counts_the_events_finds_their_runs_and_encodes_them_once_each(spark, tmp_path):
+    rows = [event(match_id=number // 100, archive_file="a") for number in range(500)]
+    events = write_table(tmp_path / "events.parquet", "match_events", rows)
+    records = write_table(tmp_path / "records.parquet", "match_records", [record(1)])
+    assert rows_read(spark, lambda: build_feed(spark, events, records, str(tmp_path))).count(len(rows)) == 3
+
+
+@pytest.mark.parametrize("bundled", [False, True])
+def test_the_feed_and_its_manifest_agree_on_null_keys_and_repeated_rows(spark, configure, tmp_path, bundled):
+    configure({MAX_GROUP_ROWS_SETTING: 2})
+    places = [("a", 1, 1), ("a", 2, 1), ("a", 2, 1), ("a", 3, None), ("a", 4, 2), ("a", 9, 1)]
+    places += [(None, 5, 1), ("b", None, 1), ("b", 6, 1)]
+    rows = [event(archive_file=file, seq=seq, match_id=match) for file, seq, match in places]
+    events = write_table(tmp_path / "events.parquet", "match_events", rows)
+    records = write_table(tmp_path / "records.parquet", "match_records", [record(None), record(1), record(1)])
+    lines = build_feed(spark, events, records, str(tmp_path), bundled=bundled)
+    assert sorted(lines.select("archive_file", "line_pos", "run_id", "kind", "source_seq").collect()) == [
+        ("a", 1, 1, "match", 2),
+        ("a", 2, 1, "event", 1),
+        ("a", 3, 1, "event", 2),
+        ("a", 4, 1, "event", 2),
+        ("a", 5, 2, "event", 3),
+        ("a", 6, 3, "event", 4),
+        ("a", 7, 4, "match", 2),
+        ("a", 8, 4, "event", 9),
+        ("b", 1, 1, "match", 2),
+        ("b", 2, 1, "event", 6),
+    ]
+    manifest = spark.read.parquet(f"{tmp_path}/feed/v000001/manifest")
+    assert dict(manifest.groupBy("archive_file").sum("lines").collect()) == {"a": 8, "b": 2}
+
+
+def test_empty_archives_give_an_empty_feed_and_manifest(spark, empty_dir, tmp_path):
+    location = Tables(spark, empty_dir).location
+    assert build_feed(spark, location("match_events"), location("match_records"), str(tmp_path)).isEmpty()
+    assert feed_folders(spark, tmp_path) == {}
+
+
 def test_the_rebuilt_feed_decodes_to_its_sources(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
     sources = {
