@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # A lookup knows its key values one by one. If they are too many it knows ranges of nearby ids, so
 # that one old id does not widen the scan, and it widens those ranges only as far as it must.
@@ -22,11 +23,12 @@ Key = int | str
 class Lookup:
     """Values of a keyed table's first one or more key columns. One summary of them serves any number of tables.
 
-    ``values`` are those of the first column, for a caller that knows them already.
+    ``values`` are those of the first column, for a caller that knows them already. A caller that expects
+    too ``many`` to list saves the attempt.
     """
 
-    def __init__(self, rows: DataFrame, values: Collection[Key] | None = None):
-        self.rows, self.key, self._values = rows, rows.columns[0], values
+    def __init__(self, rows: DataFrame, values: Collection[Key] | None = None, many: bool = False):
+        self.rows, self.key, self._values, self.many = rows, rows.columns[0], values, many
 
     @cached_property
     def ranges(self) -> list[tuple[Key, Key]]:
@@ -34,10 +36,11 @@ class Lookup:
         if self._values is not None:
             return sorted((value, value) for value in self._values)
         values = self.rows.select(self.key).dropna()
-        listed = values.distinct().take(MAX_LISTED_KEYS + 1)
-        if len(listed) <= MAX_LISTED_KEYS:
-            return sorted((value, value) for (value,) in listed)
-        is_id = isinstance(listed[0][0], int)
+        if not self.many:
+            listed = values.distinct().take(MAX_LISTED_KEYS + 1)
+            if len(listed) <= MAX_LISTED_KEYS:
+                return sorted((value, value) for (value,) in listed)
+        is_id = isinstance(values.schema[0].dataType, IntegralType)
         for width in ID_RANGE_WIDTHS:
             nearby = values.groupBy(F.expr(f"{self.key} DIV {width}" if is_id else "true").alias("_near"))
             found = nearby.agg(F.min(self.key), F.max(self.key)).take(MAX_RANGES + 1)

@@ -95,9 +95,12 @@ class AppendTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = no_rows(spark, schema).columns
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a micro-batch, unless there are none or an earlier attempt has."""
-        if not storage.exists(self.spark, self._folder(batch_id)) and not rows.isEmpty():
+    def append(self, rows: DataFrame, batch_id: int, has_rows: bool = False) -> None:
+        """Add the rows of a micro-batch, unless there are none or an earlier attempt has.
+
+        A caller that knows the batch ``has_rows`` saves looking for one.
+        """
+        if not storage.exists(self.spark, self._folder(batch_id)) and (has_rows or not rows.isEmpty()):
             with storage.staged(self.spark, self._folder(batch_id)) as staging:
                 rows.select(*self.columns).write.parquet(staging)
 
@@ -230,8 +233,15 @@ class KeyedTable:
         laid_out = rows.repartitionByRange(*self.keys) if by_range and not in_ranges else rows
         laid_out.sortWithinPartitions(*self.keys).write.parquet(folder)
         if by_range:
-            bounds = (F.min(self.keys[0]).alias("low"), F.max(self.keys[0]).alias("high"))
-            self._scan([folder]).groupBy("_metadata.file_name").agg(*bounds).write.parquet(f"{folder}/_index/ranges")
+            self._write_file_ranges(folder)
+
+    def _write_file_ranges(self, folder: str) -> None:
+        """The files are read back only if their footers do not state the ranges."""
+        files, key = self._scan([folder]), self.keys[0]
+        ranges = storage.stated_ranges(files, key)
+        if ranges is None:
+            ranges = files.groupBy("_metadata.file_name").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        ranges.write.parquet(f"{folder}/_index/ranges")
 
     def _read_file_ranges(self, folder: str) -> list[Row] | None:
         """One row per file, which is what Spark would hold on the driver had it listed the folder."""

@@ -6,9 +6,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.sources.schemas import BIGINT
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -94,6 +97,31 @@ def columns_not_stored(scan: DataFrame, columns: Iterable[str]) -> list[str]:
     return sorted(column for column in columns if not schema.containsField(column))
 
 
+def stated_ranges(scan: DataFrame, column: str) -> DataFrame | None:
+    """The ``low`` and ``high`` of an id column for each ``file_name`` of a Parquet scan, from the footers alone.
+
+    None if the column holds no ids, or was written without statistics.
+    """
+    if scan.schema[column].dataType != BIGINT:
+        return None
+    spark, ranges = scan.sparkSession, []
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    read_footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter
+    settings = spark._jsc.hadoopConfiguration()
+    for file in scan.inputFiles():
+        statistics = [
+            next(c for c in _items(group.getColumns()) if c.getPath().toDotString() == column).getStatistics()
+            for group in _items(read_footer(settings, as_path(as_uri(file))).getBlocks())
+        ]
+        if not all(group.hasNonNullValue() for group in statistics):
+            return None
+        if statistics:
+            low, high = min(group.getMin() for group in statistics), max(group.getMax() for group in statistics)
+            ranges.append({"file_name": file.rpartition("/")[2], "low": low, "high": high})
+    schema = pa.schema({"file_name": pa.string(), "low": pa.int64(), "high": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_pylist(ranges, schema)).coalesce(1)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)
@@ -116,6 +144,11 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
         raise OSError(f"could not rename {staging} to {target}")
 
 
+def _items(java_list) -> Iterator:
+    """Iterating over a Java list ends in an exception, which PySpark is slow to translate. Indexing does not."""
+    return map(java_list.get, range(java_list.size()))
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -144,6 +144,7 @@ class MixedBatch(NamedTuple):
     match_lines: DataFrame
     has_match_lines: bool
     matches: Lookup
+    event_count: int
 
 
 class MixedFeedJob(FeedJob):
@@ -171,23 +172,25 @@ class MixedFeedJob(FeedJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # One small aggregate tells which kinds of line a live batch has, and which matches to look up.
-        per_match = batch.groupBy("match_id").agg(*records.kind_counts()).take(MAX_LISTED_KEYS + 1)
+        # One small aggregate tells which kinds of line a batch has, and which matches to look up.
+        summary = batch.rollup("match_id").agg(F.grouping("match_id").alias("is_total"), *records.kind_counts())
+        leading = summary.orderBy(F.desc("is_total")).take(MAX_LISTED_KEYS + 2)
+        total, per_match = leading[:1], leading[1:]
         all_listed = len(per_match) <= MAX_LISTED_KEYS
-        counts = per_match if all_listed else batch.agg(*records.kind_counts()).collect()
-        kinds = {kind for kind in records.KINDS if any(row[f"{kind}_lines"] for row in counts)}
+        counts = {kind: sum(row[f"{kind}_lines"] for row in total) for kind in records.KINDS}
         match_ids = {row.match_id for row in per_match} - {None} if all_listed else None
 
         def of_kind(kind: str) -> DataFrame:
             """Most live batches hold only events. Work on a side that is visibly empty is optimized away."""
-            return batch.where(f"kind = '{kind}'" if kind in kinds else "false")
+            return batch.where(f"kind = '{kind}'" if counts[kind] else "false")
 
-        if records.INVALID in kinds:
-            self.quarantine.append(of_kind(records.INVALID), batch_id)
+        if counts[records.INVALID]:
+            self.quarantine.append(of_kind(records.INVALID), batch_id, has_rows=True)
         events = of_kind(records.EVENT).drop("line_text", "kind")
         match_lines = of_kind(records.MATCH).selectExpr(*LINE_COLUMNS, "match_id")
-        matches = Lookup(batch.select("match_id"), match_ids)
-        self.update(MixedBatch(events, match_lines, records.MATCH in kinds, matches), batch_id)
+        matches = Lookup(batch.select("match_id"), match_ids, many=not all_listed)
+        mixed = MixedBatch(events, match_lines, counts[records.MATCH] > 0, matches, counts[records.EVENT])
+        self.update(mixed, batch_id)
 
 
 def decode_matches(match_lines: DataFrame) -> DataFrame:

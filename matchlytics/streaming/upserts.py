@@ -8,6 +8,7 @@ from matchlytics.operators.counters import MATCH_PLAYER, count_events, negate_co
 from matchlytics.operators.keyed import per_key
 from matchlytics.operators.scores import match_scores, with_scores
 from matchlytics.operators.versions import latest_by_id
+from matchlytics.sources.lookups import MAX_LISTED_KEYS, Lookup
 from matchlytics.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS, columns_ddl
 from matchlytics.sources.storage import cached
 from matchlytics.streaming.job import MixedBatch, MixedFeedJob
@@ -37,7 +38,8 @@ class FeedEventsUpsert(MixedFeedJob):
     def update(self, batch: MixedBatch, batch_id: int) -> None:
         self.unidentified.append(batch.events.where("event_uid IS NULL"), batch_id)
         sent = batch.events.where("event_uid IS NOT NULL")
-        self.merge(sent, self.events.read(batch_id, matching=sent.select("event_uid")), batch_id)
+        ids = Lookup(sent.select("event_uid"), many=batch.event_count > MAX_LISTED_KEYS)
+        self.merge(sent, self.events.read(batch_id, matching=ids), batch_id)
 
     def merge(self, sent: DataFrame, stored: DataFrame, batch_id: int) -> None:
         """Upsert the ``sent`` events that are newer than their ``stored`` versions."""

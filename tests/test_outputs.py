@@ -4,9 +4,11 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlytics.sources import lookups, outputs, storage
 from matchlytics.sources.outputs import AppendTable, KeyedTable, SnapshotTable
+from tests.support import rows_read
 
 SCHEMA = "key BIGINT, value BIGINT"
 
@@ -68,6 +70,30 @@ def test_a_lookup_opens_only_the_files_that_hold_its_keys_before_and_after_a_fol
     assert files_opened_for_one_match(120_000) <= 3
 
 
+def test_seeding_does_not_read_the_written_rows_back(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), spark.range(500).selectExpr("id key", "id value")
+    assert rows_read(spark, lambda: table.seed(rows, in_ranges=True)) == [500]
+
+
+@pytest.mark.parametrize("statistics", [True, False])
+@pytest.mark.parametrize("size", [0, 3000])
+def test_the_listed_ranges_are_those_of_the_files(spark, configure, tmp_path, size, statistics):
+    configure({"parquet.column.statistics.enabled": statistics, "parquet.block.row.count.limit": 100})
+    rows = spark.range(-size, size, 1, 3).selectExpr(f"nullif(id DIV 2, 7) * {2**52} + 1 AS key", "id AS value")
+    KeyedTable(spark, f"{tmp_path}/a b", SCHEMA, ["key"]).seed(rows, in_ranges=True)
+    (folder,) = tmp_path.glob("a b/v*")
+    found = spark.read.parquet(str(folder)).groupBy("_metadata.file_name").agg(F.min("key"), F.max("key"))
+    assert sorted(spark.read.parquet(f"{folder}/_index/ranges").collect()) == sorted(found.collect())
+
+
+@pytest.mark.parametrize("wanted", [[], ["NULL"], [3, 3], [1, "NULL", 4, 99]])
+def test_a_lookup_that_expects_many_keys_also_finds_few(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(pairs(spark, range(6), 0))
+    found = table.read(matching=lookups.Lookup(pairs(spark, wanted, 0).select("key"), many=True))
+    assert sorted(found.collect()) == [(key, 0) for key in range(6) if key in wanted]
+
+
 def test_a_cleared_key_stays_gone_through_skipped_batches_and_a_fold(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.seed(pairs(spark, [1, 2, 3], 0))

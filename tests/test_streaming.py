@@ -11,7 +11,7 @@ from matchlytics.sources.roster_csv import read_rosters
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming import ingest, live, monitoring, rosters, scoring, upserts
 from tests.builders import event, frame, line, record, team, write_table
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of, rows_read
 
 JOBS = {
     "feed_ingest": ingest.FeedIngest,
@@ -170,6 +170,35 @@ def test_lateness_is_not_judged_from_a_log_read_out_of_order(spark, tmp_path):
     assert delivery.new_job().result().isEmpty()
 
 
+def backlog_of_corrections(spark, folder, job_type):
+    """A job with 400 archived events, and 300 corrections in as many matches that it has yet to work off."""
+    archive = frame(spark, "match_events", [event(event_uid=uid, match_id=uid) for uid in range(400)])
+    delivery = Delivery(spark, folder, job_type, archive=archive)
+    delivery.arrive(*(line(event(2, event_uid=uid, match_id=uid)) for uid in range(300)), line(""))
+    job = delivery.new_job()
+    job.prepare()
+    return lambda: job.catch_up(str(delivery.log), delivery.checkpoint)
+
+
+def test_a_large_batch_is_summarised_once_and_its_ids_are_not_listed(spark, tmp_path):
+    assert len(rows_read(spark, backlog_of_corrections(spark, tmp_path, upserts.FeedEventsUpsert))) <= 9
+
+
+def test_an_upsert_takes_missing_and_repeated_ids_and_batches_without_events(spark, tmp_path):
+    archived = [event(1, event_uid=1), event(2, event_uid=1), event(None, event_uid=2, match_id=None), event(3)]
+    delivery = Delivery(spark, tmp_path, upserts.FeedEventsUpsert, archive=frame(spark, "match_events", archived))
+
+    def after(*lines):
+        return sorted(delivery.send(*lines).select("event_uid", "player_id", "status").collect())
+
+    assert after() == after(line("")) == [(1, 2, "kept"), (2, None, "kept")]
+    sent = [*[line(event(4, event_uid=1))] * 300, line(event(5, event_uid=3)), line(event(6))]
+    assert after(*sent) == [(1, 4, "replaced"), (2, None, "kept"), (3, 5, "inserted")]
+    job = delivery.new_job()
+    assert job.quarantine.read().select("line_text").collect() == [("",)]
+    assert job.unidentified.read().select("player_id").collect() == [(6,)]
+
+
 def test_a_correction_moves_an_event_and_leaves_other_matches_alone(spark, tmp_path):
     archive = frame(spark, "match_events", [event(event_uid=match, match_id=match) for match in (1, 2)])
     delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
