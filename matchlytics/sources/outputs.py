@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlytics.sources import storage
@@ -139,16 +139,16 @@ class KeyedTable:
         """Whether starting rows have been stored."""
         return storage.exists(self.spark, self._folder(0))
 
-    def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | Column | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same keys, unless an earlier attempt has.
 
         The keys in ``cleared`` lose their stored rows too, even where no new row takes their place.
+        It may instead be a condition: those of the ``rows`` that meet it only clear their keys.
         """
         version = batch_id + 1
         rows = self._stamped(rows, version)
         if cleared is not None:
-            markers = cleared.selectExpr(*self.keys, f"{version}L AS version", "true AS is_marker").distinct()
-            rows = rows.unionByName(markers, allowMissingColumns=True)
+            rows = self._with_markers(rows, cleared, version)
         absorbed = [older for older in _versions_covering(version - 1) if older > version - _span(version)]
         self._commit(self._newest(self._load(absorbed).unionByName(rows)) if absorbed else rows, version)
 
@@ -217,6 +217,12 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{version}L AS version", "false AS is_marker")
 
+    def _with_markers(self, rows: DataFrame, cleared: DataFrame | Column, version: int) -> DataFrame:
+        if isinstance(cleared, Column):
+            return rows.withColumn("is_marker", cleared.eqNullSafe(True))
+        markers = cleared.selectExpr(*self.keys, f"{version}L AS version", "true AS is_marker").distinct()
+        return rows.unionByName(markers, allowMissingColumns=True)
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("is_marker IS NOT TRUE").selectExpr(*self.columns)
 

@@ -39,13 +39,13 @@ class FeedEventsUpsert(MixedFeedJob):
         self.unidentified.append(batch.events.where("event_uid IS NULL"), batch_id)
         sent = batch.events.where("event_uid IS NOT NULL")
         ids = Lookup(sent.select("event_uid"), many=batch.event_count > MAX_LISTED_KEYS)
-        self.merge(sent, self.events.read(batch_id, matching=ids), batch_id)
+        self.merge(batch._replace(events=sent), self.events.read(batch_id, matching=ids), batch_id)
 
-    def merge(self, sent: DataFrame, stored: DataFrame, batch_id: int) -> None:
-        """Upsert the ``sent`` events that are newer than their ``stored`` versions."""
+    def merge(self, sent: MixedBatch, stored: DataFrame, batch_id: int) -> None:
+        """Upsert the ``sent`` events, which all have an id, where they are newer than their ``stored`` versions."""
         known = stored.selectExpr("event_uid", "line_no AS stored_line", "status != 'inserted' AS archived")
         newer = (
-            latest_by_id(sent, "line_no")
+            latest_by_id(sent.events, "line_no")
             .join(known, "event_uid", "left")
             .where("stored_line IS NULL OR line_no > stored_line")
             .withColumn("status", F.expr("IF(archived, 'replaced', 'inserted')"))
@@ -75,20 +75,31 @@ class IncrementalScoreRefresh(FeedEventsUpsert):
         super().prepare()
         self.scores.seed(match_scores(self.events.read(before_batch=0)).withColumn("refreshed", F.lit(False)))
 
-    def merge(self, sent: DataFrame, stored: DataFrame, batch_id: int) -> None:
+    def merge(self, sent: MixedBatch, stored: DataFrame, batch_id: int) -> None:
         with cached(stored):
             super().merge(sent, stored, batch_id)
             added = self.events.changes(batch_id)
-            removed = stored.join(added, "event_uid", "left_semi")
-            touched = sent.select("match_id").union(stored.select("match_id")).dropna()
+            removed = stored if _follow_all(sent.events, stored) else stored.join(added, "event_uid", "left_semi")
+            touched = sent.events.select("match_id").union(stored.select("match_id")).dropna()
             totals = pool_counters(
                 MATCH_PLAYER,
-                self.scores.read(batch_id, matching=touched),
+                self.scores.read(batch_id, matching=Lookup(touched, many=sent.matches.many)),
                 count_events(added),
                 negate_counters(count_events(removed)),
             )
-            scores = with_scores(totals.where("events > 0")).withColumn("refreshed", F.lit(True))
-            self.scores.upsert(scores, batch_id, cleared=removed.dropna(subset=MATCH_PLAYER))
+            scores = with_scores(totals).withColumn("refreshed", F.lit(True))
+            self.scores.upsert(scores, batch_id, cleared=F.expr("events <= 0"))
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*MATCH_PLAYER, "contribution", "performance", "refreshed")
+
+
+def _follow_all(sent: DataFrame, stored: DataFrame) -> bool:
+    """Whether every sent event comes after every stored one, so that none of those survives.
+
+    That holds whenever the feed is read in order. The archive's versions have no line and precede all others.
+    """
+    earlier = stored.where("line_no IS NOT NULL").selectExpr("line_no", "false AS is_sent")
+    lines = sent.selectExpr("line_no", "true AS is_sent").union(earlier)
+    later = "min(line_no) FILTER (WHERE is_sent) > max(line_no) FILTER (WHERE NOT is_sent)"
+    return lines.selectExpr(f"count_if(NOT is_sent) = 0 OR (count(line_no) = count(*) AND {later})").first()[0]

@@ -199,6 +199,26 @@ def test_an_upsert_takes_missing_and_repeated_ids_and_batches_without_events(spa
     assert job.unidentified.read().select("player_id").collect() == [(6,)]
 
 
+def test_a_refresh_reads_the_merged_events_of_a_batch_once(spark, tmp_path):
+    archive = frame(spark, "match_events", [event(event_uid=uid) for uid in range(40)])
+    delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
+    delivery.send(line(event(2, event_uid=1)))
+    corrections = [line(event(3, event_uid=uid)) for uid in range(97)]
+    assert rows_read(spark, lambda: delivery.send(*corrections, line(""))).count(len(corrections)) == 1
+
+
+@pytest.mark.parametrize("late_line", [5, 10, None])
+def test_a_refresh_takes_null_keys_repeats_and_lines_that_lose_to_the_stored_version(spark, tmp_path, late_line):
+    archived = [*[event(1, event_uid=1)] * 2, event(None, event_uid=2), event(2, event_uid=3, match_id=None), event(9)]
+    archive = frame(spark, "match_events", archived)
+    delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
+    assert delivery.send(line(event(3, 8, [1801], event_uid=1), line_no=10)).collect() == [(1, 3, 0.25, 0.25, True)]
+    moved = [line(event(5, event_uid=uid, match_id=2), line_no=11 + at) for at, uid in enumerate([2, 3, 3, None])]
+    scores = delivery.send(line(event(4, event_uid=1), line_no=late_line), *moved)
+    assert sorted(scores.collect()) == [(1, 3, 0.25, 0.25, True), (2, 5, 0.0, 0.0, True)]
+    assert dict(delivery.new_job().scores.read().select("player_id", "events").collect()) == {3: 1, 5: 2}
+
+
 def test_a_correction_moves_an_event_and_leaves_other_matches_alone(spark, tmp_path):
     archive = frame(spark, "match_events", [event(event_uid=match, match_id=match) for match in (1, 2)])
     delivery = Delivery(spark, tmp_path, upserts.IncrementalScoreRefresh, archive=archive)
